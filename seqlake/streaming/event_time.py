@@ -1,0 +1,39 @@
+"""Watermarks for a feed that is delivered in the order of `received_at`."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqlake.operators import feed
+
+# How far a first delivery may fall behind the order of the feed and still be counted.
+DISORDER = timedelta(hours=1)
+
+
+def as_delay(span: timedelta) -> str:
+    return f"{int(span.total_seconds())} seconds"
+
+
+def distinct_by_receipt(events: DataFrame) -> DataFrame:
+    """Each event once. A redelivery keeps its `received_at`, so ids are remembered only briefly."""
+    return events.withWatermark("received_at", as_delay(DISORDER)).dropDuplicates(
+        ["event_id", "received_at"]
+    )
+
+
+def distinct_on_time(events: DataFrame) -> DataFrame:
+    """Each event that is not overdue once, with a watermark on `event_time`.
+
+    Overdue events are left out by their own timestamps, so the result does not depend on batch
+    boundaries. An event from a clock that runs fast counts, but does not advance the watermark,
+    which would drop the sound events that follow it.
+    """
+    on_time = events.where(~feed.is_overdue())
+    ahead = F.col("event_time") > F.col("received_at")
+    return (
+        on_time.where(~ahead)
+        .withWatermark("event_time", as_delay(feed.MAX_DELAY + DISORDER))
+        .union(on_time.where(ahead))
+        .dropDuplicates(["event_id", "event_time"])
+    )
