@@ -35,8 +35,8 @@ def is_final_name(name: Column) -> Column:
 
 def without_role(path: Column) -> Column:
     """What the files of one read set have in common: an accepted path with its role left out."""
-    rest = F.regexp_replace(paths.name_of(path), "(?s)^(.*?_)[RI][12](?=_001)", "$1")
-    return paths.child_of(paths.folder_of(path), rest)
+    name = F.regexp_replace(paths.name_of(path), "(?s)^(.*?_)[RI][12](?=_001)", "$1")
+    return paths.renamed(path, name)
 
 
 def names_forward_reads(path: Column) -> Column:
@@ -46,9 +46,10 @@ def names_forward_reads(path: Column) -> Column:
 def sibling_path(forward_reads: Column, role: Column) -> Column:
     """Where the file with `role` lies beside an R1 file, going by the name alone."""
     name = paths.name_of(forward_reads)
-    in_ending = F.regexp_replace(forward_reads, F.lit(r"(?<=_)R1(?=_001\.fastq\.gz\z)"), role)
-    in_whole_name = F.regexp_replace(forward_reads, F.lit(r"R1(?=[^/]*+\z)"), role)
-    return F.when(name.contains("_L"), in_ending).otherwise(in_whole_name)
+    in_ending = F.regexp_replace(name, F.lit(r"R1(?<=_R1)(?=_001\.fastq\.gz\z)"), role)
+    everywhere = F.replace(name, F.lit("R1"), role)
+    sibling = F.when(name.contains("_L"), in_ending).otherwise(everywhere)
+    return paths.renamed(forward_reads, sibling)
 
 
 def fits_lane(forward_reads: Column, lane: Column) -> Column:

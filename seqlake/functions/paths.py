@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MANIFEST_SUFFIX = ".md5"
-_LANE_SUFFIX_LENGTH = len("_L001")
 
 
 def name_of(path: Column) -> Column:
@@ -18,7 +17,11 @@ def name_of(path: Column) -> Column:
 
 def folder_of(path: Column) -> Column:
     """The text before the last '/', or '' without one."""
-    return F.left(path, F.length(path) - F.length(name_of(path)) - 1)
+    return _without_last_bytes(path, F.octet_length(name_of(path)) + 1)
+
+
+def renamed(path: Column, name: Column) -> Column:
+    return F.concat(_without_last_bytes(path, F.octet_length(name_of(path))), name)
 
 
 def child_of(folder: Column, name: Column) -> Column:
@@ -44,13 +47,18 @@ def archive_name(run_name: Column, lane: Column) -> Column:
 
 
 def is_archive_dir(folder: Column) -> Column:
-    return F.right(folder, F.lit(_LANE_SUFFIX_LENGTH)).rlike("_L[0-9]{3}")
+    return name_of(folder).rlike(r"_L[0-9]{3}\z")
+
+
+def is_in_archive(path: Column) -> Column:
+    """Whether the path lies directly in an archive folder."""
+    return F.substring_index(path, "/", -2).rlike("_L[0-9]{3}/")
 
 
 def archived_run_name(archive_dir: Column) -> Column:
     """The run name that an archive folder is named for."""
     name = name_of(archive_dir)
-    return F.left(name, F.length(name) - _LANE_SUFFIX_LENGTH)
+    return F.left(name, F.length(name) - len("_L001"))
 
 
 def manifest_of(folder: Column) -> Column:
@@ -60,3 +68,8 @@ def manifest_of(folder: Column) -> Column:
 def is_manifest(path: Column) -> Column:
     """Whether the path is the manifest of the folder that it lies in."""
     return path.endswith(MANIFEST_SUFFIX) & (path == manifest_of(folder_of(path)))
+
+
+def _without_last_bytes(path: Column, n_bytes: Column) -> Column:
+    """Cutting bytes is several times faster than counting the characters of a long path."""
+    return F.left(path.cast("binary"), F.octet_length(path) - n_bytes).cast("string")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqlake import codes
 from seqlake.functions import file_names, paths
 from seqlake.operators import validation
 from seqlake.operators.skew import lookup, over_preceding
+from seqlake.workspace import materialize
 
 SHEET_ORDINAL = len(file_names.ROLES)
 
@@ -16,93 +16,83 @@ def plan_archive(verdicts: DataFrame) -> DataFrame:
 
     Adds `ordinal`, `source_path`, `size_bytes` and `dest_name` to the verdict's columns.
     """
-    reads = F.transform(
-        "members",
-        lambda member: F.struct(
-            member.ordinal.alias("ordinal"),
-            member.file_path.alias("source_path"),
-            member.size_bytes.alias("size_bytes"),
-        ),
-    )
-    sheet = F.struct(
-        F.lit(SHEET_ORDINAL).alias("ordinal"),
-        F.col("sample_sheet").alias("source_path"),
-        F.col("sheet_bytes").alias("size_bytes"),
-    )
-    name = paths.name_of(F.col("source_path"))
-    dest_name = F.when(F.col("ordinal") == SHEET_ORDINAL, name).otherwise(
-        file_names.archived_name(name, F.col("r1_lane"))
-    )
+    sizes = F.array_append("member_bytes", F.col("sheet_bytes"))
+    is_sheet, sheet = F.col("ordinal") == F.size("member_bytes"), F.col("sample_sheet")
+    role = F.get(F.lit(list(file_names.ROLES)), "ordinal")
+    member = file_names.sibling_path(F.col("forward_reads"), role)
+    archived_name = file_names.archived_name(paths.name_of(member), F.col("lane"))
     return (
         validation.ready(verdicts)
-        .select("*", F.inline(F.concat(reads, F.array(sheet))))
-        .withColumn("dest_name", dest_name)
+        .select("*", F.posexplode(sizes).alias("ordinal", "size_bytes"))
+        .withColumns(
+            {
+                "ordinal": F.when(is_sheet, SHEET_ORDINAL).otherwise(F.col("ordinal")),
+                "source_path": F.when(is_sheet, sheet).otherwise(member),
+                "dest_name": F.when(is_sheet, paths.name_of(sheet)).otherwise(archived_name),
+            }
+        )
     )
 
 
-def find_archive_conflicts(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
-    """The ready requests that cannot have their folder.
+def admitted(verdicts: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """The verdicts of the ready requests that get their folder.
 
-    The folder either `exists` in the listing, even if empty or as a file, or is `claimed` by the
-    ready request with the lowest id.
+    Of the requests for one folder that is the one with the lowest id, unless the listing has the
+    folder already.
     """
-    wishes = validation.ready(verdicts).select("request_id", "archive_dir")
-    claimed_by = F.col("claimed_by")
-    return (
-        lookup(wishes, _contested_folders(wishes, listing), ["archive_dir"], "inner")
-        .where(~claimed_by.eqNullSafe(F.col("request_id")))
-        .select("request_id", "archive_dir", "conflict_kind", claimed_by)
+    first = (
+        validation.ready(verdicts)
+        .groupBy("archive_dir")
+        .agg(F.min_by(F.struct(*verdicts.drop("archive_dir").columns), "request_id").alias("first"))
+        .select("archive_dir", "first.*")
     )
+    if listing is None:
+        return first
+    return first.join(listing, F.col("archive_dir") == F.col("file_path"), "anti")
 
 
-def reject_conflicts(verdicts: DataFrame, listing: DataFrame | None) -> DataFrame:
-    """The verdicts, with ARCHIVE_EXISTS for each request that has a conflict.
+def find_archive_conflicts(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
+    """The ready requests that are not admitted.
 
-    `verdicts` is read twice, so pass a stored table.
+    The folder either `exists` in the listing, even if empty or as a file, or is `claimed` by the
+    ready request with the lowest id.
     """
-    contested = _contested_folders(validation.ready(verdicts), listing)
-    loses = F.col("conflict_kind").isNotNull() & ~F.col("claimed_by").eqNullSafe(
-        F.col("request_id")
+    wishes = materialize(validation.ready(verdicts).select("request_id", "archive_dir"))
+    exists = F.col("file_path").isNotNull()
+    contested = (
+        wishes.groupBy("archive_dir")
+        .agg(F.min("request_id").alias("first_id"), F.count("*").alias("n_requests"))
+        .join(listing, F.col("archive_dir") == F.col("file_path"), "left")
+        .where(exists | (F.col("n_requests") > 1))
+        .select(
+            "archive_dir",
+            F.when(exists, "exists").otherwise("claimed").alias("conflict_kind"),
+            F.when(~exists, F.col("first_id")).alias("claimed_by"),
+        )
     )
-    settled = lookup(validation.ready(verdicts), contested, ["archive_dir"]).withColumns(
-        {
-            "status": F.when(loses, validation.REJECTED).otherwise(validation.READY),
-            "error_code": F.when(loses, codes.ARCHIVE_EXISTS),
-        }
+    return (
+        lookup(wishes, contested, ["archive_dir"], "inner")
+        .where(~F.col("claimed_by").eqNullSafe(F.col("request_id")))
+        .select("request_id", "archive_dir", "conflict_kind", "claimed_by")
     )
-    return validation.rejected(verdicts).unionByName(settled.select(*verdicts.columns))
 
 
-def balance_copy_batches(verdicts: DataFrame, n_batches: int = 16) -> DataFrame:
-    """Assign each ready request to one of `n_batches` batches of nearly equal bytes.
+def balance_copy_batches(verdicts: DataFrame, listing: DataFrame, n_batches: int = 16) -> DataFrame:
+    """Assign each admitted request to one of `n_batches` batches of nearly equal bytes.
 
     The lanes are dealt out from the largest to the smallest, back and forth across the batches,
     so that no two batches differ by more than the largest lane.
     """
-    total_bytes = F.aggregate("members.size_bytes", "sheet_bytes", lambda total, size: total + size)
-    backlog = validation.ready(verdicts).select(
-        "status", "request_id", total_bytes.alias("total_bytes")
+    total_bytes = F.aggregate("member_bytes", "sheet_bytes", lambda total, size: total + size)
+    sized = verdicts.select(
+        "request_id", "status", "error_code", "archive_dir", total_bytes.alias("total_bytes")
     )
     ranked = over_preceding(
-        backlog, "status", [F.desc("total_bytes"), "request_id"], n_larger=(F.sum, F.lit(1))
+        admitted(sized, listing).drop("archive_dir"),
+        "status",
+        [F.desc("total_bytes"), "request_id"],
+        n_larger=(F.sum, F.lit(1)),
     )
     step = F.coalesce("n_larger", F.lit(0)) % (2 * n_batches)
     batch_no = F.least(step + 1, 2 * n_batches - step).cast("int")
     return ranked.select("request_id", "total_bytes", batch_no.alias("batch_no"))
-
-
-def _contested_folders(wishes: DataFrame, listing: DataFrame | None) -> DataFrame:
-    """One row per wanted folder that exists or that several requests want."""
-    folders = wishes.groupBy("archive_dir").agg(
-        F.min("request_id").alias("first_id"), F.count("*").alias("n_requests")
-    )
-    exists = F.lit(False)
-    if listing is not None:
-        same_path = F.col("archive_dir") == F.col("file_path")
-        folders = folders.join(listing.select("file_path"), same_path, "left")
-        exists = F.col("file_path").isNotNull()
-    return folders.where(exists | (F.col("n_requests") > 1)).select(
-        "archive_dir",
-        F.when(exists, "exists").otherwise("claimed").alias("conflict_kind"),
-        F.when(~exists, F.col("first_id")).alias("claimed_by"),
-    )

@@ -151,12 +151,13 @@ def change_impact(
     """
     compared = ("run_name", "machine_type", "error_code")
     files = classify_files(parse_headers(with_heads(fastq_files(listing), heads)))
-    for side, machine_types in (("old", old), ("new", new)):
+    sides = {"old": old, "new": new}
+    for side, machine_types in sides.items():
         outcome = F.struct(*compared).alias(side)
         files = _apply_machine_types(files, machine_types).select(*files.columns, outcome)
     return files.where(F.col("old") != F.col("new")).select(
         "file_path",
-        *(F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new")),
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in sides),
     )
 
 

@@ -84,16 +84,20 @@ def report_mismatches(catalog: DataFrame) -> DataFrame:
     )
 
 
-def check_barcodes(parsed_headers: DataFrame) -> DataFrame:
-    """For each well-formed header, whether its barcode field is absent, too short or fine."""
+def barcode_outcome() -> Column:
+    """Whether the barcode field of a header is absent, too short or fine."""
     barcode = F.col("index_reads")
-    outcome = (
+    return (
         F.when(barcode.isNull(), codes.NO_INDEX_FIELD)
         .when(headers.has_barcode(barcode), "OK")
         .otherwise(codes.NO_BARCODE)
     )
+
+
+def check_barcodes(parsed_headers: DataFrame) -> DataFrame:
+    """The barcode and its `outcome` for each well-formed header."""
     return parsed_headers.where(F.col("header_error").isNull()).select(
-        "file_path", barcode, outcome.alias("outcome")
+        "file_path", "index_reads", barcode_outcome().alias("outcome")
     )
 
 

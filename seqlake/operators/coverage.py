@@ -37,7 +37,7 @@ def find_unarchived_lanes(files: DataFrame, listing: DataFrame, requests: DataFr
             F.count("*").alias("n_sources"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("n_requests"),
         )
-        .join(finished_archives(listing), "archive_name", "left_anti")
+        .join(finished_archives(listing), "archive_name", "anti")
     )
 
 
@@ -46,16 +46,17 @@ def find_reclaimable_runs(
 ) -> DataFrame:
     """For each run folder, how many FASTQ files have a listed archive copy of the same size."""
     path, lane = F.col("file_path"), F.col("name_lane")
+    folder_name = paths.name_of(paths.folder_of(path))
     copy_key = ["archive_name", "archived_name", "size_bytes"]
     copies = (
-        listing.where("is_file")
-        .join(manifests.listed_files(manifest_files), "file_path", "left_semi")
-        .select(paths.name_of(paths.folder_of(path)), paths.name_of(path), "size_bytes")
+        listing.where(F.col("is_file") & folder_name.contains("_L"))
+        .join(manifests.listed_paths(manifests.own(manifest_files)), "file_path", "semi")
+        .select(folder_name, paths.name_of(path), "size_bytes")
         .toDF(*copy_key)
         .distinct()
         .withColumn("has_copy", F.lit(True))
     )
-    sources = catalog.fastq_files(listing).where(~paths.is_archive_dir(paths.folder_of(path)))
+    sources = catalog.fastq_files(listing).where(~paths.is_in_archive(path))
     wanted = (
         catalog.describe_files(catalog.with_heads(sources, heads), machine_types)
         .where(F.col("run_dir").isNotNull())

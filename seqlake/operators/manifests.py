@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seqlake import codes
 from seqlake.functions import paths, text
 from seqlake.operators.archive_plan import SHEET_ORDINAL
+from seqlake.operators.frames import with_columns_once
 
 EMPTY_FILE_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
 
@@ -30,29 +31,35 @@ def build_manifests(hashed_plan: DataFrame) -> DataFrame:
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """One row per non-empty `line` of each `body`: its `file_name` and `md5`, or BAD_LINE."""
-    line = F.col("line")
-    well_formed = line.rlike(_WELL_FORMED_LINE)
-    return (
+    line, well_formed = F.col("line"), F.col("well_formed")
+    lines = (
         manifests.select("file_path", F.posexplode(text.split_lines(F.col("body"))))
         .toDF("manifest_path", "offset", "line")
         .where(line != "")
-        .select(
-            "manifest_path",
-            (F.col("offset") + 1).alias("line_no"),
-            F.when(well_formed, F.substring_index(line, "\t", 1)).alias("file_name"),
-            F.when(well_formed, F.lower(F.substring_index(line, "\t", -1))).alias("md5"),
-            F.when(~well_formed, codes.BAD_LINE).alias("error_code"),
-            line,
-        )
     )
+    return with_columns_once(lines, well_formed=line.rlike(_WELL_FORMED_LINE)).select(
+        "manifest_path",
+        (F.col("offset") + 1).alias("line_no"),
+        F.when(well_formed, F.substring_index(line, "\t", 1)).alias("file_name"),
+        F.when(well_formed, F.lower(F.substring_index(line, "\t", -1))).alias("md5"),
+        F.when(~well_formed, codes.BAD_LINE).alias("error_code"),
+        line,
+    )
+
+
+def own(manifests: DataFrame) -> DataFrame:
+    """The manifests that are named for the folder they lie in, and so speak for it."""
+    return manifests.where(paths.is_manifest(F.col("file_path")))
 
 
-def listed_digests(manifests: DataFrame) -> DataFrame:
-    """The `archive_dir`, `file_name` and `md5` of every well-formed line."""
+def listed_paths(manifests: DataFrame) -> DataFrame:
+    """The `archive_dir`, `file_path` and `md5` of every well-formed line."""
+    folder = paths.folder_of(F.col("manifest_path"))
+    file_path = paths.child_of(folder, F.col("file_name"))
     return (
         parse_manifests(manifests)
         .where(F.col("error_code").isNull())
-        .select(paths.folder_of(F.col("manifest_path")).alias("archive_dir"), "file_name", "md5")
+        .select(folder.alias("archive_dir"), file_path.alias("file_path"), "md5")
     )
 
 
@@ -61,11 +68,9 @@ def listed_files(manifests: DataFrame) -> DataFrame:
 
     `n_lines` counts the lines that name it, and `listed_md5` is null if they disagree.
     """
-    own = manifests.where(paths.is_manifest(F.col("file_path")))
-    file_path = paths.child_of(F.col("archive_dir"), F.col("file_name")).alias("file_path")
     agreed = F.when(F.min("md5") == F.max("md5"), F.min("md5"))
     return (
-        listed_digests(own)
-        .groupBy(file_path)
+        listed_paths(own(manifests))
+        .groupBy("file_path")
         .agg(F.count("*").alias("n_lines"), agreed.alias("listed_md5"))
     )

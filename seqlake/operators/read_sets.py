@@ -33,40 +33,43 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     return requests.withColumns(options | {"dest_dir": dest_dir})
 
 
-def expected_files(requests: DataFrame) -> DataFrame:
-    """One row per request and FASTQ file that it needs, found without opening anything."""
-    return (
-        with_defaults(requests)
-        .withColumn("member_role", F.explode(_first_roles(_member_count())))
-        .withColumn(
-            "file_path", file_names.sibling_path(F.col("forward_reads"), F.col("member_role"))
-        )
-    )
+def member_count() -> Column:
+    return F.when(F.col("has_index"), 4).otherwise(2)
+
+
+def has_companions(header_lane: Column) -> Column:
+    """Whether a request's file is named like an R1 file and has a lane in its header."""
+    return header_lane.isNotNull() & file_names.names_forward_reads(F.col("forward_reads"))
+
+
+def expected_files(lanes: DataFrame) -> DataFrame:
+    """One row per FASTQ file that `forward_reads` and `has_index` call for, by name alone."""
+    sibling = file_names.sibling_path(F.col("forward_reads"), F.col("member_role"))
+    return _one_row_per_role(lanes, member_count()).withColumn("file_path", sibling)
 
 
 def expand_read_sets(requests: DataFrame, heads: DataFrame) -> DataFrame:
     """One row per request and member, with its `ordinal`, `member_role` and `file_path`.
 
-    Each row also has the request's columns and, from the header of its R1 file, `r1_run`,
-    `r1_lane` and `r1_label`. A file that is not named like an R1 file, or has no lane in its
-    header, has no companions. If name and header disagree on the lane, no companion can be
-    trusted, and each keeps the path of the R1 file, which validation rejects as unpairable.
+    Each row also has the request's columns and, from the header of its R1 file, `r1_run` and
+    `r1_label`. If name and header disagree on the lane, no companion can be trusted. Each then
+    keeps the path of the R1 file, which validation rejects as unpairable.
     """
-    forward_reads, lane = F.col("forward_reads"), F.col("r1_lane")
+    forward_reads, lane = F.col("forward_reads"), F.col("lane")
     requests = with_defaults(requests)
     first_lines = heads.select(F.col("file_path").alias("forward_reads"), "first_line")
-    identified = catalog.parse_headers(lookup(requests, first_lines, ["forward_reads"])).select(
+    identified = catalog.parse_headers(lookup(requests, first_lines, ["forward_reads"]))
+    count = F.when(has_companions(lane), member_count()).otherwise(1)
+    sibling = file_names.sibling_path(forward_reads, F.col("member_role"))
+    path = F.when(file_names.fits_lane(forward_reads, lane), sibling).otherwise(forward_reads)
+    return _one_row_per_role(identified, count).select(
         *requests.columns,
+        "ordinal",
+        "member_role",
+        path.alias("file_path"),
         F.struct(*headers.RUN_FIELDS).alias("r1_run"),
-        F.col("lane").alias("r1_lane"),
         F.col("header_label").alias("r1_label"),
     )
-    has_companions = lane.isNotNull() & file_names.names_forward_reads(forward_reads)
-    roles = _first_roles(F.when(has_companions, _member_count()).otherwise(1))
-    sibling = file_names.sibling_path(forward_reads, F.col("member_role"))
-    path = F.when(file_names.fits_lane(forward_reads, lane), sibling).otherwise(forward_reads)
-    members = identified.select("*", F.posexplode(roles).alias("ordinal", "member_role"))
-    return members.withColumn("file_path", path)
 
 
 def resolve_members(
@@ -83,14 +86,9 @@ def resolve_members(
     ).withColumn("error_code", F.when(present, F.col("error_code")).otherwise(codes.MISSING_FILE))
 
 
-def size_ok() -> Column:
-    """Whether a member is larger than the minimum. A file of exactly that size fails."""
-    return F.col("size_bytes") > F.col("min_file_size")
-
-
-def same_run() -> Column:
-    """Whether a member's header names the run of its R1 file. The lane is not compared."""
-    return F.struct(*headers.RUN_FIELDS) == F.col("r1_run")
+def size_ok(size_bytes: Column) -> Column:
+    """Whether a file is larger than its request's minimum. A file of exactly that size fails."""
+    return size_bytes > F.col("min_file_size")
 
 
 def check_file_sizes(members: DataFrame, listing: DataFrame) -> DataFrame:
@@ -101,18 +99,19 @@ def check_file_sizes(members: DataFrame, listing: DataFrame) -> DataFrame:
         "file_path",
         "size_bytes",
         "min_file_size",
-        size_ok().alias("size_ok"),
+        size_ok(F.col("size_bytes")).alias("size_ok"),
     )
 
 
 def check_same_run(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """Compare the header of each companion with that of its R1 file."""
+    """Whether each companion's header names the run of its R1 file. The lane is not compared."""
+    same_run = F.struct(*headers.RUN_FIELDS) == F.col("r1_run")
     companions = members.where(F.col("ordinal") > 0)
     opened = lookup(companions, heads.select("file_path", "first_line"), ["file_path"], "inner")
     return (
         catalog.parse_headers(opened)
         .where(F.col("header_label").isNotNull())
-        .select("request_id", "ordinal", "header_label", "r1_label", same_run().alias("same_run"))
+        .select("request_id", "ordinal", "header_label", "r1_label", same_run.alias("same_run"))
     )
 
 
@@ -128,9 +127,6 @@ def _file_sizes(listing: DataFrame) -> DataFrame:
     return listing.where("is_file").select("file_path", "size_bytes")
 
 
-def _member_count() -> Column:
-    return F.when(F.col("has_index"), 4).otherwise(2)
-
-
-def _first_roles(count: Column) -> Column:
-    return F.slice(F.lit(list(file_names.ROLES)), 1, count)
+def _one_row_per_role(rows: DataFrame, count: Column) -> DataFrame:
+    roles = F.slice(F.lit(list(file_names.ROLES)), 1, count)
+    return rows.select("*", F.posexplode(roles).alias("ordinal", "member_role"))

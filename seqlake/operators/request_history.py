@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqlake import codes
 from seqlake.functions import dates
-from seqlake.operators import feed, read_sets, validation
+from seqlake.operators import archive_plan, feed, read_sets, validation
 from seqlake.operators.skew import lookup, over_preceding
+from seqlake.workspace import materialize
 
 
-def rejection_summary(verdicts: DataFrame) -> DataFrame:
-    """Requests per destination, month and outcome, the outcome being the error code or READY."""
-    counts = verdicts.groupBy(
+def rejection_summary(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
+    """Requests per destination, month and outcome: an error code, ARCHIVE_EXISTS or READY."""
+    decision = ("request_id", "error_code", "archive_dir")
+    details = ("dest_dir", "submitted_at", "allow_check_failures", "warnings")
+    verdicts = materialize(verdicts.select(*decision, *details))
+    admitted = archive_plan.admitted(verdicts.select(*decision), listing)
+    decided = verdicts.join(
+        admitted.select("request_id", F.lit("READY").alias("ready")), "request_id", "left"
+    )
+    counts = decided.groupBy(
         "dest_dir",
         dates.utc_month(F.col("submitted_at")).alias("submit_month"),
-        F.coalesce("error_code", F.lit("READY")).alias("outcome"),
+        F.coalesce("error_code", "ready", F.lit(codes.ARCHIVE_EXISTS)).alias("outcome"),
     ).agg(
         F.count("*").alias("n_requests"),
         F.count_if("allow_check_failures").alias("n_lenient"),
@@ -72,12 +81,12 @@ def request_file_state(requests: DataFrame, listing: DataFrame, events: DataFram
         F.when(written, F.col("size_bytes")).alias("size_bytes"),
     )
     # Nulls sort first: a listing entry has no time, and an event has no request id.
-    listed = listing.where("is_file").select("file_path", F.lit(True).alias("present"), "size_bytes")
+    listed = listing.where("is_file").selectExpr("file_path", "true AS present", "size_bytes")
     states = lookup(
         changed.unionByName(listed, allowMissingColumns=True),
         asked.select("file_path").distinct(),
         ["file_path"],
-        "left_semi",
+        "semi",
     )
     is_request = F.col("request_id").isNotNull()
     timeline = over_preceding(

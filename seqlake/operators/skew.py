@@ -13,11 +13,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing later depends on that partitioning. Neither holds after an aggregation or
-    between two joins on the same key. An extra hash key that is peculiar to this join gives it
+    between two joins on the same key. A hash of the keys as an extra join key gives the join
     shuffles of its own, and lets it sort numbers instead of paths with long common prefixes.
     Spark still broadcasts `table` when it measures it to be small.
     """
-    route = F.xxhash64(F.lit(",".join(table.columns)), *keys)
+    route = F.xxhash64(*keys)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake import codes
-from seqlake.functions import headers, paths
+from seqlake.functions import file_names, headers, paths
 from seqlake.operators import checks, read_sets
 from seqlake.operators.frames import with_columns_once
 from seqlake.operators.machine_types import MachineTypes
+from seqlake.operators.skew import lookup
 
 READY = "ready"
 REJECTED = "rejected"
@@ -22,45 +23,30 @@ REJECTED = "rejected"
 class Gate(NamedTuple):
     code: str | Column
     fails: Column
-    rejects: Column
+    rejects: bool | Column = True
 
 
 def _gates() -> list[Gate]:
-    """The policy, in order, over the columns that `_findings` computes."""
-    always, never, unless_lenient = F.lit(True), F.lit(False), ~F.col("allow_check_failures")
+    """The policy, in order. `r1` describes a request's R1 file and `members` its whole read set."""
+    r1, members, forward_reads = F.col("r1"), F.col("members"), F.col("forward_reads")
+    member_error = F.get(F.array_compact(members.error_code), 0)
+    strict = ~F.col("allow_check_failures")
     return [
-        Gate(F.col("r1_error"), F.col("r1_error").isNotNull(), always),
-        Gate(codes.SHORT_HEADER, F.col("r1_lane").isNull(), always),
-        Gate(codes.NOT_R1, F.col("n_members") == 1, always),
-        Gate(F.col("member_error"), F.col("member_error").isNotNull(), always),
-        Gate(codes.SHORT_HEADER, F.col("any_without_lane"), always),
-        Gate(codes.PATH_HEADER_MISMATCH, F.col("any_mismatched"), unless_lenient),
-        Gate(codes.FILE_TOO_SMALL, F.col("any_too_small"), unless_lenient),
-        Gate(codes.NO_INDEX_FIELD, F.col("any_without_index_field"), always),
-        Gate(codes.NO_BARCODE, F.col("any_without_barcode"), never),
-        Gate(codes.MIXED_RUNS, F.col("any_of_other_run"), unless_lenient),
-        Gate(codes.MISSING_SAMPLE_SHEET, ~F.col("sheet_ok"), always),
-        Gate(codes.UNPAIRABLE, F.col("any_unpaired"), always),
+        Gate(r1.error_code, r1.error_code.isNotNull()),
+        Gate(codes.SHORT_HEADER, ~r1.has_lane),
+        Gate(codes.NOT_R1, ~file_names.names_forward_reads(forward_reads)),
+        Gate(member_error, member_error.isNotNull()),
+        Gate(codes.SHORT_HEADER, F.array_contains(members.has_lane, False)),
+        Gate(codes.PATH_HEADER_MISMATCH, F.array_contains(members.path_ok, False), strict),
+        Gate(codes.FILE_TOO_SMALL, ~read_sets.size_ok(F.array_min(members.size_bytes)), strict),
+        Gate(codes.NO_INDEX_FIELD, F.array_contains(members.barcode, codes.NO_INDEX_FIELD)),
+        Gate(codes.NO_BARCODE, F.array_contains(members.barcode, codes.NO_BARCODE), False),
+        Gate(codes.MIXED_RUNS, F.size(F.array_distinct(members.run)) > 1, strict),
+        Gate(codes.MISSING_SAMPLE_SHEET, ~F.col("sheet_ok")),
+        Gate(codes.UNPAIRABLE, ~file_names.fits_lane(forward_reads, r1.lane)),
     ]
 
 
-def _findings() -> dict[str, Column]:
-    """Aggregates over the members of one request, of which there are at most four."""
-    ordinal, error = F.col("ordinal"), F.col("error_code")
-    return {
-        "n_members": F.count("*"),
-        "r1_error": F.max(F.when(ordinal == 0, error)),
-        "member_error": F.min_by(error, F.when(error.isNotNull(), ordinal)),
-        "any_without_lane": F.bool_or(F.col("lane").isNull()),
-        "any_mismatched": F.bool_or(~F.col("path_ok")),
-        "any_too_small": F.bool_or(~F.col("size_ok")),
-        "any_without_index_field": F.bool_or(F.col("index_reads").isNull()),
-        "any_without_barcode": F.bool_or(~headers.has_barcode(F.col("index_reads"))),
-        "any_of_other_run": F.bool_or(~read_sets.same_run()),
-        "any_unpaired": F.bool_or((ordinal > 0) & (F.col("file_path") == F.col("forward_reads"))),
-    }
-
-
 def validate_read_sets(
     requests: DataFrame, listing: DataFrame, heads: DataFrame, machine_types: MachineTypes
 ) -> DataFrame:
@@ -70,35 +56,27 @@ def validate_read_sets(
 
     - `status`, `error_code` and `warnings` (codes joined with ',');
     - `mismatched_labels` and `size_results`, which show the members at fault;
-    - `archive_dir`, `r1_lane`, `members` and `sheet_bytes`, from which the copy is planned.
-    """
-    request_columns = list(dict.fromkeys([*requests.columns, *read_sets.OPTIONS]))
-    members = read_sets.resolve_members(
-        read_sets.expand_read_sets(requests, heads), listing, heads, machine_types
-    ).withColumns({"path_ok": checks.path_agrees(), "size_ok": read_sets.size_ok()})
+    - `archive_dir`, `lane`, `member_bytes` and `sheet_bytes`, from which the copy is planned.
 
-    mismatched = F.col("error_code").isNull() & ~F.col("path_ok")
-    mismatched_label = F.when(mismatched, F.col("header_label")).alias("mismatched_label")
-    member = F.struct("ordinal", "file_path", "size_bytes", "size_ok", mismatched_label)
-    per_request = members.groupBy(*request_columns, "r1_lane").agg(
-        F.sort_array(F.collect_list(member)).alias("members"),
-        F.min_by("run_name", "ordinal").alias("run_name"),
-        *(finding.alias(name) for name, finding in _findings().items()),
-    )
-    judged = _apply_gates(read_sets.check_sample_sheets(per_request, listing))
+    The files of a lane are looked up and parsed once, however many requests name it.
+    """
+    requests = read_sets.with_defaults(requests)
+    lanes = _inspect_lanes(requests, listing, heads, machine_types)
+    informed = lookup(read_sets.check_sample_sheets(requests, listing), lanes, ["forward_reads"])
+    judged = _apply_gates(_with_members(informed))
 
-    passed = F.col("error_code").isNull()
-    archive_name = paths.archive_name(F.col("run_name"), F.col("r1_lane"))
+    r1, members, passed = F.col("r1"), F.col("members"), F.col("error_code").isNull()
+    archive_dir = paths.child_of(F.col("dest_dir"), paths.archive_name(r1.run_name, r1.lane))
     return judged.select(
-        *request_columns,
+        *requests.columns,
         F.when(passed, READY).otherwise(REJECTED).alias("status"),
         "error_code",
         "warnings",
-        F.array_compact("members.mismatched_label").alias("mismatched_labels"),
-        F.col("members.size_ok").alias("size_results"),
-        F.when(passed, paths.child_of(F.col("dest_dir"), archive_name)).alias("archive_dir"),
-        "r1_lane",
-        "members",
+        F.array_compact(members.mismatched_label).alias("mismatched_labels"),
+        F.transform(members.size_bytes, read_sets.size_ok).alias("size_results"),
+        F.when(passed, archive_dir).alias("archive_dir"),
+        r1.lane.alias("lane"),
+        members.size_bytes.alias("member_bytes"),
         "sheet_bytes",
     )
 
@@ -111,17 +89,53 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("error_code").isNotNull())
 
 
-def _apply_gates(findings: DataFrame) -> DataFrame:
-    gates = list(enumerate(_gates()))
-    first_rejection = F.coalesce(
-        *(F.when(gate.fails & gate.rejects, position) for position, gate in gates),
-        F.lit(len(gates)),
+def _inspect_lanes(
+    requests: DataFrame, listing: DataFrame, heads: DataFrame, machine_types: MachineTypes
+) -> DataFrame:
+    """Per requested R1 file, the findings on it and its at most three siblings, as `files`."""
+    lanes = requests.groupBy("forward_reads").agg(F.bool_or("has_index").alias("has_index"))
+    expected = read_sets.expected_files(lanes)
+    files = read_sets.resolve_members(expected, listing, heads, machine_types)
+    mismatched = F.col("error_code").isNull() & ~F.col("path_ok")
+    findings = F.struct(
+        "ordinal",
+        "size_bytes",
+        "error_code",
+        "path_ok",
+        "lane",
+        F.col("lane").isNotNull().alias("has_lane"),
+        checks.barcode_outcome().alias("barcode"),
+        F.concat_ws(":", *headers.RUN_FIELDS).alias("run"),
+        F.when(F.col("ordinal") == 0, F.col("run_name")).alias("run_name"),
+        F.when(mismatched, F.col("header_label")).alias("mismatched_label"),
+    )
+    return (
+        files.withColumn("path_ok", checks.path_agrees())
+        .select("forward_reads", findings.alias("findings"))
+        .groupBy("forward_reads")
+        .agg(F.sort_array(F.collect_list("findings")).alias("files"))
+    )
+
+
+def _with_members(requests: DataFrame) -> DataFrame:
+    """Pick from a lane's `files` the members that `expand_read_sets` gives the request."""
+    forward_reads, r1 = F.col("forward_reads"), F.col("files")[0]
+    count = F.when(read_sets.has_companions(r1.lane), read_sets.member_count()).otherwise(1)
+    members = F.when(file_names.fits_lane(forward_reads, r1.lane), F.slice("files", 1, count))
+    return with_columns_once(requests, r1=r1, members=members.otherwise(F.array_repeat(r1, count)))
+
+
+def _apply_gates(requests: DataFrame) -> DataFrame:
+    gates = _gates()
+    rejections = (F.when(gate.fails & gate.rejects, index) for index, gate in enumerate(gates))
+    tried = with_columns_once(
+        requests,
+        failed=F.array(*(F.when(gate.fails, gate.code) for gate in gates)),
+        n_passed=F.coalesce(*rejections, F.lit(len(gates))),
     )
-    stop = F.col("_stop")
-    warned = (F.when(gate.fails & (stop > position), gate.code) for position, gate in gates)
-    return with_columns_once(findings, _stop=first_rejection).withColumns(
+    return tried.withColumns(
         {
-            "error_code": F.get(F.array(*(F.lit(gate.code) for _, gate in gates)), stop),
-            "warnings": F.concat_ws(",", *warned),
+            "error_code": F.get("failed", "n_passed"),
+            "warnings": F.array_join(F.slice("failed", 1, "n_passed"), ","),
         }
     )

@@ -10,7 +10,7 @@ from seqlake.operators.skew import lookup
 
 def in_archives(files: DataFrame) -> DataFrame:
     """The rows whose `file_path` lies directly in an archive folder."""
-    return files.where(paths.is_archive_dir(paths.folder_of(F.col("file_path"))))
+    return files.where(paths.is_in_archive(F.col("file_path")))
 
 
 def reconcile_manifests(listing: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -74,9 +74,8 @@ def build_manifests(
     output_dir = output_dir or fresh_folder(spark, "manifests")
     site = Site(spark, tables_dir)
     verdicts = validate_on(site.landing, site.table("landing_requests"), site.machine_types)
-    decided = archive_plan.reject_conflicts(materialize(verdicts), site.landing.table)
     planned = materialize(
-        archive_plan.plan_archive(decided)
+        archive_plan.plan_archive(archive_plan.admitted(verdicts, site.landing.table))
         .where(F.col("ordinal") != archive_plan.SHEET_ORDINAL)
         .withColumnRenamed("source_path", "file_path")
         .select("request_id", "ordinal", "archive_dir", "dest_name", "file_path", "size_bytes")

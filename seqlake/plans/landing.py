@@ -47,7 +47,7 @@ def unpack_fastq_records(
     fastq = _fastq_files(spark, tables_dir)
     unsound = contents.check_gzip_integrity(fastq).where(F.col("status") != "ok")
     quarantine = write_table(unsound.select("file_path", "status"), f"{output_dir}/quarantine")
-    intact = fastq.join(quarantine, "file_path", "left_anti")
+    intact = fastq.join(quarantine, "file_path", "anti")
     return write_table(contents.unpack_records(intact), f"{output_dir}/records")
 
 

@@ -1,12 +1,10 @@
-"""Jobs that judge, plan and report on the archive requests of the main store. None copies a file."""
+"""Jobs that validate, plan and report on the main store's requests. None of them copies a file."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators import archive_plan, read_sets, request_history, validation
 from seqlake.plans.site import Site
-from seqlake.workspace import fresh_folder, materialize, write_table
-
-_DECISION = ("request_id", "status", "error_code", "archive_dir")
+from seqlake.workspace import fresh_folder, write_table
 
 
 def expand_read_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,20 +68,19 @@ def plan_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_archive_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the ready requests whose folder exists already or goes to an earlier request."""
     site = Site(spark, tables_dir)
-    verdicts = materialize(site.verdicts.select(*_DECISION))
-    return archive_plan.find_archive_conflicts(verdicts, site.listing)
+    return archive_plan.find_archive_conflicts(site.verdicts, site.listing)
 
 
 def balance_copy_batches(spark: SparkSession, tables_dir: str, n_batches: int = 16) -> DataFrame:
     """Split the lanes that can be archived into batches of nearly equal bytes."""
-    decided = _decided(Site(spark, tables_dir), "members", "sheet_bytes")
-    return archive_plan.balance_copy_batches(decided, n_batches)
+    site = Site(spark, tables_dir)
+    return archive_plan.balance_copy_batches(site.verdicts, site.listing, n_batches)
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarize why requests fail, per destination and month."""
-    details = ("dest_dir", "submitted_at", "allow_check_failures", "warnings")
-    return request_history.rejection_summary(_decided(Site(spark, tables_dir), *details))
+    site = Site(spark, tables_dir)
+    return request_history.rejection_summary(site.verdicts, site.listing)
 
 
 def audit_waived_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +92,3 @@ def request_file_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruct the state of each request's R1 file at the moment of the request."""
     site = Site(spark, tables_dir)
     return request_history.request_file_state(site.requests, site.listing, site.events)
-
-
-def _decided(site: Site, *details: str) -> DataFrame:
-    verdicts = materialize(site.verdicts.select(*_DECISION, *details))
-    return archive_plan.reject_conflicts(verdicts, site.listing)

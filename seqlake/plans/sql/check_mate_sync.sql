@@ -1,4 +1,4 @@
-WITH records AS MATERIALIZED (SELECT folder, file_name, record_no, read_id, is_r1 FROM {{_records}}),
+WITH records AS MATERIALIZED {{_records}},
 pairs AS (
     SELECT *, left(r1_name, -15) || mate_role || '_001.fastq.gz' AS mate_name
     FROM (SELECT *, unnest(['R2', 'I1', 'I2']) AS mate_role

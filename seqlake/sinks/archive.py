@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,15 @@ from seqlake.workspace import fresh_folder, materialize
 ARCHIVED = "archived"
 FAILED = "failed"
 
-_PLAN_SCHEMA = (
+_VERDICTS_SCHEMA = (
     "request_id bigint, forward_reads string, dest_dir string, sample_sheet string, "
-    "error_code string, warnings string, archive_dir string, ticket string, r1_lane string, "
-    "members array<struct<ordinal int, file_path string, size_bytes bigint>>, sheet_bytes bigint"
+    "error_code string, warnings string, mismatched_labels array<string>, "
+    "size_results array<boolean>, archive_dir string, lane string, member_bytes array<bigint>, "
+    "sheet_bytes bigint"
 )
 _COPIES_SCHEMA = (
-    "request_id bigint, ordinal int, n_planned int, archive_dir string, ticket string, "
-    "dest_name string, size_bytes bigint, md5 string, error_code string, error_detail string"
-)
-_OUTCOME_SCHEMA = (
-    "request_id bigint, n_files bigint, total_bytes bigint, error_code string, error_detail string"
+    "request_id bigint, ordinal int, dest_name string, size_bytes bigint, md5 string, "
+    "error_code string, error_detail string"
 )
 # `archive_dir` is set only for archived requests, `planned_dir` for all that passed validation.
 RESULTS_SCHEMA = (
@@ -68,9 +67,10 @@ def archive_runs(
 
 def validate_on(source: Volume, requests: DataFrame, machine_types: MachineTypes) -> DataFrame:
     """Verdicts from the files themselves. Only the files that the requests need are touched."""
-    reads = read_sets.expected_files(requests).select("file_path")
-    listing = source.listing(reads.union(requests.select("sample_sheet")))
-    heads = materialize(contents.scan_headers(source.with_content(listing.where("is_file"))))
+    reads = read_sets.expected_files(read_sets.with_defaults(requests))
+    wanted = reads.select("file_path").union(requests.select("sample_sheet"))
+    heads = materialize(contents.scan_headers(source.find(wanted)))
+    listing = heads.withColumn("is_file", F.lit(True))
     return validation.validate_read_sets(requests, listing, heads, machine_types)
 
 
@@ -87,19 +87,22 @@ def read_back(results: DataFrame, destination: Destination) -> DataFrame:
 
 
 class ArchiveJob:
-    """One batch of requests. Its progress is kept in three tables in `job_dir`.
+    """One batch of requests. Its progress is kept in four tables in `job_dir`.
 
-    `plan` fixes the fate of each request before anything is written, so the job never takes its
-    own archives for conflicts. `copies` has a row for each file that was staged or could not be.
-    `results` ends the job. A job on the same `job_dir` goes on from where the last one stopped.
+    `verdicts` and `plan` fix the fate of each request before anything is written, so the job never
+    takes its own archives for conflicts. `copies` has a row for each file that was staged or could
+    not be, and `results` one for each finished request. A job on the same `job_dir` goes on from
+    where the last one stopped.
     """
 
     def __init__(self, spark: SparkSession, source: Volume, destination: Destination, job_dir: str):
         self.source = source
         self.destination = destination
-        self._plan = BatchTable(spark, f"{job_dir}/plan", _PLAN_SCHEMA)
+        self._verdicts = BatchTable(spark, f"{job_dir}/verdicts", _VERDICTS_SCHEMA)
+        self._plan = BatchTable(spark, f"{job_dir}/plan", f"{_VERDICTS_SCHEMA}, ticket string")
         self._copies = BatchTable(spark, f"{job_dir}/copies", _COPIES_SCHEMA)
         self._results = BatchTable(spark, f"{job_dir}/results", RESULTS_SCHEMA)
+        self._start_id = uuid.uuid4().hex
 
     def run(
         self, requests: DataFrame, machine_types: MachineTypes, taken: DataFrame | None = None
@@ -108,22 +111,22 @@ class ArchiveJob:
 
         `taken` lists paths that count as existing in addition to those in the destination.
         """
-        if not self._results.has("final"):
+        if not self._results.has("all"):
             self.plan(requests, machine_types, taken)
-            copied = self.copy(self.pending_files())
-            self._results.replace(self._results_from(self.publish()), "final")
-            self._abandon_unpublished(copied)
+            self.copy(self.pending_files())
+            outcomes = self._publishing().unionByName(self._refusals(), allowMissingColumns=True)
+            self._results.add(outcomes, "all")
         return self._results.read()
 
     def plan(
         self, requests: DataFrame, machine_types: MachineTypes, taken: DataFrame | None = None
     ) -> DataFrame:
-        """Decide on every request, unless an earlier start has done so."""
-        if not self._plan.has("final"):
-            verdicts = materialize(validate_on(self.source, requests, machine_types))
-            ticket = F.concat_ws("-", F.lit(uuid.uuid4().hex), "request_id")
-            decided = archive_plan.reject_conflicts(verdicts, taken)
-            self._plan.replace(decided.withColumn("ticket", ticket), "final")
+        """Choose the requests to carry out, unless an earlier start has done so."""
+        if not self._verdicts.has("all"):
+            self._verdicts.add(validate_on(self.source, requests, machine_types), "all")
+        ticket = F.concat_ws("-", F.lit(self._start_id), "request_id")
+        admitted = archive_plan.admitted(self._verdicts.read(), taken)
+        self._plan.add(admitted.withColumn("ticket", ticket), "all")
         return self._plan.read()
 
     def pending_files(self) -> DataFrame:
@@ -131,70 +134,61 @@ class ArchiveJob:
         planned = archive_plan.plan_archive(self._plan.read()).select(
             "request_id",
             "ordinal",
-            (F.size("members") + 1).alias("n_planned"),
             "archive_dir",
             "ticket",
             "dest_name",
             F.col("source_path").alias("file_path"),
             "size_bytes",
         )
-        return planned.join(self._copies.read(), ["request_id", "ordinal"], "left_anti")
+        return planned.join(self._copies.read(), ["request_id", "ordinal"], "anti")
 
-    def copy(self, files: DataFrame) -> DataFrame:
-        """Stage pending files, hashing each in the same pass, and record the outcomes."""
-        batch = uuid.uuid4().hex
+    def copy(self, files: DataFrame) -> None:
+        """Stage pending files, hashing each in the same pass."""
         stage = partial(_stage_files, self.destination)
-        self._copies.add(map_rows(self.source.with_content(files), stage, _COPIES_SCHEMA), batch)
-        return self._copies.read_batch(batch)
+        staged = map_rows(self.source.with_content(files), stage, _COPIES_SCHEMA)
+        self._copies.add(staged, uuid.uuid4().hex)
+
+    def publish(self) -> None:
+        """Publish the archives that are fully staged, without waiting for the rest of the job."""
+        self._results.add(self._publishing(), uuid.uuid4().hex)
 
-    def publish(self) -> DataFrame:
-        """Publish each archive whose files are all staged, and return the outcomes."""
+    def _publishing(self) -> DataFrame:
+        """The results of the fully staged requests. Computing them publishes the archives."""
         error = F.when(F.col("error_code").isNotNull(), F.struct("error_code", "error_detail"))
-        archives = (
+        staged = (
             self._copies.read()
-            .groupBy("request_id", "archive_dir", "ticket", "n_planned")
+            .groupBy("request_id")
             .agg(
                 F.collect_list(F.struct("dest_name", "size_bytes")).alias("files"),
                 manifests.manifest_body().alias("manifest"),
-                F.min(error).alias("error"),
+                F.min(error).alias("copy_error"),
             )
-            .where(F.size("files") == F.col("n_planned"))
-        )
-        n_tasks = archives.sparkSession.sparkContext.defaultParallelism
-        publish = partial(_publish_archives, self.destination)
-        return materialize(map_rows(archives.repartition(n_tasks), publish, _OUTCOME_SCHEMA))
-
-    def _results_from(self, outcomes: DataFrame) -> DataFrame:
-        error_code = F.coalesce("verdict_code", "error_code")
-        status = (
-            F.when(error_code.isNull(), ARCHIVED)
-            .when(error_code == codes.WRITE_FAILED, FAILED)
-            .otherwise(validation.REJECTED)
         )
-        return (
+        archives = (
             self._plan.read()
-            .withColumnsRenamed({"error_code": "verdict_code", "archive_dir": "planned_dir"})
-            .join(outcomes, "request_id", "left")
-            .withColumns(
-                {
-                    "status": status,
-                    "error_code": error_code,
-                    "archive_dir": F.when(error_code.isNull(), F.col("planned_dir")),
-                }
-            )
+            .join(self._results.read(), "request_id", "anti")
+            .join(staged, "request_id")
+            .where(F.size("files") == F.size("member_bytes") + 1)
         )
+        n_tasks = archives.sparkSession.sparkContext.defaultParallelism
+        publish = partial(_publish_archives, self.destination, self._start_id)
+        return map_rows(archives.repartition(n_tasks), publish, RESULTS_SCHEMA)
 
-    def _abandon_unpublished(self, copied: DataFrame) -> None:
-        """Free the space that this start used for archives that then came to nothing."""
-        unpublished = self._results.read().where(F.col("status") != ARCHIVED)
-        staged_name = F.when(F.col("md5").isNotNull(), F.col("dest_name"))
-        leftovers = (
-            copied.join(unpublished, "request_id", "left_semi")
-            .groupBy("archive_dir", "ticket")
-            .agg(F.collect_list(staged_name).alias("names"))
+    def _refusals(self) -> DataFrame:
+        """The results of the requests that are not in the plan."""
+        return (
+            self._verdicts.read()
+            .join(self._plan.read(), "request_id", "anti")
+            .select(
+                "request_id",
+                F.lit(validation.REJECTED).alias("status"),
+                F.coalesce("error_code", F.lit(codes.ARCHIVE_EXISTS)).alias("error_code"),
+                "warnings",
+                "forward_reads",
+                "dest_dir",
+                F.col("archive_dir").alias("planned_dir"),
+            )
         )
-        abandon = partial(_abandon_archives, self.destination)
-        map_rows(leftovers, abandon, "ticket string").write.format("noop").mode("append").save()
 
 
 def _stage_files(destination: Destination, files: Iterator[dict]) -> Iterator[dict]:
@@ -213,16 +207,26 @@ def _stage_files(destination: Destination, files: Iterator[dict]) -> Iterator[di
         yield file
 
 
-def _publish_archives(destination: Destination, archives: Iterator[dict]) -> Iterator[dict]:
+def _publish_archives(
+    destination: Destination, start_id: str, archives: Iterator[dict]
+) -> Iterator[dict]:
     for row in archives:
-        yield row | (row["error"] or _publish(destination, row))
-
-
-def _publish(destination: Destination, row: dict) -> dict:
-    archive = Archive(row["archive_dir"], row["ticket"])
+        archive = Archive(row["archive_dir"], row["ticket"])
+        result = row | (row["copy_error"] or _publish(destination, archive, row))
+        result |= {"status": ARCHIVED, "planned_dir": archive.folder}
+        if result["error_code"]:
+            status = FAILED if result["error_code"] == codes.WRITE_FAILED else validation.REJECTED
+            result |= {"status": status, "archive_dir": None}
+            # Storage that refused the copy may refuse this too, which changes no result.
+            with suppress(OSError, ValueError):
+                destination.abandon(archive, discard=archive.ticket.startswith(start_id))
+        yield result
+
+
+def _publish(destination: Destination, archive: Archive, row: dict) -> dict:
     sizes = {file["dest_name"]: file["size_bytes"] for file in row["files"]}
     try:
-        if len(sizes) < row["n_planned"] or archive.manifest_name in sizes:
+        if len(sizes) < len(row["files"]) or archive.manifest_name in sizes:
             raise ValueError("the sample sheet is named like another file of the archive")
         found = destination.publish(archive, sizes, row["manifest"].encode())
     except (ArchiveExists, OSError, ValueError) as error:
@@ -230,15 +234,6 @@ def _publish(destination: Destination, row: dict) -> dict:
     return {"n_files": len(found), "total_bytes": sum(found.values())}
 
 
-def _abandon_archives(destination: Destination, archives: Iterator[dict]) -> Iterator[dict]:
-    for row in archives:
-        try:
-            destination.abandon(Archive(row["archive_dir"], row["ticket"]), row["names"])
-        except (OSError, ValueError):
-            continue
-        yield row
-
-
 def _failure(error: Exception) -> dict:
     code = codes.ARCHIVE_EXISTS if isinstance(error, ArchiveExists) else codes.WRITE_FAILED
     return {"error_code": code, "error_detail": f"{type(error).__name__}: {error}"}

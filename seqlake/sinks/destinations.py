@@ -5,10 +5,12 @@ An archive is written in two steps that run in different tasks: `stage` copies o
 half-way, so each step can be repeated from wherever the last attempt stopped.
 """
 
+import errno
 import os
+import shutil
 import uuid
 from abc import ABC, abstractmethod
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from pathlib import Path
 from typing import BinaryIO, NamedTuple
 
@@ -61,8 +63,11 @@ class Destination(ABC):
         """Complete an archive whose files are staged. Returns the size of each file then in it."""
 
     @abstractmethod
-    def abandon(self, archive: Archive, names: list[str]) -> None:
-        """Give up an archive that will not be published, given the files this run staged."""
+    def abandon(self, archive: Archive, discard: bool) -> None:
+        """Give up an unpublished archive, so that it is in no other job's way.
+
+        `discard` says that this very run staged the files, which may therefore be removed.
+        """
 
 
 def destination_at(base: str) -> Destination:
@@ -96,43 +101,41 @@ class FolderDestination(Destination):
     def publish(self, archive: Archive, sizes: dict[str, int], manifest: bytes) -> dict[str, int]:
         target, staging, sealed = self._folders(archive)
         expected = sizes | {archive.manifest_name: len(manifest)}
-        if sizes.items() <= _sizes_in(staging).items():
-            _write_whole(staging / archive.manifest_name, open_content(manifest), via=target.parent)
-            # The new name tells a later attempt that an empty target is this job's own claim.
-            staging.rename(sealed)
-            self._claim(target, staging, sealed)
-        elif sealed.exists():
-            self._take_over(target, staging, sealed)
+        # A folder that has vanished was moved on by another attempt at this task.
+        with suppress(FileNotFoundError):
+            if sizes.items() <= _sizes_in(staging).items():
+                _write_whole(staging / archive.manifest_name, open_content(manifest), target.parent)
+                # The new name tells a later attempt that an empty target is this job's own claim.
+                staging.rename(sealed)
+                self._move_into_place(archive, claim=True)
+        with suppress(FileNotFoundError):
+            self._move_into_place(archive, claim=False)
         found = _sizes_in(target)
-        if found != expected or (target / archive.manifest_name).read_bytes() != manifest:
-            raise OSError(f"the staged files of {archive.folder} were lost")
-        return found
+        if found == expected and (target / archive.manifest_name).read_bytes() == manifest:
+            return found
+        if os.path.lexists(target):
+            raise ArchiveExists(archive.folder)
+        raise OSError(f"the staged files of {archive.folder} were lost")
 
-    def abandon(self, archive: Archive, names: list[str]) -> None:
+    def abandon(self, archive: Archive, discard: bool) -> None:
         _, staging, _ = self._folders(archive)
-        for name in names:
-            (staging / name).unlink(missing_ok=True)
-
-    def _claim(self, target: Path, staging: Path, sealed: Path) -> None:
-        """A rename would replace another job's empty folder, so take the name exclusively first."""
-        try:
-            target.mkdir()
-        except FileExistsError:
-            sealed.rename(staging)
-            raise ArchiveExists(target.name) from None
-        try:
-            self._take_over(target, staging, sealed)
-        except OSError:
-            target.rmdir()
-            raise
+        if discard and staging.exists():
+            shutil.rmtree(staging)
 
-    def _take_over(self, target: Path, staging: Path, sealed: Path) -> None:
+    def _move_into_place(self, archive: Archive, claim: bool) -> None:
+        """A rename would replace another job's empty folder, so the name is claimed first."""
+        target, staging, sealed = self._folders(archive)
         try:
-            sealed.rename(target)
+            with ExitStack() as on_failure:
+                if claim:
+                    target.mkdir()
+                    on_failure.callback(_release, target)
+                sealed.rename(target)
+                on_failure.pop_all()
         except OSError as error:
             sealed.rename(staging)
-            if target.is_file() or _sizes_in(target):
-                raise ArchiveExists(target.name) from error
+            if error.errno in (errno.EEXIST, errno.ENOTEMPTY, errno.ENOTDIR):
+                raise ArchiveExists(archive.folder) from error
             raise
 
     def _folders(self, archive: Archive) -> tuple[Path, Path, Path]:
@@ -149,7 +152,8 @@ class ObjectDestination(Destination):
 
     Files go straight to their final keys. The manifest is written last, and an archive counts as
     complete only once it is there. Jobs keep out of each other's archives through claim objects
-    in `_claims/` beside the archive folders.
+    in `_claims/` beside the archive folders. A claim holds while its object is empty. A job that
+    gives up fills it, and the next job overwrites whatever was uploaded.
     """
 
     def put(self, path: str, source: BinaryIO) -> None:
@@ -159,32 +163,33 @@ class ObjectDestination(Destination):
     def stage(
         self, archive: Archive, name: str, source: BinaryIO, read_only: bool
     ) -> tuple[str, int]:
-        if self._exists(f"{archive.folder}/{archive.manifest_name}"):
-            raise ArchiveExists(archive.folder)
         self._claim(archive)
         return self._upload(f"{archive.folder}/{name}", source)
 
     def publish(self, archive: Archive, sizes: dict[str, int], manifest: bytes) -> dict[str, int]:
         found = self._sizes_in(archive.folder)
-        if not sizes.items() <= found.items():
-            raise OSError(f"the uploaded files of {archive.folder} were lost")
+        is_claimed = self._sizes_in(self._claims_of(archive)).get(archive.ticket) == 0
+        if not (is_claimed and sizes.items() <= found.items()):
+            raise OSError(f"the upload of {archive.folder} was lost or given up")
         if found.get(archive.manifest_name) != len(manifest):
             self._upload(f"{archive.folder}/{archive.manifest_name}", open_content(manifest))
         return self._sizes_in(archive.folder)
 
-    def abandon(self, archive: Archive, names: list[str]) -> None:
-        uploaded = [f"{archive.folder}/{name}" for name in names]
-        for path in [*uploaded, f"{self._claims_of(archive)}/{archive.ticket}"]:
-            file_system, key = resolve(self.location(path))
-            with suppress(FileNotFoundError):
-                file_system.delete_file(key)
+    def abandon(self, archive: Archive, discard: bool) -> None:
+        claim = f"{self._claims_of(archive)}/{archive.ticket}"
+        if self._exists(claim):
+            self._upload(claim, open_content(b"released"))
 
     def _claim(self, archive: Archive) -> None:
         """Write a claim, then look for rivals. Of two jobs, at least one sees the other."""
         claims = self._claims_of(archive)
-        if not self._sizes_in(claims):
+        objects, tickets = self._sizes_in(archive.folder), self._sizes_in(claims)
+        if archive.manifest_name in objects or (objects and not tickets):
+            raise ArchiveExists(archive.folder)
+        if all(tickets.values()):
             self._upload(f"{claims}/{archive.ticket}", open_content(b""))
-        if set(self._sizes_in(claims)) != {archive.ticket}:
+            tickets = self._sizes_in(claims)
+        if [ticket for ticket, size in tickets.items() if size == 0] != [archive.ticket]:
             raise ArchiveExists(archive.folder)
 
     def _claims_of(self, archive: Archive) -> str:
@@ -197,7 +202,11 @@ class ObjectDestination(Destination):
 
     def _sizes_in(self, folder: str) -> dict[str, int]:
         file_system, key = resolve(self.location(folder))
-        found = file_system.get_file_info(fs.FileSelector(key, allow_not_found=True))
+        # `allow_not_found` would still raise if another task creates the folder meanwhile.
+        try:
+            found = file_system.get_file_info(fs.FileSelector(key))
+        except FileNotFoundError:
+            return {}
         return {info.base_name: info.size for info in found}
 
     def _upload(self, path: str, source: BinaryIO) -> tuple[str, int]:
@@ -227,6 +236,12 @@ def _write_whole(
     return result
 
 
+def _release(claimed: Path) -> None:
+    """Remove the empty folder that this task has just made, unless it was filled meanwhile."""
+    with suppress(OSError):
+        claimed.rmdir()
+
+
 def _sizes_in(folder: Path) -> dict[str, int]:
     try:
         with os.scandir(folder) as entries:

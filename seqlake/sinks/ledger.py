@@ -29,7 +29,7 @@ class Ledger:
 
     def merge(self, results: DataFrame, batch: str | int) -> None:
         """Upsert the results of one archive job, unless that batch is merged already."""
-        touched = self.read().join(results.select(*_KEYS).distinct(), _KEYS, "left_semi")
+        touched = self.read().join(results.select(*_KEYS).distinct(), _KEYS, "semi")
         entries = results.select(*_KEYS, F.lit(1).alias("n_requests"), *_OUTCOME)
         precedence = F.struct(F.col("status") == ARCHIVED, "is_new", "request_id")
         merged = (

@@ -34,13 +34,13 @@ class BatchTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: str,
         keys: Sequence[str] = (),
         max_changes: int = 16,
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_changes = max_changes
 
@@ -62,7 +62,7 @@ class BatchTable:
             .agg(F.max_by(F.struct(*base.drop(*self.keys).columns), "_number").alias("_row"))
             .select(*self.keys, "_row.*")
         )
-        unchanged = base.join(self._load(changes), self.keys, "left_anti")
+        unchanged = base.join(self._load(changes), self.keys, "anti")
         return (unchanged.unionByName(latest) if full else latest).select(*base.columns)
 
     def read_batch(self, batch: str | int) -> DataFrame:
@@ -83,7 +83,7 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, kind: str, batch: str | int) -> None:
         commit = Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, str(batch))
-        rows.to(self._load([]).schema).write.parquet(f"{self.path}/{commit.folder}")
+        rows.to(self.schema).write.parquet(f"{self.path}/{commit.folder}")
         file_system, marker = self._hadoop_path(f"_commits/{'.'.join(commit)}")
         file_system.create(marker, False).close()
 
@@ -103,6 +103,8 @@ class BatchTable:
         return full, changes
 
     def _load(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return self.spark.range(0).limit(0).to(self.schema)
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
         return self.spark.read.schema(self.schema).parquet(*folders)
 

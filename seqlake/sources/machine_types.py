@@ -1,6 +1,7 @@
 """The list of instrument codes and their machine types, from downloads of a tab-separated file."""
 
 import warnings
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,7 @@ def clean_downloads(downloads: DataFrame) -> DataFrame:
     with `is_fallback`; the two lists are never merged.
     """
     listed = _last_per_code(_usable_rows(downloads))
-    unusable = downloads.select("revision").join(listed, "revision", "left_anti")
+    unusable = downloads.select("revision").join(listed, "revision", "anti")
     return listed.withColumn("is_fallback", F.lit(False)).unionByName(built_in_rows(unusable))
 
 
@@ -69,22 +70,26 @@ def from_downloads(downloads: DataFrame, revisions_back: int = 0) -> MachineType
 
 def from_file(spark: SparkSession, path: str) -> MachineTypes:
     """The list in a tab-separated file. Warns and returns the built-in list if it is unusable."""
-    try:
-        body = spark.read.text(path, wholetext=True).toDF("body")
-    except AnalysisException as error:
-        warn_of_fallback(f"{path} cannot be read ({error.getCondition()})")
-        return BUILT_IN
-    return from_downloads(body.select(F.lit(1).alias("revision"), _valid_text("body")))
+    return from_downloads(read_download(spark, path))
+
+
+def read_download(spark: SparkSession, path: str | None, revision: int = 1) -> DataFrame:
+    """A file as one download. Its `body` is null if there is no such file or it is not UTF-8."""
+    file = spark.range(1).select(F.lit(None).cast("string").alias("value"))
+    if path is not None:
+        with suppress(AnalysisException):
+            file = spark.read.text(path, wholetext=True)
+    return file.select(
+        F.lit(revision).cast("bigint").alias("revision"),
+        F.current_timestamp().alias("fetched_at"),
+        F.try_validate_utf8("value").alias("body"),
+    )
 
 
 def warn_of_fallback(reason: str) -> None:
     warnings.warn(f"Using the built-in machine types: {reason}.", RuntimeWarning, stacklevel=3)
 
 
-def _valid_text(name: str) -> Column:
-    return F.try_validate_utf8(name).alias(name)
-
-
 def _usable_rows(downloads: DataFrame) -> DataFrame:
     first, second = (F.regexp_extract_all("body", F.lit(_ROW), group) for group in (1, 2))
     cells = F.arrays_zip(first.alias("first"), second.alias("second"))

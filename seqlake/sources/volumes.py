@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from seqlake.operators.skew import lookup
 from seqlake.sources.listing import stat_paths
-from seqlake.workspace import materialize
 
 
 class Volume(Protocol):
-    def listing(self, wanted: DataFrame) -> DataFrame:
-        """`file_path`, `is_file` and `size_bytes` of at least the wanted paths that exist."""
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """Each wanted `file_path` that is a regular file once, with `size_bytes` and `content`."""
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add `content` to rows with `file_path` and `size_bytes`, spread out for reading."""
@@ -36,9 +35,9 @@ class PackedVolume:
         size_bytes = F.when(F.col("is_file"), F.length(content).cast("bigint"))
         return self.table.withColumns({"size_bytes": size_bytes, "content": content})
 
-    def listing(self, wanted: DataFrame) -> DataFrame:
-        sizes = self.entries.select("file_path", "is_file", "size_bytes")
-        return materialize(sizes.join(wanted.select("file_path").distinct(), "file_path", "semi"))
+    def find(self, wanted: DataFrame) -> DataFrame:
+        paths = wanted.select("file_path").distinct()
+        return self.entries.where("is_file").join(paths, "file_path", "semi")
 
     def with_content(self, files: DataFrame) -> DataFrame:
         contents = self.entries.where("is_file").select("file_path", "content")
@@ -54,21 +53,24 @@ class PackedVolume:
 
 @dataclass(frozen=True)
 class FolderVolume:
-    """Real files of any size below the location `base`. Only their paths are ever shuffled."""
+    """Real files of any size below the location `base`. Only their paths are ever shuffled.
+
+    Spark would size tasks by the few bytes in the rows, so they are sized by those in the files:
+    about `bytes_per_task` each, or with None, as for reading first lines, one per core.
+    """
 
     base: str = ""
-    bytes_per_task: int = 1 << 30
+    bytes_per_task: int | None = 1 << 30
 
-    def listing(self, wanted: DataFrame) -> DataFrame:
-        return materialize(stat_paths(wanted, self.base))
+    def find(self, wanted: DataFrame) -> DataFrame:
+        return self._located(stat_paths(wanted, self.base).where("is_file"))
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        """Spark sizes tasks by the bytes in the rows, so they are resized by those in the files.
-
-        `files` is read twice, so pass a stored table.
-        """
-        n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
-        n_cores = files.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(n_files, max(n_cores, (n_bytes or 0) // self.bytes_per_task))
-        location = F.concat(F.lit(self.base), "file_path")
-        return files.repartition(max(n_tasks, 1)).withColumn("content", location)
+        n_tasks = files.sparkSession.sparkContext.defaultParallelism
+        if self.bytes_per_task:
+            n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+            n_tasks = max(n_tasks, min(n_files, (n_bytes or 0) // self.bytes_per_task))
+        return self._located(files.repartition(n_tasks))
+
+    def _located(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("content", F.concat(F.lit(self.base), "file_path"))

@@ -46,7 +46,7 @@ class MismatchAlerts(StreamJob):
             .withColumn("mismatched", checks.mismatched_fields(checks.path_values()))
             .where(F.col("mismatched") != "")
             .select("event_id", "file_path", "event_time", "mismatched")
-            .join(self._alerts.read(), "event_id", "left_anti")
+            .join(self._alerts.read(), "event_id", "anti")
             .distinct()
         )
         self._alerts.add(alerts, batch_id)

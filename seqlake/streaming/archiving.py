@@ -89,7 +89,7 @@ class AutoArchive(StreamJob):
         self._results = self._table("results", RESULTS_SCHEMA)
 
     def start(self, files: DataFrame) -> list[StreamingQuery]:
-        """`files` announces each finished file by `file_path`. Its content comes from the source."""
+        """`files` announces each finished file by `file_path`. The source has its content."""
         path = F.col("file_path")
         relevant = paths.is_fastq(path) | (paths.name_of(path) == self.sheet_name)
         arrivals = files.where(F.col("is_file") & relevant).select(path)
@@ -107,7 +107,7 @@ class AutoArchive(StreamJob):
 
     def unarchived(self) -> DataFrame:
         """The lanes that are still waiting, with what for, and those that were refused."""
-        waiting = self._waiting().select("forward_reads", F.lit(WAITING).alias("status"), "waiting_for")
+        waiting = self._waiting().drop("request_id").withColumn("status", F.lit(WAITING))
         refused = self._results.read().where(F.col("status") != ARCHIVED)
         return waiting.unionByName(
             refused.select("forward_reads", "status", "error_code"), allowMissingColumns=True
@@ -145,7 +145,7 @@ class AutoArchive(StreamJob):
             lookup(needs, arrived.distinct(), ["file_path"])
             .groupBy("forward_reads")
             .agg(F.sort_array(lacking).alias("waiting_for"))
-            .join(self._results.read(), "forward_reads", "left_anti")
+            .join(self._results.read(), "forward_reads", "anti")
             .withColumn("request_id", F.monotonically_increasing_id())
         )
 
@@ -155,6 +155,7 @@ class AutoArchive(StreamJob):
             {
                 "dest_dir": F.lit(self.dest_dir),
                 "sample_sheet": paths.child_of(folder, F.lit(self.sheet_name)),
+                "has_index": F.lit(True),
                 "min_file_size": F.lit(self.min_file_size),
             }
         )

@@ -51,9 +51,10 @@ class DailyArrivals(StreamJob):
             .agg(F.count("*").alias("n_events"), F.max("size_bytes").alias("size_bytes"))
             .withColumn("event_day", dates.utc_date(F.col("window.start")).cast("string"))
         )
+        overdue = distinct_by_receipt(written.where(feed.is_overdue()))
         return [
             self._add_to_table(per_file, self._files, then=self._update_totals),
-            self._append_to_folder(distinct_by_receipt(written.where(feed.is_overdue())), "overdue"),
+            self._append_to_folder(overdue, "overdue"),
         ]
 
     def result(self) -> DataFrame:
