@@ -10,7 +10,7 @@ ROLES = ("R1", "R2", "I1", "I2")
 COMPANION_ROLES = ROLES[1:]
 
 # The accepted names. Each dot stands for any character, and any suffix may follow.
-_FASTQ_NAME = "(?s)^Undetermined_S0_(?:L00([1-8])_)?([RI][12])_001.fastq.gz"
+_FASTQ_NAME = "(?s)^Undetermined_S0_((?:L00[1-8]_)?[RI][12])_001.fastq.gz"
 _FORWARD_READS_NAME = "(?s)R1_001.fastq"
 
 
@@ -18,14 +18,18 @@ def role_ending(role: str) -> str:
     return f"_{role}_001.fastq.gz"
 
 
-def role_in(name: Column) -> Column:
-    """The role, or '' if the name is not an accepted one."""
-    return F.regexp_extract(name, _FASTQ_NAME, 2)
+def tag_of(name: Column) -> Column:
+    """The part that varies, such as 'L002_I1' or 'R2', or '' if the name is not an accepted one."""
+    return F.regexp_extract(name, _FASTQ_NAME, 1)
 
 
-def lane_in(name: Column) -> Column:
-    """The lane digit, or '' if the name has none or is not an accepted one."""
-    return F.regexp_extract(name, _FASTQ_NAME, 1)
+def role_in(tag: Column) -> Column:
+    return F.substring_index(tag, "_", -1)
+
+
+def lane_in(tag: Column) -> Column:
+    """The lane digit, or '' if the tag has none."""
+    return tag.substr(4, 1)
 
 
 def is_final_name(name: Column) -> Column:

@@ -14,17 +14,17 @@ READ_FIELDS = ("read_no", "is_filtered", "control_number", "index_reads")
 
 
 def is_header(line: Column) -> Column:
-    return F.ltrim(line, F.lit(text.WHITE_SPACE)).startswith("@")
+    return line.startswith("@") | text.strip(line).startswith("@")
 
 
 def halves(line: Column) -> Column:
     """The text after the '@', cut at the first space if any. Null if the line is no header."""
-    return F.when(is_header(line), F.split(text.without_first_character(text.strip(line)), " ", 2))
+    return F.split(text.without_first_character(_stripped(line)), " ", 2)
 
 
 def read_id(line: Column) -> Column:
-    """What a read shares with its mates: its header up to the first space."""
-    return F.when(is_header(line), F.substring_index(text.strip(line), " ", 1))
+    """What a read shares with its mates: its header up to the first space, or null."""
+    return F.substring_index(_stripped(line), " ", 1)
 
 
 def instrument_code(instrument: Column) -> Column:
@@ -35,3 +35,9 @@ def instrument_code(instrument: Column) -> Column:
 def has_barcode(index_reads: Column) -> Column:
     """Files that were generated without barcodes carry a short sample number in this field."""
     return F.length(index_reads) > 2
+
+
+def _stripped(line: Column) -> Column:
+    """The header without surrounding white space. Nearly all have none and skip the trimming."""
+    is_clean = line.startswith("@") & (line.cast("binary").substr(-1, 1) > F.lit(b" "))
+    return F.when(is_clean, line).when(is_header(line), text.strip(line))

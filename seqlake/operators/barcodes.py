@@ -61,29 +61,17 @@ def approx_distinct_barcodes(reads: DataFrame, sketch_bits: int = 14) -> DataFra
 
 
 def group_barcode_variants(reads: DataFrame) -> DataFrame:
-    """Fold the barcodes of each lane into families that chains of single misreads connect.
-
-    Two barcodes differ at exactly one position if they become equal when it is masked. So each
-    barcode is listed under each of its masked forms, and only barcodes under the same form are
-    linked. The alphabet has six characters, so no form has more than six barcodes.
-    """
+    """Fold the barcodes of each lane into families that chains of single misreads connect."""
     barcode = F.col("index_reads")
     variants = materialize(
         barcode_counts(reads)
         .where(barcode.rlike(r"^[ACGTN+]*+\z"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = (
-        variants.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(barcode))))
-        .groupBy(F.overlay(barcode, F.lit("?"), "position"), "header_label")
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select("header_label", F.explode("nodes").alias("a"), F.array_min("nodes").alias("b"))
-        .where(F.col("a") != F.col("b"))
-    )
+    families = connected_components(_misread_links(variants), near="header_label")
     commonest_first = F.struct(-F.col("n_reads"), barcode)
     return (
-        variants.join(connected_components(links, near="header_label"), "node", "left")
+        variants.join(families, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("family"), "header_label")
         .agg(
             F.min_by(barcode, commonest_first).alias("main_barcode"),
@@ -94,5 +82,29 @@ def group_barcode_variants(reads: DataFrame) -> DataFrame:
     )
 
 
+def _misread_links(variants: DataFrame, stretch: int = 7) -> DataFrame:
+    """Links that connect all barcodes of a lane which differ at exactly one position.
+
+    Such barcodes become equal when that position is masked, so grouping by masked forms finds them
+    without comparing pairs. Masking a whole `stretch` at a time first shuffles few forms per
+    barcode, and only the forms that are shared get masked position by position. With an alphabet
+    of six characters, no group exceeds 6 ** `stretch` rows in the first step or six in the second.
+    """
+    barcode, start, position = F.col("index_reads"), F.col("start"), F.col("position")
+    last = F.length(barcode)
+    coarse_form = F.overlay(barcode, F.lit("?"), start, stretch)
+    return (
+        variants.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stretch))))
+        .withColumn("bucket", F.xxhash64("header_label", last, coarse_form))
+        .withColumn("n_sharing", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("n_sharing") > 1)
+        .withColumn("position", F.explode(F.sequence(start, F.least(start + stretch - 1, last))))
+        .groupBy("bucket", F.overlay(barcode, F.lit("?"), position), "header_label")
+        .agg(F.collect_list("node").alias("nodes"))
+        .select("header_label", F.explode("nodes").alias("a"), F.array_min("nodes").alias("b"))
+        .where(F.col("a") != F.col("b"))
+    )
+
+
 def _barcoded(reads: DataFrame) -> DataFrame:
     return records.labelled_forward_reads(reads).where(headers.has_barcode(F.col("index_reads")))

@@ -114,16 +114,13 @@ def valid_runs(rows: DataFrame, machine_types: MachineTypes) -> DataFrame:
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add `name_lane`, `file_role` and `name_error`. A name without a lane takes the header's."""
-    name = paths.name_of(F.col("file_path"))
-    matched = with_columns_once(
-        files, _role=file_names.role_in(name), _digit=file_names.lane_in(name)
-    )
-    accepted = F.col("_role") != ""
-    lane = F.when(F.col("_digit") != "", F.col("_digit")).when(accepted, F.col("lane"))
+    tagged = with_columns_once(files, _tag=file_names.tag_of(paths.name_of(F.col("file_path"))))
+    tag = F.col("_tag")
+    accepted, digit = tag != "", file_names.lane_in(tag)
+    lane = F.when(digit != "", digit).when(accepted, F.col("lane"))
+    role = F.when(accepted, file_names.role_in(tag))
     error = F.when(~accepted, codes.BAD_FILE_NAME).when(lane.isNull(), codes.SHORT_HEADER)
-    return matched.withColumns(
-        {"name_lane": lane, "file_role": F.when(accepted, F.col("_role")), "name_error": error}
-    ).drop("_role", "_digit")
+    return tagged.withColumns({"name_lane": lane, "file_role": role, "name_error": error}).drop(tag)
 
 
 def describe_files(files: DataFrame, machine_types: MachineTypes) -> DataFrame:

@@ -38,7 +38,7 @@ class InlineTypes:
 
     def with_type(self, rows: DataFrame, instrument: Column, name: str) -> DataFrame:
         machine_type = F.try_element_at(self.as_map(), headers.instrument_code(instrument))
-        return with_columns_once(rows, **{name: machine_type})
+        return rows.withColumn(name, machine_type)
 
     def with_run_dir(self, files: DataFrame) -> DataFrame:
         # A code with a digit or a separator in it cannot come from a path component.

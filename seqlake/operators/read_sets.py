@@ -117,9 +117,10 @@ def check_same_run(members: DataFrame, heads: DataFrame) -> DataFrame:
 
 def check_sample_sheets(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """Add `sheet_ok` and `sheet_bytes`. Any regular file will do, even an empty one."""
-    sheets = _file_sizes(listing).toDF("sample_sheet", "sheet_bytes")
-    return lookup(requests, sheets, ["sample_sheet"]).withColumn(
-        "sheet_ok", F.col("sheet_bytes").isNotNull()
+    sheets = requests.withColumn("file_path", F.col("sample_sheet"))
+    size = F.col("size_bytes")
+    return lookup(sheets, _file_sizes(listing), ["file_path"]).select(
+        *requests.columns, size.isNotNull().alias("sheet_ok"), size.alias("sheet_bytes")
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from seqlake import codes
 from seqlake.functions import file_names, headers
 from seqlake.operators.catalog import parse_headers
-from seqlake.operators.frames import with_columns_once
 from seqlake.operators.skew import lookup
 from seqlake.workspace import materialize
 
@@ -146,18 +145,17 @@ def find_repeated_reads(reads: DataFrame) -> DataFrame:
     Shared ids are counted as all ids minus those that only one file has. That needs no list of the
     files of an id, and no join back to them, however many files hold it.
     """
-    records = with_columns_once(
-        forward_reads(reads).where(headers.is_header(F.col("header_line"))),
-        read_id=headers.read_id(F.col("header_line")),
-    )
-    file_ids = records.select("read_id", *FILE).distinct()
+    line = F.col("header_line")
+    records = forward_reads(reads).where(headers.is_header(line))
+    file_ids = records.select(headers.read_id(line).alias("read_id"), *FILE).distinct()
+    # Grouping by the hash first makes Spark sort numbers, not ids that all start alike.
     private_ids = (
         file_ids.groupBy(F.xxhash64("read_id"), "read_id")
         .agg(F.count("*").alias("n_files"), *(F.min(name).alias(name) for name in FILE))
         .where(F.col("n_files") == 1)
     )
     tallies = (
-        count_records(forward_reads(reads).where(headers.is_header(F.col("header_line"))), [])
+        count_records(records, [])
         .unionByName(file_ids.select(*FILE, F.lit(1).alias("n_ids")), allowMissingColumns=True)
         .unionByName(private_ids.select(*FILE, F.lit(1).alias("n_own")), allowMissingColumns=True)
     )

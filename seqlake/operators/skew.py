@@ -31,27 +31,28 @@ def over_preceding(
     """Add aggregates over the rows of the same `key` that come before each row in `order`.
 
     Each aggregate is given as `name=(function, value)`, where the function can be applied to its
-    own results, like `F.sum` or `F.max`. It is null where no value precedes the row.
+    own results, like `F.sum` or `F.max`. It is null where no value precedes the row. The key must
+    not be null.
 
     A plain window would sort a whole key in one task. Here the table is cut into ranges of even
     size, so a hot key spans several blocks. Only the last key of a block can run on into the next
     one, and its aggregate so far enters that block as one extra leading row.
     """
-
-    def combined(window: Window | None = None) -> dict[str, Column]:
-        totals = {name: function(name) for name, (function, _) in aggregates.items()}
-        return {name: total.over(window) if window else total for name, total in totals.items()}
-
+    values = {name: value for name, (_, value) in aggregates.items()}
+    totals = {name: function(name) for name, (function, _) in aggregates.items()}
+    # The ranges come from a sample, so they are fixed by writing the blocks out.
     blocks = materialize(
         rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
-    ).withColumns({name: value for name, (_, value) in aggregates.items()})
+    ).withColumns(values)
 
+    # One row per block, which bounds the broadcast and the window by the number of partitions.
+    last_keys = blocks.groupBy("_block").agg(F.max(key).alias(key))
+    up_to_block = Window.partitionBy(key).orderBy("_block")
     carried = (
-        blocks.withColumn("_rank", F.rank().over(Window.partitionBy("_block").orderBy(F.desc(key))))
-        .where(F.col("_rank") == 1)
+        blocks.join(F.broadcast(last_keys), ["_block", key], "semi")
         .groupBy("_block", key)
-        .agg(*(total.alias(name) for name, total in combined().items()))
-        .withColumns(combined(Window.partitionBy(key).orderBy("_block")))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: total.over(up_to_block) for name, total in totals.items()})
         .withColumns({"_block": F.col("_block") + 1, "_carried": F.lit(True)})
     )
     before = (
@@ -61,7 +62,7 @@ def over_preceding(
     )
     return (
         blocks.unionByName(carried, allowMissingColumns=True)
-        .withColumns(combined(before))
+        .withColumns({name: total.over(before) for name, total in totals.items()})
         .where(F.col("_carried").isNull())
         .drop("_block", "_carried")
     )

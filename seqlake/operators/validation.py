@@ -29,7 +29,7 @@ class Gate(NamedTuple):
 def _gates() -> list[Gate]:
     """The policy, in order. `r1` describes a request's R1 file and `members` its whole read set."""
     r1, members, forward_reads = F.col("r1"), F.col("members"), F.col("forward_reads")
-    member_error = F.get(F.array_compact(members.error_code), 0)
+    member_error = F.coalesce(*(F.get(members, ordinal).error_code for ordinal in (1, 2, 3)))
     strict = ~F.col("allow_check_failures")
     return [
         Gate(r1.error_code, r1.error_code.isNotNull()),

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seqlake.operators.skew import lookup
+
 
 class Commit(NamedTuple):
     """A finished write. It is stored as an empty file whose name joins these fields with '.'."""
@@ -69,6 +71,17 @@ class BatchTable:
         """The rows that one batch wrote."""
         return self._load([next(c for c in self._commits() if c.batch == str(batch))])
 
+    def unseen(self, rows: DataFrame, column: str) -> DataFrame:
+        """Those of the given rows whose value in `column` this table does not have.
+
+        The table is cut down to the values in question first. For a small batch it is thus only
+        scanned in that column, where a plain anti join would shuffle its whole history.
+        """
+        full, changes = self._current_commits()
+        stored = self._load(full + changes).select(column)
+        known = stored.join(rows.select(column).distinct(), column, "semi").distinct()
+        return lookup(rows, known, [column], "anti")
+
     def add(self, rows: DataFrame, batch: str | int) -> None:
         """Append the rows. In a table with keys, each replaces the row that has its key."""
         if not self.has(batch):

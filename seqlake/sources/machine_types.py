@@ -23,8 +23,8 @@ BUILT_IN = InlineTypes(
     }
 )
 
-# First cells that mark a heading row.
-_HEADINGS = ("instrument_code", "code")
+# A first cell that marks a heading row.
+_HEADING = r"(?i)^(?:instrument_code|code)\z"
 
 # A list of up to this many rows travels inside the query plan. A longer one is joined.
 MAX_INLINE_ROWS = 256
@@ -96,7 +96,7 @@ def _usable_rows(downloads: DataFrame) -> DataFrame:
     code, machine_type = _unquote(F.col("cells.first")), _unquote(F.col("cells.second"))
     return (
         downloads.select("revision", F.posexplode(cells).alias("row_no", "cells"))
-        .where((F.col("row_no") > 0) | ~F.lower(code).isin(*_HEADINGS))
+        .where((F.col("row_no") > 0) | ~code.rlike(_HEADING))
         .select(
             "revision",
             "row_no",

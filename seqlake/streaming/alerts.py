@@ -1,8 +1,9 @@
 """Alerts from the change feed. Each is appended to its table once and never withdrawn."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +12,10 @@ from seqlake.operators import catalog, checks, feed
 from seqlake.operators.machine_types import MachineTypes
 from seqlake.streaming.event_time import as_delay, distinct_on_time
 from seqlake.streaming.job import StreamJob
+from seqlake.workspace import materialize
 
 
+@dataclass
 class MismatchAlerts(StreamJob):
     """An alert for each write of a FASTQ file whose header disagrees with its path.
 
@@ -20,15 +23,9 @@ class MismatchAlerts(StreamJob):
     recognize a repeat, and the job keeps no other state.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        job_dir: str,
-        machine_types: MachineTypes,
-        trigger: dict | None = None,
-    ):
-        super().__init__(spark, job_dir, trigger)
-        self.machine_types = machine_types
+    machine_types: MachineTypes
+
+    def __post_init__(self):
         self._alerts = self._table(
             "alerts", "event_id bigint, file_path string, event_time timestamp, mismatched string"
         )
@@ -46,10 +43,9 @@ class MismatchAlerts(StreamJob):
             .withColumn("mismatched", checks.mismatched_fields(checks.path_values()))
             .where(F.col("mismatched") != "")
             .select("event_id", "file_path", "event_time", "mismatched")
-            .join(self._alerts.read(), "event_id", "anti")
             .distinct()
         )
-        self._alerts.add(alerts, batch_id)
+        self._alerts.add(self._alerts.unseen(materialize(alerts), "event_id"), batch_id)
 
 
 class ChangesAfterRequest(StreamJob):

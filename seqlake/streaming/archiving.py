@@ -4,7 +4,9 @@ Each micro-batch is an `ArchiveJob` in a folder named by the batch. A batch that
 therefore resumes its own job, keeps its first outcomes and never conflicts with its own archives.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,28 +20,33 @@ from seqlake.sinks.destinations import Destination
 from seqlake.sources.tables import REQUESTS_SCHEMA
 from seqlake.sources.volumes import Volume
 from seqlake.streaming.job import StreamJob
+from seqlake.workspace import materialize
 
 WAITING = "waiting"
 
 
-class RequestQueue(StreamJob):
-    """Carries out a stream of archive requests, and adds each outcome to a table once."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        job_dir: str,
-        source: Volume,
-        destination: Destination,
-        machine_types: MachineTypes,
-        taken: DataFrame | None = None,
-        trigger: dict | None = None,
-    ):
-        super().__init__(spark, job_dir, trigger)
-        self.source = source
-        self.destination = destination
-        self.machine_types = machine_types
-        self.taken = taken
+@dataclass
+class ArchivingStream(StreamJob):
+    source: Volume
+    destination: Destination
+    machine_types: MachineTypes
+
+    def _job_for(self, batch_id: int) -> ArchiveJob:
+        job_dir = f"{self.job_dir}/batches/{batch_id}"
+        return ArchiveJob(self.spark, self.source, self.destination, job_dir)
+
+
+@dataclass
+class RequestQueue(ArchivingStream):
+    """Carries out a stream of archive requests, and adds each outcome to the table `results`.
+
+    A request that is delivered again keeps its first outcome. `taken` lists paths that count as
+    existing in addition to those in the destination.
+    """
+
+    taken: DataFrame | None = None
+
+    def __post_init__(self):
         self._requests = self._table("requests", REQUESTS_SCHEMA)
         self._results = self._table("results", RESULTS_SCHEMA)
 
@@ -50,43 +57,33 @@ class RequestQueue(StreamJob):
         return self._results.read()
 
     def _archive(self, batch_id: int) -> None:
-        job_dir = f"{self.job_dir}/batches/{batch_id}"
-        job = ArchiveJob(self.spark, self.source, self.destination, job_dir)
-        results = job.run(self._requests.read_batch(batch_id), self.machine_types, self.taken)
+        requests = self._requests.read_batch(batch_id).dropDuplicates(["request_id"])
+        unserved = self._results.unseen(requests, "request_id")
+        results = self._job_for(batch_id).run(unserved, self.machine_types, self.taken)
         self._results.add(results, batch_id)
 
 
-class AutoArchive(StreamJob):
+@dataclass
+class AutoArchive(ArchivingStream):
     """Watches finished files land, in any order, and archives each lane once it is whole.
 
     Every R1 file stands for a strict request with index reads and the sample sheet beside it. The
-    lane waits for as long as any of these five files is absent, and is then validated once.
+    lane waits for as long as any of these five files is absent, and is then validated once. The
+    table `lanes` has its status: 'waiting', with what for, or the outcome of its request.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        job_dir: str,
-        source: Volume,
-        destination: Destination,
-        machine_types: MachineTypes,
-        dest_dir: str,
-        min_file_size: int = DEFAULT_MIN_FILE_SIZE,
-        sheet_name: str = "sample_sheet.csv",
-        trigger: dict | None = None,
-    ):
-        super().__init__(spark, job_dir, trigger)
-        self.source = source
-        self.destination = destination
-        self.machine_types = machine_types
-        self.dest_dir = dest_dir
-        self.min_file_size = min_file_size
-        self.sheet_name = sheet_name
+    dest_dir: str
+    min_file_size: int = DEFAULT_MIN_FILE_SIZE
+    sheet_name: str = "sample_sheet.csv"
+
+    def __post_init__(self):
         self._arrived = self._table("arrived", "file_path string")
-        self._open_lanes = self._table(
-            "open_lanes", "forward_reads string, request_id bigint, waiting_for array<string>"
+        self._lanes = self._table(
+            "lanes",
+            "forward_reads string, status string, waiting_for array<string>, error_code string, "
+            "error_detail string, planned_dir string",
+            ["forward_reads"],
         )
-        self._results = self._table("results", RESULTS_SCHEMA)
 
     def start(self, files: DataFrame) -> list[StreamingQuery]:
         """`files` announces each finished file by `file_path`. The source has its content."""
@@ -99,62 +96,56 @@ class AutoArchive(StreamJob):
         """Per archive, how many valid lanes were meant for it, and the R1 file of the one in it."""
         archived = F.when(F.col("status") == ARCHIVED, F.col("forward_reads"))
         return (
-            self._results.read()
+            self._lanes.read()
             .where(F.col("planned_dir").isNotNull())
             .groupBy(F.col("planned_dir").alias("archive_dir"))
             .agg(F.count("*").alias("n_candidates"), F.max(archived).alias("forward_reads"))
         )
 
     def unarchived(self) -> DataFrame:
-        """The lanes that are still waiting, with what for, and those that were refused."""
-        waiting = self._waiting().drop("request_id").withColumn("status", F.lit(WAITING))
-        refused = self._results.read().where(F.col("status") != ARCHIVED)
-        return waiting.unionByName(
-            refused.select("forward_reads", "status", "error_code"), allowMissingColumns=True
-        )
-
-    def _waiting(self) -> DataFrame:
-        return self._open_lanes.read().where(F.size("waiting_for") > 0)
+        """The lanes that are still waiting or were refused."""
+        return self._lanes.read().where(F.col("status") != ARCHIVED)
 
     def _archive_whole_lanes(self, batch_id: int) -> None:
-        self._open_lanes.replace(self._lanes_after(batch_id), batch_id)
-        whole = self._open_lanes.read_batch(batch_id).where(F.size("waiting_for") == 0)
-        if not whole.isEmpty():
-            job_dir = f"{self.job_dir}/batches/{batch_id}"
-            job = ArchiveJob(self.spark, self.source, self.destination, job_dir)
-            requests = self._as_requests(whole.drop("waiting_for"))
-            self._results.add(job.run(requests, self.machine_types), batch_id)
-
-    def _lanes_after(self, batch_id: int) -> DataFrame:
-        """The waiting lanes and those that begin with this batch, each with the files it lacks."""
+        lanes = materialize(self._lanes_touched_by(self._arrived.read_batch(batch_id)))
+        is_whole = F.size("waiting_for") == 0
+        changes = lanes.where(~is_whole).withColumn("status", F.lit(WAITING))
+        if not lanes.where(is_whole).isEmpty():
+            requests = self._as_requests(lanes.where(is_whole))
+            results = self._job_for(batch_id).run(requests, self.machine_types)
+            changes = changes.unionByName(results, allowMissingColumns=True)
+        self._lanes.add(changes, batch_id)
+
+    def _lanes_touched_by(self, arrivals: DataFrame) -> DataFrame:
+        """The lanes that begin with these files or waited for one, with the files they lack."""
         path = F.col("file_path")
+        announced = arrivals.where(path.endswith(file_names.role_ending("R1")))
         begun = self._as_requests(
-            self._arrived.read_batch(batch_id)
-            .where(path.endswith(file_names.role_ending("R1")))
-            .select(path.alias("forward_reads"))
+            self._lanes.unseen(announced.toDF("forward_reads"), "forward_reads")
         )
+        awaited = self._lanes.read().withColumn("file_path", F.explode("waiting_for"))
+        woken = lookup(awaited, arrivals.distinct(), ["file_path"], "semi")
         needs = (
             read_sets.expected_files(begun)
             .select("forward_reads", path)
             .union(begun.select("forward_reads", "sample_sheet"))
-            .union(self._waiting().select("forward_reads", F.explode("waiting_for")))
+            .union(woken.select("forward_reads", F.explode("waiting_for")))
         )
-        arrived = self._arrived.read().withColumn("has_arrived", F.lit(True))
-        lacking = F.collect_set(F.when(F.col("has_arrived").isNull(), path))
+        needs = materialize(needs)
+        lacking = self._arrived.unseen(needs, "file_path")
         return (
-            lookup(needs, arrived.distinct(), ["file_path"])
+            needs.select("forward_reads")
+            .unionByName(lacking, allowMissingColumns=True)
             .groupBy("forward_reads")
-            .agg(F.sort_array(lacking).alias("waiting_for"))
-            .join(self._results.read(), "forward_reads", "anti")
+            .agg(F.sort_array(F.collect_set(path)).alias("waiting_for"))
             .withColumn("request_id", F.monotonically_increasing_id())
         )
 
     def _as_requests(self, lanes: DataFrame) -> DataFrame:
-        folder = paths.folder_of(F.col("forward_reads"))
         return lanes.withColumns(
             {
                 "dest_dir": F.lit(self.dest_dir),
-                "sample_sheet": paths.child_of(folder, F.lit(self.sheet_name)),
+                "sample_sheet": paths.renamed(F.col("forward_reads"), F.lit(self.sheet_name)),
                 "has_index": F.lit(True),
                 "min_file_size": F.lit(self.min_file_size),
             }

@@ -1,8 +1,9 @@
 """Reports on incoming data: daily totals per instrument, and transfer sessions per folder."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +16,7 @@ from seqlake.streaming.event_time import DISORDER, distinct_by_receipt, distinct
 from seqlake.streaming.job import StreamJob
 
 
+@dataclass
 class DailyArrivals(StreamJob):
     """FASTQ files and bytes written per day and instrument. A growing file counts once a day.
 
@@ -22,15 +24,9 @@ class DailyArrivals(StreamJob):
     that it touched are brought up to date, so today's figures are visible before the day ends.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        job_dir: str,
-        machine_types: MachineTypes,
-        trigger: dict | None = None,
-    ):
-        super().__init__(spark, job_dir, trigger)
-        self.machine_types = machine_types
+    machine_types: MachineTypes
+
+    def __post_init__(self):
         self._files = self._table(
             "daily_files",
             "event_day string, file_path string, n_events bigint, size_bytes bigint",
@@ -82,6 +78,7 @@ class DailyArrivals(StreamJob):
         self._totals.add(totals, batch_id)
 
 
+@dataclass
 class TransferSessions(StreamJob):
     """Runs of writes to a folder without a pause of more than `gap`.
 
@@ -92,24 +89,15 @@ class TransferSessions(StreamJob):
     batch to batch, and a session is written once no event that is on time can still extend it.
     """
 
-    _PIECES = (
-        "folder string, slot bigint, file_path string, n_events bigint, "
-        "first_at timestamp, last_at timestamp, received_at timestamp"
-    )
+    gap: timedelta = timedelta(minutes=30)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        job_dir: str,
-        gap: timedelta = timedelta(minutes=30),
-        trigger: dict | None = None,
-    ):
-        super().__init__(spark, job_dir, trigger)
-        self.gap = gap
-        self._writes = self._table("writes", self._PIECES)
-        self._carried = self._table(
-            "carried", f"{self._PIECES}, started_at timestamp, is_closed boolean"
+    def __post_init__(self):
+        piece = (
+            "folder string, slot bigint, file_path string, n_events bigint, "
+            "first_at timestamp, last_at timestamp"
         )
+        self._writes = self._table("writes", f"{piece}, received_at timestamp")
+        self._carried = self._table("carried", f"{piece}, started_at timestamp, is_closed boolean")
         self._sessions = self._table(
             "sessions",
             "folder string, started_at timestamp, last_write_at timestamp, "
@@ -132,46 +120,58 @@ class TransferSessions(StreamJob):
 
     def result(self) -> DataFrame:
         """All sessions, those that are still open included."""
-        still_open = self._carried.read().where(~F.col("is_closed"))
-        return self.closed().union(self._summarize(still_open))
+        return self.closed().union(_summarize(self._open_pieces()))
 
     def closed(self) -> DataFrame:
         """The sessions after which their folder has gone quiet."""
         return self._sessions.read()
 
+    def finish(self) -> DataFrame:
+        self._carry_on(self._open_pieces().withColumn("is_closed", F.lit(True)), "end")
+        return self.closed()
+
+    def _open_pieces(self) -> DataFrame:
+        return self._carried.read().where(~F.col("is_closed"))
+
     def _extend_sessions(self, batch_id: int) -> None:
         arrived = self._writes.read_batch(batch_id)
         feed_clock = arrived.agg(F.unix_micros(F.max("received_at"))).first()[0]
         if feed_clock is None:
             return
-        carried = self._carried.read().where(~F.col("is_closed"))
-        pieces = arrived.union(carried.select(*arrived.columns))
-        span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+        pieces = arrived.unionByName(self._open_pieces(), allowMissingColumns=True)
+        slots = self._sessions_of_slots(pieces, F.timestamp_micros(F.lit(feed_clock)))
+        merged = pieces.groupBy("folder", "slot", "file_path").agg(
+            F.sum("n_events").alias("n_events"), *_span()
+        )
+        self._carry_on(lookup(merged, slots, ["folder", "slot"]), batch_id)
 
+    def _sessions_of_slots(self, pieces: DataFrame, feed_clock: Column) -> DataFrame:
+        """For each folder and slot, when its session started and whether that `is_closed`."""
         in_time = Window.partitionBy("folder").orderBy("slot")
         continues = ~dates.longer_than(self.gap, F.lag("last_at").over(in_time), F.col("first_at"))
         session_end = F.max("last_at").over(Window.partitionBy("folder", "started_at"))
-        is_closed = dates.longer_than(
-            self.gap + feed.MAX_DELAY + DISORDER, session_end, F.timestamp_micros(F.lit(feed_clock))
-        )
-        slots = (
+        is_closed = dates.longer_than(self.gap + feed.MAX_DELAY + DISORDER, session_end, feed_clock)
+        return (
             pieces.groupBy("folder", "slot")
-            .agg(*span)
+            .agg(*_span())
             .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
             .withColumn("started_at", F.max("opens_at").over(in_time))
             .select("folder", "slot", "started_at", is_closed.alias("is_closed"))
         )
-        merged = pieces.groupBy("folder", "slot", "file_path").agg(
-            F.sum("n_events").alias("n_events"), *span
-        )
-        self._carried.replace(lookup(merged, slots, ["folder", "slot"]), batch_id)
-        ended = self._carried.read_batch(batch_id).where("is_closed")
-        self._sessions.add(self._summarize(ended), batch_id)
-
-    @staticmethod
-    def _summarize(pieces: DataFrame) -> DataFrame:
-        return pieces.groupBy("folder", "started_at").agg(
-            F.max("last_at").alias("last_write_at"),
-            F.sum("n_events").alias("n_events"),
-            F.count_distinct("file_path").alias("n_files"),
-        )
+
+    def _carry_on(self, pieces: DataFrame, batch: str | int) -> None:
+        """Store the pieces for the next batch, and write the sessions that are closed."""
+        self._carried.replace(pieces, batch)
+        self._sessions.add(_summarize(self._carried.read_batch(batch).where("is_closed")), batch)
+
+
+def _span() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+
+
+def _summarize(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("folder", "started_at").agg(
+        F.max("last_at").alias("last_write_at"),
+        F.sum("n_events").alias("n_events"),
+        F.count_distinct("file_path").alias("n_files"),
+    )

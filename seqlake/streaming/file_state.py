@@ -4,7 +4,7 @@ As no delay is too long, these jobs have no watermark and their state is never d
 with the RocksDB state store, which keeps it on disk.
 """
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from seqlake.functions import file_names, paths, text
 from seqlake.operators import feed
 from seqlake.operators.checks import DEFAULT_MIN_FILE_SIZE
-from seqlake.sinks.tables import BatchTable
 from seqlake.streaming.job import StreamJob
 
 
+@dataclass
 class FileState(StreamJob):
     """The latest state of each changed path, and how often it was written."""
 
+    def __post_init__(self):
+        self._states = self._table(
+            "file_state",
+            "file_path string, present boolean, size_bytes bigint, "
+            "last_event_id bigint, last_changed_at timestamp, n_writes bigint",
+            ["file_path"],
+        )
+
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         written = F.col("event_kind") == feed.WRITTEN
         size_bytes = F.when(written, F.col("size_bytes")).alias("size_bytes")
@@ -42,15 +50,8 @@ class FileState(StreamJob):
     def result(self) -> DataFrame:
         return self._states.read()
 
-    @cached_property
-    def _states(self) -> BatchTable:
-        schema = (
-            "file_path string, present boolean, size_bytes bigint, "
-            "last_event_id bigint, last_changed_at timestamp, n_writes bigint"
-        )
-        return self._table("file_state", schema, ["file_path"])
-
 
+@dataclass
 class ReadSetCompletion(StreamJob):
     """When all four files of each lane grew past the minimum size, or which are still awaited.
 
@@ -58,18 +59,27 @@ class ReadSetCompletion(StreamJob):
     need no deduplication.
     """
 
-    def start(
-        self, events: DataFrame, min_file_size: int = DEFAULT_MIN_FILE_SIZE
-    ) -> list[StreamingQuery]:
+    min_file_size: int = DEFAULT_MIN_FILE_SIZE
+
+    def __post_init__(self):
+        self._lanes = self._table(
+            "lanes",
+            "folder string, lane string, first_seen_at timestamp, completed_at timestamp, "
+            "waiting_for string",
+            ["folder", "lane"],
+        )
+
+    def start(self, events: DataFrame) -> list[StreamingQuery]:
         path, time = F.col("file_path"), F.col("event_time")
         name = paths.name_of(path)
-        reached_role = F.when(F.col("size_bytes") > min_file_size, file_names.role_in(name))
+        tag = file_names.tag_of(name)
+        reached_role = F.when(F.col("size_bytes") > self.min_file_size, file_names.role_in(tag))
         waiting_for = text.names_where({role: F.col(role).isNull() for role in file_names.ROLES})
         lanes = (
             feed.writes(events)
             .where(file_names.is_final_name(name))
             .withColumn("reached", reached_role)
-            .groupBy(paths.folder_of(path).alias("folder"), file_names.lane_in(name).alias("lane"))
+            .groupBy(paths.folder_of(path).alias("folder"), file_names.lane_in(tag).alias("lane"))
             .agg(
                 F.min(time).alias("first_seen_at"),
                 *(
@@ -88,11 +98,3 @@ class ReadSetCompletion(StreamJob):
 
     def result(self) -> DataFrame:
         return self._lanes.read()
-
-    @cached_property
-    def _lanes(self) -> BatchTable:
-        schema = (
-            "folder string, lane string, first_seen_at timestamp, completed_at timestamp, "
-            "waiting_for string"
-        )
-        return self._table("lanes", schema, ["folder", "lane"])

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from seqlake.sinks.tables import BatchTable
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in `job_dir`.
 
@@ -16,10 +18,9 @@ class StreamJob(ABC):
     off what has arrived and ends. Pass `trigger={"processingTime": "1 minute"}` to keep it running.
     """
 
-    def __init__(self, spark: SparkSession, job_dir: str, trigger: dict | None = None):
-        self.spark = spark
-        self.job_dir = job_dir
-        self.trigger = trigger or {"availableNow": True}
+    spark: SparkSession
+    job_dir: str
+    trigger: dict = field(default_factory=lambda: {"availableNow": True}, kw_only=True)
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
@@ -29,6 +30,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def finish(self) -> DataFrame:
+        """The final result, once the input has ended for good and the job has stopped."""
+        return self.result()
+
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.job_dir}/{name}", schema, keys)
 

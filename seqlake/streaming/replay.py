@@ -32,7 +32,7 @@ def replay(
         finally:
             for query in queries:
                 query.stop()
-    return make_job().result()
+    return make_job().finish()
 
 
 def _split(table: DataFrame, order: str, n_parts: int) -> list[DataFrame]:

@@ -1,14 +1,85 @@
 """Every job that has a SQL statement returns exactly that statement's rows and types."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from seqlake.plans import sql
 from seqlake.plans.registry import JOBS
 from tests import compare
 
+pytestmark = pytest.mark.filterwarnings("ignore:Using the built-in machine types")
 
-@pytest.mark.parametrize("name", sql.names())
-def test_job_matches_its_statement(spark, tables, name):
-    expected = compare.query(tables, sql.statement(name))
+# All pairs of rows, Python called row by row, or a whole table sorted or windowed in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups"
+    r"|(?:Sort|Window) .*\n.*Exchange SinglePartition"
+)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def check(spark, tables_dir: str, name: str) -> DataFrame:
+    expected = compare.query(tables_dir, sql.statement(name))
     assert expected.num_rows > 0
-    compare.assert_same(JOBS[name](spark, tables), expected)
+    result = JOBS[name](spark, tables_dir)
+    compare.assert_same(result, expected)
+    return result
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_the_given_tables(spark, given_tables, name):
+    check(spark, given_tables, name)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_odd_rows_with_the_plans_of_large_tables(
+    spark, awkward_tables, configure, monkeypatch, name
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans.append(physical_plan(check(spark, awkward_tables, name)))
+    assert [step for plan in plans for step in UNSCALABLE.findall(plan)] == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_machine_types",
+        "archive_runs",
+        "audit_waived_checks",
+        "storage_rollup",
+        "forecast_archive_growth",
+        "predict_machine_type",
+        "approx_distinct_barcodes",
+        "stream_transfer_sessions",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_tables, name):
+    assert JOBS[name](spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["parse_headers", "parse_run_names", "locate_runs", "inspect_fastq_files"]
+)
+def test_parsing_needs_no_shuffle_or_broadcast(spark, given_tables, name):
+    assert "Exchange" not in physical_plan(JOBS[name](spark, given_tables))
+
+
+def test_a_filter_on_the_catalog_does_not_repeat_the_parsing(spark, given_tables):
+    plan = physical_plan(JOBS["report_mismatches"](spark, given_tables))
+    assert (plan.count("regexp_extract("), plan.count("split(")) == (2, 4)
+
+
+def test_record_jobs_do_not_read_the_bases_needlessly(spark, given_tables):
+    for name in ("check_mate_sync", "find_repeated_reads", "top_barcodes"):
+        assert not re.search("bases|qualities", physical_plan(JOBS[name](spark, given_tables)))

@@ -142,7 +142,7 @@ def test_a_replayed_request_keeps_its_outcome(spark, tmp_path, deliver, crash_af
     crash_after_commit_to("0/results")
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         deliver(job, archive_requests=[(1, *request)])
-    deliver(job, archive_requests=[(2, *request)])
+    deliver(job, archive_requests=[(1, *request), (2, *request), (2, *request)])
     assert rows_of(job.result().select("request_id", "status", "error_code")) == [
         (1, "archived", None),
         (2, "rejected", "ARCHIVE_EXISTS"),
@@ -159,9 +159,9 @@ def test_a_lane_waits_until_its_last_file_has_landed(spark, tmp_path, deliver):
     )
 
     deliver(job, store_files=[(path, True) for path in [*first[:3], *second, sheet]])
-    assert rows_of(job.unarchived()) == [
-        (first[0], [first[3]], "waiting", None),
-        (second[0], None, "rejected", "PATH_HEADER_MISMATCH"),
+    assert rows_of(job.unarchived().drop("error_detail", "planned_dir")) == [
+        (first[0], "waiting", [first[3]], None),
+        (second[0], "rejected", None, "PATH_HEADER_MISMATCH"),
     ]
     assert not vault.exists()
 
