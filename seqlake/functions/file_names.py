@@ -9,6 +9,9 @@ from seqlake.functions import paths
 ROLES = ("R1", "R2", "I1", "I2")
 COMPANION_ROLES = ROLES[1:]
 
+# The usual name of the sample sheet beside them.
+SAMPLE_SHEET = "sample_sheet.csv"
+
 # The accepted names. Each dot stands for any character, and any suffix may follow.
 _FASTQ_NAME = "(?s)^Undetermined_S0_((?:L00[1-8]_)?[RI][12])_001.fastq.gz"
 _FORWARD_READS_NAME = "(?s)R1_001.fastq"
@@ -37,9 +40,9 @@ def is_final_name(name: Column) -> Column:
     return name.rlike(_FASTQ_NAME.replace(".", r"\.") + r"\z")
 
 
-def without_role(path: Column) -> Column:
-    """What the files of one read set have in common: an accepted path with its role left out."""
-    name = F.regexp_replace(paths.name_of(path), "(?s)^(.*?_)[RI][12](?=_001)", "$1")
+def forward_reads_of(path: Column) -> Column:
+    """Where the R1 file lies beside a file with an accepted name."""
+    name = F.regexp_replace(paths.name_of(path), "(?s)^(.*?_)[RI][12](?=_001)", "$1R1")
     return paths.renamed(path, name)
 
 

@@ -95,7 +95,7 @@ def fit_companion_sizes(files: DataFrame, suspect_below: float = 0.5) -> DataFra
     """
     size, is_r1 = F.col("size_bytes"), F.col("file_role") == "R1"
     # A read set has at most one file per role, so this window never holds more than four rows.
-    read_set = Window.partitionBy(file_names.without_role(F.col("file_path")))
+    read_set = Window.partitionBy(file_names.forward_reads_of(F.col("file_path")))
     pairs = materialize(
         _usable_by_peers(files)
         .where(size > 0)

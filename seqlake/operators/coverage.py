@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlake.functions import dates, file_names, paths
+from seqlake.functions import dates, file_names, paths, text
 from seqlake.operators import catalog, manifests
+from seqlake.operators.frames import with_columns_once
 from seqlake.operators.machine_types import MachineTypes
 from seqlake.operators.skew import lookup, over_preceding
 from seqlake.operators.verification import in_archives
@@ -12,13 +13,17 @@ from seqlake.operators.verification import in_archives
 # Longer run numbers do not fit a bigint, and no instrument counts that far.
 _MAX_RUN_NUMBER_DIGITS = 18
 
+# What ties a file to its copies in any destination: the names of the archive and of the file in it.
+_COPY_NAME = ["archive_name", "dest_name"]
+
 
 def finished_archives(listing: DataFrame) -> DataFrame:
     """One row per `archive_name` with a manifest in any destination, and when it first had one."""
     path = F.col("file_path")
+    folder = paths.folder_of(path)
     return (
-        listing.where(F.col("is_file") & paths.is_manifest(path) & _is_nested(path))
-        .groupBy(paths.name_of(paths.folder_of(path)).alias("archive_name"))
+        listing.where(F.col("is_file") & paths.is_manifest(path) & folder.contains("/"))
+        .groupBy(paths.name_of(folder).alias("archive_name"))
         .agg(F.min("modified_at").alias("archived_at"))
     )
 
@@ -41,34 +46,77 @@ def find_unarchived_lanes(files: DataFrame, listing: DataFrame, requests: DataFr
     )
 
 
+def propose_requests(lanes: DataFrame, listing: DataFrame, dest_dir: str) -> DataFrame:
+    """Turn lanes, each given by its `forward_reads`, into requests to archive them.
+
+    A lane has index reads if either index file exists. Its sample sheet is the file of the usual
+    name beside it, or else the first CSV file there.
+    """
+    path, forward_reads = F.col("file_path"), F.col("forward_reads")
+    files = listing.where("is_file")
+    usual_first = F.struct(paths.name_of(path) != file_names.SAMPLE_SHEET, path)
+    sheets = (
+        files.where(path.rlike(r"(?i)\.csv\z"))
+        .groupBy(paths.folder_of(path).alias("folder"))
+        .agg(F.min_by(path, usual_first).alias("sample_sheet"))
+    )
+    has_index = (F.col("I1") | F.col("I2")).alias("has_index")
+    described = lanes.join(_read_sets(listing).select(forward_reads, has_index), "forward_reads")
+    usual_sheet = paths.renamed(forward_reads, F.lit(file_names.SAMPLE_SHEET))
+    in_folders = described.withColumn("folder", paths.folder_of(forward_reads))
+    return lookup(in_folders, sheets, ["folder"]).select(
+        *described.columns,
+        F.coalesce("sample_sheet", usual_sheet).alias("sample_sheet"),
+        F.lit(dest_dir).alias("dest_dir"),
+    )
+
+
+def find_incomplete_read_sets(listing: DataFrame) -> DataFrame:
+    """Read sets outside the archives that lack R1, R2 or one of their two index files."""
+    r1, r2, i1, i2 = map(F.col, file_names.ROLES)
+    missing = text.names_where({"R1": ~r1, "R2": ~r2, "I1": i2 & ~i1, "I2": i1 & ~i2})
+    return (
+        _read_sets(listing.where(~paths.is_in_archive(F.col("file_path"))))
+        .select("forward_reads", missing.alias("missing_roles"), "n_files", "total_bytes")
+        .where(F.col("missing_roles") != "")
+    )
+
+
+def find_stale_archives(
+    listing: DataFrame, heads: DataFrame, machine_types: MachineTypes
+) -> DataFrame:
+    """Archived FASTQ files whose newest source has another size or changed after the copy."""
+    path, source = F.col("file_path"), F.col("source")
+    newest_sources = (
+        catalog.usable(_sources(listing, heads, machine_types))
+        .groupBy(*_COPY_NAME)
+        .agg(F.max(F.struct("modified_at", path, "size_bytes")).alias("source"))
+    )
+    copies = _as_copies(in_archives(catalog.fastq_files(listing)))
+    reason = F.when(source.size_bytes != F.col("size_bytes"), "size_differs").when(
+        source.modified_at > F.col("modified_at"), "source_newer"
+    )
+    return (
+        lookup(copies, newest_sources, _COPY_NAME, "inner")
+        .select(path, source.file_path.alias("source_path"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def find_reclaimable_runs(
     listing: DataFrame, heads: DataFrame, manifest_files: DataFrame, machine_types: MachineTypes
 ) -> DataFrame:
     """For each run folder, how many FASTQ files have a listed archive copy of the same size."""
-    path, lane = F.col("file_path"), F.col("name_lane")
-    folder_name = paths.name_of(paths.folder_of(path))
-    copy_key = ["archive_name", "archived_name", "size_bytes"]
+    copy_key = [*_COPY_NAME, "size_bytes"]
     copies = (
-        listing.where(F.col("is_file") & folder_name.contains("_L"))
+        _as_copies(listing.where("is_file"))
+        .where(F.col("archive_name").contains("_L"))
         .join(manifests.listed_paths(manifests.own(manifest_files)), "file_path", "semi")
-        .select(folder_name, paths.name_of(path), "size_bytes")
-        .toDF(*copy_key)
+        .select(*copy_key, F.lit(True).alias("has_copy"))
         .distinct()
-        .withColumn("has_copy", F.lit(True))
-    )
-    sources = catalog.fastq_files(listing).where(~paths.is_in_archive(path))
-    wanted = (
-        catalog.describe_files(catalog.with_heads(sources, heads), machine_types)
-        .where(F.col("run_dir").isNotNull())
-        .withColumns(
-            {
-                "archive_name": paths.archive_name(F.col("run_name"), lane),
-                "archived_name": file_names.archived_name(paths.name_of(path), lane),
-            }
-        )
     )
     return (
-        lookup(wanted, copies, copy_key)
+        lookup(_sources(listing, heads, machine_types), copies, copy_key)
         .groupBy("run_dir")
         .agg(
             F.count("*").alias("n_files"),
@@ -159,8 +207,40 @@ def archive_delay(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
     )
 
 
-def _is_nested(path: Column) -> Column:
-    return paths.folder_of(path).contains("/")
+def _sources(listing: DataFrame, heads: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """The catalogued FASTQ files of the run folders, with the names that their copies get."""
+    path, lane = F.col("file_path"), F.col("name_lane")
+    files = catalog.fastq_files(listing).where(~paths.is_in_archive(path))
+    return (
+        catalog.describe_files(catalog.with_heads(files, heads), machine_types)
+        .where(F.col("run_dir").isNotNull())
+        .withColumn("archive_name", paths.archive_name(F.col("run_name"), lane))
+        .withColumn("dest_name", file_names.archived_name(paths.name_of(path), lane))
+    )
+
+
+def _as_copies(files: DataFrame) -> DataFrame:
+    path = F.col("file_path")
+    names = {"archive_name": paths.name_of(paths.folder_of(path)), "dest_name": paths.name_of(path)}
+    return files.withColumns(names)
+
+
+def _read_sets(listing: DataFrame) -> DataFrame:
+    """One row per read set, named by the path of its R1 file, with a flag for each role it has."""
+    path = F.col("file_path")
+    tagged = with_columns_once(
+        catalog.fastq_files(listing),
+        role=file_names.role_in(file_names.tag_of(paths.name_of(path))),
+    )
+    return (
+        tagged.where(F.col("role") != "")
+        .groupBy(file_names.forward_reads_of(path).alias("forward_reads"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("size_bytes").alias("total_bytes"),
+            *(F.bool_or(F.col("role") == role).alias(role) for role in file_names.ROLES),
+        )
+    )
 
 
 def _run_sightings(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:

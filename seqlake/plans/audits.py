@@ -11,6 +11,7 @@ from seqlake.operators import (
     flowcell_model,
     manifests,
     provenance,
+    validation,
     verification,
 )
 from seqlake.plans.site import Site
@@ -76,6 +77,29 @@ def find_unarchived_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.find_unarchived_lanes(site.catalog, site.listing, site.requests)
 
 
+def propose_archive_requests(
+    spark: SparkSession, tables_dir: str, dest_dir: str = "/archive/main"
+) -> DataFrame:
+    """Draft a request for each unarchived lane that nobody has requested, and dry-run it."""
+    site = Site(spark, tables_dir)
+    lanes = coverage.find_unarchived_lanes(site.catalog, site.listing, site.requests)
+    forgotten = lanes.where(F.col("n_requests") == 0).select("archive_name", "forward_reads")
+    drafts = materialize(coverage.propose_requests(forgotten, site.listing, dest_dir))
+    verdicts = validation.validate_read_sets(drafts, site.listing, site.heads, site.machine_types)
+    return verdicts.select(*drafts.columns, "status", "error_code", "warnings")
+
+
+def find_incomplete_read_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find lanes that lack a file, including those without R1, which no request can name."""
+    return coverage.find_incomplete_read_sets(Site(spark, tables_dir).listing)
+
+
+def find_stale_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find archived files that no longer match their source, which must then not be cleared."""
+    site = Site(spark, tables_dir)
+    return coverage.find_stale_archives(site.listing, site.heads, site.machine_types)
+
+
 def find_reclaimable_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell which run folders could be cleared because all their FASTQ files are archived."""
     site = Site(spark, tables_dir)

@@ -8,8 +8,17 @@ SETTINGS = {
     # Lookups on hot keys rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression slows down building a plan.
+    # Hash a join's table instead of sorting both sides, where each partition is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state grows with the store, so it is kept on disk and saved incrementally.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs build the same long plans again and again. These settings make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

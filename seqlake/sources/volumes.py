@@ -42,13 +42,12 @@ class PackedVolume:
     def with_content(self, files: DataFrame) -> DataFrame:
         contents = self.entries.where("is_file").select("file_path", "content")
         joined = lookup(files, contents, ["file_path"], "inner")
-        return joined.repartition(self._idle_cores) if self._idle_cores else joined
+        n_cores = files.sparkSession.sparkContext.defaultParallelism
+        return joined.repartition(n_cores) if self._n_splits < n_cores else joined
 
     @cached_property
-    def _idle_cores(self) -> int:
-        """The number of cores if the table has too few splits to occupy them, else 0."""
-        n_cores = self.table.sparkSession.sparkContext.defaultParallelism
-        return n_cores if self.table.rdd.getNumPartitions() < n_cores else 0
+    def _n_splits(self) -> int:
+        return self.table.rdd.getNumPartitions()
 
 
 @dataclass(frozen=True)

@@ -74,7 +74,7 @@ class AutoArchive(ArchivingStream):
 
     dest_dir: str
     min_file_size: int = DEFAULT_MIN_FILE_SIZE
-    sheet_name: str = "sample_sheet.csv"
+    sheet_name: str = file_names.SAMPLE_SHEET
 
     def __post_init__(self):
         self._arrived = self._table("arrived", "file_path string")

@@ -55,9 +55,10 @@ def tables(seed: int) -> dict[str, list]:
         if rng.random() < 0.85:
             contents[f"{folder}/sample_sheet.csv"] = rng.choice([None, b"", b"[Data]\n"])
     bodies = _add_archives(rng, contents, lines)
+    requests = _requests(rng, list(lines))
+    _add_forgotten_lanes(rng, contents, lines)
     folders = _folders(contents) + ["/v/empty_L001", f"/new/{SOUND_RUNS[0][0]}_L002"]
     sizes = {path: rng.choice([0, 500_000_000] + [rng.randrange(10**11)] * 25) for path in contents}
-    requests = _requests(rng, list(lines))
     return {
         "machine_type_files": MACHINE_TYPE_FILES,
         "store_files": [(path, False, 4096, 0o775, _moment(rng)) for path in folders]
@@ -186,6 +187,17 @@ def _add_archives(rng: random.Random, contents: dict, lines: dict) -> dict[str,
     return bodies
 
 
+def _add_forgotten_lanes(rng: random.Random, contents: dict, lines: dict) -> None:
+    """Add lanes that have neither an archive nor a request."""
+    for name, *run in SOUND_RUNS:
+        for role in ["R1", *rng.sample(ROLES[1:], rng.choice([1, 3, 3]))]:
+            path = f"/s/late/{name}/{fastq_name(role, 5)}"
+            lines[path] = header(role[1], 5, *run)
+            contents[path] = fastq_bytes(lines[path])
+        for sheet in rng.sample(["sample_sheet.csv", "A.CSV", "b.csv"], rng.randrange(4)):
+            contents[f"/s/late/{name}/{sheet}"] = b""
+
+
 def _requests(rng: random.Random, paths: list[str]) -> list[tuple]:
     forward = [path for path in paths if "_R1_" in path and path.startswith("/s/")]
     targets = forward * 3 + forward[:1] * 80 + rng.sample(paths, 20)

@@ -16,7 +16,8 @@ def spark() -> SparkSession:
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from seqlake.plans import archiving, landing
+from seqlake.plans.site import Site
 from seqlake.sinks.archive import ArchiveJob, archive_runs, read_back
 from seqlake.sinks.destinations import FolderDestination
 from seqlake.sources.machine_types import BUILT_IN
@@ -147,6 +149,30 @@ def test_a_crashed_job_resumes_to_the_same_archives(spark, tmp_path, step):
     assert (identities(vault), files_below(tmp_path)) == before
 
 
+class FlakyDestination(FolderDestination):
+    """Loses the first attempt of every task after that has done its first piece of work."""
+
+    def stage(self, *arguments):
+        return self._survive(super().stage(*arguments))
+
+    def publish(self, *arguments):
+        return self._survive(super().publish(*arguments))
+
+    def _survive(self, result):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+        return result
+
+
+def test_tasks_that_run_twice_give_the_same_archives(spark, given_tables, tmp_path):
+    site, expected = Site(spark, given_tables), by_hand.landing(given_tables)
+    vault = tmp_path / "vault"
+    job = ArchiveJob(spark, site.landing, FlakyDestination(str(vault)), str(tmp_path / "job"))
+    results = job.run(site.table("landing_requests"), site.machine_types, site.landing.table)
+    assert [row[:7] for row in rows_of(results)] == expected.results
+    assert files_below(vault) == expected.archived_files
+
+
 def test_a_source_that_changes_after_validation_fails_its_request(spark, tmp_path):
     grown, vanished, sound = (write_lane(tmp_path / RUN, lane) for lane in (1, 2, 3))
     vault = tmp_path / "vault"
