@@ -2,33 +2,38 @@
 
 import argparse
 import inspect
+import os
+import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlake.operators.read_sets import OPTIONS
+from seqlake.operators.read_sets import OPTIONS, PATHS
 from seqlake.plans import folders
 from seqlake.plans.registry import JOBS
 from seqlake.session import build_session
-from seqlake.sinks.archive import ARCHIVED, archive_runs
+from seqlake.sinks.archive import ARCHIVED, JobFolderInUse, archive_runs
 from seqlake.sinks.destinations import destination_at
 from seqlake.sources import machine_types
 from seqlake.sources.tables import REQUESTS_SCHEMA
 from seqlake.sources.volumes import FolderVolume
 from seqlake.workspace import write_table
 
-_REQUEST_PATHS = ("forward_reads", "dest_dir", "sample_sheet")
-
 
 def main(argv: list[str] | None = None) -> int:
-    """Returns 1 if a request was not archived or an archived file is not intact."""
+    """Returns 1 if a request was not archived or an archive is not intact, and 2 on misuse."""
     options = _parser().parse_args(argv)
-    return options.command(build_session(), options) or 0
+    try:
+        return options.command(build_session(), options) or 0
+    except (AnalysisException, JobFolderInUse) as error:
+        print(f"seqlake: error: {error}", file=sys.stderr)
+        return 2
 
 
 def _archive_lane(spark: SparkSession, options: argparse.Namespace) -> int:
     """Validate and archive a single lane."""
-    given = {name: F.lit(getattr(options, name)) for name in (*_REQUEST_PATHS, *OPTIONS)}
+    given = {name: F.lit(getattr(options, name)) for name in (*PATHS, *OPTIONS)}
     result = _carry_out(spark.range(1).toDF("request_id").withColumns(given), options).first()
     details = (result.archive_dir, result.error_code, result.error_detail, result.warnings)
     print(result.status, *filter(None, details), sep="\t")
@@ -78,7 +83,9 @@ def _report(rows: DataFrame, success: str) -> int:
     counts = dict(rows.groupBy("status").count().collect())
     for status, count in sorted(counts.items()):
         print(status, count, sep="\t")
-    return int(bool(counts.keys() - {success}))
+    if not counts:
+        print("nothing found")
+    return int(set(counts) != {success})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,8 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     lane, archive = command("archive-lane", _archive_lane), command("archive", _archive)
     crawl, verify, run = command("crawl", _crawl), command("verify", _verify), command("run", _run)
 
-    for name in _REQUEST_PATHS:
-        lane.add_argument(name, help="an absolute path")
+    for name in PATHS:
+        lane.add_argument(name, type=os.path.abspath)
     for name, (kind, default) in OPTIONS.items():
         parsing = {"action": argparse.BooleanOptionalAction} if kind == "boolean" else {"type": int}
         flag = "--" + name.replace("_", "-")
@@ -109,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     for each in (lane, archive, crawl, verify):
         each.add_argument("--source", default="", help="location that the files lie below")
     for each in (crawl, verify):
-        each.add_argument("roots", nargs="+", help="absolute paths of folders")
+        each.add_argument("roots", nargs="+", type=os.path.abspath, help="folders to walk")
     for each in (crawl, run):
         each.add_argument("--tables", required=True, help="folder of the input tables")
     for each in (verify, run):

@@ -29,7 +29,7 @@ def child_of(folder: Column, name: Column) -> Column:
 
 
 def without_trailing_slashes(path: Column) -> Column:
-    return F.rtrim(path, F.lit("/"))
+    return F.regexp_replace(path, r"/++\z", "")
 
 
 def is_fastq(path: Column) -> Column:

@@ -14,6 +14,8 @@ from seqlake.operators.checks import DEFAULT_MIN_FILE_SIZE
 from seqlake.operators.machine_types import MachineTypes
 from seqlake.operators.skew import lookup
 
+PATHS = ("forward_reads", "dest_dir", "sample_sheet")
+
 # The options of a request, each with its type and the value it has when not given.
 OPTIONS = {
     "has_index": ("boolean", True),

@@ -25,6 +25,7 @@ FAILED = "failed"
 
 _VERDICTS_SCHEMA = (
     "request_id bigint, forward_reads string, dest_dir string, sample_sheet string, "
+    "has_index boolean, min_file_size bigint, allow_check_failures boolean, "
     "error_code string, warnings string, mismatched_labels array<string>, "
     "size_results array<boolean>, archive_dir string, lane string, member_bytes array<bigint>, "
     "sheet_bytes bigint"
@@ -41,6 +42,10 @@ RESULTS_SCHEMA = (
 )
 
 
+class JobFolderInUse(ValueError):
+    """A job was started on the folder of a job with other requests."""
+
+
 def archive_runs(
     requests: DataFrame,
     machine_types: MachineTypes = BUILT_IN,
@@ -98,6 +103,7 @@ class ArchiveJob:
     def __init__(self, spark: SparkSession, source: Volume, destination: Destination, job_dir: str):
         self.source = source
         self.destination = destination
+        self.job_dir = job_dir
         self._verdicts = BatchTable(spark, f"{job_dir}/verdicts", _VERDICTS_SCHEMA)
         self._plan = BatchTable(spark, f"{job_dir}/plan", f"{_VERDICTS_SCHEMA}, ticket string")
         self._copies = BatchTable(spark, f"{job_dir}/copies", _COPIES_SCHEMA)
@@ -111,8 +117,8 @@ class ArchiveJob:
 
         `taken` lists paths that count as existing in addition to those in the destination.
         """
+        self.plan(requests, machine_types, taken)
         if not self._results.has("all"):
-            self.plan(requests, machine_types, taken)
             self.copy(self.pending_files())
             outcomes = self._publishing().unionByName(self._refusals(), allowMissingColumns=True)
             self._results.add(outcomes, "all")
@@ -122,7 +128,9 @@ class ArchiveJob:
         self, requests: DataFrame, machine_types: MachineTypes, taken: DataFrame | None = None
     ) -> DataFrame:
         """Choose the requests to carry out, unless an earlier start has done so."""
-        if not self._verdicts.has("all"):
+        if self._verdicts.has("all"):
+            self._refuse_other_requests(requests)
+        else:
             self._verdicts.add(validate_on(self.source, requests, machine_types), "all")
         ticket = F.concat_ws("-", F.lit(self._start_id), "request_id")
         admitted = archive_plan.admitted(self._verdicts.read(), taken)
@@ -152,6 +160,13 @@ class ArchiveJob:
         """Publish the archives that are fully staged, without waiting for the rest of the job."""
         self._results.add(self._publishing(), uuid.uuid4().hex)
 
+    def _refuse_other_requests(self, requests: DataFrame) -> None:
+        """Otherwise a reused folder would answer new requests with the results of old ones."""
+        asked = [*read_sets.PATHS, *read_sets.OPTIONS]
+        given = read_sets.with_defaults(requests).select(asked).distinct()
+        if not given.join(self._verdicts.read().select(asked).distinct(), asked, "anti").isEmpty():
+            raise JobFolderInUse(f"{self.job_dir} holds a job with other requests.")
+
     def _publishing(self) -> DataFrame:
         """The results of the fully staged requests. Computing them publishes the archives."""
         error = F.when(F.col("error_code").isNotNull(), F.struct("error_code", "error_detail"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seqlake.plans import archiving, landing
 from seqlake.plans.site import Site
-from seqlake.sinks.archive import ArchiveJob, archive_runs, read_back
+from seqlake.sinks.archive import ArchiveJob, JobFolderInUse, archive_runs, read_back
 from seqlake.sinks.destinations import FolderDestination
 from seqlake.sources.machine_types import BUILT_IN
 from seqlake.sources.volumes import FolderVolume
@@ -148,6 +148,9 @@ def test_a_crashed_job_resumes_to_the_same_archives(spark, tmp_path, step):
     assert rows_of(run(destination)) == rows_of(results)
     assert (identities(vault), files_below(tmp_path)) == before
 
+    with pytest.raises(JobFolderInUse):
+        archive_runs(requests.withColumn("has_index", F.lit(False)), job_dir=job_dir)
+
 
 class FlakyDestination(FolderDestination):
     """Loses the first attempt of every task after that has done its first piece of work."""

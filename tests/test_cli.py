@@ -13,9 +13,10 @@ def seqlake(spark, monkeypatch, capsys):
     return lambda *words: (cli.main(list(map(str, words))), capsys.readouterr().out)
 
 
-def test_archiving_a_single_lane(seqlake, tmp_path):
+def test_archiving_a_single_lane(seqlake, tmp_path, monkeypatch):
     reads, vault = write_lane(tmp_path / RUN), tmp_path / "vault"
-    command = ("archive-lane", reads, vault, reads.with_name("sample_sheet.csv"))
+    monkeypatch.chdir(reads.parent)
+    command = ("archive-lane", reads.name, "../vault", "sample_sheet.csv")
     folder = vault / f"{RUN}_L001"
 
     assert seqlake(*command) == (1, "rejected\tFILE_TOO_SMALL\n")
@@ -42,3 +43,9 @@ def test_archiving_a_table_and_auditing_the_result(spark, seqlake, tmp_path):
     assert seqlake("verify", store, "--output", tmp_path / "before") == (0, "ok\t4\n")
     (store / f"{run}_L001" / fastq_name("I2")).unlink()
     assert seqlake("verify", store, "--output", tmp_path / "after") == (1, "missing\t1\nok\t3\n")
+
+
+def test_a_mistyped_folder_is_no_success(seqlake, tmp_path):
+    command = ("verify", tmp_path / "typo", "--output", tmp_path / "verified")
+    assert seqlake(*command) == (1, "nothing found\n")
+    assert seqlake(*command) == (2, "")
