@@ -16,30 +16,56 @@ def connected_components(links: DataFrame, near: str | None = None) -> DataFrame
     """For each `node` in the links `(a, b)`, the smallest node of its `component`.
 
     Each partition first merges the links that it holds, which points every node at a local root.
-    While some node has different roots in different partitions, each node moves on to the root of
-    its root, the rows of a node are brought together, and the partitions merge again. These are
-    the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), so the number of passes grows only with the logarithm of the longest chain. A
-    node has at most one row per partition, so even a huge component never meets in one task.
-
-    `near` may name a column that linked nodes have in common. Keeping its values together lets
-    most components be finished by the first merge.
+    A node with different roots in different partitions bridges those roots, and only the bridges
+    need further passes. A node has at most one row per partition, so even a huge component never
+    meets in one task.
+
+    `near` may name a column that linked nodes have in common. Keeping its values together leaves
+    few bridges.
+    """
+    forest = _local_forest(links.hint("rebalance", near) if near else links.hint("rebalance"))
+    roots = _roots(forest)
+    if roots.where("is_torn").isEmpty():
+        return roots.select("node", F.col("lowest").alias("component"))
+    bridges = (
+        lookup(forest, roots.where("is_torn"), ["node"], "inner")
+        .select(F.col("root").alias("a"), F.col("lowest").alias("b"))
+        .distinct()
+    )
+    merged = _contract(bridges.hint("rebalance")).toDF("lowest", "component")
+    return lookup(roots, merged, ["lowest"]).select(
+        "node", F.coalesce("component", "lowest").alias("component")
+    )
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """Each node with the smallest node of its component, in as many passes as that takes.
+
+    In each pass every node moves on to the root of its root, the rows of a node are brought
+    together, and the partitions merge again. These are the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which need at most about
+    log(n) squared passes for n nodes, and in practice fewer than log(n).
     """
-    balanced = links.hint("rebalance", near) if near else links.hint("rebalance")
-    edges = balanced.select(F.col("a").alias("node"), F.col("b").alias("root"))
     while True:
-        forest = materialize(edges.mapInArrow(_merge_partition, edges.schema))
-        roots = forest.groupBy("node").agg(
-            F.min("root").alias("component"), F.max("root").alias("rival")
-        )
-        if roots.where(F.col("component") != F.col("rival")).isEmpty():
-            return roots.drop("rival")
-        grandparents = roots.select(F.col("node").alias("root"), "component")
-        edges = (
-            lookup(forest, grandparents, ["root"], "inner")
-            .select("node", F.col("component").alias("root"))
-            .repartition("node")
-        )
+        forest = _local_forest(links)
+        roots = _roots(forest)
+        if roots.where("is_torn").isEmpty():
+            return roots.select("node", "lowest")
+        next_roots = roots.select(F.col("node").alias("root"), F.col("lowest").alias("b"))
+        moved = lookup(forest, next_roots, ["root"], "inner")
+        links = moved.select(F.col("node").alias("a"), "b").repartition("a")
+
+
+def _local_forest(links: DataFrame) -> DataFrame:
+    edges = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return materialize(edges.mapInArrow(_merge_partition, edges.schema))
+
+
+def _roots(forest: DataFrame) -> DataFrame:
+    """Per node, its `lowest` root and whether it `is_torn` between several."""
+    return forest.groupBy("node").agg(
+        F.min("root").alias("lowest"), (F.min("root") != F.max("root")).alias("is_torn")
+    )
 
 
 def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def archive_runs(
 ) -> DataFrame:
     """Archive every valid request and return one result row for each request.
 
-    A request has a `request_id` and the absolute paths `forward_reads`, `dest_dir` and
+    A request has a unique `request_id` and the absolute paths `forward_reads`, `dest_dir` and
     `sample_sheet`. The columns `has_index`, `min_file_size` and `allow_check_failures` are
     optional. By default the paths are those of a file system that all executors mount. Pass a
     `job_dir` to be able to resume the job.

@@ -211,7 +211,7 @@ class ObjectDestination(Destination):
 
     def _upload(self, path: str, source: BinaryIO) -> tuple[str, int]:
         file_system, key = resolve(self.location(path))
-        if file_system.type_name == "local":
+        if file_system.type_name not in ("s3", "gcs"):
             file_system.create_dir(key.rpartition("/")[0])
         with file_system.open_output_stream(key, compression=None) as target:
             return digest(source, target)

@@ -24,7 +24,15 @@ CHUNK_BYTES = 1 << 20
 # Task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(seqlake)
 
-_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+class _PerProcess(dict):
+    """A cache that reaches a task empty, as clients and their credentials must not be shipped."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = _PerProcess()
 
 
 def map_rows(

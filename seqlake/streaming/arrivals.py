@@ -87,6 +87,7 @@ class TransferSessions(StreamJob):
     file and slot of time instead. A slot is as long as `gap` and thus lies within one session, and
     only one row per folder and slot has to be sorted. The slots of open sessions are carried from
     batch to batch, and a session is written once no event that is on time can still extend it.
+    Each batch thus rewrites about a day of slots, so trigger it in minutes rather than seconds.
     """
 
     gap: timedelta = timedelta(minutes=30)

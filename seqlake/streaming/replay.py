@@ -1,18 +1,21 @@
 """Backfilling a streaming job from recorded tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.streaming.job import StreamJob
 from seqlake.workspace import fresh_folder
 
+_ROWS_PER_STATE_PARTITION = 250_000
+
 
 def replay(
     make_job: Callable[[], StreamJob], *feeds: tuple[DataFrame, str], n_deliveries: int = 2
 ) -> DataFrame:
-    """Stream whole tables through a job and return its result.
+    """Stream whole tables through a job with a new `job_dir`, and return its final result.
 
     Each feed is a table and the number or time column that orders it. The tables are delivered in
     that order in parts of about equal size. Each delivery is worked off by a new job that resumes
@@ -20,12 +23,14 @@ def replay(
     """
     spark = feeds[0][0].sparkSession
     inboxes = [fresh_folder(spark, "inbox") for _ in feeds]
-    for parts in zip(*(_split(table, order, n_deliveries) for table, order in feeds)):
+    sizes, parts = zip(*(_split(table, order, n_deliveries) for table, order in feeds))
+    for delivery in zip(*parts):
         streams = []
-        for part, inbox in zip(parts, inboxes):
+        for part, inbox in zip(delivery, inboxes):
             part.write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(part.schema).parquet(inbox))
-        queries = make_job().start(*streams)
+        with _state_sized_for(spark, sum(sizes)):
+            queries = make_job().start(*streams)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -35,9 +40,27 @@ def replay(
     return make_job().finish()
 
 
-def _split(table: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
+def _split(table: DataFrame, order: str, n_parts: int) -> tuple[int, list[DataFrame]]:
+    """The number of rows of a table, and consecutive parts that together hold all of them."""
     position = F.col(order).cast("bigint")
     shares = [part / n_parts for part in range(1, n_parts + 1)]
-    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    part_no = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [table.where(part_no == part) for part in range(n_parts)]
+    n_rows, ends = table.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    part_no = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    return n_rows, [table.where(part_no == part) for part in range(n_parts)]
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Start queries with no more partitions than the feed can use.
+
+    Spark does not coalesce the partitions of streaming state, and each of them writes its own
+    files in every micro-batch, even if it is empty.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    useful = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
+    spark.conf.set(setting, min(int(configured), useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

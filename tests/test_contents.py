@@ -2,6 +2,7 @@
 
 import io
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from seqlake.plans import landing
 from seqlake.sources import contents
 from seqlake.sources.gzip_text import Damaged, inflate
 from seqlake.sources.volumes import FolderVolume
-from seqlake.storage import CHUNK_BYTES
+from seqlake.storage import CHUNK_BYTES, digest
 from tests import by_hand
 from tests.compare import in_order, rows_of
 from tests.samples import frame, gzipped
@@ -114,6 +115,18 @@ def test_the_start_of_the_text_needs_only_the_start_of_the_file():
     assert stream.tell() == 1024
 
 
+def test_a_file_is_hashed_without_holding_it_in_memory(tmp_path):
+    size = 64 * CHUNK_BYTES
+    with open(tmp_path / "sparse", "w+b") as file:
+        file.truncate(size)
+        tracemalloc.start()
+        found = digest(file)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert found == (by_hand.md5(bytes(size)), size)
+    assert peak_bytes < 4 * CHUNK_BYTES
+
+
 def test_scan_headers(spark, tables):
     files = by_hand.landing(tables).fastq
     expected = [(path, *by_hand.first_line(content)) for path, content in files.items()]

@@ -15,6 +15,7 @@ from seqlake.sinks.destinations import (
     ObjectDestination,
     destination_at,
 )
+from seqlake.storage import open_content
 from tests.by_hand import files_below, md5
 
 FOLDER = "/vault/new/run_L001"
@@ -174,6 +175,14 @@ def test_an_object_archive_needs_no_rename_mode_or_removal(tmp_path, monkeypatch
     assert archived(tmp_path) == COMPLETE
 
 
+def test_an_object_archive_at_a_remote_location():
+    destination = destination_at("mock:///bucket")
+    assert write(destination, OURS) == {name: len(content) for name, content in COMPLETE.items()}
+    for name, content in COMPLETE.items():
+        with open_content(destination.location(f"{FOLDER}/{name}")) as stored:
+            assert stored.read() == content
+
+
 def test_objects_that_no_job_claimed_are_not_overwritten(tmp_path):
     destination = ObjectDestination(str(tmp_path))
     destination.put(f"{FOLDER}/reads", io.BytesIO(b"by hand"))

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement returns exactly that statement's rows and types."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -22,33 +23,68 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def check(spark, tables_dir: str, name: str) -> DataFrame:
-    expected = compare.query(tables_dir, sql.statement(name))
-    assert expected.num_rows > 0
-    result = JOBS[name](spark, tables_dir)
-    compare.assert_same(result, expected)
-    return result
+def run_side_by_side(spark, tables_dir: str, plans: list[str]) -> dict[str, Future]:
+    """On small tables a job spends its time planning, so several share the session."""
 
+    def run(name: str):
+        result = JOBS[name](spark, tables_dir)
+        plans.append(physical_plan(result))
+        return result.toArrow()
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_given_tables(spark, given_tables, name):
-    check(spark, given_tables, name)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sql.names()}
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_odd_rows_with_the_plans_of_large_tables(
-    spark, awkward_tables, configure, monkeypatch, name
-):
+@pytest.fixture(scope="module")
+def given_results(spark, given_tables):
+    return run_side_by_side(spark, given_tables, [])
+
+
+@pytest.fixture(scope="module")
+def awkward_results_and_plans(spark, awkward_tables):
+    """Without broadcasts, the jobs get the plans that they would have on large tables."""
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, path):
         plans.append(physical_plan(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plans.append(physical_plan(check(spark, awkward_tables, name)))
-    assert [step for plan in plans for step in UNSCALABLE.findall(plan)] == []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        results = run_side_by_side(spark, awkward_tables, plans)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return results, plans
+
+
+def check(result: Future, tables_dir: str, name: str) -> None:
+    expected = compare.query(tables_dir, sql.statement(name))
+    assert expected.num_rows > 0
+    compare.assert_same(result.result(), expected)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_the_given_tables(given_results, given_tables, name):
+    check(given_results[name], given_tables, name)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_awkward_tables(awkward_results_and_plans, awkward_tables, name):
+    results, _ = awkward_results_and_plans
+    check(results[name], awkward_tables, name)
+
+
+def test_no_plan_has_a_step_that_cannot_scale(awkward_results_and_plans):
+    results, plans = awkward_results_and_plans
+    assert len(plans) > len(results)
+    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
+
+
+def test_such_steps_are_recognized(spark):
+    numbers = spark.range(9, numPartitions=2)
+    ranked = numbers.selectExpr("rank() OVER (ORDER BY -id)")
+    for rows in (numbers.join(numbers), ranked):
+        assert UNSCALABLE.search(physical_plan(rows))
 
 
 @pytest.mark.parametrize(
