@@ -33,9 +33,8 @@ def connected_components(links: DataFrame, near: str | None = None) -> DataFrame
         .distinct()
     )
     merged = _contract(bridges.hint("rebalance")).toDF("lowest", "component")
-    return lookup(roots, merged, ["lowest"]).select(
-        "node", F.coalesce("component", "lowest").alias("component")
-    )
+    component = F.coalesce("component", "lowest").alias("component")
+    return materialize(lookup(roots, merged, ["lowest"]).select("node", component))
 
 
 def _contract(links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ A location is an absolute path on a file system that every executor mounts, or a
 
 import hashlib
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import BinaryIO
@@ -21,6 +22,11 @@ import seqlake
 
 CHUNK_BYTES = 1 << 20
 
+# Python reads the bytes of a name that are not UTF-8 as lone surrogates, which Spark cannot store.
+# In tables they are characters of a private use plane instead.
+_STRAY_BYTES_AS_TEXT = {0xDC00 + byte: 0x10FE00 + byte for byte in range(0x80, 0x100)}
+_TEXT_AS_STRAY_BYTES = {text: stray for stray, text in _STRAY_BYTES_AS_TEXT.items()}
+
 # Task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(seqlake)
 
@@ -57,11 +63,18 @@ def map_rows(
     return rows.mapInArrow(run, spark_schema)
 
 
+def name_as_text(name: str) -> str:
+    """A name from the file system in a form that a table can hold. `mounted_path` undoes it."""
+    return name.translate(_STRAY_BYTES_AS_TEXT)
+
+
 def mounted_path(location: str) -> str | None:
     """The path of a location on a mounted file system, or None if it is a remote URI."""
     if location.startswith("file:"):
-        return "/" + location.removeprefix("file:").lstrip("/")
-    return None if "://" in location else location
+        location = "/" + location.removeprefix("file:").lstrip("/")
+    elif re.match(r"\w+://", location):
+        return None
+    return location.translate(_TEXT_AS_STRAY_BYTES)
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -81,6 +94,8 @@ def open_content(content: bytes | str | None) -> BinaryIO:
     """Open a value of a `content` column: either the bytes themselves or their location."""
     if not isinstance(content, str):
         return io.BytesIO(content or b"")
+    if (path := mounted_path(content)) is not None:
+        return open(path, "rb")
     file_system, path = resolve(content)
     return file_system.open_input_stream(path, compression=None)
 
