@@ -35,11 +35,20 @@ def fastq_files(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("is_file") & paths.is_fastq(F.col("file_path")))
 
 
+def lookup_in_store(files: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows to a table of `facts` about every `file_path` of the store.
+
+    Such a table is never broadcast. It grows with the store, its paths compress so well that its
+    stored size says little, and the shuffle spreads the parsing that follows over all cores.
+    """
+    return lookup(files, facts.hint("merge"), ["file_path"], how)
+
+
 def with_heads(files: DataFrame, heads: DataFrame) -> DataFrame:
     """Add `first_line` and `read_error`. A file that nobody has opened counts as unreadable."""
     opened = heads.select("file_path", "first_line", "read_error", F.lit(True).alias("_opened"))
     read_error = F.when(F.col("_opened"), F.col("read_error")).otherwise("never opened")
-    return lookup(files, opened, ["file_path"]).withColumn("read_error", read_error).drop("_opened")
+    return lookup_in_store(files, opened).withColumn("read_error", read_error).drop("_opened")
 
 
 def head_error() -> Column:

@@ -12,7 +12,6 @@ from seqlake.functions import file_names, headers, paths
 from seqlake.operators import catalog
 from seqlake.operators.checks import DEFAULT_MIN_FILE_SIZE
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.operators.skew import lookup
 
 PATHS = ("forward_reads", "dest_dir", "sample_sheet")
 
@@ -59,8 +58,7 @@ def expand_read_sets(requests: DataFrame, heads: DataFrame) -> DataFrame:
     """
     forward_reads, lane = F.col("forward_reads"), F.col("lane")
     requests = with_defaults(requests)
-    first_lines = heads.select(F.col("file_path").alias("forward_reads"), "first_line")
-    identified = catalog.parse_headers(lookup(requests, first_lines, ["forward_reads"]))
+    identified = _with_header(requests.withColumn("file_path", forward_reads), heads)
     count = F.when(has_companions(lane), member_count()).otherwise(1)
     sibling = file_names.sibling_path(forward_reads, F.col("member_role"))
     path = F.when(file_names.fits_lane(forward_reads, lane), sibling).otherwise(forward_reads)
@@ -82,7 +80,7 @@ def resolve_members(
     Only the members are parsed, not the whole store.
     """
     present = F.col("size_bytes").isNotNull()
-    stored = catalog.with_heads(lookup(members, _file_sizes(listing), ["file_path"]), heads)
+    stored = catalog.with_heads(_with_size(members, listing), heads)
     return catalog.describe_files(
         stored.withColumn("first_line", F.when(present, F.col("first_line"))), machine_types
     ).withColumn("error_code", F.when(present, F.col("error_code")).otherwise(codes.MISSING_FILE))
@@ -95,7 +93,7 @@ def size_ok(size_bytes: Column) -> Column:
 
 def check_file_sizes(members: DataFrame, listing: DataFrame) -> DataFrame:
     """Test every member that exists against the minimum size of its request."""
-    return lookup(members, _file_sizes(listing), ["file_path"], "inner").select(
+    return _with_size(members, listing, "inner").select(
         "request_id",
         "ordinal",
         "file_path",
@@ -108,10 +106,8 @@ def check_file_sizes(members: DataFrame, listing: DataFrame) -> DataFrame:
 def check_same_run(members: DataFrame, heads: DataFrame) -> DataFrame:
     """Whether each companion's header names the run of its R1 file. The lane is not compared."""
     same_run = F.struct(*headers.RUN_FIELDS) == F.col("r1_run")
-    companions = members.where(F.col("ordinal") > 0)
-    opened = lookup(companions, heads.select("file_path", "first_line"), ["file_path"], "inner")
     return (
-        catalog.parse_headers(opened)
+        _with_header(members.where(F.col("ordinal") > 0), heads)
         .where(F.col("header_label").isNotNull())
         .select("request_id", "ordinal", "header_label", "r1_label", same_run.alias("same_run"))
     )
@@ -121,13 +117,19 @@ def check_sample_sheets(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """Add `sheet_ok` and `sheet_bytes`. Any regular file will do, even an empty one."""
     sheets = requests.withColumn("file_path", F.col("sample_sheet"))
     size = F.col("size_bytes")
-    return lookup(sheets, _file_sizes(listing), ["file_path"]).select(
+    return _with_size(sheets, listing).select(
         *requests.columns, size.isNotNull().alias("sheet_ok"), size.alias("sheet_bytes")
     )
 
 
-def _file_sizes(listing: DataFrame) -> DataFrame:
-    return listing.where("is_file").select("file_path", "size_bytes")
+def _with_size(files: DataFrame, listing: DataFrame, how: str = "left") -> DataFrame:
+    sizes = listing.where("is_file").select("file_path", "size_bytes")
+    return catalog.lookup_in_store(files, sizes, how)
+
+
+def _with_header(files: DataFrame, heads: DataFrame) -> DataFrame:
+    first_lines = heads.select("file_path", "first_line")
+    return catalog.parse_headers(catalog.lookup_in_store(files, first_lines))
 
 
 def _one_row_per_role(rows: DataFrame, count: Column) -> DataFrame:
