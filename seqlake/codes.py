@@ -4,41 +4,41 @@ A bad file or request never stops a job. It gets one of these codes in its row i
 """
 
 # The file cannot be used at all.
-MISSING_FILE = "MISSING_FILE"
-UNREADABLE_FILE = "UNREADABLE_FILE"
-EMPTY_FILE = "EMPTY_FILE"
-BAD_HEADER = "BAD_HEADER"
-SHORT_HEADER = "SHORT_HEADER"
-BAD_FILE_NAME = "BAD_FILE_NAME"
+MISSING_FILE = "MISSING_FILE"  # Nothing is at the path, or a folder is.
+UNREADABLE_FILE = "UNREADABLE_FILE"  # It is not gzip, or is broken before its first line ends.
+EMPTY_FILE = "EMPTY_FILE"  # It has no text.
+BAD_HEADER = "BAD_HEADER"  # The header does not start with '@'.
+SHORT_HEADER = "SHORT_HEADER"  # The header ends before the lane.
+BAD_FILE_NAME = "BAD_FILE_NAME"  # It is not named like undemultiplexed reads of lane 1 to 8.
 
 # The run folder is absent or misnamed.
-RUN_NOT_FOUND = "RUN_NOT_FOUND"
-RUN_BAD_DATE = "RUN_BAD_DATE"
-RUN_BAD_INSTRUMENT = "RUN_BAD_INSTRUMENT"
-RUN_BAD_NUMBER = "RUN_BAD_NUMBER"
-RUN_TOO_FEW_PARTS = "RUN_TOO_FEW_PARTS"
-RUN_EXTRA_PARTS = "RUN_EXTRA_PARTS"
+RUN_NOT_FOUND = "RUN_NOT_FOUND"  # No part of the path looks like a run of a known instrument.
+RUN_BAD_DATE = "RUN_BAD_DATE"  # The date has neither six nor eight characters.
+RUN_BAD_INSTRUMENT = "RUN_BAD_INSTRUMENT"  # The machine-type list lacks the instrument's code.
+RUN_BAD_NUMBER = "RUN_BAD_NUMBER"  # The run number is not all digits.
+RUN_TOO_FEW_PARTS = "RUN_TOO_FEW_PARTS"  # The name ends before the flowcell.
+RUN_EXTRA_PARTS = "RUN_EXTRA_PARTS"  # Something follows the flowcell, as in an archive's name.
 
 # The files of a request do not form a sound lane.
-NOT_R1 = "NOT_R1"
-PATH_HEADER_MISMATCH = "PATH_HEADER_MISMATCH"
-FILE_TOO_SMALL = "FILE_TOO_SMALL"
-NO_INDEX_FIELD = "NO_INDEX_FIELD"
-NO_BARCODE = "NO_BARCODE"
-MIXED_RUNS = "MIXED_RUNS"
-MISSING_SAMPLE_SHEET = "MISSING_SAMPLE_SHEET"
-UNPAIRABLE = "UNPAIRABLE"
+NOT_R1 = "NOT_R1"  # The request names another file than the forward reads.
+PATH_HEADER_MISMATCH = "PATH_HEADER_MISMATCH"  # A header disagrees with its folder or file name.
+FILE_TOO_SMALL = "FILE_TOO_SMALL"  # A file does not exceed the minimum size.
+NO_INDEX_FIELD = "NO_INDEX_FIELD"  # A header ends before the barcode.
+NO_BARCODE = "NO_BARCODE"  # A barcode has two characters or fewer.
+MIXED_RUNS = "MIXED_RUNS"  # The headers name different runs.
+MISSING_SAMPLE_SHEET = "MISSING_SAMPLE_SHEET"  # The sample sheet is not a regular file.
+UNPAIRABLE = "UNPAIRABLE"  # The R1 name has another lane than its header, or a suffix.
 
 # A sound lane could not be archived.
-ARCHIVE_EXISTS = "ARCHIVE_EXISTS"
-WRITE_FAILED = "WRITE_FAILED"
+ARCHIVE_EXISTS = "ARCHIVE_EXISTS"  # Its folder exists or goes to an earlier request.
+WRITE_FAILED = "WRITE_FAILED"  # A file could not be copied. `error_detail` says why.
 
 # A manifest line is malformed.
-BAD_LINE = "BAD_LINE"
+BAD_LINE = "BAD_LINE"  # It is not a name, a tab and 32 hex digits.
 
 # A FASTQ record is malformed.
-INCOMPLETE = "INCOMPLETE"
-BAD_SEPARATOR = "BAD_SEPARATOR"
-LENGTH_MISMATCH = "LENGTH_MISMATCH"
-BAD_BASE = "BAD_BASE"
-BAD_QUALITY = "BAD_QUALITY"
+INCOMPLETE = "INCOMPLETE"  # One of its four lines is lost.
+BAD_SEPARATOR = "BAD_SEPARATOR"  # The third line does not start with '+'.
+LENGTH_MISMATCH = "LENGTH_MISMATCH"  # It has more or fewer qualities than bases.
+BAD_BASE = "BAD_BASE"  # A base is not A, C, G, T or N.
+BAD_QUALITY = "BAD_QUALITY"  # A quality is not a visible ASCII character.

@@ -46,9 +46,7 @@ def admitted(verdicts: DataFrame, listing: DataFrame | None = None) -> DataFrame
         .agg(F.min_by(F.struct(*verdicts.drop("archive_dir").columns), "request_id").alias("first"))
         .select("archive_dir", "first.*")
     )
-    if listing is None:
-        return first
-    return first.join(listing, F.col("archive_dir") == F.col("file_path"), "anti")
+    return first if listing is None else _beside_listing(first, listing, "anti")
 
 
 def find_archive_conflicts(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
@@ -59,10 +57,11 @@ def find_archive_conflicts(verdicts: DataFrame, listing: DataFrame) -> DataFrame
     """
     wishes = materialize(validation.ready(verdicts).select("request_id", "archive_dir"))
     exists = F.col("file_path").isNotNull()
+    folders = wishes.groupBy("archive_dir").agg(
+        F.min("request_id").alias("first_id"), F.count("*").alias("n_requests")
+    )
     contested = (
-        wishes.groupBy("archive_dir")
-        .agg(F.min("request_id").alias("first_id"), F.count("*").alias("n_requests"))
-        .join(listing, F.col("archive_dir") == F.col("file_path"), "left")
+        _beside_listing(folders, listing, "left")
         .where(exists | (F.col("n_requests") > 1))
         .select(
             "archive_dir",
@@ -96,3 +95,8 @@ def balance_copy_batches(verdicts: DataFrame, listing: DataFrame, n_batches: int
     step = F.coalesce("n_larger", F.lit(0)) % (2 * n_batches)
     batch_no = F.least(step + 1, 2 * n_batches - step).cast("int")
     return ranked.select("request_id", "total_bytes", batch_no.alias("batch_no"))
+
+
+def _beside_listing(folders: DataFrame, listing: DataFrame, how: str) -> DataFrame:
+    """The folders are grouped by path already, so only the listing is shuffled to meet them."""
+    return folders.join(listing.hint("merge"), F.col("archive_dir") == F.col("file_path"), how)

@@ -108,10 +108,10 @@ def find_reclaimable_runs(
 ) -> DataFrame:
     """For each run folder, how many FASTQ files have a listed archive copy of the same size."""
     copy_key = [*_COPY_NAME, "size_bytes"]
+    candidates = _as_copies(listing.where("is_file")).where(F.col("archive_name").contains("_L"))
+    listed = manifests.listed_paths(manifests.own(manifest_files))
     copies = (
-        _as_copies(listing.where("is_file"))
-        .where(F.col("archive_name").contains("_L"))
-        .join(manifests.listed_paths(manifests.own(manifest_files)), "file_path", "semi")
+        catalog.lookup_in_store(candidates, listed, "semi")
         .select(*copy_key, F.lit(True).alias("has_copy"))
         .distinct()
     )

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.functions import paths
-from seqlake.operators import archive_plan, manifests
-from seqlake.operators.skew import lookup
+from seqlake.operators import archive_plan, catalog, manifests
 from seqlake.plans.cataloguing import SECOND_BATCH_FROM
 from seqlake.plans.site import Site
 from seqlake.sinks.archive import ArchiveJob, validate_on
@@ -74,15 +73,11 @@ def build_manifests(
     output_dir = output_dir or fresh_folder(spark, "manifests")
     site = Site(spark, tables_dir)
     verdicts = validate_on(site.landing, site.table("landing_requests"), site.machine_types)
-    planned = materialize(
-        archive_plan.plan_archive(archive_plan.admitted(verdicts, site.landing.table))
-        .where(F.col("ordinal") != archive_plan.SHEET_ORDINAL)
-        .withColumnRenamed("source_path", "file_path")
-        .select("request_id", "ordinal", "archive_dir", "dest_name", "file_path", "size_bytes")
-    )
-    sources = planned.select("file_path", "size_bytes").distinct()
-    digests = checksum_files(site.landing.with_content(sources)).drop("size_bytes")
-    bodies = materialize(manifests.build_manifests(lookup(planned, digests, ["file_path"])))
+    planned = archive_plan.plan_archive(archive_plan.admitted(verdicts, site.landing.table))
+    # Hashing every file where it lies costs less than shuffling the bytes to the plan.
+    digests = checksum_files(site.landing.entries.where("is_file")).drop("size_bytes")
+    hashed = catalog.lookup_in_store(planned.withColumnRenamed("source_path", "file_path"), digests)
+    bodies = materialize(manifests.build_manifests(hashed))
     write_manifests(bodies, destination_at(f"{output_dir}/files"))
     return bodies
 

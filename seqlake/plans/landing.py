@@ -9,6 +9,7 @@ from seqlake.plans.site import Site
 from seqlake.sinks import files
 from seqlake.sinks.destinations import destination_at
 from seqlake.sources import contents
+from seqlake.sources.volumes import PackedVolume
 from seqlake.workspace import fresh_folder, materialize, write_table
 
 # The files of the landing volume are far smaller than those of the main store.
@@ -70,7 +71,8 @@ def restore_archives(
     """Copy verified archived files back into run folders below `<output_dir>/restored`."""
     site = Site(spark, tables_dir)
     destination = destination_at(output_dir or fresh_folder(spark, "restore"))
-    return files.restore_archives(_verified(site), site.landing, destination).drop("error_detail")
+    archives = PackedVolume(verification.in_archives(site.landing.table))
+    return files.restore_archives(_verified(site), archives, destination).drop("error_detail")
 
 
 def _fastq_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from seqlake.sources import contents
 from seqlake.sources.listing import scan_files
 from seqlake.sources.machine_types import BUILT_IN
 from seqlake.sources.volumes import FolderVolume, Volume
-from seqlake.storage import map_rows, open_content
+from seqlake.storage import map_rows, n_cores, open_content
 from seqlake.workspace import fresh_folder, materialize
 
 ARCHIVED = "archived"
@@ -71,7 +71,7 @@ def archive_runs(
 
 
 def validate_on(source: Volume, requests: DataFrame, machine_types: MachineTypes) -> DataFrame:
-    """Verdicts from the files themselves. Only the files that the requests need are touched."""
+    """Verdicts from the files themselves, of which only the first lines are read."""
     reads = read_sets.expected_files(read_sets.with_defaults(requests))
     wanted = reads.select("file_path").union(requests.select("sample_sheet"))
     heads = materialize(contents.scan_headers(source.find(wanted)))
@@ -185,9 +185,8 @@ class ArchiveJob:
             .join(staged, "request_id")
             .where(F.size("files") == F.size("member_bytes") + 1)
         )
-        n_tasks = archives.sparkSession.sparkContext.defaultParallelism
         publish = partial(_publish_archives, self.destination, self._start_id)
-        return map_rows(archives.repartition(n_tasks), publish, RESULTS_SCHEMA)
+        return map_rows(archives.repartition(n_cores(archives)), publish, RESULTS_SCHEMA)
 
     def _refusals(self) -> DataFrame:
         """The results of the requests that are not in the plan."""

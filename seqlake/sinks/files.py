@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlake.functions import paths
 from seqlake.sinks.destinations import Destination
 from seqlake.sources.volumes import Volume
-from seqlake.storage import digest, map_rows, open_content
+from seqlake.storage import digest, map_rows, n_cores, open_content
 from seqlake.workspace import materialize
 
 
@@ -35,11 +35,10 @@ def write_files(files: DataFrame, destination: Destination) -> DataFrame:
 
 def write_manifests(manifests: DataFrame, destination: Destination) -> None:
     """Write each `body` to its `manifest_path`. Raises if any of them could not be written."""
-    n_tasks = manifests.sparkSession.sparkContext.defaultParallelism
     files = manifests.select(
         F.col("manifest_path").alias("target_path"), F.col("body").cast("binary").alias("content")
     )
-    written = write_files(files.repartition(n_tasks), destination)
+    written = write_files(files.repartition(n_cores(files)), destination)
     if failure := written.where(F.col("md5").isNull()).first():
         raise OSError(f"Cannot write {failure.target_path}: {failure.error_detail}")
 

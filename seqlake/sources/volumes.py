@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from seqlake.operators.skew import lookup
 from seqlake.sources.listing import stat_paths
+from seqlake.storage import n_cores
+
+# What a row takes in a broadcast table apart from its text.
+_BYTES_PER_ROW = 64
 
 
 class Volume(Protocol):
     def find(self, wanted: DataFrame) -> DataFrame:
-        """Each wanted `file_path` that is a regular file once, with `size_bytes` and `content`."""
+        """Distinct regular files with `size_bytes` and `content`: the wanted ones, or more."""
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add `content` to rows with `file_path` and `size_bytes`, spread out for reading."""
@@ -27,6 +31,7 @@ class PackedVolume:
     """Small files held in a table, one row per file or folder, with their `file_bytes`."""
 
     table: DataFrame
+    max_broadcast_bytes: int = 32 << 20
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -36,18 +41,26 @@ class PackedVolume:
         return self.table.withColumns({"size_bytes": size_bytes, "content": content})
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        paths = wanted.select("file_path").distinct()
-        return self.entries.where("is_file").join(paths, "file_path", "semi")
+        """Looking at the start of every file where it lies costs less than shuffling the bytes.
+
+        So the files are narrowed down only if there are many and the wanted paths can be broadcast.
+        """
+        files = self.entries.where("is_file")
+        if self._has_few_splits:
+            return files
+        n_bytes = wanted.agg(F.sum(F.octet_length("file_path") + _BYTES_PER_ROW)).first()[0]
+        if (n_bytes or 0) > self.max_broadcast_bytes:
+            return files
+        return files.join(F.broadcast(wanted.select("file_path")), "file_path", "semi")
 
     def with_content(self, files: DataFrame) -> DataFrame:
         contents = self.entries.where("is_file").select("file_path", "content")
         joined = lookup(files, contents, ["file_path"], "inner")
-        n_cores = files.sparkSession.sparkContext.defaultParallelism
-        return joined.repartition(n_cores) if self._n_splits < n_cores else joined
+        return joined.repartition(n_cores(files)) if self._has_few_splits else joined
 
     @cached_property
-    def _n_splits(self) -> int:
-        return self.table.rdd.getNumPartitions()
+    def _has_few_splits(self) -> bool:
+        return self.table.rdd.getNumPartitions() < n_cores(self.table)
 
 
 @dataclass(frozen=True)
@@ -65,7 +78,7 @@ class FolderVolume:
         return self._located(stat_paths(wanted, self.base).where("is_file"))
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        n_tasks = files.sparkSession.sparkContext.defaultParallelism
+        n_tasks = n_cores(files)
         if self.bytes_per_task:
             n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
             n_tasks = max(n_tasks, min(n_files, (n_bytes or 0) // self.bytes_per_task))

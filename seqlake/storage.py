@@ -41,6 +41,11 @@ class _PerProcess(dict):
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = _PerProcess()
 
 
+def n_cores(rows: DataFrame) -> int:
+    """The number of tasks that keeps the cluster busy. Rows of paths look like less work."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def map_rows(
     rows: DataFrame,
     work: Callable[[Iterator[dict]], Iterable[dict]],

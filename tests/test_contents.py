@@ -13,8 +13,8 @@ from seqlake.operators.catalog import head_error
 from seqlake.plans import landing
 from seqlake.sources import contents
 from seqlake.sources.gzip_text import Damaged, inflate
-from seqlake.sources.volumes import FolderVolume
-from seqlake.storage import CHUNK_BYTES, digest
+from seqlake.sources.volumes import FolderVolume, PackedVolume
+from seqlake.storage import CHUNK_BYTES, digest, n_cores
 from tests import by_hand
 from tests.compare import in_order, rows_of
 from tests.samples import frame, gzipped
@@ -75,6 +75,15 @@ def test_known_digest_and_text(spark, tmp_path, packed):
     assert rows_of(contents.read_texts(files)) == [("/a", "abc"), ("/b", ""), ("/c", None)]
 
 
+@pytest.mark.parametrize(("limit", "found"), [(1_000, ["/a"]), (10, ["/a", "/b"])])
+def test_wanted_paths_are_broadcast_only_up_to_a_limit(spark, limit, found):
+    entries = [("/a", True), ("/b", True), ("/folder", False)]
+    table = frame(spark, entries, "landing_files")
+    volume = PackedVolume(table.repartition(n_cores(table)), max_broadcast_bytes=limit)
+    wanted = frame(spark, [("/a",), ("/a",), ("/folder",), ("/absent",)], "file_path string")
+    assert sorted(row.file_path for row in volume.find(wanted).collect()) == found
+
+
 def test_a_file_that_vanished_after_listing_does_not_stop_a_scan(spark, tmp_path):
     listed = frame(spark, [("/gone", 5)], "file_path string, size_bytes bigint")
     files = FolderVolume(str(tmp_path)).with_content(listed)
