@@ -29,7 +29,8 @@ class BatchTable:
     again is recognized by its name and skipped. Nothing is ever overwritten or deleted.
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. After
-    `max_changes` upserts a new full copy is written.
+    `max_changes` batches a new full copy is written, which keeps the number of folders to read
+    small. Pass None for a log that is only ever read batch by batch.
     """
 
     def __init__(
@@ -38,13 +39,14 @@ class BatchTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        max_changes: int = 16,
+        max_changes: int | None = 32,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_changes = max_changes
+        self._known_commits: list[Commit] = []
 
     def has(self, batch: str | int) -> bool:
         return any(commit.batch == str(batch) for commit in self._commits())
@@ -86,7 +88,7 @@ class BatchTable:
         """Append the rows. In a table with keys, each replaces the row that has its key."""
         if not self.has(batch):
             self._commit(rows, "change", batch)
-        if self.keys and len(self._current_commits()[1]) >= self.max_changes:
+        if self.max_changes and len(self._current_commits()[1]) >= self.max_changes:
             self._commit(self.read(), "full", batch)
 
     def replace(self, rows: DataFrame, batch: str | int) -> None:
@@ -94,16 +96,28 @@ class BatchTable:
         if not self.has(batch):
             self._commit(rows, "full", batch)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch needs any more."""
+        commits, (full, changes) = self._commits(), self._current_commits()
+        older = commits[: len(commits) - len(full + changes)]
+        return [f"{self.path}/{old.folder}" for old in older if old.batch != commits[-1].batch]
+
     def _commit(self, rows: DataFrame, kind: str, batch: str | int) -> None:
-        commit = Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, str(batch))
+        before = self._commits()
+        commit = Commit(f"{len(before):010d}", kind, uuid.uuid4().hex, str(batch))
         rows.to(self.schema).write.parquet(f"{self.path}/{commit.folder}")
         file_system, marker = self._hadoop_path(f"_commits/{'.'.join(commit)}")
         file_system.create(marker, False).close()
+        self._known_commits = [*before, commit]
 
     def _commits(self) -> list[Commit]:
         file_system, folder = self._hadoop_path("_commits")
         found = file_system.listStatus(folder) if file_system.exists(folder) else []
-        return sorted(Commit(*status.getPath().getName().split(".", 3)) for status in found)
+        # Commits are only ever added, so the same number means the same commits.
+        if len(found) != len(self._known_commits):
+            names = sorted(status.getPath().getName() for status in found)
+            self._known_commits = [Commit(*name.split(".", 3)) for name in names]
+        return self._known_commits
 
     def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The last full copy, if there is one, and the changes since."""

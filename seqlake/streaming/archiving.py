@@ -47,7 +47,7 @@ class RequestQueue(ArchivingStream):
     taken: DataFrame | None = None
 
     def __post_init__(self):
-        self._requests = self._table("requests", REQUESTS_SCHEMA)
+        self._requests = self._log("requests", REQUESTS_SCHEMA)
         self._results = self._table("results", RESULTS_SCHEMA)
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:

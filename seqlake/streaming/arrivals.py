@@ -97,7 +97,7 @@ class TransferSessions(StreamJob):
             "folder string, slot bigint, file_path string, n_events bigint, "
             "first_at timestamp, last_at timestamp"
         )
-        self._writes = self._table("writes", f"{piece}, received_at timestamp")
+        self._writes = self._log("writes", f"{piece}, received_at timestamp")
         self._carried = self._table("carried", f"{piece}, started_at timestamp, is_closed boolean")
         self._sessions = self._table(
             "sessions",

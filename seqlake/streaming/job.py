@@ -37,6 +37,10 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.job_dir}/{name}", schema, keys)
 
+    def _log(self, name: str, schema: str) -> BatchTable:
+        """A table of which only single batches are read."""
+        return BatchTable(self.spark, f"{self.job_dir}/{name}", schema, max_changes=None)
+
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         checkpoint = f"{self.job_dir}/_progress/{name}"
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)

@@ -38,6 +38,17 @@ def test_upserts_replace_rows_and_are_compacted(spark, tmp_path):
     assert table.read_batch(2).count() == 2
 
 
+def test_superseded_folders_are_no_longer_read(spark, tmp_path):
+    writer, reader = (BatchTable(spark, str(tmp_path), SCHEMA, max_changes=2) for _ in range(2))
+    for batch in range(4):
+        writer.add(frame(spark, [("a", batch)], SCHEMA), batch)
+        assert reader.read().count() == batch + 1
+    in_use = reader.read().inputFiles() + reader.read_batch(3).inputFiles()
+    assert len(reader.superseded()) == 4
+    assert not any(folder in file for folder in reader.superseded() for file in in_use)
+    assert rows_of(reader.unseen(spark.range(2, 6).toDF("key"), "key")) == [(4,), (5,)]
+
+
 def test_a_stop_during_a_write_leaves_the_previous_table(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.add(frame(spark, [("old", 1)], SCHEMA), 0)
