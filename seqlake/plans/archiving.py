@@ -18,7 +18,7 @@ from seqlake.sinks.destinations import Destination, ObjectDestination, destinati
 from seqlake.sinks.files import write_manifests
 from seqlake.sinks.ledger import Ledger
 from seqlake.sources.contents import checksum_files
-from seqlake.workspace import fresh_folder, materialize
+from seqlake.workspace import materialize, output_folder
 
 OUTCOME_COLUMNS = ("request_id", "status", "error_code", "warnings", "archive_dir")
 
@@ -29,7 +29,7 @@ def archive_runs(spark: SparkSession, tables_dir: str, output_dir: str | None =
     Progress and results are kept in `<output_dir>/job`. Start the job again on the same
     `output_dir` to resume it.
     """
-    output_dir = output_dir or fresh_folder(spark, "archive")
+    output_dir = output_folder(spark, output_dir, "archive")
     destination = destination_at(f"{output_dir}/files")
     results = _run(Site(spark, tables_dir), destination, f"{output_dir}/job")
     return results.select(*OUTCOME_COLUMNS, "n_files", "total_bytes")
@@ -42,7 +42,7 @@ def archive_runs_to_object_store(
 
     Each archive is complete once the object at its `manifest_path` exists.
     """
-    output_dir = output_dir or fresh_folder(spark, "archive")
+    output_dir = output_folder(spark, output_dir, "archive")
     destination = ObjectDestination(f"{output_dir}/files")
     results = _run(Site(spark, tables_dir), destination, f"{output_dir}/job")
     manifest_path = paths.manifest_of(F.col("archive_dir")).alias("manifest_path")
@@ -56,7 +56,7 @@ def archive_runs_incremental(
     second_batch_from: datetime = SECOND_BATCH_FROM,
 ) -> DataFrame:
     """Archive the requests in two batches, merging each into `<output_dir>/ledger`."""
-    output_dir = output_dir or fresh_folder(spark, "archive")
+    output_dir = output_folder(spark, output_dir, "archive")
     site, destination = Site(spark, tables_dir), destination_at(f"{output_dir}/files")
     ledger = Ledger(spark, f"{output_dir}/ledger")
     is_early = F.col("submitted_at") < F.lit(second_batch_from)
@@ -70,7 +70,7 @@ def build_manifests(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the manifest of every archive that `archive_runs` would write, and nothing else."""
-    output_dir = output_dir or fresh_folder(spark, "manifests")
+    output_dir = output_folder(spark, output_dir, "manifests")
     site = Site(spark, tables_dir)
     verdicts = validate_on(site.landing, site.table("landing_requests"), site.machine_types)
     planned = archive_plan.plan_archive(archive_plan.admitted(verdicts, site.landing.table))

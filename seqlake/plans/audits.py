@@ -15,7 +15,7 @@ from seqlake.operators import (
     verification,
 )
 from seqlake.plans.site import Site
-from seqlake.workspace import fresh_folder, materialize, write_table
+from seqlake.workspace import materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def load_manifests(
     Writes the well-formed lines to the table `checksums`, and the others with their text to
     `quarantine`.
     """
-    output_dir = output_dir or fresh_folder(spark, "checksums")
+    output_dir = output_folder(spark, output_dir, "checksums")
     lines = manifests.parse_manifests(Site(spark, tables_dir).manifests)
     is_bad = F.col("error_code").isNotNull()
     good = write_table(lines.where(~is_bad).drop("error_code", "line"), f"{output_dir}/checksums")
@@ -157,7 +157,7 @@ def predict_machine_type(
 
     Writes the tables `model`, `predictions` and `accuracy`, and logs the overall accuracy.
     """
-    output_dir = output_dir or fresh_folder(spark, "flowcell-model")
+    output_dir = output_folder(spark, output_dir, "flowcell-model")
     site = Site(spark, tables_dir)
     examples = materialize(flowcell_model.flowcell_examples(site.heads, site.machine_types))
     model = write_table(flowcell_model.train(examples), f"{output_dir}/model")

@@ -10,7 +10,7 @@ from seqlake.operators import catalog, checks
 from seqlake.plans.site import Site
 from seqlake.sinks.stored_catalog import StoredCatalog
 from seqlake.sources import machine_types
-from seqlake.workspace import fresh_folder, write_table
+from seqlake.workspace import output_folder, write_table
 
 # Jobs that catch up in two batches begin the second one here, unless told otherwise.
 SECOND_BATCH_FROM = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -23,7 +23,7 @@ def load_machine_types(
 
     Writes the tables `machine_type_history` and, for the highest revision, `machine_types`.
     """
-    output_dir = output_dir or fresh_folder(spark, "machine-types")
+    output_dir = output_folder(spark, output_dir, "machine-types")
     downloads = Site(spark, tables_dir).table("machine_type_files")
     history = write_table(
         machine_types.clean_downloads(downloads), f"{output_dir}/machine_type_history"
@@ -89,7 +89,7 @@ def build_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
     Writes the table `catalog`, and the files with an error again to `quarantine`.
     """
-    output_dir = output_dir or fresh_folder(spark, "catalog")
+    output_dir = output_folder(spark, output_dir, "catalog")
     files = write_table(Site(spark, tables_dir).catalog, f"{output_dir}/catalog")
     write_table(files.where(F.col("error_code").isNotNull()), f"{output_dir}/quarantine")
     return files
@@ -103,7 +103,7 @@ def merge_catalog_changes(
 ) -> DataFrame:
     """Store the catalog and bring it up to date with two batches of the change feed."""
     site = Site(spark, tables_dir)
-    stored = StoredCatalog(spark, output_dir or fresh_folder(spark, "catalog"))
+    stored = StoredCatalog(spark, output_folder(spark, output_dir, "catalog"))
     stored.start_from(site.catalog)
     is_early = F.col("received_at") < F.lit(second_batch_from)
     for batch, in_batch in enumerate((is_early, ~is_early)):

@@ -10,7 +10,7 @@ from seqlake.sinks import files
 from seqlake.sinks.destinations import destination_at
 from seqlake.sources import contents
 from seqlake.sources.volumes import PackedVolume
-from seqlake.workspace import fresh_folder, materialize, write_table
+from seqlake.workspace import materialize, output_folder, write_table
 
 # The files of the landing volume are far smaller than those of the main store.
 LANDING_MIN_FILE_SIZE = 100
@@ -44,7 +44,7 @@ def unpack_fastq_records(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the intact FASTQ files into the table `records`, and list the others in `quarantine`."""
-    output_dir = output_dir or fresh_folder(spark, "records")
+    output_dir = output_folder(spark, output_dir, "records")
     fastq = _fastq_files(spark, tables_dir)
     unsound = contents.check_gzip_integrity(fastq).where(F.col("status") != "ok")
     quarantine = write_table(unsound.select("file_path", "status"), f"{output_dir}/quarantine")
@@ -70,7 +70,7 @@ def restore_archives(
 ) -> DataFrame:
     """Copy verified archived files back into run folders below `<output_dir>/restored`."""
     site = Site(spark, tables_dir)
-    destination = destination_at(output_dir or fresh_folder(spark, "restore"))
+    destination = destination_at(output_folder(spark, output_dir, "restore"))
     archives = PackedVolume(verification.in_archives(site.landing.table))
     return files.restore_archives(_verified(site), archives, destination).drop("error_detail")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators import archive_plan, read_sets, request_history, validation
 from seqlake.plans.site import Site
-from seqlake.workspace import fresh_folder, write_table
+from seqlake.workspace import output_folder, write_table
 
 
 def expand_read_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def validate_read_sets(
     Writes the table `verdicts`, which also shows the members at fault, and the rejected requests
     again to `quarantine`.
     """
-    output_dir = output_dir or fresh_folder(spark, "verdicts")
+    output_dir = output_folder(spark, output_dir, "verdicts")
     verdicts = write_table(Site(spark, tables_dir).verdicts, f"{output_dir}/verdicts")
     write_table(validation.rejected(verdicts), f"{output_dir}/quarantine")
     return verdicts.select("request_id", "status", "error_code", "warnings")

@@ -17,14 +17,14 @@ from seqlake.streaming.archiving import AutoArchive, RequestQueue
 from seqlake.streaming.arrivals import DailyArrivals, TransferSessions
 from seqlake.streaming.file_state import FileState, ReadSetCompletion
 from seqlake.streaming.replay import replay
-from seqlake.workspace import fresh_folder
+from seqlake.workspace import output_folder
 
 
 def stream_archive_requests(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Serve the landing volume's requests as a queue, archiving each lane exactly once."""
-    site, job_dir = Site(spark, tables_dir), output_dir or fresh_folder(spark, "queue")
+    site, job_dir = Site(spark, tables_dir), output_folder(spark, output_dir, "queue")
     job = partial(
         RequestQueue,
         spark,
@@ -42,7 +42,7 @@ def stream_auto_archive(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the landing volume fill up, and archive each lane to `/auto` once it is whole."""
-    site, job_dir = Site(spark, tables_dir), output_dir or fresh_folder(spark, "auto-archive")
+    site, job_dir = Site(spark, tables_dir), output_folder(spark, output_dir, "auto-archive")
     job = partial(
         AutoArchive,
         spark,
@@ -60,7 +60,7 @@ def stream_file_state(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain the latest state of every changed path."""
-    job = partial(FileState, spark, output_dir or fresh_folder(spark, "file-state"))
+    job = partial(FileState, spark, output_folder(spark, output_dir, "file-state"))
     return replay(job, _change_feed(spark, tables_dir))
 
 
@@ -68,7 +68,7 @@ def stream_read_set_completion(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track when the four files of each lane have grown past the minimum size."""
-    job = partial(ReadSetCompletion, spark, output_dir or fresh_folder(spark, "completion"))
+    job = partial(ReadSetCompletion, spark, output_folder(spark, output_dir, "completion"))
     return replay(job, _change_feed(spark, tables_dir))
 
 
@@ -76,7 +76,7 @@ def stream_mismatch_alerts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each newly written FASTQ file whose header disagrees with its path."""
-    job_dir = output_dir or fresh_folder(spark, "mismatch-alerts")
+    job_dir = output_folder(spark, output_dir, "mismatch-alerts")
     job = partial(MismatchAlerts, spark, job_dir, Site(spark, tables_dir).machine_types)
     return replay(job, _change_feed(spark, tables_dir))
 
@@ -85,7 +85,7 @@ def stream_daily_arrivals(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report the files and bytes written per instrument and day, setting overdue events aside."""
-    job_dir = output_dir or fresh_folder(spark, "daily-arrivals")
+    job_dir = output_folder(spark, output_dir, "daily-arrivals")
     job = partial(DailyArrivals, spark, job_dir, Site(spark, tables_dir).machine_types)
     return replay(job, _change_feed(spark, tables_dir))
 
@@ -94,7 +94,7 @@ def stream_transfer_sessions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group the writes to each folder into sessions, to tell when the folder has gone quiet."""
-    job = partial(TransferSessions, spark, output_dir or fresh_folder(spark, "sessions"))
+    job = partial(TransferSessions, spark, output_folder(spark, output_dir, "sessions"))
     return replay(job, _change_feed(spark, tables_dir))
 
 
@@ -102,7 +102,7 @@ def stream_changes_after_request(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Warn of R1 files that change within a day of their request, whose archive may be stale."""
-    job = partial(ChangesAfterRequest, spark, output_dir or fresh_folder(spark, "stale-archives"))
+    job = partial(ChangesAfterRequest, spark, output_folder(spark, output_dir, "stale-archives"))
     requests = (Site(spark, tables_dir).requests, "submitted_at")
     return replay(job, requests, _change_feed(spark, tables_dir))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seqlake.operators.skew import lookup
+from seqlake.workspace import hadoop_path
 
 
 class Commit(NamedTuple):
@@ -106,12 +107,12 @@ class BatchTable:
         before = self._commits()
         commit = Commit(f"{len(before):010d}", kind, uuid.uuid4().hex, str(batch))
         rows.to(self.schema).write.parquet(f"{self.path}/{commit.folder}")
-        file_system, marker = self._hadoop_path(f"_commits/{'.'.join(commit)}")
+        file_system, marker = hadoop_path(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
         file_system.create(marker, False).close()
         self._known_commits = [*before, commit]
 
     def _commits(self) -> list[Commit]:
-        file_system, folder = self._hadoop_path("_commits")
+        file_system, folder = hadoop_path(self.spark, f"{self.path}/_commits")
         found = file_system.listStatus(folder) if file_system.exists(folder) else []
         # Commits are only ever added, so the same number means the same commits.
         if len(found) != len(self._known_commits):
@@ -134,8 +135,3 @@ class BatchTable:
             return self.spark.range(0).limit(0).to(self.schema)
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
         return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _hadoop_path(self, name: str):
-        """Commit files go through the same file system client as the Parquet files."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -3,26 +3,44 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and the full path that Spark's own readers and writers would use."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The URI of this application's folder below `spark.checkpoint.dir`.
+    """The folder that the session names in `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting, and then gets a temporary folder.
+    Only a local session may go without one, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="seqlake-"))
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="seqlake-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """The URI of a folder in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """The URI of an unused folder, in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return _uri(spark, f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}")
+
+
+def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
+    """The URI of the given folder, or of a fresh one.
+
+    A bare path lies in the cluster's default file system, and a task must not take it for one on
+    its own disk.
+    """
+    return _uri(spark, given) if given else fresh_folder(spark, label)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -34,3 +52,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor cannot undo it."""
     return write_table(rows, fresh_folder(rows.sparkSession, "stage"))
+
+
+def _uri(spark: SparkSession, location: str) -> str:
+    _, path = hadoop_path(spark, location)
+    return path.toString()

@@ -99,8 +99,18 @@ def session_on(master: str, checkpoint_dir: str | None) -> Mock:
 
 def test_the_shared_folder_is_the_one_that_the_session_names():
     session = session_on("yarn", "hdfs:///shared")
+    assert workspace.shared_folder(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_local_session_without_the_setting_gets_a_folder():
+    session = session_on("local[8]", None)
     workspace.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_an_output_folder_names_its_file_system(spark):
+    assert workspace.output_folder(spark, "/out/50% é/", "job") == "file:/out/50% é"
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
