@@ -120,7 +120,8 @@ class ArchiveJob:
         self.plan(requests, machine_types, taken)
         if not self._results.has("all"):
             self.copy(self.pending_files())
-            outcomes = self._publishing().unionByName(self._refusals(), allowMissingColumns=True)
+            published = self._publishing(self._unfinished())
+            outcomes = published.unionByName(self._refusals(), allowMissingColumns=True)
             self._results.add(outcomes, "all")
         return self._results.read()
 
@@ -158,7 +159,7 @@ class ArchiveJob:
 
     def publish(self) -> None:
         """Publish the archives that are fully staged, without waiting for the rest of the job."""
-        self._results.add(self._publishing(), uuid.uuid4().hex)
+        self._results.add(self._publishing(self._unfinished().where("is_whole")), uuid.uuid4().hex)
 
     def _refuse_other_requests(self, requests: DataFrame) -> None:
         """Otherwise a reused folder would answer new requests with the results of old ones."""
@@ -167,8 +168,8 @@ class ArchiveJob:
         if not given.join(self._verdicts.read().select(asked).distinct(), asked, "anti").isEmpty():
             raise JobFolderInUse(f"{self.job_dir} holds a job with other requests.")
 
-    def _publishing(self) -> DataFrame:
-        """The results of the fully staged requests. Computing them publishes the archives."""
+    def _unfinished(self) -> DataFrame:
+        """The planned requests without a result, each with what has been staged for it."""
         error = F.when(F.col("error_code").isNotNull(), F.struct("error_code", "error_detail"))
         staged = (
             self._copies.read()
@@ -179,12 +180,16 @@ class ArchiveJob:
                 F.min(error).alias("copy_error"),
             )
         )
-        archives = (
+        is_whole = F.size("files").eqNullSafe(F.size("member_bytes") + 1)
+        return (
             self._plan.read()
             .join(self._results.read(), "request_id", "anti")
-            .join(staged, "request_id")
-            .where(F.size("files") == F.size("member_bytes") + 1)
+            .join(staged, "request_id", "left")
+            .withColumn("is_whole", is_whole)
         )
+
+    def _publishing(self, archives: DataFrame) -> DataFrame:
+        """The results of unfinished requests. Computing them publishes the archives."""
         publish = partial(_publish_archives, self.destination, self._start_id)
         return map_rows(archives.repartition(n_cores(archives)), publish, RESULTS_SCHEMA)
 
@@ -238,8 +243,10 @@ def _publish_archives(
 
 
 def _publish(destination: Destination, archive: Archive, row: dict) -> dict:
-    sizes = {file["dest_name"]: file["size_bytes"] for file in row["files"]}
     try:
+        if not row["is_whole"]:
+            raise OSError("a file left the source after it was validated")
+        sizes = {file["dest_name"]: file["size_bytes"] for file in row["files"]}
         if len(sizes) < len(row["files"]) or archive.manifest_name in sizes:
             raise ValueError("the sample sheet is named like another file of the archive")
         found = destination.publish(archive, sizes, row["manifest"].encode())

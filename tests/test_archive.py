@@ -11,7 +11,7 @@ from seqlake.plans.site import Site
 from seqlake.sinks.archive import ArchiveJob, JobFolderInUse, archive_runs, read_back
 from seqlake.sinks.destinations import FolderDestination
 from seqlake.sources.machine_types import BUILT_IN
-from seqlake.sources.volumes import FolderVolume
+from seqlake.sources.volumes import FolderVolume, PackedVolume
 from seqlake.storage import CHUNK_BYTES
 from tests import by_hand, compare
 from tests.by_hand import files_below, md5
@@ -194,6 +194,21 @@ def test_a_source_that_changes_after_validation_fails_its_request(spark, tmp_pat
     assert files_below(vault) == archive_of(sound, 3)
 
 
+def test_a_request_whose_files_left_the_table_still_gets_a_result(spark, tmp_path):
+    lanes = [write_lane(tmp_path / RUN, lane) for lane in (1, 2, 3)]
+    rows = [(str(file), True, 0, None, file.read_bytes()) for file in (tmp_path / RUN).iterdir()]
+    table, vault = frame(spark, rows, "landing_files"), tmp_path / "vault"
+    requests = requests_for(spark, *((reads, vault) for reads in lanes))
+
+    def job_on(files):
+        return ArchiveJob(spark, PackedVolume(files), FolderDestination(), str(tmp_path / "job"))
+
+    job_on(table).plan(requests, BUILT_IN)
+    results = job_on(table.where("file_path NOT RLIKE 'L001_R2|L002_'")).run(requests, BUILT_IN)
+    assert [row[1] for row in rows_of(results)] == ["failed", "failed", "archived"]
+    assert [folder.name for folder in vault.glob("*_L00?")] == [f"{RUN}_L003"]
+
+
 def test_archive_runs(spark, tables, tmp_path):
     expected = by_hand.landing(tables)
     assert rows_of(archiving.archive_runs(spark, tables, str(tmp_path))) == expected.results
