@@ -52,7 +52,7 @@ def _contract(links: DataFrame) -> DataFrame:
             return roots.select("node", "lowest")
         next_roots = roots.select(F.col("node").alias("root"), F.col("lowest").alias("b"))
         moved = lookup(forest, next_roots, ["root"], "inner")
-        links = moved.select(F.col("node").alias("a"), "b").repartition("a")
+        links = moved.select(F.col("node").alias("a"), "b").hint("rebalance", "a")
 
 
 def _local_forest(links: DataFrame) -> DataFrame:

@@ -1,9 +1,24 @@
 """Small building blocks that keep plans cheap."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that no column of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` evaluated once, even if `body` uses it for each array element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

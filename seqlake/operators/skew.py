@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqlake.operators.frames import unused_name
 from seqlake.workspace import materialize
 
 
@@ -17,9 +18,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     shuffles of its own, and lets it sort numbers instead of paths with long common prefixes.
     Spark still broadcasts `table` when it measures it to be small.
     """
-    route = F.xxhash64(*keys)
-    left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
-    return left.join(right, ["_route", *keys], how).drop("_route")
+    name, route = unused_name("_route", rows, table), F.xxhash64(*keys)
+    left, right = rows.withColumn(name, route), table.withColumn(name, route)
+    return left.join(right, [name, *keys], how).drop(name)
+
+
+def lookup_small(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_broadcast_bytes: int = 8 << 20,
+) -> DataFrame:
+    """`lookup` for a stored `table` that is usually tiny, so that `rows` need not be shuffled.
+
+    The table is measured first, and broadcast only if it is within the limit.
+    """
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes > max_broadcast_bytes:
+        return lookup(rows, table, keys, how)
+    return rows.join(F.broadcast(table), list(keys), how)
 
 
 def over_preceding(
@@ -40,29 +58,30 @@ def over_preceding(
     """
     values = {name: value for name, (_, value) in aggregates.items()}
     totals = {name: function(name) for name, (function, _) in aggregates.items()}
+    block, is_carried = unused_name("_block", rows), unused_name("_carried", rows)
     # The ranges come from a sample, so they are fixed by writing the blocks out.
     blocks = materialize(
-        rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
+        rows.repartitionByRange(key, *order).withColumn(block, F.spark_partition_id())
     ).withColumns(values)
 
     # One row per block, which bounds the broadcast and the window by the number of partitions.
-    last_keys = blocks.groupBy("_block").agg(F.max(key).alias(key))
-    up_to_block = Window.partitionBy(key).orderBy("_block")
+    last_keys = blocks.groupBy(block).agg(F.max(key).alias(key))
+    up_to_block = Window.partitionBy(key).orderBy(block)
     carried = (
-        blocks.join(F.broadcast(last_keys), ["_block", key], "semi")
-        .groupBy("_block", key)
+        blocks.join(F.broadcast(last_keys), [block, key], "semi")
+        .groupBy(block, key)
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(up_to_block) for name, total in totals.items()})
-        .withColumns({"_block": F.col("_block") + 1, "_carried": F.lit(True)})
+        .withColumns({block: F.col(block) + 1, is_carried: F.lit(True)})
     )
     before = (
-        Window.partitionBy(key, "_block")
-        .orderBy(F.desc_nulls_last("_carried"), *order)
+        Window.partitionBy(key, block)
+        .orderBy(F.desc_nulls_last(is_carried), *order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         blocks.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: total.over(before) for name, total in totals.items()})
-        .where(F.col("_carried").isNull())
-        .drop("_block", "_carried")
+        .where(F.col(is_carried).isNull())
+        .drop(block, is_carried)
     )

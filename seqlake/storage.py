@@ -7,7 +7,7 @@ A location is an absolute path on a file system that every executor mounts, or a
 import hashlib
 import io
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 from typing import BinaryIO
 
@@ -46,6 +46,24 @@ def n_cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[..., Iterable[Mapping]], schema: str, *arguments
+) -> DataFrame:
+    """Run `work(batches, *arguments)` on the Arrow batches of each partition.
+
+    It yields its results as columns by name, which are converted to the types of `schema`.
+    """
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches, *arguments):
+            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+
+    run.__name__ = work.__name__
+    return rows.mapInArrow(run, spark_schema)
+
+
 def map_rows(
     rows: DataFrame,
     work: Callable[[Iterator[dict]], Iterable[dict]],

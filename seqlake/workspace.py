@@ -43,15 +43,47 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
     return _uri(spark, given) if given else fresh_folder(spark, label)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing table is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor cannot undo it."""
-    return write_table(rows, fresh_folder(rows.sparkSession, "stage"))
+    return write_table(rows, fresh_folder(rows.sparkSession, "stage"), "zstd")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind tables that have been written since.
+
+    Spark removes shuffle files once their plan is garbage collected, which it leaves to chance for
+    up to half an hour. A job of several large steps would hold the files of all of them at once.
+    """
+    spark._jvm.System.gc()
+
+
+class Scratch:
+    """Intermediate tables in a new folder of their own, which goes when the `with` block ends.
+
+    Whatever outlives the block must be written elsewhere, as `materialize` does.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = fresh_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        file_system, path = hadoop_path(self.spark, self.folder)
+        file_system.mkdirs(path)
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, path = hadoop_path(self.spark, self.folder)
+        file_system.delete(path, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, f"{self.folder}/{uuid.uuid4().hex}", "zstd")
 
 
 def _uri(spark: SparkSession, location: str) -> str:
