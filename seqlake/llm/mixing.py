@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqlake.llm.texts import text_or_empty, words_of
 from seqlake.operators.frames import unused_name
-from seqlake.operators.skew import lookup, lookup_small, over_preceding
+from seqlake.operators.skew import lookup_small, over_preceding
 from seqlake.workspace import materialize
 
 # A source's weight, given its name and its rank from 0 among all names (by code point, null last).
@@ -17,6 +17,8 @@ PLAN_COLUMNS = ("size", "source_size", "target", "copies")
 
 # Decimals add up exactly, so a prefix sum does not depend on how the rows are partitioned.
 _EXACT = "decimal(24, 12)"
+# Enough for some 40 million documents. Beyond that they are shuffled once to meet their bits.
+_MAX_BITMAP_BYTES = 32 << 20
 
 
 def word_count() -> Column:
@@ -59,9 +61,23 @@ def plan_mix(
     )
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9).cast(_EXACT)
     start = F.coalesce(F.col("before").cast(_EXACT), F.lit(0)) + offset
-    copies = (F.floor(start + expected) - F.floor(start)).cast("int").alias("copies")
-    plan = laid_out.select(F.col("row").alias(row), "source_size", "target", copies)
-    return lookup(sized, plan, [row], "inner").drop(row)
+    rounds_up = F.floor(start + expected) - F.floor(start) > F.floor(expected)
+
+    # The outcome is one bit per document, which is far cheaper to move than the documents are.
+    source, word, bits = (unused_name(name, sized) for name in ("source", "word", "bits"))
+    bitmap = materialize(
+        laid_out.where(rounds_up)
+        .groupBy(F.shiftright("row", 6).alias(word))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(row & 63 AS int)))").alias(bits))
+    )
+    keyed = sized.withColumns({source: _source_key(), word: F.shiftright(row, 6)})
+    keyed = lookup_small(keyed, targets.withColumnRenamed("source", source), [source])
+    extra = F.coalesce(F.getbit(bits, (F.col(row) % 64).cast("int")), F.lit(0))
+    return (
+        lookup_small(keyed, bitmap, [word], max_broadcast_bytes=_MAX_BITMAP_BYTES)
+        .withColumn("copies", (F.floor(expected) + extra).cast("int"))
+        .drop(row, source, word, bits)
+    )
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
