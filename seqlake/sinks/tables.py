@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,11 @@ class Commit(NamedTuple):
     folder: str
     batch: str
 
+    @property
+    def tier(self) -> int:
+        """A merge of one tier stands for the folders of lower tiers right before it."""
+        return int(self.kind.removeprefix("tier")) if self.kind.startswith("tier") else 0
+
 
 class BatchTable:
     """A table that one job at a time appends to, replaces or, given `keys`, upserts into.
@@ -31,7 +36,9 @@ class BatchTable:
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. After
     `max_changes` batches a new full copy is written, which keeps the number of folders to read
-    small. Pass None for a log that is only ever read batch by batch.
+    small. A table without keys instead merges each `max_changes` folders of one tier into a folder
+    of the next, so a row is rewritten only a logarithmic number of times. Pass None for a log that
+    is only ever read batch by batch.
     """
 
     def __init__(
@@ -74,14 +81,14 @@ class BatchTable:
         """The rows that one batch wrote."""
         return self._load([next(c for c in self._commits() if c.batch == str(batch))])
 
-    def unseen(self, rows: DataFrame, column: str) -> DataFrame:
-        """Those of the given rows whose value in `column` this table does not have.
+    def unseen(self, rows: DataFrame, column: str, among: Column | str = "true") -> DataFrame:
+        """Those of the given rows whose value in `column` is not `among` this table's rows.
 
         The table is cut down to the values in question first. For a small batch it is thus only
         scanned in that column, where a plain anti join would shuffle its whole history.
         """
         full, changes = self._current_commits()
-        stored = self._load(full + changes).select(column)
+        stored = self._load(full + changes).where(among).select(column)
         known = stored.join(rows.select(column).distinct(), column, "semi").distinct()
         return lookup(rows, known, [column], "anti")
 
@@ -89,8 +96,15 @@ class BatchTable:
         """Append the rows. In a table with keys, each replaces the row that has its key."""
         if not self.has(batch):
             self._commit(rows, "change", batch)
-        if self.max_changes and len(self._current_commits()[1]) >= self.max_changes:
-            self._commit(self.read(), "full", batch)
+        while self.max_changes:
+            _, changes = self._current_commits()
+            recent = [commit for commit in changes if commit.tier == changes[-1].tier]
+            if len(recent) < self.max_changes:
+                return
+            if self.keys or self.max_changes == 1:
+                self._commit(self.read(), "full", batch)
+            else:
+                self._commit(self._load(recent), f"tier{recent[0].tier + 1}", batch)
 
     def replace(self, rows: DataFrame, batch: str | int) -> None:
         """Make the rows the whole table."""
@@ -100,7 +114,7 @@ class BatchTable:
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last batch needs any more."""
         commits, (full, changes) = self._commits(), self._current_commits()
-        older = commits[: len(commits) - len(full + changes)]
+        older = [commit for commit in commits if commit not in full + changes]
         return [f"{self.path}/{old.folder}" for old in older if old.batch != commits[-1].batch]
 
     def _commit(self, rows: DataFrame, kind: str, batch: str | int) -> None:
@@ -127,6 +141,8 @@ class BatchTable:
             if commit.kind == "full":
                 full, changes = [commit], []
             else:
+                while changes and changes[-1].tier < commit.tier:
+                    changes.pop()
                 changes.append(commit)
         return full, changes
 

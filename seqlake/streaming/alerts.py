@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seqlake.functions import dates
 from seqlake.operators import catalog, checks, feed
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.streaming.event_time import as_delay, distinct_on_time
+from seqlake.streaming.event_time import DISORDER, as_delay, distinct_on_time
 from seqlake.streaming.job import StreamJob
 from seqlake.workspace import materialize
 
@@ -53,6 +53,8 @@ class ChangesAfterRequest(StreamJob):
 
     The two streams are joined on the path and a slot of time, so that the requests and events of a
     busy path meet only their neighbours. Both leave the state once the watermark has passed them.
+    It trails the newest event by a day and `disorder`. Rows behind it raise no alert, and show as
+    `numRowsDroppedByWatermark` in the query's progress.
     """
 
     _SCHEMA = (
@@ -61,7 +63,11 @@ class ChangesAfterRequest(StreamJob):
     )
 
     def start(
-        self, requests: DataFrame, events: DataFrame, within: timedelta = timedelta(hours=24)
+        self,
+        requests: DataFrame,
+        events: DataFrame,
+        within: timedelta = timedelta(hours=24),
+        disorder: timedelta = DISORDER,
     ) -> list[StreamingQuery]:
         def slot(instant: Column) -> Column:
             return F.floor(F.unix_seconds(instant) / within.total_seconds())
@@ -73,7 +79,7 @@ class ChangesAfterRequest(StreamJob):
             F.col("forward_reads").alias("file_path"),
             F.explode(F.array(slot(asked_at), slot(asked_at) + 1)).alias("slot"),
         )
-        changed = distinct_on_time(feed.changes(events).drop("size_bytes", "first_line"))
+        changed = distinct_on_time(feed.changes(events).drop("size_bytes", "first_line"), disorder)
         # Spark adds whole days in local time, so the bound that frees the state has some slack.
         state_bound = asked_at + F.expr(f"INTERVAL {as_delay(within + timedelta(hours=2))}")
         alerts = (

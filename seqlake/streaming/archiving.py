@@ -57,6 +57,8 @@ class RequestQueue(ArchivingStream):
         return self._results.read()
 
     def _archive(self, batch_id: int) -> None:
+        if self._results.has(batch_id):
+            return
         requests = self._requests.read_batch(batch_id).dropDuplicates(["request_id"])
         unserved = self._results.unseen(requests, "request_id")
         results = self._job_for(batch_id).run(unserved, self.machine_types, self.taken)
@@ -107,6 +109,8 @@ class AutoArchive(ArchivingStream):
         return self._lanes.read().where(F.col("status") != ARCHIVED)
 
     def _archive_whole_lanes(self, batch_id: int) -> None:
+        if self._lanes.has(batch_id):
+            return
         lanes = materialize(self._lanes_touched_by(self._arrived.read_batch(batch_id)))
         is_whole = F.size("waiting_for") == 0
         changes = lanes.where(~is_whole).withColumn("status", F.lit(WAITING))
@@ -138,7 +142,7 @@ class AutoArchive(ArchivingStream):
             .unionByName(lacking, allowMissingColumns=True)
             .groupBy("forward_reads")
             .agg(F.sort_array(F.collect_set(path)).alias("waiting_for"))
-            .withColumn("request_id", F.monotonically_increasing_id())
+            .withColumn("request_id", F.xxhash64("forward_reads"))
         )
 
     def _as_requests(self, lanes: DataFrame) -> DataFrame:

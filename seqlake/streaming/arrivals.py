@@ -12,7 +12,7 @@ from seqlake.operators import catalog, feed
 from seqlake.operators.machine_types import MachineTypes
 from seqlake.operators.skew import lookup
 from seqlake.sources.tables import SCHEMAS
-from seqlake.streaming.event_time import DISORDER, distinct_by_receipt, distinct_on_time
+from seqlake.streaming.event_time import DISORDER
 from seqlake.streaming.job import StreamJob
 
 
@@ -20,13 +20,15 @@ from seqlake.streaming.job import StreamJob
 class DailyArrivals(StreamJob):
     """FASTQ files and bytes written per day and instrument. A growing file counts once a day.
 
-    The state has one row per file and open day. After each micro-batch the totals of the days
-    that it touched are brought up to date, so today's figures are visible before the day ends.
+    After each micro-batch the totals of the days that it touched are brought up to date. So today's
+    figures are visible before the day ends, and an event counts in whatever order it is delivered.
     """
 
     machine_types: MachineTypes
 
     def __post_init__(self):
+        self._events = self._table("events", SCHEMAS["file_events"])
+        self._overdue = self._table("overdue", SCHEMAS["file_events"])
         self._files = self._table(
             "daily_files",
             "event_day string, file_path string, n_events bigint, size_bytes bigint",
@@ -40,25 +42,32 @@ class DailyArrivals(StreamJob):
         )
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        written = feed.fastq_writes(events)
-        per_file = (
-            distinct_on_time(written.drop("first_line"))
-            .groupBy(F.window("event_time", "1 day"), "file_path")
-            .agg(F.count("*").alias("n_events"), F.max("size_bytes").alias("size_bytes"))
-            .withColumn("event_day", dates.utc_date(F.col("window.start")).cast("string"))
-        )
-        overdue = distinct_by_receipt(written.where(feed.is_overdue()))
-        return [
-            self._add_to_table(per_file, self._files, then=self._update_totals),
-            self._append_to_folder(overdue, "overdue"),
-        ]
+        return [self._add_first_deliveries(feed.fastq_writes(events), self._events, self._count)]
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
     def overdue(self) -> DataFrame:
         """The events that came too late to be counted."""
-        return self.spark.read.schema(SCHEMAS["file_events"]).parquet(f"{self.job_dir}/overdue")
+        return self._overdue.read()
+
+    def _count(self, batch_id: int) -> None:
+        arrived, keys = self._events.read_batch(batch_id), self._files.keys
+        self._overdue.add(arrived.where(feed.is_overdue()), batch_id)
+        writes = arrived.where(~feed.is_overdue()).select(
+            dates.utc_date(F.col("event_time")).cast("string").alias("event_day"),
+            "file_path",
+            F.lit(1).alias("n_events"),
+            "size_bytes",
+        )
+        counted_before = self._files.read().join(writes.select(keys).distinct(), keys, "semi")
+        files = (
+            writes.unionByName(counted_before)
+            .groupBy(keys)
+            .agg(F.sum("n_events").alias("n_events"), F.max("size_bytes").alias("size_bytes"))
+        )
+        self._files.add(files, batch_id)
+        self._update_totals(batch_id)
 
     def _update_totals(self, batch_id: int) -> None:
         first_day = self._files.read_batch(batch_id).agg(F.min("event_day")).first()[0]
@@ -88,16 +97,23 @@ class TransferSessions(StreamJob):
     only one row per folder and slot has to be sorted. The slots of open sessions are carried from
     batch to batch, and a session is written once no event that is on time can still extend it.
     Each batch thus rewrites about a day of slots, so trigger it in minutes rather than seconds.
+
+    Sessions stay open for a further `disorder`. An event that is delivered later still may belong
+    to a session that is written already, and goes to the table `stragglers` instead.
     """
 
     gap: timedelta = timedelta(minutes=30)
+    disorder: timedelta = DISORDER
 
     def __post_init__(self):
         piece = (
             "folder string, slot bigint, file_path string, n_events bigint, "
             "first_at timestamp, last_at timestamp"
         )
-        self._writes = self._log("writes", f"{piece}, received_at timestamp")
+        write = "event_id bigint, event_time timestamp, received_at timestamp, file_path string"
+        self._writes = self._table("writes", write)
+        self._stragglers = self._table("stragglers", write)
+        self._clock = self._table("clock", "batch_id bigint, received_micros bigint")
         self._carried = self._table("carried", f"{piece}, started_at timestamp, is_closed boolean")
         self._sessions = self._table(
             "sessions",
@@ -106,18 +122,12 @@ class TransferSessions(StreamJob):
         )
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        time = F.col("event_time")
         on_time = feed.writes(events).where(~feed.is_overdue()).drop("size_bytes", "first_line")
-        pieces = distinct_by_receipt(on_time).withColumns(
-            {
-                "folder": paths.folder_of(F.col("file_path")),
-                "slot": F.floor(F.unix_seconds(time) / self.gap.total_seconds()),
-                "n_events": F.lit(1),
-                "first_at": time,
-                "last_at": time,
-            }
-        )
-        return [self._add_to_table(pieces, self._writes, then=self._extend_sessions)]
+        return [self._add_first_deliveries(on_time, self._writes, self._extend_sessions)]
+
+    def stragglers(self) -> DataFrame:
+        """The events that were delivered too far out of order to be given a session."""
+        return self._stragglers.read()
 
     def result(self) -> DataFrame:
         """All sessions, those that are still open included."""
@@ -136,11 +146,28 @@ class TransferSessions(StreamJob):
 
     def _extend_sessions(self, batch_id: int) -> None:
         arrived = self._writes.read_batch(batch_id)
-        feed_clock = arrived.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        if feed_clock is None:
+        newest = F.unix_micros(F.max("received_at")).alias("received_micros")
+        self._clock.add(arrived.agg(newest).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        earlier = F.when(F.col("batch_id") < batch_id, F.col("received_micros"))
+        before, now = self._clock.read().agg(F.max(earlier), F.max("received_micros")).first()
+        if now is None:
             return
-        pieces = arrived.unionByName(self._open_pieces(), allowMissingColumns=True)
-        slots = self._sessions_of_slots(pieces, F.timestamp_micros(F.lit(feed_clock)))
+        time = F.col("event_time")
+        if before is not None:
+            patience = feed.MAX_DELAY + self.disorder
+            is_straggler = dates.longer_than(patience, time, F.timestamp_micros(F.lit(before)))
+            self._stragglers.add(arrived.where(is_straggler), batch_id)
+            arrived = arrived.where(~is_straggler)
+        pieces = arrived.withColumns(
+            {
+                "folder": paths.folder_of(F.col("file_path")),
+                "slot": F.floor(F.unix_seconds(time) / self.gap.total_seconds()),
+                "n_events": F.lit(1),
+                "first_at": time,
+                "last_at": time,
+            }
+        ).unionByName(self._open_pieces(), allowMissingColumns=True)
+        slots = self._sessions_of_slots(pieces, F.timestamp_micros(F.lit(now)))
         merged = pieces.groupBy("folder", "slot", "file_path").agg(
             F.sum("n_events").alias("n_events"), *_span()
         )
@@ -151,7 +178,8 @@ class TransferSessions(StreamJob):
         in_time = Window.partitionBy("folder").orderBy("slot")
         continues = ~dates.longer_than(self.gap, F.lag("last_at").over(in_time), F.col("first_at"))
         session_end = F.max("last_at").over(Window.partitionBy("folder", "started_at"))
-        is_closed = dates.longer_than(self.gap + feed.MAX_DELAY + DISORDER, session_end, feed_clock)
+        patience = self.gap + feed.MAX_DELAY + self.disorder
+        is_closed = dates.longer_than(patience, session_end, feed_clock)
         return (
             pieces.groupBy("folder", "slot")
             .agg(*_span())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqlake.operators import feed
 
-# How far a first delivery may fall behind the order of the feed and still be counted.
+# By default, how long a job waits for deliveries that fall behind the order of the feed.
 DISORDER = timedelta(hours=1)
 
 
@@ -15,14 +15,7 @@ def as_delay(span: timedelta) -> str:
     return f"{int(span.total_seconds())} seconds"
 
 
-def distinct_by_receipt(events: DataFrame) -> DataFrame:
-    """Each event once. A redelivery keeps its `received_at`, so ids are remembered only briefly."""
-    return events.withWatermark("received_at", as_delay(DISORDER)).dropDuplicates(
-        ["event_id", "received_at"]
-    )
-
-
-def distinct_on_time(events: DataFrame) -> DataFrame:
+def distinct_on_time(events: DataFrame, disorder: timedelta) -> DataFrame:
     """Each event that is not overdue once, with a watermark on `event_time`.
 
     Overdue events are left out by their own timestamps, so the result does not depend on batch
@@ -33,7 +26,7 @@ def distinct_on_time(events: DataFrame) -> DataFrame:
     ahead = F.col("event_time") > F.col("received_at")
     return (
         on_time.where(~ahead)
-        .withWatermark("event_time", as_delay(feed.MAX_DELAY + DISORDER))
+        .withWatermark("event_time", as_delay(feed.MAX_DELAY + disorder))
         .union(on_time.where(ahead))
         .dropDuplicates(["event_id", "event_time"])
     )

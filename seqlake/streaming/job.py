@@ -5,9 +5,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seqlake.sinks.tables import BatchTable
+from seqlake.workspace import Scratch
 
 
 @dataclass
@@ -66,3 +68,21 @@ class StreamJob(ABC):
 
         name = table.path.rpartition("/")[2]
         return self._writer(rows, name).outputMode("update").foreachBatch(handle).start()
+
+    def _add_first_deliveries(
+        self, events: DataFrame, table: BatchTable, then: Callable[[int], None]
+    ) -> StreamingQuery:
+        """Add each event to a table once, however late it comes, and pass the batch id to `then`.
+
+        A redelivery keeps its `received_at`, so only the table's rows since then are searched.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(self.spark) as scratch:
+                offered = scratch.keep(batch.dropDuplicates(["event_id"]))
+                earliest = offered.agg(F.unix_micros(F.min("received_at"))).first()[0]
+                is_recent = F.col("received_at") >= F.timestamp_micros(F.lit(earliest or 0))
+                table.add(table.unseen(offered, "event_id", among=is_recent), batch_id)
+            then(batch_id)
+
+        return self._writer(events, table.path.rpartition("/")[2]).foreachBatch(handle).start()

@@ -1,7 +1,6 @@
 """Backfilling a streaming job from recorded tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlake.streaming.job import StreamJob
 from seqlake.workspace import fresh_folder
 
-_ROWS_PER_STATE_PARTITION = 250_000
+_STATE_PARTITIONS_PER_CORE = 2
 
 
 def replay(
@@ -21,16 +20,15 @@ def replay(
     that order in parts of about equal size. Each delivery is worked off by a new job that resumes
     from the progress of the one before, just as a scheduled job does.
     """
-    spark = feeds[0][0].sparkSession
+    spark = _session_for_streams(feeds[0][0].sparkSession)
     inboxes = [fresh_folder(spark, "inbox") for _ in feeds]
-    sizes, parts = zip(*(_split(table, order, n_deliveries) for table, order in feeds))
+    parts = [_split(table, order, n_deliveries) for table, order in feeds]
     for delivery in zip(*parts):
         streams = []
         for part, inbox in zip(delivery, inboxes):
             part.write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(part.schema).parquet(inbox))
-        with _state_sized_for(spark, sum(sizes)):
-            queries = make_job().start(*streams)
+        queries = make_job().start(*streams)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -40,27 +38,26 @@ def replay(
     return make_job().finish()
 
 
-def _split(table: DataFrame, order: str, n_parts: int) -> tuple[int, list[DataFrame]]:
-    """The number of rows of a table, and consecutive parts that together hold all of them."""
+def _split(table: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
+    """Consecutive parts that together hold all rows of a table."""
     position = F.col(order).cast("bigint")
     shares = [part / n_parts for part in range(1, n_parts + 1)]
-    n_rows, ends = table.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0]
     part_no = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-    return n_rows, [table.where(part_no == part) for part in range(n_parts)]
+    return [table.where(part_no == part) for part in range(n_parts)]
 
 
-@contextmanager
-def _state_sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
-    """Start queries with no more partitions than the feed can use.
+def _session_for_streams(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with no more partitions than the cluster's cores can use.
 
     Spark does not coalesce the partitions of streaming state, and each of them writes its own
     files in every micro-batch, even if it is empty.
     """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    useful = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
-    spark.conf.set(setting, min(int(configured), useful))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key) or key == "spark.checkpoint.dir":
+            if session.conf.get(key, None) != value:
+                session.conf.set(key, value)
+    useful = _STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    session.conf.set(setting, min(int(spark.conf.get(setting)), useful))
+    return session

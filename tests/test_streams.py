@@ -198,3 +198,26 @@ def test_every_valid_lane_of_the_volume_is_archived_unasked(spark, tables, tmp_p
     for folder, _, forward_reads in archives:
         expected |= candidates[folder][forward_reads]
     assert by_hand.files_below(tmp_path / "files") == expected != {}
+
+
+def test_events_out_of_order_are_counted_or_set_aside(spark, tmp_path, deliver):
+    sessions = TransferSessions(spark, str(tmp_path / "sessions"))
+    arrivals = DailyArrivals(spark, str(tmp_path / "arrivals"), BUILT_IN)
+    behind = [written(2, 9 * DAY - 90), written(3, 0), written(4, 0, received=2 * DAY)]
+    for events in ([written(1, 9 * DAY)], behind):
+        deliver(sessions, file_events=events)
+        deliver(arrivals, file_events=[])
+    assert rows_of(sessions.result().select("n_events")) == [(1,), (1,)]
+    assert rows_of(sessions.stragglers().select("event_id")) == [(3,)]
+    assert sum(row.n_events for row in arrivals.result().collect()) == 3
+    assert rows_of(arrivals.overdue().select("event_id")) == [(4,)]
+
+
+def test_a_replay_leaves_the_session_as_it_is(spark, tmp_path, configure):
+    def make_job():
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8000"
+        return MismatchAlerts(spark, str(tmp_path), BUILT_IN)
+
+    configure({"spark.sql.shuffle.partitions": "8000"})
+    feed = frame(spark, [written(1, 0)], "file_events"), "received_at"
+    assert replay(make_job, feed, n_deliveries=1).count() == 1

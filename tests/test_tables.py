@@ -49,6 +49,15 @@ def test_superseded_folders_are_no_longer_read(spark, tmp_path):
     assert rows_of(reader.unseen(spark.range(2, 6).toDF("key"), "key")) == [(4,), (5,)]
 
 
+def test_appends_do_not_rewrite_the_older_rows(spark, tmp_path):
+    table, files = BatchTable(spark, str(tmp_path), "id bigint", max_changes=3), []
+    for batch in range(7):
+        table.add(spark.range(batch, batch + 1, numPartitions=1), batch)
+        files.append(set(table.read().inputFiles()))
+    assert files[2] < files[6] and len({file.rpartition("/")[0] for file in files[6]}) == 3
+    assert rows_of(table.read()) == [(batch,) for batch in range(7)]
+
+
 def test_a_stop_during_a_write_leaves_the_previous_table(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.add(frame(spark, [("old", 1)], SCHEMA), 0)
