@@ -71,12 +71,19 @@ def propose_requests(lanes: DataFrame, listing: DataFrame, dest_dir: str) -> Dat
     )
 
 
-def find_incomplete_read_sets(listing: DataFrame) -> DataFrame:
-    """Read sets outside the archives that lack R1, R2 or one of their two index files."""
+def find_incomplete_read_sets(listing: DataFrame, machine_types: MachineTypes) -> DataFrame:
+    """Read sets in run folders that lack R1, R2 or one of their two index files.
+
+    A leftover such as `.part` or `.bak` neither makes a read set nor completes one.
+    """
+    path = F.col("file_path")
+    is_final = file_names.is_final_name(paths.name_of(path))
+    final = listing.where(is_final & ~paths.is_in_archive(path))
+    in_runs = catalog.locate_runs(final, machine_types).where(F.col("run_dir").isNotNull())
     r1, r2, i1, i2 = map(F.col, file_names.ROLES)
     missing = text.names_where({"R1": ~r1, "R2": ~r2, "I1": i2 & ~i1, "I2": i1 & ~i2})
     return (
-        _read_sets(listing.where(~paths.is_in_archive(F.col("file_path"))))
+        _read_sets(in_runs)
         .select("forward_reads", missing.alias("missing_roles"), "n_files", "total_bytes")
         .where(F.col("missing_roles") != "")
     )

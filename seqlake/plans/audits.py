@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlake import codes
 from seqlake.operators import (
     archive_audit,
     coverage,
@@ -14,6 +15,7 @@ from seqlake.operators import (
     validation,
     verification,
 )
+from seqlake.operators.skew import lookup
 from seqlake.plans.site import Site
 from seqlake.workspace import materialize, output_folder, write_table
 
@@ -86,12 +88,20 @@ def propose_archive_requests(
     forgotten = lanes.where(F.col("n_requests") == 0).select("archive_name", "forward_reads")
     drafts = materialize(coverage.propose_requests(forgotten, site.listing, dest_dir))
     verdicts = validation.validate_read_sets(drafts, site.listing, site.heads, site.machine_types)
-    return verdicts.select(*drafts.columns, "status", "error_code", "warnings")
+    existing = site.listing.selectExpr("file_path as archive_dir", "true as is_taken").distinct()
+    taken = F.col("is_taken")
+    return lookup(verdicts, existing, ["archive_dir"]).select(
+        *drafts.columns,
+        F.when(taken, validation.REJECTED).otherwise(F.col("status")).alias("status"),
+        F.when(taken, codes.ARCHIVE_EXISTS).otherwise(F.col("error_code")).alias("error_code"),
+        "warnings",
+    )
 
 
 def find_incomplete_read_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find lanes that lack a file, including those without R1, which no request can name."""
-    return coverage.find_incomplete_read_sets(Site(spark, tables_dir).listing)
+    site = Site(spark, tables_dir)
+    return coverage.find_incomplete_read_sets(site.listing, site.machine_types)
 
 
 def find_stale_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

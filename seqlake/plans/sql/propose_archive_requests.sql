@@ -15,4 +15,10 @@ WITH drafts AS MATERIALIZED (
     )
     SELECT * FROM {{validate_read_sets}}
 )
-SELECT drafts.*, status, error_code, warnings FROM drafts JOIN verdicts ON request_id = archive_name
+SELECT drafts.*, if(is_taken, 'rejected', status) AS status,
+       if(is_taken, 'ARCHIVE_EXISTS', error_code) AS error_code, warnings
+FROM drafts JOIN (
+    SELECT *, status = 'ready'
+              AND '/archive/main/' || request_id IN (SELECT file_path FROM store_files) AS is_taken
+    FROM verdicts
+) ON request_id = archive_name
