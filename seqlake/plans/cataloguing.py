@@ -1,5 +1,6 @@
 """Jobs that turn the store's listing and first lines into a catalog, and check single files."""
 
+import warnings
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,11 @@ def load_machine_types(
     )
     unusable = F.when(F.col("is_fallback"), F.col("revision"))
     current, last_unusable = history.agg(F.max("revision"), F.max(unusable)).first()
-    if last_unusable is not None:
-        machine_types.warn_of_fallback(f"revision {last_unusable} of {current} is unusable")
+    if last_unusable is not None and last_unusable == current:
+        machine_types.warn_of_fallback(f"revision {current} is unusable")
+    elif last_unusable is not None:
+        notice = f"The history has built-in rows for revision {last_unusable}, which is unusable."
+        warnings.warn(f"{notice} Revision {current} is in use.", RuntimeWarning, stacklevel=2)
     if current is None:
         machine_types.warn_of_fallback("the list was never downloaded")
         lookup_table = machine_types.built_in_rows(spark.range(1)).drop("id")

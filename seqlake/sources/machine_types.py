@@ -109,7 +109,7 @@ def _usable_rows(downloads: DataFrame) -> DataFrame:
 
 def _unquote(cell: Column) -> Column:
     inside, after = (F.regexp_extract(cell, f'(?s)^"({_QUOTED_TEXT})"?(.*)', i) for i in (1, 2))
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    unescaped = F.translate(F.replace(inside, F.lit('""'), F.lit('"')), "\r\n", "")
     return F.when(cell.startswith('"'), F.concat(unescaped, after)).otherwise(cell)
 
 

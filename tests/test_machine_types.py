@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -22,7 +23,7 @@ def parse_with_csv_module(body: str) -> dict[str, str]:
     rows = list(csv.reader(io.StringIO(body, newline=""), delimiter="\t"))
     found = {}
     for number, row in enumerate(rows):
-        code, machine_type, *_ = [*row, "", ""]
+        code, machine_type, *_ = [*(re.sub("[\r\n]", "", cell) for cell in row), "", ""]
         is_heading = number == 0 and code.lower() in ("code", "instrument_code")
         if code.strip() and machine_type.strip() and not is_heading:
             found[code.strip()] = machine_type.strip()
