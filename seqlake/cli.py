@@ -14,7 +14,7 @@ from seqlake.plans import folders
 from seqlake.plans.registry import JOBS
 from seqlake.session import build_session
 from seqlake.sinks.archive import ARCHIVED, JobFolderInUse, archive_runs
-from seqlake.sinks.destinations import destination_at
+from seqlake.sinks.destinations import FolderDestination, ObjectDestination, UnfitDestination
 from seqlake.sources import machine_types
 from seqlake.sources.tables import REQUESTS_SCHEMA
 from seqlake.sources.volumes import FolderVolume
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         return options.command(build_session(), options) or 0
-    except (AnalysisException, JobFolderInUse) as error:
+    except (AnalysisException, JobFolderInUse, UnfitDestination) as error:
         print(f"seqlake: error: {error}", file=sys.stderr)
         return 2
 
@@ -67,10 +67,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _carry_out(requests: DataFrame, options: argparse.Namespace) -> DataFrame:
-    known = machine_types.BUILT_IN
+    kind = ObjectDestination if options.object_store else FolderDestination
+    known = None
     if options.machine_types:
         known = machine_types.from_file(requests.sparkSession, options.machine_types)
-    source, destination = FolderVolume(options.source), destination_at(options.destination)
+    source, destination = FolderVolume(options.source), kind(options.destination)
     return archive_runs(requests, known, source, destination, options.job_dir)
 
 
@@ -110,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for each in (lane, archive):
         each.add_argument("--destination", default="", help="location that dest_dir lies below")
+        each.add_argument(
+            "--object-store", action="store_true", help="do without file modes and folder renames"
+        )
         each.add_argument("--job-dir", help="folder for progress and results; reuse it to resume")
     for each in (lane, archive, crawl):
         each.add_argument("--machine-types", help="tab-separated instrument codes and types")

@@ -1,6 +1,6 @@
 """From verdicts to a copy plan: which file goes where, and which request gets each folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.functions import file_names, paths
@@ -34,6 +34,22 @@ def plan_archive(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def sheet_clashes() -> Column:
+    """Whether a ready request's sample sheet would take the name of one of its FASTQ copies."""
+
+    def takes_name_of(role: Column) -> Column:
+        name = paths.name_of(file_names.sibling_path(F.col("forward_reads"), role))
+        return file_names.archived_name(name, F.col("lane")) == paths.name_of(F.col("sample_sheet"))
+
+    roles = F.slice(F.lit(list(file_names.ROLES)), 1, F.size("member_bytes"))
+    return F.exists(roles, takes_name_of)
+
+
+def manifest_replaces_sheet() -> Column:
+    manifest = paths.manifest_of(F.col("archive_dir"))
+    return paths.name_of(F.col("sample_sheet")) == paths.name_of(manifest)
+
+
 def admitted(verdicts: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """The verdicts of the ready requests that get their folder.
 

@@ -49,6 +49,12 @@ def expected_files(lanes: DataFrame) -> DataFrame:
     return _one_row_per_role(lanes, member_count()).withColumn("file_path", sibling)
 
 
+def requested_paths(requests: DataFrame) -> DataFrame:
+    """Every `file_path` that validating the requests looks at, with repeats."""
+    reads = expected_files(with_defaults(requests)).select("file_path")
+    return reads.union(requests.select("sample_sheet"))
+
+
 def expand_read_sets(requests: DataFrame, heads: DataFrame) -> DataFrame:
     """One row per request and member, with its `ordinal`, `member_role` and `file_path`.
 

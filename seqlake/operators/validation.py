@@ -19,6 +19,15 @@ from seqlake.operators.skew import lookup
 READY = "ready"
 REJECTED = "rejected"
 
+# These codes blame every member that fails their check, and others only the first.
+_CHECKED_PER_MEMBER = (
+    codes.PATH_HEADER_MISMATCH,
+    codes.FILE_TOO_SMALL,
+    codes.NO_INDEX_FIELD,
+    codes.NO_BARCODE,
+    codes.MIXED_RUNS,
+)
+
 
 class Gate(NamedTuple):
     code: str | Column
@@ -55,7 +64,7 @@ def validate_read_sets(
     Beside the request's columns, with defaults applied, a verdict has:
 
     - `status`, `error_code` and `warnings` (codes joined with ',');
-    - `mismatched_labels` and `size_results`, which show the members at fault;
+    - `mismatched_labels` and `size_results`, and the findings on all `members`, for `faults`;
     - `archive_dir`, `lane`, `member_bytes` and `sheet_bytes`, from which the copy is planned.
 
     The files of a lane are looked up and parsed once, however many requests name it.
@@ -78,9 +87,59 @@ def validate_read_sets(
         r1.lane.alias("lane"),
         members.size_bytes.alias("member_bytes"),
         "sheet_bytes",
+        "members",
     )
 
 
+def faults() -> Column:
+    """Each warning and error of a request, with each distinct path that is to blame for it.
+
+    Beside a verdict's columns this reads `planned_dir` and `sheet_clashes`.
+    """
+    members, forward_reads = F.col("members"), F.col("forward_reads")
+
+    def of_code(code: Column) -> Column:
+        def fails(member: Column) -> Column:
+            return (
+                F.when(code == codes.PATH_HEADER_MISMATCH, ~member.path_ok)
+                .when(code == codes.FILE_TOO_SMALL, ~read_sets.size_ok(member.size_bytes))
+                .when(code == codes.MIXED_RUNS, member.run != members[0].run)
+                .otherwise(member.barcode == code)
+            )
+
+        def describe(member: Column) -> Column:
+            role = F.get(F.lit(list(file_names.ROLES)), member.ordinal)
+            label = F.concat_ws("_", F.split(member.run, ":"), member.lane)
+            has_label = code.isin(codes.PATH_HEADER_MISMATCH, codes.MIXED_RUNS)
+            is_small = code == codes.FILE_TOO_SMALL
+            return F.struct(
+                code.alias("fault_code"),
+                F.coalesce(named, file_names.sibling_path(forward_reads, role)).alias("file_path"),
+                (~code.eqNullSafe(F.col("error_code"))).alias("is_warning"),
+                F.when(has_label, label).alias("header_label"),
+                F.when(is_small, member.size_bytes).alias("size_bytes"),
+                F.when(is_small, F.col("min_file_size")).alias("min_file_size"),
+            )
+
+        # Some codes blame a path that the request names, whatever its members are like.
+        named = (
+            F.when(code.isin(codes.NOT_R1, codes.UNPAIRABLE), forward_reads)
+            .when(code == codes.MISSING_SAMPLE_SHEET, F.col("sample_sheet"))
+            .when((code == codes.WRITE_FAILED) & F.col("sheet_clashes"), F.col("sample_sheet"))
+            .when(code.isin(codes.ARCHIVE_EXISTS, codes.WRITE_FAILED), F.col("planned_dir"))
+        )
+        unusable = F.concat(
+            F.filter(members, lambda member: member.error_code.isNotNull()),
+            F.filter(members, lambda member: ~member.has_lane),
+            members,
+        )
+        blamed = F.when(code.isin(*_CHECKED_PER_MEMBER), F.filter(members, fails))
+        return F.transform(blamed.otherwise(F.slice(unusable, 1, 1)), describe)
+
+    raised = F.array_remove(F.split(F.concat_ws(",", "warnings", "error_code"), ","), "")
+    return F.array_distinct(F.flatten(F.transform(raised, of_code)))
+
+
 def ready(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("error_code").isNull())
 

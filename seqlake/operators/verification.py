@@ -30,11 +30,13 @@ def reconcile_manifests(listing: DataFrame, manifests: DataFrame) -> DataFrame:
 def verify_archives(checksums: DataFrame, manifests: DataFrame) -> DataFrame:
     """The `status` of each archived file: 'ok', 'corrupt', 'missing' or 'unlisted'.
 
-    `checksums` has the present `md5` of every regular file in the archive folders.
+    `checksums` has the present `md5` of every regular file in the archive folders. A file whose
+    `md5` is null is 'unreadable', which says nothing about its content.
     """
     status = (
         F.when(~F.col("present"), "missing")
         .when(_unlisted(), "unlisted")
+        .when(F.col("md5").isNull(), "unreadable")
         .when(F.col("md5") == F.col("listed_md5"), "ok")
         .otherwise("corrupt")
     )

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.functions import paths
-from seqlake.operators import archive_plan, catalog, manifests
+from seqlake.operators import archive_plan, manifests
+from seqlake.operators.skew import lookup
 from seqlake.plans.cataloguing import SECOND_BATCH_FROM
 from seqlake.plans.site import Site
 from seqlake.sinks.archive import ArchiveJob, validate_on
-from seqlake.sinks.destinations import Destination, ObjectDestination, destination_at
+from seqlake.sinks.destinations import (
+    Destination,
+    FolderDestination,
+    ObjectDestination,
+    destination_at,
+)
 from seqlake.sinks.files import write_manifests
 from seqlake.sinks.ledger import Ledger
 from seqlake.sources.contents import checksum_files
@@ -30,7 +36,7 @@ def archive_runs(spark: SparkSession, tables_dir: str, output_dir: str | None =
     `output_dir` to resume it.
     """
     output_dir = output_folder(spark, output_dir, "archive")
-    destination = destination_at(f"{output_dir}/files")
+    destination = FolderDestination(f"{output_dir}/files")
     results = _run(Site(spark, tables_dir), destination, f"{output_dir}/job")
     return results.select(*OUTCOME_COLUMNS, "n_files", "total_bytes")
 
@@ -57,7 +63,7 @@ def archive_runs_incremental(
 ) -> DataFrame:
     """Archive the requests in two batches, merging each into `<output_dir>/ledger`."""
     output_dir = output_folder(spark, output_dir, "archive")
-    site, destination = Site(spark, tables_dir), destination_at(f"{output_dir}/files")
+    site, destination = Site(spark, tables_dir), FolderDestination(f"{output_dir}/files")
     ledger = Ledger(spark, f"{output_dir}/ledger")
     is_early = F.col("submitted_at") < F.lit(second_batch_from)
     for batch, in_batch in enumerate((is_early, ~is_early)):
@@ -66,6 +72,16 @@ def archive_runs_incremental(
     return ledger.read()
 
 
+def explain_archive_faults(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name the files behind each rejection and warning of `archive_runs` on `output_dir`."""
+    output_dir = output_folder(spark, output_dir, "archive")
+    destination = FolderDestination(f"{output_dir}/files")
+    results = _run(Site(spark, tables_dir), destination, f"{output_dir}/job")
+    return results.select("request_id", F.inline("faults"))
+
+
 def build_manifests(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,10 +89,14 @@ def build_manifests(
     output_dir = output_folder(spark, output_dir, "manifests")
     site = Site(spark, tables_dir)
     verdicts = validate_on(site.landing, site.table("landing_requests"), site.machine_types)
-    planned = archive_plan.plan_archive(archive_plan.admitted(verdicts, site.landing.table))
-    # Hashing every file where it lies costs less than shuffling the bytes to the plan.
-    digests = checksum_files(site.landing.entries.where("is_file")).drop("size_bytes")
-    hashed = catalog.lookup_in_store(planned.withColumnRenamed("source_path", "file_path"), digests)
+    feasible = verdicts.where(~archive_plan.sheet_clashes())
+    admitted = archive_plan.admitted(feasible, site.landing.table)
+    members = materialize(
+        archive_plan.plan_archive(admitted)
+        .where(F.col("ordinal") != archive_plan.SHEET_ORDINAL)
+        .selectExpr("request_id", "archive_dir", "ordinal", "dest_name", "source_path as file_path")
+    )
+    hashed = lookup(members, site.landing.find(members, checksum_files), ["file_path"])
     bodies = materialize(manifests.build_manifests(hashed))
     write_manifests(bodies, destination_at(f"{output_dir}/files"))
     return bodies

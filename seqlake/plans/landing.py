@@ -10,7 +10,7 @@ from seqlake.sinks import files
 from seqlake.sinks.destinations import destination_at
 from seqlake.sources import contents
 from seqlake.sources.volumes import PackedVolume
-from seqlake.workspace import materialize, output_folder, write_table
+from seqlake.workspace import Scratch, materialize, output_folder, write_table
 
 # The files of the landing volume are far smaller than those of the main store.
 LANDING_MIN_FILE_SIZE = 100
@@ -45,11 +45,11 @@ def unpack_fastq_records(
 ) -> DataFrame:
     """Read the intact FASTQ files into the table `records`, and list the others in `quarantine`."""
     output_dir = output_folder(spark, output_dir, "records")
-    fastq = _fastq_files(spark, tables_dir)
-    unsound = contents.check_gzip_integrity(fastq).where(F.col("status") != "ok")
-    quarantine = write_table(unsound.select("file_path", "status"), f"{output_dir}/quarantine")
-    intact = fastq.join(quarantine, "file_path", "anti")
-    return write_table(contents.unpack_records(intact), f"{output_dir}/records")
+    with Scratch(spark) as scratch:
+        blocks = scratch.keep(contents.inflate_intact(_fastq_files(spark, tables_dir)))
+        unsound = blocks.where(F.col("status") != "ok").select("file_path", "status")
+        write_table(unsound, f"{output_dir}/quarantine")
+        return write_table(contents.split_records(blocks), f"{output_dir}/records")
 
 
 def verify_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

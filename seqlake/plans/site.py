@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators.catalog import build_catalog
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.operators.read_sets import expand_read_sets
+from seqlake.operators.prefilter import KeyFilter
+from seqlake.operators.read_sets import expand_read_sets, requested_paths
 from seqlake.operators.validation import validate_read_sets
 from seqlake.sources.machine_types import from_downloads
 from seqlake.sources.tables import read_table
@@ -64,4 +65,7 @@ class Site:
 
     @property
     def verdicts(self) -> DataFrame:
-        return validate_read_sets(self.requests, self.listing, self.heads, self.machine_types)
+        """Only the rows of the store that the requests name are shuffled to meet them."""
+        is_named = KeyFilter(requested_paths(self.requests)).might_hold("file_path")
+        listing, heads = self.listing.where(is_named), self.heads.where(is_named)
+        return validate_read_sets(self.requests, listing, heads, self.machine_types).drop("members")

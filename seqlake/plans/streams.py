@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seqlake.plans.archiving import OUTCOME_COLUMNS
 from seqlake.plans.landing import LANDING_MIN_FILE_SIZE
 from seqlake.plans.site import Site
-from seqlake.sinks.destinations import destination_at
+from seqlake.sinks.destinations import FolderDestination
 from seqlake.streaming.alerts import ChangesAfterRequest, MismatchAlerts
 from seqlake.streaming.archiving import AutoArchive, RequestQueue
 from seqlake.streaming.arrivals import DailyArrivals, TransferSessions
@@ -30,7 +30,7 @@ def stream_archive_requests(
         spark,
         job_dir,
         site.landing,
-        destination_at(f"{job_dir}/files"),
+        FolderDestination(f"{job_dir}/files"),
         site.machine_types,
         taken=site.landing.table,
     )
@@ -48,7 +48,7 @@ def stream_auto_archive(
         spark,
         job_dir,
         site.landing,
-        destination_at(f"{job_dir}/files"),
+        FolderDestination(f"{job_dir}/files"),
         site.machine_types,
         dest_dir="/auto",
         min_file_size=LANDING_MIN_FILE_SIZE,

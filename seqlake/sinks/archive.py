@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from seqlake import codes
 from seqlake.operators import archive_audit, archive_plan, manifests, read_sets, validation
 from seqlake.operators.machine_types import MachineTypes
+from seqlake.operators.prefilter import KeyFilter
+from seqlake.operators.skew import lookup
 from seqlake.sinks.destinations import Archive, ArchiveExists, Destination, FolderDestination
 from seqlake.sinks.tables import BatchTable
 from seqlake.sources import contents
 from seqlake.sources.listing import scan_files
-from seqlake.sources.machine_types import BUILT_IN
+from seqlake.sources.machine_types import BUILT_IN, warn_of_fallback
 from seqlake.sources.volumes import FolderVolume, Volume
-from seqlake.storage import map_rows, n_cores, open_content
+from seqlake.storage import map_rows, n_tasks_for, open_content
 from seqlake.workspace import fresh_folder, materialize
 
 ARCHIVED = "archived"
@@ -28,18 +30,25 @@ _VERDICTS_SCHEMA = (
     "has_index boolean, min_file_size bigint, allow_check_failures boolean, "
     "error_code string, warnings string, mismatched_labels array<string>, "
     "size_results array<boolean>, archive_dir string, lane string, member_bytes array<bigint>, "
-    "sheet_bytes bigint"
+    "sheet_bytes bigint, members array<struct<ordinal: int, size_bytes: bigint, "
+    "error_code: string, path_ok: boolean, lane: string, has_lane: boolean, barcode: string, "
+    "run: string>>"
 )
 _COPIES_SCHEMA = (
     "request_id bigint, ordinal int, dest_name string, size_bytes bigint, md5 string, "
     "error_code string, error_detail string"
 )
 # `archive_dir` is set only for archived requests, `planned_dir` for all that passed validation.
-RESULTS_SCHEMA = (
+_OUTCOMES_SCHEMA = (
     "request_id bigint, status string, error_code string, warnings string, archive_dir string, "
     "n_files bigint, total_bytes bigint, forward_reads string, dest_dir string, "
     "planned_dir string, error_detail string"
 )
+RESULTS_SCHEMA = (
+    f"{_OUTCOMES_SCHEMA}, mismatched_labels array<string>, size_results array<boolean>, "
+    "faults array<struct<fault_code: string, file_path: string, is_warning: boolean, "
+    "header_label: string, size_bytes: bigint, min_file_size: bigint>>"
+)
 
 
 class JobFolderInUse(ValueError):
@@ -48,7 +57,7 @@ class JobFolderInUse(ValueError):
 
 def archive_runs(
     requests: DataFrame,
-    machine_types: MachineTypes = BUILT_IN,
+    machine_types: MachineTypes | None = None,
     source: Volume | None = None,
     destination: Destination | None = None,
     job_dir: str | None = None,
@@ -58,8 +67,11 @@ def archive_runs(
     A request has a unique `request_id` and the absolute paths `forward_reads`, `dest_dir` and
     `sample_sheet`. The columns `has_index`, `min_file_size` and `allow_check_failures` are
     optional. By default the paths are those of a file system that all executors mount. Pass a
-    `job_dir` to be able to resume the job.
+    `job_dir` to be able to resume the job. The results name the files behind each of their `faults`.
     """
+    if machine_types is None:
+        warn_of_fallback("no machine-type list was given")
+        machine_types = BUILT_IN
     spark = requests.sparkSession
     job = ArchiveJob(
         spark,
@@ -72,9 +84,7 @@ def archive_runs(
 
 def validate_on(source: Volume, requests: DataFrame, machine_types: MachineTypes) -> DataFrame:
     """Verdicts from the files themselves, of which only the first lines are read."""
-    reads = read_sets.expected_files(read_sets.with_defaults(requests))
-    wanted = reads.select("file_path").union(requests.select("sample_sheet"))
-    heads = materialize(contents.scan_headers(source.find(wanted)))
+    heads = materialize(source.find(read_sets.requested_paths(requests), contents.scan_headers))
     listing = heads.withColumn("is_file", F.lit(True))
     return validation.validate_read_sets(requests, listing, heads, machine_types)
 
@@ -122,7 +132,7 @@ class ArchiveJob:
             self.copy(self.pending_files())
             published = self._publishing(self._unfinished())
             outcomes = published.unionByName(self._refusals(), allowMissingColumns=True)
-            self._results.add(outcomes, "all")
+            self._report(outcomes, "all")
         return self._results.read()
 
     def plan(
@@ -133,14 +143,16 @@ class ArchiveJob:
             self._refuse_other_requests(requests)
         else:
             self._verdicts.add(validate_on(self.source, requests, machine_types), "all")
-        ticket = F.concat_ws("-", F.lit(self._start_id), "request_id")
-        admitted = archive_plan.admitted(self._verdicts.read(), taken)
-        self._plan.add(admitted.withColumn("ticket", ticket), "all")
+        if not self._plan.has("all"):
+            self._admit(validation.ready(self._verdicts.read()), taken)
         return self._plan.read()
 
     def pending_files(self) -> DataFrame:
         """The planned files that no start of this job has dealt with."""
-        planned = archive_plan.plan_archive(self._plan.read()).select(
+        is_sheet = F.col("ordinal") == archive_plan.SHEET_ORDINAL
+        is_copied = ~(is_sheet & archive_plan.manifest_replaces_sheet())
+        planned = archive_plan.plan_archive(self._plan.read()).where(is_copied)
+        planned = planned.select(
             "request_id",
             "ordinal",
             "archive_dir",
@@ -159,13 +171,40 @@ class ArchiveJob:
 
     def publish(self) -> None:
         """Publish the archives that are fully staged, without waiting for the rest of the job."""
-        self._results.add(self._publishing(self._unfinished().where("is_whole")), uuid.uuid4().hex)
+        self._report(self._publishing(self._unfinished().where("is_whole")), uuid.uuid4().hex)
+
+    def _admit(self, ready: DataFrame, taken: DataFrame | None) -> None:
+        """Write the plan. A request that cannot succeed fails first, and claims no folder."""
+        if taken is not None:
+            taken = taken.where(KeyFilter(ready.select("archive_dir")).might_hold("file_path"))
+        admitted = archive_plan.admitted(ready.where(~archive_plan.sheet_clashes()), taken)
+        clashing = ready.where(archive_plan.sheet_clashes())
+        if not clashing.isEmpty():
+            owners = admitted.select("archive_dir", F.col("request_id").alias("owner"))
+            if taken is not None:
+                existing = taken.select(F.col("file_path").alias("archive_dir"))
+                clashing = lookup(clashing, existing, ["archive_dir"], "anti")
+            unblocked = lookup(clashing, owners, ["archive_dir"]).where(
+                F.col("owner").isNull() | (F.col("owner") > F.col("request_id"))
+            )
+            fail = partial(_fail_clashes, self.destination)
+            self._report(map_rows(unblocked, fail, _OUTCOMES_SCHEMA), "clashes")
+        ticket = F.concat_ws("-", F.lit(self._start_id), "request_id")
+        self._plan.add(admitted.withColumn("ticket", ticket), "all")
+
+    def _report(self, outcomes: DataFrame, batch: str) -> None:
+        """Store outcomes as results, with what validation found in the files."""
+        findings = self._verdicts.read().withColumn("sheet_clashes", archive_plan.sheet_clashes())
+        findings = findings.drop(*outcomes.drop("request_id").columns)
+        results = outcomes.join(findings, "request_id", "left")
+        self._results.add(results.withColumn("faults", validation.faults()), batch)
 
     def _refuse_other_requests(self, requests: DataFrame) -> None:
         """Otherwise a reused folder would answer new requests with the results of old ones."""
-        asked = [*read_sets.PATHS, *read_sets.OPTIONS]
-        given = read_sets.with_defaults(requests).select(asked).distinct()
-        if not given.join(self._verdicts.read().select(asked).distinct(), asked, "anti").isEmpty():
+        asked = ["request_id", *read_sets.PATHS, *read_sets.OPTIONS]
+        given = read_sets.with_defaults(requests).select(asked)
+        stored = self._verdicts.read().select(asked)
+        if not given.subtract(stored).union(stored.subtract(given)).isEmpty():
             raise JobFolderInUse(f"{self.job_dir} holds a job with other requests.")
 
     def _unfinished(self) -> DataFrame:
@@ -180,7 +219,8 @@ class ArchiveJob:
                 F.min(error).alias("copy_error"),
             )
         )
-        is_whole = F.size("files").eqNullSafe(F.size("member_bytes") + 1)
+        n_sheets = F.when(archive_plan.manifest_replaces_sheet(), 0).otherwise(1)
+        is_whole = F.size("files").eqNullSafe(F.size("member_bytes") + n_sheets)
         return (
             self._plan.read()
             .join(self._results.read(), "request_id", "anti")
@@ -191,13 +231,15 @@ class ArchiveJob:
     def _publishing(self, archives: DataFrame) -> DataFrame:
         """The results of unfinished requests. Computing them publishes the archives."""
         publish = partial(_publish_archives, self.destination, self._start_id)
-        return map_rows(archives.repartition(n_cores(archives)), publish, RESULTS_SCHEMA)
+        spread = archives.drop("members").repartition(n_tasks_for(self._plan.read()))
+        return map_rows(spread, publish, _OUTCOMES_SCHEMA)
 
     def _refusals(self) -> DataFrame:
         """The results of the requests that are not in the plan."""
         return (
             self._verdicts.read()
             .join(self._plan.read(), "request_id", "anti")
+            .join(self._results.read(), "request_id", "anti")
             .select(
                 "request_id",
                 F.lit(validation.REJECTED).alias("status"),
@@ -226,6 +268,16 @@ def _stage_files(destination: Destination, files: Iterator[dict]) -> Iterator[di
         yield file
 
 
+def _fail_clashes(destination: Destination, requests: Iterator[dict]) -> Iterator[dict]:
+    for row in requests:
+        status, error = FAILED, ValueError("the sample sheet is named like a FASTQ file")
+        with suppress(OSError, ValueError):
+            if destination.has(Archive(row["archive_dir"], "")):
+                status, error = validation.REJECTED, ArchiveExists(row["archive_dir"])
+        outcome = {"status": status, "archive_dir": None, "planned_dir": row["archive_dir"]}
+        yield row | _failure(error) | outcome
+
+
 def _publish_archives(
     destination: Destination, start_id: str, archives: Iterator[dict]
 ) -> Iterator[dict]:
@@ -247,8 +299,6 @@ def _publish(destination: Destination, archive: Archive, row: dict) -> dict:
         if not row["is_whole"]:
             raise OSError("a file left the source after it was validated")
         sizes = {file["dest_name"]: file["size_bytes"] for file in row["files"]}
-        if len(sizes) < len(row["files"]) or archive.manifest_name in sizes:
-            raise ValueError("the sample sheet is named like another file of the archive")
         found = destination.publish(archive, sizes, row["manifest"].encode())
     except (ArchiveExists, OSError, ValueError) as error:
         return _failure(error)

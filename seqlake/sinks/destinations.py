@@ -8,9 +8,11 @@ half-way, so each step can be repeated from wherever the last attempt stopped.
 import errno
 import os
 import shutil
+import time
 import uuid
 from abc import ABC, abstractmethod
 from contextlib import ExitStack, suppress
+from datetime import timedelta
 from pathlib import Path
 from typing import BinaryIO, NamedTuple
 
@@ -26,6 +28,10 @@ class ArchiveExists(Exception):
     """Someone else has the archive folder."""
 
 
+class UnfitDestination(ValueError):
+    """The location cannot keep the promises of the kind of destination that was asked for."""
+
+
 class Archive(NamedTuple):
     """An archive folder to write. `ticket` tells this request of this job from all others."""
 
@@ -52,6 +58,10 @@ class Destination(ABC):
     def put(self, path: str, source: BinaryIO) -> None:
         """Write a single file that belongs to no archive, unless the path is taken."""
 
+    @abstractmethod
+    def has(self, archive: Archive) -> bool:
+        """Whether the archive's folder is taken for good."""
+
     @abstractmethod
     def stage(
         self, archive: Archive, name: str, source: BinaryIO, read_only: bool
@@ -71,7 +81,10 @@ class Destination(ABC):
 
 
 def destination_at(base: str) -> Destination:
-    """The kind of destination that suits a location."""
+    """A destination for single files at any location.
+
+    For archives the two kinds promise different things, so the caller has to choose one.
+    """
     return ObjectDestination(base) if mounted_path(base) is None else FolderDestination(base)
 
 
@@ -81,6 +94,16 @@ class FolderDestination(Destination):
     Files gather in a hidden folder beside the archive, which one rename turns into the archive.
     """
 
+    def __init__(self, base: str = ""):
+        if mounted_path(base) is None:
+            raise UnfitDestination(
+                f"{base} has no file modes or folder renames. Archive to it as an object store."
+            )
+        super().__init__(base)
+
+    def has(self, archive: Archive) -> bool:
+        return os.path.lexists(self._path(archive.folder))
+
     def put(self, path: str, source: BinaryIO) -> None:
         target = self._path(path)
         target.parent.mkdir(parents=True, exist_ok=True)
@@ -153,9 +176,20 @@ class ObjectDestination(Destination):
     Files go straight to their final keys. The manifest is written last, and an archive counts as
     complete only once it is there. Jobs keep out of each other's archives through claim objects
     in `_claims/` beside the archive folders. A claim holds while its object is empty. A job that
-    gives up fills it, and the next job overwrites whatever was uploaded.
+    gives up fills it, and the next job overwrites whatever was uploaded. Each upload renews
+    its claim; one that was not renewed for `lease`, as after a killed job, may be taken over.
+
+    Nothing is ever removed. If a folder holds objects that are not in the plan, the archive fails
+    with their names instead of being marked complete.
     """
 
+    def __init__(self, base: str = "", lease: timedelta = timedelta(hours=24)):
+        super().__init__(base)
+        self.lease = lease
+
+    def has(self, archive: Archive) -> bool:
+        return self._exists(f"{archive.folder}/{archive.manifest_name}")
+
     def put(self, path: str, source: BinaryIO) -> None:
         if not self._exists(path):
             self._upload(path, source)
@@ -171,6 +205,8 @@ class ObjectDestination(Destination):
         is_claimed = self._sizes_in(self._claims_of(archive)).get(archive.ticket) == 0
         if not (is_claimed and sizes.items() <= found.items()):
             raise OSError(f"the upload of {archive.folder} was lost or given up")
+        if strays := sorted(found.keys() - sizes.keys() - {archive.manifest_name}):
+            raise OSError(f"{archive.folder} holds objects of another upload: {', '.join(strays)}")
         if found.get(archive.manifest_name) != len(manifest):
             self._upload(f"{archive.folder}/{archive.manifest_name}", open_content(manifest))
         return self._sizes_in(archive.folder)
@@ -186,11 +222,19 @@ class ObjectDestination(Destination):
         objects, tickets = self._sizes_in(archive.folder), self._sizes_in(claims)
         if archive.manifest_name in objects or (objects and not tickets):
             raise ArchiveExists(archive.folder)
-        if all(tickets.values()):
+        if tickets.get(archive.ticket):
+            raise OSError(f"the claim on {archive.folder} was given up or taken over")
+        for claim in self._list(claims):
+            is_stale = time.time() - claim.mtime.timestamp() >= self.lease.total_seconds()
+            if claim.size == 0 and claim.base_name != archive.ticket and is_stale:
+                path = f"{claims}/{claim.base_name}"
+                _, tickets[claim.base_name] = self._upload(path, open_content(b"expired"))
+        if all(size or ticket == archive.ticket for ticket, size in tickets.items()):
             self._upload(f"{claims}/{archive.ticket}", open_content(b""))
             tickets = self._sizes_in(claims)
-        if [ticket for ticket, size in tickets.items() if size == 0] != [archive.ticket]:
-            raise ArchiveExists(archive.folder)
+        holders = [ticket for ticket, size in tickets.items() if size == 0]
+        if holders != [archive.ticket]:
+            raise ArchiveExists(f"{archive.folder} is claimed in {claims} by {', '.join(holders)}")
 
     def _claims_of(self, archive: Archive) -> str:
         parent, _, name = archive.folder.rpartition("/")
@@ -201,13 +245,15 @@ class ObjectDestination(Destination):
         return file_system.get_file_info(key).type != fs.FileType.NotFound
 
     def _sizes_in(self, folder: str) -> dict[str, int]:
+        return {info.base_name: info.size for info in self._list(folder)}
+
+    def _list(self, folder: str) -> list[fs.FileInfo]:
         file_system, key = resolve(self.location(folder))
         # `allow_not_found` would still raise if another task creates the folder meanwhile.
         try:
-            found = file_system.get_file_info(fs.FileSelector(key))
+            return file_system.get_file_info(fs.FileSelector(key))
         except FileNotFoundError:
-            return {}
-        return {info.base_name: info.size for info in found}
+            return []
 
     def _upload(self, path: str, source: BinaryIO) -> tuple[str, int]:
         file_system, key = resolve(self.location(path))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlake.functions import paths
 from seqlake.sinks.destinations import Destination
 from seqlake.sources.volumes import Volume
-from seqlake.storage import digest, map_rows, n_cores, open_content
+from seqlake.storage import digest, map_rows, n_tasks_for, open_content
 from seqlake.workspace import materialize
 
 
@@ -38,7 +38,7 @@ def write_manifests(manifests: DataFrame, destination: Destination) -> None:
     files = manifests.select(
         F.col("manifest_path").alias("target_path"), F.col("body").cast("binary").alias("content")
     )
-    written = write_files(files.repartition(n_cores(files)), destination)
+    written = write_files(files.repartition(n_tasks_for(files)), destination)
     if failure := written.where(F.col("md5").isNull()).first():
         raise OSError(f"Cannot write {failure.target_path}: {failure.error_detail}")
 

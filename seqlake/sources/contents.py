@@ -10,19 +10,23 @@ knows no line numbers and fails the job on a cut gzip file.
 
 import codecs
 import re
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from seqlake.functions import text
-from seqlake.sources.gzip_text import NotGzip, inflate
+from seqlake.sources.gzip_text import Damaged, NotGzip, inflate
 from seqlake.storage import CHUNK_BYTES, digest, map_rows, open_content
 
 RECORD_LINES = ("header_line", "bases", "plus_line", "qualities")
 
 _HEAD_BYTES = 1024
+_RETRY_PAUSES = (0.1, 0.5)
+# Errors that say something about the file, where others say something about the storage.
+_LASTING = (NotGzip, Damaged, FileNotFoundError, IsADirectoryError, PermissionError)
 _LINE_END = re.compile(rb"[\r\n]")
 
 
@@ -35,7 +39,7 @@ def scan_headers(files: DataFrame) -> DataFrame:
     def read_heads(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             try:
-                yield row | {"first_line": _first_line(row["content"])}
+                yield row | {"first_line": _retried(_first_line, row["content"])}
             except (OSError, UnicodeDecodeError) as error:
                 yield row | {"read_error": str(error)}
 
@@ -54,8 +58,7 @@ def checksum_files(files: DataFrame) -> DataFrame:
     def hash_files(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             try:
-                with open_content(row["content"]) as stream:
-                    row["md5"], row["size_bytes"] = digest(stream)
+                row["md5"], row["size_bytes"] = _retried(_digest, row["content"])
             except OSError:
                 row["md5"] = None
             yield row
@@ -87,7 +90,7 @@ def check_gzip_integrity(files: DataFrame) -> DataFrame:
     """Decompress each file to its end and give its `status`.
 
     The status is 'empty', 'not_gzip', 'damaged', 'not_text' or 'ok'. An intact text also has its
-    `text_bytes` and `n_lines`.
+    `text_bytes` and `n_lines`. A file that the storage does not deliver is 'unreadable'.
     """
     return map_rows(
         files.select("file_path", "content"),
@@ -96,24 +99,36 @@ def check_gzip_integrity(files: DataFrame) -> DataFrame:
     )
 
 
-def unpack_records(files: DataFrame) -> DataFrame:
-    """One row per four lines of each intact gzip file, numbered by `record_no` from 1.
+def inflate_intact(files: DataFrame) -> DataFrame:
+    """Each intact file as `block`s of whole records, and one row with the `status` of any other.
 
-    A gzip stream can only be read from its start, so a task inflates it and hands over blocks of
-    whole records, which Spark splits into lines. Lines that the last record lacks are null.
+    A gzip stream can only be read from its start, so one task checks and inflates a file.
     """
 
     def inflate_files(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
+            found = {"file_path": row["file_path"], "status": _integrity(row["content"])["status"]}
+            if found["status"] != "ok":
+                yield found
+                continue
             for n_before, block in _record_blocks(row["content"]):
-                yield {"file_path": row["file_path"], "n_before": n_before, "block": block}
+                yield found | {"n_before": n_before, "block": block}
 
-    blocks = map_rows(
+    return map_rows(
         files.select("file_path", "content"),
         inflate_files,
-        "file_path string, n_before bigint, block binary",
+        "file_path string, status string, n_before bigint, block binary",
         batch_rows=32,
     )
+
+
+def unpack_records(files: DataFrame) -> DataFrame:
+    """One row per four lines of each intact gzip file, numbered by `record_no` from 1."""
+    return split_records(inflate_intact(files))
+
+
+def split_records(blocks: DataFrame) -> DataFrame:
+    """The records in the blocks of `inflate_intact`. Lines that the last one lacks are null."""
     # Each match is a record without its final LF. Every block ends in LF.
     records = F.regexp_extract_all(
         F.col("block").cast("string"), F.lit(r"([^\n]*+(?:\n[^\n]*+){0,3})\n"), 1
@@ -133,6 +148,23 @@ def _holds_bytes(files: DataFrame) -> bool:
     return files.schema["content"].dataType == BinaryType()
 
 
+def _retried(read: Callable, content: bytes | str):
+    """`read(content)`, tried again after an error that may pass."""
+    for pause in _RETRY_PAUSES:
+        try:
+            return read(content)
+        except _LASTING:
+            raise
+        except OSError:
+            time.sleep(pause)
+    return read(content)
+
+
+def _digest(content: bytes | str) -> tuple[str, int]:
+    with open_content(content) as stream:
+        return digest(stream)
+
+
 def _first_line(content: bytes | str) -> str | None:
     line = bytearray()
     with open_content(content) as stream:
@@ -144,6 +176,13 @@ def _first_line(content: bytes | str) -> str | None:
 
 
 def _integrity(content: bytes | str) -> dict:
+    try:
+        return _retried(_inspect_text, content)
+    except OSError:
+        return {"status": "unreadable"}
+
+
+def _inspect_text(content: bytes | str) -> dict:
     decoder = codecs.getincrementaldecoder("utf-8")()
 
     def decodes(piece: bytes, final: bool = False) -> bool:
@@ -163,7 +202,7 @@ def _integrity(content: bytes | str) -> dict:
                 is_text = is_text and decodes(piece)
     except NotGzip:
         return {"status": "not_gzip"}
-    except OSError:
+    except Damaged:
         return {"status": "damaged"}
     if text_bytes == 0:
         return {"status": "empty"}

@@ -3,6 +3,7 @@
 Both forms answer with the same columns, so every scan and sink works on either of them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -10,17 +11,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlake.operators.prefilter import KeyFilter
 from seqlake.operators.skew import lookup
 from seqlake.sources.listing import stat_paths
-from seqlake.storage import n_cores
+from seqlake.storage import n_tasks_for
 
-# What a row takes in a broadcast table apart from its text.
-_BYTES_PER_ROW = 64
+Scan = Callable[[DataFrame], DataFrame]
 
 
 class Volume(Protocol):
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """Distinct regular files with `size_bytes` and `content`: the wanted ones, or more."""
+    def find(self, wanted: DataFrame, scan: Scan = lambda files: files) -> DataFrame:
+        """The distinct regular files among the wanted paths, with `size_bytes` and `content`.
+
+        A `scan` that keeps `file_path` is applied where the files lie.
+        """
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add `content` to rows with `file_path` and `size_bytes`, spread out for reading."""
@@ -31,7 +35,6 @@ class PackedVolume:
     """Small files held in a table, one row per file or folder, with their `file_bytes`."""
 
     table: DataFrame
-    max_broadcast_bytes: int = 32 << 20
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -40,27 +43,17 @@ class PackedVolume:
         size_bytes = F.when(F.col("is_file"), F.length(content).cast("bigint"))
         return self.table.withColumns({"size_bytes": size_bytes, "content": content})
 
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """Looking at the start of every file where it lies costs less than shuffling the bytes.
-
-        So the files are narrowed down only if there are many and the wanted paths can be broadcast.
-        """
-        files = self.entries.where("is_file")
-        if self._has_few_splits:
-            return files
-        n_bytes = wanted.agg(F.sum(F.octet_length("file_path") + _BYTES_PER_ROW)).first()[0]
-        if (n_bytes or 0) > self.max_broadcast_bytes:
-            return files
-        return files.join(F.broadcast(wanted.select("file_path")), "file_path", "semi")
+    def find(self, wanted: DataFrame, scan: Scan = lambda files: files) -> DataFrame:
+        paths = wanted.select("file_path")
+        return scan(self._narrowed_to(paths)).join(paths.distinct(), "file_path", "semi")
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        contents = self.entries.where("is_file").select("file_path", "content")
-        joined = lookup(files, contents, ["file_path"], "inner")
-        return joined.repartition(n_cores(files)) if self._has_few_splits else joined
+        contents = self._narrowed_to(files.select("file_path")).select("file_path", "content")
+        return lookup(files, contents, ["file_path"], "inner").repartition(n_tasks_for(files))
 
-    @cached_property
-    def _has_few_splits(self) -> bool:
-        return self.table.rdd.getNumPartitions() < n_cores(self.table)
+    def _narrowed_to(self, paths: DataFrame) -> DataFrame:
+        """A filter in the scan keeps the bytes of other files from Python and from shuffles."""
+        return self.entries.where(F.col("is_file") & KeyFilter(paths).might_hold("file_path"))
 
 
 @dataclass(frozen=True)
@@ -68,21 +61,25 @@ class FolderVolume:
     """Real files of any size below the location `base`. Only their paths are ever shuffled.
 
     Spark would size tasks by the few bytes in the rows, so they are sized by those in the files:
-    about `bytes_per_task` each, or with None, as for reading first lines, one per core.
+    about `bytes_per_task` each, dealt out from the largest file down. With None, as for reading
+    first lines, only the number of files counts.
     """
 
     base: str = ""
     bytes_per_task: int | None = 1 << 30
 
-    def find(self, wanted: DataFrame) -> DataFrame:
-        return self._located(stat_paths(wanted, self.base).where("is_file"))
+    def find(self, wanted: DataFrame, scan: Scan = lambda files: files) -> DataFrame:
+        return scan(self._located(stat_paths(wanted, self.base).where("is_file")))
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        n_tasks = n_cores(files)
+        n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+        n_tasks = n_tasks_for(files, n_files)
         if self.bytes_per_task:
-            n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
             n_tasks = max(n_tasks, min(n_files, (n_bytes or 0) // self.bytes_per_task))
-        return self._located(files.repartition(n_tasks))
+        turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % (2 * n_tasks)
+        task = F.least("_turn", 2 * n_tasks - 1 - F.col("_turn")).cast("int")
+        dealt = files.sortWithinPartitions(F.desc("size_bytes")).withColumn("_turn", turn)
+        return self._located(dealt.repartitionById(n_tasks, task).drop("_turn"))
 
     def _located(self, files: DataFrame) -> DataFrame:
         return files.withColumn("content", F.concat(F.lit(self.base), "file_path"))

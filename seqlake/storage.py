@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 import seqlake
 
 CHUNK_BYTES = 1 << 20
+_FILES_PER_TASK = 2_000
 
 # Python reads the bytes of a name that are not UTF-8 as lone surrogates, which Spark cannot store.
 # In tables they are characters of a private use plane instead.
@@ -41,9 +42,10 @@ class _PerProcess(dict):
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = _PerProcess()
 
 
-def n_cores(rows: DataFrame) -> int:
-    """The number of tasks that keeps the cluster busy. Rows of paths look like less work."""
-    return rows.sparkSession.sparkContext.defaultParallelism
+def n_tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
+    """The tasks for file I/O on each row. To Spark, rows of paths look like far less work."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _FILES_PER_TASK)
 
 
 def map_batches(

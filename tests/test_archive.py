@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from seqlake.plans import archiving, landing
+from seqlake.plans import archiving, landing, streams
 from seqlake.plans.site import Site
 from seqlake.sinks.archive import ArchiveJob, JobFolderInUse, archive_runs, read_back
 from seqlake.sinks.destinations import FolderDestination
@@ -16,7 +16,9 @@ from seqlake.storage import CHUNK_BYTES
 from tests import by_hand, compare
 from tests.by_hand import files_below, md5
 from tests.compare import in_order, rows_of
-from tests.samples import ROLES, RUN, fastq_name, frame, write_lane
+from tests.samples import ROLES, RUN, fastq_name, frame, write_lane, write_tables
+
+pytestmark = pytest.mark.filterwarnings("ignore:Using the built-in machine types")
 
 REQUESTS = (
     "request_id bigint, forward_reads string, dest_dir string, sample_sheet string, "
@@ -95,7 +97,7 @@ def test_real_folders_are_archived_and_a_bad_request_stops_no_other(spark, tmp_p
     for lane, reads in enumerate([first, second, laneless, mislabelled], 1):
         expected |= archive_of(reads, lane)
     assert files_below(vault) == expected
-    assert not list(vault.rglob(".*")) and not list((vault / "clash").iterdir())
+    assert not list(vault.rglob(".*")) and not (vault / "clash").exists()
     assert files_below(runs) == sources
 
 
@@ -148,8 +150,10 @@ def test_a_crashed_job_resumes_to_the_same_archives(spark, tmp_path, step):
     assert rows_of(run(destination)) == rows_of(results)
     assert (identities(vault), files_below(tmp_path)) == before
 
-    with pytest.raises(JobFolderInUse):
-        archive_runs(requests.withColumn("has_index", F.lit(False)), job_dir=job_dir)
+    renumbered = requests.withColumn("request_id", F.col("request_id") + 10)
+    for other in (requests.withColumn("has_index", F.lit(False)), renumbered, requests.limit(1)):
+        with pytest.raises(JobFolderInUse):
+            archive_runs(other, job_dir=job_dir)
 
 
 class FlakyDestination(FolderDestination):
@@ -278,3 +282,48 @@ def test_only_verified_files_are_restored(spark, awkward_tables, tmp_path):
         (restored[0].target_path,)
     ]
     assert in_the_way.read_bytes() == b"someone else's file"
+
+
+def test_a_sample_sheet_with_a_taken_name_blocks_no_other_request(spark, tmp_path):
+    reads = write_lane(tmp_path / RUN)
+    sheet, like_manifest = reads.with_name("sample_sheet.csv"), reads.with_name(f"{RUN}_L001.md5")
+    like_manifest.touch()
+    asked = [("/a", reads), ("/a", sheet), ("/a", reads), ("/b", like_manifest), ("/b", reads)]
+    tables = write_tables(
+        tmp_path,
+        landing_files=[(str(f), True, 0, None, f.read_bytes()) for f in reads.parent.iterdir()],
+        landing_requests=[
+            (n, None, str(reads), to, str(used), True, 100) for n, (to, used) in enumerate(asked)
+        ],
+    )
+    for job in (archiving.archive_runs, streams.stream_archive_requests):
+        results = job(spark, tables, str(tmp_path / job.__name__))
+        statuses = [row[1] for row in rows_of(results)]
+        assert statuses == ["failed", "archived", "rejected", "archived", "rejected"]
+        assert files_below(tmp_path / job.__name__ / "files/a") == archive_of(reads, 1)
+        assert len(files_below(tmp_path / job.__name__ / "files/b")) == 5
+    assert [row[0] for row in rows_of(archiving.build_manifests(spark, tables))] == [1, 3]
+    faults = archiving.explain_archive_faults(spark, tables, str(tmp_path / "archive_runs"))
+    assert [row[:3] for row in rows_of(faults)] == [
+        (0, "WRITE_FAILED", str(reads)),
+        (2, "ARCHIVE_EXISTS", f"/a/{RUN}_L001"),
+        (4, "ARCHIVE_EXISTS", f"/b/{RUN}_L001"),
+    ]
+
+
+def test_results_name_the_files_at_fault(spark, tmp_path):
+    mixed, lacking = write_lane(tmp_path / RUN), write_lane(tmp_path / RUN, 2)
+    foreign = write_lane(tmp_path / "other", flowcell="ZZ").with_name(fastq_name("R2"))
+    foreign = foreign.replace(mixed.with_name(foreign.name))
+    for role in ("I1", "I2"):
+        lacking.with_name(fastq_name(role, 2)).unlink()
+    requests = requests_for(spark, (mixed, tmp_path / "vault", True), (lacking, tmp_path / "vault"))
+    size = foreign.stat().st_size
+    with pytest.warns(RuntimeWarning, match="no machine-type list"):
+        results = archive_runs(requests.withColumn("min_file_size", F.lit(size)))
+    assert rows_of(results.select("request_id", F.inline("faults"))) == [
+        (0, "FILE_TOO_SMALL", str(foreign), True, None, size, size),
+        (0, "MIXED_RUNS", str(foreign), True, "M70001_42_ZZ_1", None, None),
+        (0, "PATH_HEADER_MISMATCH", str(foreign), True, "M70001_42_ZZ_1", None, None),
+        (1, "MISSING_FILE", str(lacking.with_name(fastq_name("I1", 2))), False, None, None, None),
+    ]

@@ -14,7 +14,7 @@ from seqlake.plans import landing
 from seqlake.sources import contents
 from seqlake.sources.gzip_text import Damaged, inflate
 from seqlake.sources.volumes import FolderVolume, PackedVolume
-from seqlake.storage import CHUNK_BYTES, digest, n_cores
+from seqlake.storage import CHUNK_BYTES, digest
 from tests import by_hand
 from tests.compare import in_order, rows_of
 from tests.samples import frame, gzipped
@@ -75,13 +75,39 @@ def test_known_digest_and_text(spark, tmp_path, packed):
     assert rows_of(contents.read_texts(files)) == [("/a", "abc"), ("/b", ""), ("/c", None)]
 
 
-@pytest.mark.parametrize(("limit", "found"), [(1_000, ["/a"]), (10, ["/a", "/b"])])
-def test_wanted_paths_are_broadcast_only_up_to_a_limit(spark, limit, found):
-    entries = [("/a", True), ("/b", True), ("/folder", False)]
-    table = frame(spark, entries, "landing_files")
-    volume = PackedVolume(table.repartition(n_cores(table)), max_broadcast_bytes=limit)
-    wanted = frame(spark, [("/a",), ("/a",), ("/folder",), ("/absent",)], "file_path string")
-    assert sorted(row.file_path for row in volume.find(wanted).collect()) == found
+def test_a_table_of_files_gives_just_the_wanted_ones(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = [("/a", True), ("/b", True), ("/dir", False)]
+    volume = PackedVolume(frame(spark, entries, "landing_files"))
+    wanted = frame(spark, [("/a",), ("/a",), ("/dir",), ("/absent",)], "file_path string")
+    scanned = []
+
+    def scan(files):
+        scanned.extend(row.file_path for row in files.collect())
+        return files
+
+    assert [row.file_path for row in volume.find(wanted, scan).collect()] == scanned == ["/a"]
+
+
+def test_copy_tasks_hold_similar_bytes(spark):
+    sizes = [(f"/{n}", 1000 if n % 8 == 0 else 1) for n in range(512)]
+    listed = frame(spark, sizes, "file_path string, size_bytes bigint").coalesce(1)
+    files = FolderVolume(bytes_per_task=1000).with_content(listed)
+    loads = files.groupBy(F.spark_partition_id()).sum("size_bytes").collect()
+    assert [row[1] for row in loads] == [1007] * 64
+
+
+@pytest.mark.parametrize(("n_errors", "status"), [(2, "ok"), (3, "unreadable")])
+def test_a_storage_error_is_retried_and_never_called_damage(monkeypatch, n_errors, status):
+    errors = [OSError(5, "made-up device error")] * n_errors
+
+    def open_content(content):
+        if errors:
+            raise errors.pop()
+        return io.BytesIO(content)
+
+    monkeypatch.setattr(contents, "open_content", open_content)
+    assert contents._integrity(gzipped("@a"))["status"] == status
 
 
 def test_a_file_that_vanished_after_listing_does_not_stop_a_scan(spark, tmp_path):
@@ -90,7 +116,7 @@ def test_a_file_that_vanished_after_listing_does_not_stop_a_scan(spark, tmp_path
     assert rows_of(contents.checksum_files(files)) == [("/gone", None, None)]
     assert rows_of(contents.read_texts(files)) == [("/gone", None)]
     assert contents.scan_headers(files).select(head_error()).first()[0] == "UNREADABLE_FILE"
-    assert contents.check_gzip_integrity(files).first().status == "damaged"
+    assert contents.check_gzip_integrity(files).first().status == "unreadable"
 
 
 def test_records_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):

@@ -4,6 +4,7 @@ import errno
 import io
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -13,6 +14,7 @@ from seqlake.sinks.destinations import (
     ArchiveExists,
     FolderDestination,
     ObjectDestination,
+    UnfitDestination,
     destination_at,
 )
 from seqlake.storage import open_content
@@ -205,3 +207,29 @@ def test_the_location_decides_the_kind_of_destination():
     assert type(destination_at("file:/mnt/vault")) is FolderDestination
     assert type(destination_at("/mnt/vault")) is FolderDestination
     assert type(destination_at("s3://example-bucket/vault")) is ObjectDestination
+
+
+def test_folder_archives_are_refused_where_files_cannot_be_locked():
+    with pytest.raises(UnfitDestination):
+        FolderDestination("s3://example-bucket/vault")
+
+
+def test_the_remains_of_a_larger_upload_keep_an_archive_incomplete():
+    destination = ObjectDestination("mock:///remains")
+    stage(destination, RIVAL, "index")
+    destination.abandon(RIVAL, discard=True)
+    with pytest.raises(OSError, match="another upload: index"):
+        write(destination, OURS)
+    assert not destination.has(OURS)
+
+
+def test_the_claim_of_a_killed_job_runs_out(tmp_path):
+    patient = ObjectDestination(str(tmp_path))
+    stage(patient, RIVAL, "reads")
+    with pytest.raises(ArchiveExists, match="by rival"):
+        stage(patient, OURS, "reads")
+    stage(ObjectDestination(str(tmp_path), lease=timedelta(0)), OURS, "reads")
+    with pytest.raises(OSError, match="taken over"):
+        stage(patient, RIVAL, "sheet")
+    write(patient, OURS)
+    assert archived(tmp_path) == COMPLETE

@@ -45,9 +45,9 @@ def awkward_results_and_plans(spark, awkward_tables):
     """Without broadcasts, the jobs get the plans that they would have on large tables."""
     plans, write = [], DataFrameWriter.parquet
 
-    def record_and_write(writer, path):
+    def record_and_write(writer, path, **options):
         plans.append(physical_plan(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record_and_write)
