@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators import barcodes, records
 from seqlake.plans.site import Site
+from seqlake.sinks.destinations import FolderDestination
+from seqlake.sinks.fastq import split_by_lane
+from seqlake.workspace import output_folder, write_table
 
 
 def check_record_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +47,18 @@ def approx_distinct_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_barcode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold misread barcodes into families, to tell how many real barcodes each lane holds."""
     return barcodes.group_barcode_variants(Site(spark, tables_dir).reads)
+
+
+def split_fastq_by_lane(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the records back as gzipped files, one for each source file, run and lane.
+
+    The table `outputs` has each one's `path` below `<output_dir>/files`, and `quarantine` lists the
+    source files in which no header names a lane.
+    """
+    output_dir = output_folder(spark, output_dir, "split")
+    destination = FolderDestination(f"{output_dir}/files")
+    outputs, unlabelled = split_by_lane(Site(spark, tables_dir).reads, destination)
+    write_table(unlabelled, f"{output_dir}/quarantine")
+    return write_table(outputs, f"{output_dir}/outputs").drop("path")

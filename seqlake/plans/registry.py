@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from seqlake.plans import archiving, audits, cataloguing, landing, reads, requests, sizing, streams
+from seqlake.plans import (
+    archiving,
+    audits,
+    cataloguing,
+    landing,
+    reads,
+    requests,
+    sizing,
+    streams,
+    upkeep,
+)
+
+_MODULES = cataloguing, requests, archiving, landing, upkeep, audits, sizing, reads, streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (cataloguing, requests, archiving, landing, audits, sizing, reads, streams)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
