@@ -51,9 +51,14 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 8 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that `column` holds at most `n_bytes` and one more value."""
+    """Cut batches between rows, so that `column` holds at most `n_bytes` and one more value.
+
+    An integer column states the size of each row.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        values = batch[column]
+        sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+        sizes = sizes.fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // n_bytes)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

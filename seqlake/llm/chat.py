@@ -21,13 +21,13 @@ from tokenizers import Tokenizer
 
 from seqlake.llm.arrays import offsets_of, ranges, slices
 from seqlake.llm.tokenizing import Encoder, read_tokenizer
-from seqlake.operators.skew import over_preceding
+from seqlake.operators.skew import lookup_small, over_preceding
 from seqlake.storage import map_batches, map_rows
 from seqlake.workspace import materialize
 
 MARKERS = ("<turn>", "<say>", "</turn>")
 
-_TURNS_SCHEMA = "conv_id bigint, turn bigint, ids array<int>, loss_mask array<boolean>"
+_PARTS_SCHEMA = "conv_id bigint, position bigint, ids array<int>, loss_mask array<boolean>"
 _DECODED_SCHEMA = (
     "conv_id bigint, position bigint, role string, text string, loss_text string, formatted string"
 )
@@ -70,43 +70,53 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate, part_tokens: int = 16384
+    turns: DataFrame, template: ChatTemplate, part_bytes: int = 1 << 16
 ) -> DataFrame:
     """The `ids` and the `loss_mask` of each conversation, from rows of `conv_id, turn, role, text`.
 
     A conversation is one row, with `position` 0. A very long one goes on in further rows of whole
-    turns, about `part_tokens` each, so that it never has to fit into one task.
+    turns, about `part_bytes` of text each, whose `position` counts the turns before them. So it
+    never has to fit into one task. The texts are shuffled once, before they become tokens.
 
     A null role or text is empty, and the rows with a null `conv_id` are one conversation. Null
-    turns come last, equal turns are ordered by a hash of their tokens, and repeated rows are kept.
+    turns come last, equal turns are ordered by a hash of their content, and repeated rows stay.
     """
     segments = turns.select(
+        F.monotonically_increasing_id().alias("row"),
         "conv_id",
-        "turn",
+        F.struct(
+            F.col("turn").isNull().alias("is_last"), "turn", F.xxhash64("role", "text").alias("tie")
+        ).alias("order"),
         template.escape(F.col("role")).alias("role"),
         template.escape(F.col("text")).alias("text"),
         F.col("role").isin(template.trained_roles).eqNullSafe(True).alias("is_trained"),
     )
-    encoded = materialize(map_batches(segments, _encode_turns, _TURNS_SCHEMA, template))
-    order = [F.col("turn").isNull(), "turn", F.xxhash64("ids")]
-    keyed = encoded.withColumn("conversation", F.array("conv_id"))
-    placed = over_preceding(keyed, "conversation", order, position=(F.sum, F.size("ids")))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids", "loss_mask")))
-    return (
-        placed.fillna(0, ["position"])
-        .groupBy("conv_id", F.floor(F.col("position") / part_tokens))
-        .agg(F.min("position").alias("position"), in_order.alias("turns"))
-        .select(
-            "conv_id",
-            "position",
-            F.flatten("turns.ids").alias("ids"),
-            F.flatten("turns.loss_mask").alias("loss_mask"),
+    size = F.octet_length("role") + F.octet_length("text") + len("".join(MARKERS))
+    segments = materialize(segments.withColumn("size", size))
+    counted = over_preceding(
+        segments.select("row", F.array("conv_id").alias("conversation"), "order", "size"),
+        "conversation",
+        ["order", "row"],
+        position=(F.sum, F.lit(1)),
+        bytes_before=(F.sum, F.col("size")),
+    )
+    part = F.floor(F.col("bytes_before") / part_bytes).alias("part")
+    overflow = materialize(counted.select("row", "position", part).where("part > 0"))
+    in_order = F.sort_array(F.collect_list(F.struct("order", "role", "text", "is_trained")))
+    parts = (
+        lookup_small(segments, overflow, ["row"])
+        .groupBy("conv_id", "part")
+        .agg(
+            F.coalesce(F.min("position"), F.lit(0)).alias("position"),
+            F.sum("size").alias("size"),
+            in_order.alias("turns"),
         )
     )
+    return map_batches(parts, _encode_parts, _PARTS_SCHEMA, template)
 
 
 def read_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Decode formatted conversations into a row for each turn, at its token `position`.
+    """Decode formatted conversations into a row for each turn, with its `position` from 0.
 
     `role`, `text` and the `loss_text` under the mask are unescaped; `formatted` is the turn as the
     model sees it.
@@ -139,12 +149,13 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     return map_rows(in_order, digest, _DIGESTS_SCHEMA)
 
 
-def _encode_turns(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[dict]:
+def _encode_parts(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[dict]:
     encoder = None
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "size", 4 << 20):
+        turns = batch["turns"].flatten()
         encoder = encoder or Encoder(template.definition)
-        role_ids, role_offsets = encoder.encode(batch["role"])
-        text_ids, text_offsets = encoder.encode(batch["text"])
+        role_ids, role_offsets = encoder.encode(turns.field("role"))
+        text_ids, text_offsets = encoder.encode(turns.field("text"))
         n_role, n_text = np.diff(role_offsets), np.diff(text_offsets)
         offsets = offsets_of(n_role + n_text + len(MARKERS))
         opens, closes = offsets[:-1], offsets[1:] - 1
@@ -154,15 +165,16 @@ def _encode_turns(batches: Iterator[pa.RecordBatch], template: ChatTemplate) ->
         ids[opens], ids[says], ids[closes] = template.open_id, template.say_id, template.close_id
         ids[ranges(opens + 1, n_role)], ids[ranges(says + 1, n_text)] = role_ids, text_ids
         # The mask is a prefix sum of steps: up where a trained text starts, down where it ends.
-        trained = pc.indices_nonzero(batch["is_trained"]).to_numpy()
+        trained = pc.indices_nonzero(turns.field("is_trained")).to_numpy()
         steps = np.zeros(len(ids) + 1, np.int8)
         steps[says[trained] + 1] += 1
         steps[closes[trained] + template.trains_end] -= 1
+        edges = offsets[offsets_of(pc.list_value_length(batch["turns"]).to_numpy())]
         yield {
             "conv_id": batch["conv_id"],
-            "turn": batch["turn"],
-            "ids": pa.ListArray.from_arrays(offsets, ids),
-            "loss_mask": pa.ListArray.from_arrays(offsets, np.cumsum(steps[:-1]) > 0),
+            "position": batch["position"],
+            "ids": pa.ListArray.from_arrays(edges, ids),
+            "loss_mask": pa.ListArray.from_arrays(edges, np.cumsum(steps[:-1]) > 0),
         }
 
 
@@ -184,7 +196,7 @@ def _decode_turns(batches: Iterator[pa.RecordBatch], template: ChatTemplate) ->
         masked = (decode(ids[start:end][mask[start:end]]) for start, end in zip(opens, closes))
         yield {
             "conv_id": batch["conv_id"].take(part),
-            "position": batch["position"].to_numpy()[part] + opens - offsets[part],
+            "position": batch["position"].to_numpy()[part] + ranges(0, np.bincount(part)),
             "role": [*map(template.unescape, roles)],
             "text": [*map(template.unescape, texts)],
             "loss_text": [*map(template.unescape, masked)],
