@@ -6,7 +6,6 @@ capacity alone, never on the number of pieces.
 """
 
 from bisect import bisect_left, insort
-from collections import Counter
 
 import numpy as np
 
