@@ -67,7 +67,8 @@ def archive_runs(
     A request has a unique `request_id` and the absolute paths `forward_reads`, `dest_dir` and
     `sample_sheet`. The columns `has_index`, `min_file_size` and `allow_check_failures` are
     optional. By default the paths are those of a file system that all executors mount. Pass a
-    `job_dir` to be able to resume the job. The results name the files behind each of their `faults`.
+    `job_dir` to be able to resume the job. The results name the files behind each of their
+    `faults`.
     """
     if machine_types is None:
         warn_of_fallback("no machine-type list was given")

@@ -6,6 +6,7 @@ import pytest
 
 from seqlake.plans.registry import JOBS
 from tests.awkward import START
+from tests.by_hand import manifest_path, md5
 from tests.compare import rows_of
 from tests.samples import RUN, fastq_name, header, write_tables
 
@@ -129,3 +130,29 @@ def test_the_state_of_a_file_at_the_moment_of_a_request(run):
             (2, times[2], START, "/r", "touched"),
         ],
     ) == [(0, None, True, LARGE, True), (1, 9, True, LARGE - 1, False), (2, 1, False, None, None)]
+
+
+def test_a_waiver_is_compared_with_the_nearest_rejection(run):
+    heads = [(path(f"R{read}"), header(read)) for read in (1, 2)]
+    options = [(True, None), (False, 500_000_000), (False, 9), (False, None, True)]
+    assert run(
+        "audit_waived_checks",
+        "*",
+        store_files=[(file, True, 10) for file in (SHEET, *dict(heads))],
+        fastq_heads=heads,
+        archive_requests=[(n, START, path("R1"), "/a", SHEET, *o) for n, o in enumerate(options)],
+    ) == [
+        (2, 1, "FILE_TOO_SMALL", 2, False, True, False),
+        (3, 1, "FILE_TOO_SMALL", 2, True, False, False),
+    ]
+
+
+def test_archives_are_linked_in_chains_but_not_by_empty_files(run):
+    empty = md5(b"")
+    digests = {"a": ["a" * 32], "b": ["A" * 32, "b" * 32], "c": ["b" * 32, empty], "d": [empty]}
+    manifests = [
+        (manifest_path(f"/{name}_L001"), "".join(f"{digest}.gz\t{digest}\n" for digest in listed))
+        for name, listed in digests.items()
+    ]
+    found = run("group_linked_archives", "*", manifest_files=manifests)
+    assert found == [(f"/{name}_L001", "/a_L001", 3) for name in "abc"]
