@@ -1,18 +1,18 @@
 """Alerts from the change feed. Each is appended to its table once and never withdrawn."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqlake.functions import dates
 from seqlake.operators import catalog, checks, feed
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.streaming.event_time import DISORDER, as_delay, distinct_on_time
 from seqlake.streaming.job import StreamJob
-from seqlake.workspace import materialize
+from seqlake.workspace import Scratch, materialize
 
 
 @dataclass
@@ -48,47 +48,64 @@ class MismatchAlerts(StreamJob):
         self._alerts.add(self._alerts.unseen(materialize(alerts), "event_id"), batch_id)
 
 
+@dataclass
 class ChangesAfterRequest(StreamJob):
-    """An alert for each rewrite or deletion of an R1 file soon after a request to archive it.
+    """An alert for each rewrite or deletion of an R1 file `within` some time after its request.
 
-    The two streams are joined on the path and a slot of time, so that the requests and events of a
-    busy path meet only their neighbours. Both leave the state once the watermark has passed them.
-    It trails the newest event by a day and `disorder`. Rows behind it raise no alert, and show as
-    `numRowsDroppedByWatermark` in the query's progress.
+    Spark's join of two streams drops whatever falls behind its watermark, and cannot split the
+    state of a busy path. So both sides are kept in tables, and each micro-batch joins its new rows
+    to them on the path and a slot of time. Either side may thus be delivered at any time. Only the
+    slots around those of the batch are read.
     """
 
-    _SCHEMA = (
-        "request_id bigint, event_id bigint, file_path string, event_kind string, "
-        "submitted_at timestamp, event_time timestamp"
-    )
-
-    def start(
-        self,
-        requests: DataFrame,
-        events: DataFrame,
-        within: timedelta = timedelta(hours=24),
-        disorder: timedelta = DISORDER,
-    ) -> list[StreamingQuery]:
-        def slot(instant: Column) -> Column:
-            return F.floor(F.unix_seconds(instant) / within.total_seconds())
+    within: timedelta = timedelta(hours=24)
 
-        asked_at, changed_at = F.col("submitted_at"), F.col("event_time")
-        watched = requests.withWatermark("submitted_at", as_delay(feed.MAX_DELAY)).select(
-            "request_id",
-            asked_at,
-            F.col("forward_reads").alias("file_path"),
-            F.explode(F.array(slot(asked_at), slot(asked_at) + 1)).alias("slot"),
+    def __post_init__(self):
+        place = "file_path string, slot bigint, batch_id bigint"
+        self._requests = self._table(
+            "requests", f"request_id bigint, submitted_at timestamp, {place}"
         )
-        changed = distinct_on_time(feed.changes(events).drop("size_bytes", "first_line"), disorder)
-        # Spark adds whole days in local time, so the bound that frees the state has some slack.
-        state_bound = asked_at + F.expr(f"INTERVAL {as_delay(within + timedelta(hours=2))}")
-        alerts = (
-            watched.join(changed.withColumn("slot", slot(changed_at)), ["file_path", "slot"])
-            .where((changed_at > asked_at) & (changed_at <= state_bound))
-            .where(F.when(dates.longer_than(within, asked_at, changed_at), False).otherwise(True))
-            .select("request_id", "event_id", "file_path", "event_kind", asked_at, changed_at)
+        self._changes = self._table(
+            "changes", f"event_id bigint, event_kind string, event_time timestamp, {place}"
+        )
+        self._alerts = self._table(
+            "alerts",
+            "request_id bigint, event_id bigint, file_path string, event_kind string, "
+            "submitted_at timestamp, event_time timestamp",
         )
-        return [self._append_to_folder(alerts, "alerts")]
+
+    def start(self, requests: DataFrame, events: DataFrame) -> list[StreamingQuery]:
+        watched = requests.selectExpr("request_id", "submitted_at", "forward_reads AS file_path")
+        changed = feed.changes(events).where(~feed.is_overdue())
+        changed = changed.select("event_id", "event_kind", "event_time", "file_path")
+        instant = F.unix_seconds(F.coalesce("submitted_at", "event_time"))
+        both = watched.unionByName(changed, allowMissingColumns=True).withColumn(
+            "slot", F.floor(instant / math.ceil(self.within.total_seconds()))
+        )
+        return [self._writer(both, "alerts").foreachBatch(self._match).start()]
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.job_dir}/alerts")
+        return self._alerts.read()
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            offered = scratch.keep(batch.withColumn("batch_id", F.lit(batch_id)))
+            first, last = offered.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+            is_near = F.col("slot").between(first, last)
+            for table, key in ((self._requests, "request_id"), (self._changes, "event_id")):
+                own = offered.dropna(subset=[key, "slot"]).dropDuplicates([key])
+                table.add(table.unseen(own, key, among=is_near), batch_id)
+        requests, changes = (t.read().where(is_near) for t in (self._requests, self._changes))
+        of_new_requests = self._pairs(self._requests.read_batch(batch_id), changes)
+        earlier = requests.where(F.col("batch_id") < batch_id)
+        of_earlier_requests = self._pairs(earlier, self._changes.read_batch(batch_id))
+        self._alerts.add(of_new_requests.union(of_earlier_requests), batch_id)
+
+    def _pairs(self, requests: DataFrame, changes: DataFrame) -> DataFrame:
+        asked_at, changed_at = F.col("submitted_at"), F.col("event_time")
+        return (
+            requests.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+            .join(changes, ["file_path", "slot"])
+            .where((changed_at > asked_at) & ~dates.longer_than(self.within, asked_at, changed_at))
+            .select(self._alerts.schema.names)
+        )

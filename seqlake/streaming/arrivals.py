@@ -12,7 +12,6 @@ from seqlake.operators import catalog, feed
 from seqlake.operators.machine_types import MachineTypes
 from seqlake.operators.skew import lookup
 from seqlake.sources.tables import SCHEMAS
-from seqlake.streaming.event_time import DISORDER
 from seqlake.streaming.job import StreamJob
 
 
@@ -103,7 +102,7 @@ class TransferSessions(StreamJob):
     """
 
     gap: timedelta = timedelta(minutes=30)
-    disorder: timedelta = DISORDER
+    disorder: timedelta = timedelta(hours=1)
 
     def __post_init__(self):
         piece = (

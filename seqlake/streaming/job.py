@@ -47,9 +47,6 @@ class StreamJob(ABC):
         checkpoint = f"{self.job_dir}/_progress/{name}"
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)
 
-    def _append_to_folder(self, rows: DataFrame, name: str) -> StreamingQuery:
-        return self._writer(rows, name).format("parquet").start(f"{self.job_dir}/{name}")
-
     def _add_to_table(
         self, rows: DataFrame, table: BatchTable, then: Callable[[int], None] | None = None
     ) -> StreamingQuery:

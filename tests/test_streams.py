@@ -113,17 +113,23 @@ def test_overdue_events_are_set_aside_once(spark, tmp_path, deliver):
     assert rows_of(job.overdue().select("event_id")) == [(9,)]
 
 
-def test_the_join_forgets_what_can_no_longer_match(spark, tmp_path, deliver):
+def test_either_side_of_an_alert_may_come_at_any_time(
+    spark, tmp_path, deliver, crash_after_commit_to
+):
     job = ChangesAfterRequest(spark, str(tmp_path / "job"))
-    deliver(job, archive_requests=[(1, at(0), "/other")], file_events=[written(1, 70)])
-    (query,) = deliver(
-        job,
-        archive_requests=[(2, at(60), FILE), (3, at(9 * DAY), "/other")],
-        file_events=[written(1, 70), written(2, 9 * DAY)],
-    )
-    assert rows_of(job.result().select("request_id", "event_id")) == [(2, 1)]
-    join, _ = query.lastProgress.stateOperators
-    assert join.numRowsTotal == 3
+    first, far_ahead = (1, at(0), FILE), (2, at(90 * DAY), "/other")
+    events = [written(1, 70), written(2, 90 * DAY)]
+    deliver(job, archive_requests=[first, far_ahead], file_events=events)
+    assert rows_of(job.result().select("request_id", "event_id")) == [(1, 1)]
+
+    edges = [written(3, 60), written(4, DAY), written(5, DAY + 1)]
+    events = [written(1, 70), *edges, *edges, written(6, 80, received=DAY + 81)]
+    crash_after_commit_to("changes")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        deliver(job, archive_requests=[first, (3, at(60), FILE)], file_events=events)
+    deliver(job, archive_requests=[], file_events=[])
+    alerts = rows_of(job.result().select("request_id", "event_id"))
+    assert alerts == [(1, 1), (1, 3), (1, 4), (3, 1), (3, 4), (3, 5)]
 
 
 def test_batch_boundaries_do_not_change_the_sessions(spark, awkward_tables, tmp_path):
