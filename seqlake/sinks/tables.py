@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from seqlake.operators.skew import lookup
 from seqlake.workspace import hadoop_path
 
+# Commit files lie in folders of so many, of which a running job lists only the last.
+_COMMITS_PER_FOLDER = 256
+
 
 class Commit(NamedTuple):
     """A finished write. It is stored as an empty file whose name joins these fields with '.'."""
@@ -34,11 +37,11 @@ class BatchTable:
     middle of a write therefore leaves the previous table readable, and a batch that is offered
     again is recognized by its name and skipped. Nothing is ever overwritten or deleted.
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. After
-    `max_changes` batches a new full copy is written, which keeps the number of folders to read
-    small. A table without keys instead merges each `max_changes` folders of one tier into a folder
-    of the next, so a row is rewritten only a logarithmic number of times. Pass None for a log that
-    is only ever read batch by batch.
+    An upsert writes only the changed rows, and reading lays them over the last full copy. To keep
+    the folders to read few, each `max_changes` folders of one tier are merged into one of the next,
+    so a row is rewritten only a logarithmic number of times. A table with keys gets a new full copy
+    instead once its changes take as much space as the last one. Pass None for a log that is only
+    ever read batch by batch.
     """
 
     def __init__(
@@ -63,19 +66,11 @@ class BatchTable:
         full, changes = self._current_commits()
         if not self.keys or len(full + changes) <= 1:
             return self._load(full + changes)
-        numbered = (
-            self._load([commit]).withColumn("_number", F.lit(int(commit.number)))
-            for commit in changes
-        )
-        base = self._load(full)
-        latest = (
-            reduce(DataFrame.union, numbered)
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*base.drop(*self.keys).columns), "_number").alias("_row"))
-            .select(*self.keys, "_row.*")
-        )
-        unchanged = base.join(self._load(changes), self.keys, "anti")
-        return (unchanged.unionByName(latest) if full else latest).select(*base.columns)
+        latest = self._merge(changes)
+        if not full:
+            return latest
+        unchanged = self._load(full).join(self._load(changes), self.keys, "anti")
+        return latest.unionByName(unchanged)
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -97,14 +92,14 @@ class BatchTable:
         if not self.has(batch):
             self._commit(rows, "change", batch)
         while self.max_changes:
-            _, changes = self._current_commits()
+            full, changes = self._current_commits()
             recent = [commit for commit in changes if commit.tier == changes[-1].tier]
             if len(recent) < self.max_changes:
                 return
-            if self.keys or self.max_changes == 1:
+            if self.max_changes == 1 or (self.keys and self._size(changes) >= self._size(full)):
                 self._commit(self.read(), "full", batch)
             else:
-                self._commit(self._load(recent), f"tier{recent[0].tier + 1}", batch)
+                self._commit(self._merge(recent), f"tier{recent[0].tier + 1}", batch)
 
     def replace(self, rows: DataFrame, batch: str | int) -> None:
         """Make the rows the whole table."""
@@ -121,18 +116,25 @@ class BatchTable:
         before = self._commits()
         commit = Commit(f"{len(before):010d}", kind, uuid.uuid4().hex, str(batch))
         rows.to(self.schema).write.parquet(f"{self.path}/{commit.folder}")
-        file_system, marker = hadoop_path(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
-        file_system.create(marker, False).close()
+        marker = f"{self._commit_folder(len(before))}/{'.'.join(commit)}"
+        file_system, path = hadoop_path(self.spark, marker)
+        file_system.create(path, False).close()
         self._known_commits = [*before, commit]
 
     def _commits(self) -> list[Commit]:
-        file_system, folder = hadoop_path(self.spark, f"{self.path}/_commits")
-        found = file_system.listStatus(folder) if file_system.exists(folder) else []
-        # Commits are only ever added, so the same number means the same commits.
-        if len(found) != len(self._known_commits):
-            names = sorted(status.getPath().getName() for status in found)
-            self._known_commits = [Commit(*name.split(".", 3)) for name in names]
-        return self._known_commits
+        while True:
+            known = self._known_commits
+            file_system, folder = hadoop_path(self.spark, self._commit_folder(len(known)))
+            found = file_system.listStatus(folder) if file_system.exists(folder) else []
+            # Commits are only ever added, so the same number means the same commits.
+            n_read = len(known) % _COMMITS_PER_FOLDER
+            if len(found) <= n_read:
+                return known
+            names = sorted(status.getPath().getName() for status in found)[n_read:]
+            self._known_commits = known + [Commit(*name.split(".", 3)) for name in names]
+
+    def _commit_folder(self, number: int) -> str:
+        return f"{self.path}/_commits{number // _COMMITS_PER_FOLDER or ''}"
 
     def _current_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The last full copy, if there is one, and the changes since."""
@@ -146,6 +148,27 @@ class BatchTable:
                 changes.append(commit)
         return full, changes
 
+    def _merge(self, changes: list[Commit]) -> DataFrame:
+        """The rows of the changes. In a table with keys, only the latest of each key."""
+        if not self.keys:
+            return self._load(changes)
+        numbered = (
+            self._load([commit]).withColumn("_number", F.lit(int(commit.number)))
+            for commit in changes
+        )
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        return (
+            reduce(DataFrame.union, numbered)
+            .groupBy(*self.keys)
+            .agg(F.max_by(values, "_number").alias("_row"))
+            .select(*self.keys, "_row.*")
+            .select(self.schema.names)
+        )
+
+    def _size(self, commits: list[Commit]) -> int:
+        folders = (hadoop_path(self.spark, f"{self.path}/{commit.folder}") for commit in commits)
+        return sum(system.getContentSummary(folder).getLength() for system, folder in folders)
+
     def _load(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return self.spark.range(0).limit(0).to(self.schema)

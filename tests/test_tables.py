@@ -13,6 +13,7 @@ from seqlake.sinks.stored_catalog import StoredCatalog
 from seqlake.sinks.tables import BatchTable
 from seqlake.sources.machine_types import BUILT_IN
 from tests.awkward import START
+from tests.by_hand import md5
 from tests.compare import rows_of
 from tests.samples import frame
 
@@ -58,6 +59,35 @@ def test_appends_do_not_rewrite_the_older_rows(spark, tmp_path):
     assert rows_of(table.read()) == [(batch,) for batch in range(7)]
 
 
+def test_a_table_is_copied_only_once_its_upserts_are_as_large(spark, tmp_path):
+    def upsert(batch: int, n_rows: int) -> set[str]:
+        value = F.md5(F.concat_ws(" ", F.lit(batch), "key"))
+        keys = spark.range(n_rows, numPartitions=1).toDF("key")
+        table.add(keys.withColumn("value", value), batch)
+        expected.update({key: md5(f"{batch} {key}".encode()) for key in range(n_rows)})
+        assert {key: value for value, key in table.read().collect()} == expected
+        return set(table.read().inputFiles())
+
+    table, expected = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2), {}
+    upsert(0, 2000)
+    (full_copy,) = upsert(1, 9)
+    for batch, n_folders in zip(range(2, 7), (2, 2, 3, 2, 3)):
+        files = upsert(batch, 9 - batch)
+        assert full_copy in files and len(files) == n_folders
+    assert len(files := upsert(7, 2001)) == 1 and full_copy not in files
+
+
+def test_commits_go_on_in_further_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seqlake.sinks.tables._COMMITS_PER_FOLDER", 2)
+    writer, follower, newcomer = (BatchTable(spark, str(tmp_path), "id bigint") for _ in range(3))
+    for batch in range(5):
+        writer.add(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert follower.has(batch) and not follower.has(batch + 1)
+    newcomer.add(spark.range(9), 0)
+    assert rows_of(newcomer.read()) == [(batch,) for batch in range(5)]
+    assert len(list(tmp_path.glob("_commits*"))) == 3
+
+
 def test_a_stop_during_a_write_leaves_the_previous_table(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.add(frame(spark, [("old", 1)], SCHEMA), 0)
