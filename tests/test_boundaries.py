@@ -156,3 +156,105 @@ def test_archives_are_linked_in_chains_but_not_by_empty_files(run):
     ]
     found = run("group_linked_archives", "*", manifest_files=manifests)
     assert found == [(f"/{name}_L001", "/a_L001", 3) for name in "abc"]
+
+
+def test_companion_sizes_are_fitted_per_role(run):
+    # Two R2 files lie on a parabola. The I1 files have R1 files of one size, and so a flat line.
+    sizes = {"R1": [10, 10, 100], "R2": [0, 100, 10_000], "I1": [4, 25, 0], "I2": [0, 0, 0, 7]}
+    files = [(role, *file) for role in sizes for file in enumerate(sizes[role], start=1)]
+    assert run(
+        "fit_companion_sizes",
+        "*",
+        store_files=[(path(role, lane), True, size) for role, lane, size in files],
+        fastq_heads=[(path(role, lane), header(role[1], lane)) for role, lane, _ in files],
+    ) == [
+        (path("I1", 1), 4, 10, pytest.approx(10), True),
+        (path("I1", 2), 25, 10, pytest.approx(10), False),
+        (path("R2", 2), 100, 10, pytest.approx(100), False),
+        (path("R2", 3), 10_000, 100, pytest.approx(10_000), False),
+    ]
+
+
+def test_a_forecast_counts_empty_months_and_never_shrinks(run):
+    added = {"/gap": {7: 30, 9: 60}, "/new": {9: 5}, "/old": {7: 90}}
+    listing = [
+        (f"{dest}/{RUN}_L001/{month}", True, size, None, START.replace(month=month))
+        for dest, sizes in added.items()
+        for month, size in sizes.items()
+    ]
+    found = run("forecast_archive_growth", "*", store_files=listing)
+    assert len(found) == 36
+    assert [row for row in found if row[1] in ("2025-10", "2026-09")] == [
+        ("/gap", "2025-10", pytest.approx(60), pytest.approx(150)),
+        ("/gap", "2026-09", pytest.approx(225), pytest.approx(1800)),
+        ("/new", "2025-10", 5, 10),
+        ("/new", "2026-09", 5, 65),
+        ("/old", "2025-10", 0, 90),
+        ("/old", "2026-09", 0, 90),
+    ]
+
+
+def test_a_lane_is_complete_once_each_file_has_been_large(run):
+    changes = [
+        (path("R1"), "written", None),
+        *((path(role), "written", LARGE) for role in ("R1", "R2", "I1")),
+        (path("R1"), "deleted", None),
+        (path("I2"), "written", LARGE),
+        (path("I2"), "written", LARGE + 1),
+        (path("R1", 2), "written", LARGE - 1),
+        (path("I1", 2), "written", LARGE),
+        (path("R2", 2), "touched", LARGE),
+        (path("R1", 9), "written", LARGE),
+    ]
+    times = [START + timedelta(hours=hour) for hour in range(len(changes))]
+    # The feed delivers the changes in reverse.
+    events = [(n, times[n], times[~n] + timedelta(days=9), *c) for n, c in enumerate(changes)]
+    hour = [time.replace(tzinfo=None) for time in times]
+    assert run("stream_read_set_completion", "*", file_events=events * 2) == [
+        (f"/seq/{RUN}", "1", hour[0], hour[5], ""),
+        (f"/seq/{RUN}", "2", hour[7], None, "R1,R2,I2"),
+    ]
+
+
+def test_misfiled_files_tangle_runs_in_chains(run):
+    other = f"/seq/{RUN.replace('0042', '0007')}/{fastq_name('R1')}"
+    runs = {path("R1"): 100, path("I1"): 100, path("R1", 2): 42, other: 100}
+    found = run(
+        "group_mixed_up_runs",
+        "*",
+        store_files=[(file, True, LARGE) for file in runs],
+        fastq_heads=[(file, header(run=number)) for file, number in runs.items()],
+    )
+    labels = [f"M70001_{number}_000000007-QX1ZB" for number in (100, 42, 7)]
+    assert found == [(label, labels[0], 3, 3) for label in labels]
+
+
+def test_headers_are_held_against_the_first_that_parses(run):
+    headers = [None, header(), header(lane=2), header(lane=2, run="042"), header(2)]
+    reads = [("/f", "joined", 10 * n, line) for n, line in enumerate(headers, 1)]
+    assert run("check_all_headers", "*", fastq_reads=[*reads, *reads, ("/f", "odd", 1, "x")]) == [
+        ("/f", "joined", LABEL, 5, 1, 1, 1, 30),
+        ("/f", "odd", None, 1, 1, 0, 0, None),
+    ]
+
+
+def test_reads_repeat_by_their_id_alone(run):
+    headers = {"/a": ["@1 x", "\t@1 y", "@2", "3", None], "/b": ["@2\r", "3"], "/c": ["@4"]}
+    name = fastq_name("R1")
+    reads = [(f, name, n, line) for f in headers for n, line in enumerate(headers[f], 1)]
+    reads += [("/b", fastq_name("R2"), 1, "@4")]
+    found = run("find_repeated_reads", "*", fastq_reads=reads * 2)
+    assert found == [("/a", name, 2, 1, 1), ("/b", name, 1, 0, 1)]
+
+
+def test_reads_and_barcodes_are_counted_per_lane(run):
+    records = [(header(barcode=barcode), "AC") for barcode in ("aaa", "TTT", "TTT", "CCC", "AA")]
+    records += [(header(barcode="").replace(":N:0:", flags), None) for flags in (":Y:00:", ":y:2:")]
+    reads = [("/f", fastq_name("R1"), n, *record) for n, record in enumerate(records, 1)]
+    reads += [("/f", fastq_name("R2"), 1, header(2), "A"), ("/f", fastq_name("R1"), 9, "x", "A")]
+    assert run("lane_read_counts", "*", fastq_reads=reads * 2) == [(LABEL, 7, 1, 1, 4, 10)]
+    assert run("top_barcodes", "*") == [
+        (LABEL, 1, "TTT", 2, 0.5),
+        (LABEL, 2, "CCC", 1, 0.25),
+        (LABEL, 3, "aaa", 1, 0.25),
+    ]
