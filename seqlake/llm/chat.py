@@ -8,7 +8,6 @@ decoded conversation unambiguous.
 
 import hashlib
 import json
-import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -20,16 +19,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seqlake.llm.arrays import offsets_of, ranges, slices
-from seqlake.llm.tokenizing import Encoder, read_tokenizer
+from seqlake.llm.tokenizing import Decoder, Encoder, read_tokenizer
+from seqlake.operators.prefilter import KeyFilter
 from seqlake.operators.skew import lookup_small, over_preceding
 from seqlake.storage import map_batches, map_rows
 from seqlake.workspace import materialize
 
 MARKERS = ("<turn>", "<say>", "</turn>")
 
-_PARTS_SCHEMA = "conv_id bigint, position bigint, ids array<int>, loss_mask array<boolean>"
+_MARKER_CHARS = len("".join(MARKERS))
+_PLACE = ["conv_id", "position", "is_short"]
+_PLACE_SCHEMA = "conv_id bigint, position bigint, is_short boolean"
+_PARTS_SCHEMA = f"{_PLACE_SCHEMA}, ids array<int>, loss_mask array<boolean>"
 _DECODED_SCHEMA = (
-    "conv_id bigint, position bigint, role string, text string, loss_text string, formatted string"
+    f"{_PLACE_SCHEMA}, turns array<struct<role: string, text: string, loss_text: string>>"
 )
 _DIGESTS_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -65,8 +68,8 @@ class ChatTemplate:
         return text
 
     @staticmethod
-    def unescape(text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+    def unescape(text: Column) -> Column:
+        return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
 def format_conversations(
@@ -74,15 +77,16 @@ def format_conversations(
 ) -> DataFrame:
     """The `ids` and the `loss_mask` of each conversation, from rows of `conv_id, turn, role, text`.
 
-    A conversation is one row, with `position` 0. A very long one goes on in further rows of whole
-    turns, about `part_bytes` of text each, whose `position` counts the turns before them. So it
-    never has to fit into one task. The texts are shuffled once, before they become tokens.
+    A conversation of less than `part_bytes` `is_short`, and is one row with `position` 0. A longer
+    one goes on in further rows of whole turns, about `part_bytes` each, whose `position` counts the
+    turns before them. So it never has to fit into one task. The texts are shuffled once, before
+    they become tokens. `turns` is read three times and should be a stored table.
 
     A null role or text is empty, and the rows with a null `conv_id` are one conversation. Null
     turns come last, equal turns are ordered by a hash of their content, and repeated rows stay.
     """
+    sizes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in ("role", "text"))
     segments = turns.select(
-        F.monotonically_increasing_id().alias("row"),
         "conv_id",
         F.struct(
             F.col("turn").isNull().alias("is_last"), "turn", F.xxhash64("role", "text").alias("tie")
@@ -90,27 +94,20 @@ def format_conversations(
         template.escape(F.col("role")).alias("role"),
         template.escape(F.col("text")).alias("text"),
         F.col("role").isin(template.trained_roles).eqNullSafe(True).alias("is_trained"),
+        (sum(sizes) + _MARKER_CHARS).alias("size"),
     )
-    size = F.octet_length("role") + F.octet_length("text") + len("".join(MARKERS))
-    segments = materialize(segments.withColumn("size", size))
-    counted = over_preceding(
-        segments.select("row", F.array("conv_id").alias("conversation"), "order", "size"),
-        "conversation",
-        ["order", "row"],
-        position=(F.sum, F.lit(1)),
-        bytes_before=(F.sum, F.col("size")),
-    )
-    part = F.floor(F.col("bytes_before") / part_bytes).alias("part")
-    overflow = materialize(counted.select("row", "position", part).where("part > 0"))
+    size = F.sum("size").alias("size")
+    long = segments.groupBy("conv_id").agg(size).where(F.col("size") >= part_bytes)
+    # A short conversation that passes the filter by chance still comes out as one part.
+    may_be_long = KeyFilter(materialize(long.select("conv_id"))).might_hold("conv_id")
     in_order = F.sort_array(F.collect_list(F.struct("order", "role", "text", "is_trained")))
     parts = (
-        lookup_small(segments, overflow, ["row"])
+        _number_parts(segments.where(may_be_long), part_bytes)
+        .unionByName(segments.where(~may_be_long), allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(
-            F.coalesce(F.min("position"), F.lit(0)).alias("position"),
-            F.sum("size").alias("size"),
-            in_order.alias("turns"),
-        )
+        .agg(F.min("position").alias("position"), size, in_order.alias("turns"))
+        .fillna(0, ["position"])
+        .withColumn("is_short", F.col("part").isNull() & (F.col("size") < part_bytes))
     )
     return map_batches(parts, _encode_parts, _PARTS_SCHEMA, template)
 
@@ -121,32 +118,79 @@ def read_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     `role`, `text` and the `loss_text` under the mask are unescaped; `formatted` is the turn as the
     model sees it.
     """
-    parts = formatted.select("conv_id", "position", "ids", "loss_mask")
-    return map_batches(parts, _decode_turns, _DECODED_SCHEMA, template)
+    turn, (opening, say, closing) = F.col("turn"), map(F.lit, MARKERS)
+    turns = _decoded(formatted, template).select(*_PLACE, F.posexplode("turns").alias("n", "turn"))
+    return turns.select(
+        "conv_id",
+        (F.col("position") + F.col("n")).alias("position"),
+        *(template.unescape(turn[name]).alias(name) for name in ("role", "text", "loss_text")),
+        F.concat(opening, turn["role"], say, turn["text"], closing).alias("formatted"),
+    )
 
 
-def digest_conversations(turns: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests per conversation of `read_turns`, to hold against the source.
+def digest_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Counts and SHA-256 digests of each conversation as decoded, to hold against the source.
 
-    `turns_sha256` covers role, line feed, text and line feed of each turn. A digest cannot be
-    split, so a conversation's turns stream through one task, which holds only a batch of them.
+    `turns_sha256` covers role, line feed, text and line feed of each turn. A short conversation is
+    digested where it lies. A digest cannot be split, so the parts of a long one stream through one
+    task, which holds only a batch of them.
     """
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    n_chars = F.aggregate(
+        "turns",
+        F.lit(0).cast("bigint"),
+        lambda n, turn: n + F.length(turn.role) + F.length(turn.text) + _MARKER_CHARS,
+    )
+    parts = _decoded(formatted, template).select(
+        *_PLACE,
+        F.size("turns").cast("bigint").alias("n_turns"),
+        n_chars.alias("formatted_chars"),
+        template.unescape(F.array_join(lines, "")).alias("transcript"),
+        template.unescape(F.array_join("turns.loss_text", "")).alias("loss_text"),
+    )
+    digests = {
+        "turns_sha256": F.sha2("transcript", 256),
+        "loss_sha256": F.sha2("loss_text", 256),
+        "loss_chars": F.length("loss_text").cast("bigint"),
+    }
+    texts = {name: F.when(~F.col("is_short"), F.col(name)) for name in ("transcript", "loss_text")}
+    parts = materialize(parts.withColumns(digests | texts))
+    long = parts.where("not is_short").repartition("conv_id")
+    long = map_rows(long.sortWithinPartitions("conv_id", "position"), _digest, _DIGESTS_SCHEMA)
+    return long.union(parts.where("is_short").select(long.columns))
+
+
+def _number_parts(segments: DataFrame, part_bytes: int) -> DataFrame:
+    """Add `part` and `position` to the turns beyond the first part, by prefix sums of sizes."""
+    segments = materialize(segments.withColumn("row", F.monotonically_increasing_id()))
+    counted = over_preceding(
+        segments.select("row", F.array("conv_id").alias("conversation"), "order", "size"),
+        "conversation",
+        ["order", "row"],
+        position=(F.sum, F.lit(1)),
+        bytes_before=(F.sum, F.col("size")),
+    )
+    part = F.floor(F.col("bytes_before") / part_bytes).alias("part")
+    overflow = materialize(counted.select("row", "position", part).where("part > 0"))
+    return lookup_small(segments, overflow, ["row"]).drop("row")
+
 
-    def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, conversation in groupby(rows, key=lambda row: row["conv_id"]):
-            whole, under_loss = hashlib.sha256(), hashlib.sha256()
-            result = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for turn in conversation:
-                whole.update(f"{turn['role']}\n{turn['text']}\n".encode())
-                under_loss.update(turn["loss_text"].encode())
-                result["n_turns"] += 1
-                result["loss_chars"] += len(turn["loss_text"])
-                result["formatted_chars"] += turn["n_chars"]
-            yield dict(result, turns_sha256=whole.hexdigest(), loss_sha256=under_loss.hexdigest())
+def _decoded(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The `turns` of each part, still escaped."""
+    parts = formatted.select(*_PLACE, "ids", "loss_mask", F.size("ids").alias("n_ids"))
+    return map_batches(parts, _decode_parts, _DECODED_SCHEMA, template)
 
-    narrow = turns.withColumn("n_chars", F.length("formatted")).drop("formatted")
-    in_order = narrow.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return map_rows(in_order, digest, _DIGESTS_SCHEMA)
+
+def _digest(parts: Iterator[dict]) -> Iterator[dict]:
+    for conv_id, conversation in groupby(parts, key=lambda part: part["conv_id"]):
+        whole, under_loss = hashlib.sha256(), hashlib.sha256()
+        counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+        for part in conversation:
+            whole.update(part["transcript"].encode())
+            under_loss.update(part["loss_text"].encode())
+            counts = {name: count + part[name] for name, count in counts.items()}
+        digests = {"turns_sha256": whole.hexdigest(), "loss_sha256": under_loss.hexdigest()}
+        yield {"conv_id": conv_id} | counts | digests
 
 
 def _encode_parts(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[dict]:
@@ -170,35 +214,27 @@ def _encode_parts(batches: Iterator[pa.RecordBatch], template: ChatTemplate) ->
         steps[says[trained] + 1] += 1
         steps[closes[trained] + template.trains_end] -= 1
         edges = offsets[offsets_of(pc.list_value_length(batch["turns"]).to_numpy())]
-        yield {
-            "conv_id": batch["conv_id"],
-            "position": batch["position"],
+        yield {name: batch[name] for name in _PLACE} | {
             "ids": pa.ListArray.from_arrays(edges, ids),
             "loss_mask": pa.ListArray.from_arrays(edges, np.cumsum(steps[:-1]) > 0),
         }
 
 
-def _decode_turns(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[dict]:
-    tokenizer = None
-
-    def decode(some: np.ndarray) -> str:
-        return tokenizer.decode(some[some < template.open_id].tolist(), skip_special_tokens=False)
-
-    for batch in batches:
-        tokenizer = tokenizer or Tokenizer.from_str(template.definition)
+def _decode_parts(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[dict]:
+    decoder = None
+    for batch in slices(batches, "n_ids", 1 << 20):
+        decoder = decoder or Decoder(template.definition)
         ids = batch["ids"].flatten().to_numpy()
+        is_marker = ids >= template.open_id
+        opens, says, closes = np.flatnonzero(is_marker).reshape(-1, len(MARKERS)).T
         mask = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
-        offsets = offsets_of(pc.list_value_length(batch["ids"]).to_numpy())
-        opens, says, closes = np.flatnonzero(ids >= template.open_id).reshape(-1, len(MARKERS)).T
-        part = np.searchsorted(offsets, opens, side="right") - 1
-        roles = [decode(ids[start:end]) for start, end in zip(opens, says)]
-        texts = [decode(ids[start:end]) for start, end in zip(says, closes)]
-        masked = (decode(ids[start:end][mask[start:end]]) for start, end in zip(opens, closes))
-        yield {
-            "conv_id": batch["conv_id"].take(part),
-            "position": batch["position"].to_numpy()[part] + ranges(0, np.bincount(part)),
-            "role": [*map(template.unescape, roles)],
-            "text": [*map(template.unescape, texts)],
-            "loss_text": [*map(template.unescape, masked)],
-            "formatted": [*map("{}".join(MARKERS).format, roles, texts)],
+        places = {
+            "role": ranges(opens + 1, says - opens - 1),
+            "text": ranges(says + 1, closes - says - 1),
+            "loss_text": np.flatnonzero(mask & ~is_marker),
         }
+        turn_edges = np.append(opens, len(ids))
+        fields = [decoder.decode(ids[at], at.searchsorted(turn_edges)) for at in places.values()]
+        edges = opens.searchsorted(offsets_of(batch["n_ids"].to_numpy()))
+        turns = pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(fields, list(places)))
+        yield {name: batch[name] for name in _PLACE} | {"turns": turns}

@@ -1,8 +1,8 @@
-"""Loading a tokenizer and encoding batches of texts with it."""
+"""Loading a tokenizer, and encoding and decoding batches of texts with it."""
 
 import json
 import os
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +91,43 @@ class Encoder:
         return np.concatenate(parts), offsets_of(lengths)
 
 
+class Decoder:
+    """Inside a task: the texts that `Encoder` made ids of.
+
+    The tokens of a byte-level BPE only have to be strung together, which Arrow does in one step.
+    """
+
+    def __init__(self, definition: str):
+        self._tokens = _byte_tokens(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition) if self._tokens is None else None
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+        """One text for each run of `ids` between two `offsets`."""
+        if self._tokens is None:
+            runs = (ids[start:end].tolist() for start, end in pairwise(offsets))
+            texts = [self._tokenizer.decode(run, skip_special_tokens=False) for run in runs]
+            return pa.array(texts, pa.string())
+        data, token_offsets = flat_bytes(self._tokens.take(ids))
+        return binary_array(data, token_offsets[offsets]).cast(pa.string())
+
+
+def _byte_tokens(definition: dict) -> pa.Array | None:
+    """The content of each id, if this is a byte-level BPE.
+
+    Its vocabulary spells a visible Latin-1 byte as itself, and numbers the others from U+0100 on.
+    """
+    model = definition["model"]
+    if ((definition["decoder"] or {}).get("type"), model["type"]) != ("ByteLevel", "BPE"):
+        return None
+    invisible = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    to_byte = dict(enumerate(invisible, start=0x100))
+    tokens = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    for token, number in model["vocab"].items():
+        if number not in tokens:
+            tokens[number] = token.translate(to_byte).encode("latin-1")
+    return pa.array([tokens.get(n, b"") for n in range(max(tokens) + 1)], pa.large_binary())
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each offset into UTF-8: whether a space or line feed follows what is surely no space.
 

@@ -1,11 +1,15 @@
 import hashlib
+import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from seqlake.llm import chat
+from seqlake.llm.arrays import offsets_of
 from seqlake.llm.tables import SCHEMAS
+from seqlake.llm.tokenizing import Decoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, given, prose, table
 
 # Chat turns that are made up to attack the template.
@@ -42,7 +46,7 @@ def test_ids_and_mask_by_hand(spark, trains_end):
         ids += [*header, *body, 50259]
         is_trained = role == "assistant"
         mask += [False] * len(header) + [is_trained] * len(body) + [is_trained and trains_end]
-    assert found == (1, 0, ids, mask)
+    assert found == (1, 0, True, ids, mask)
 
 
 def test_round_trip(spark, template, given_tables):
@@ -66,9 +70,36 @@ def test_round_trip(spark, template, given_tables):
         loss = "".join(text or "" for _, _, role, text in own if role == "assistant")
         expected.add((conv_id, len(own), sha256(whole), len(loss), sha256(loss), length))
     assert lengths.keys() == {row[0] for row in rows}
-    assert set(chat.digest_conversations(turns).collect()) == expected
+    assert set(chat.digest_conversations(formatted, template).collect()) == expected
 
 
 def test_empty_table(spark, template):
     formatted = chat.format_conversations(conversations(spark, []), template)
-    assert chat.digest_conversations(chat.read_turns(formatted, template)).isEmpty()
+    assert chat.read_turns(formatted, template).isEmpty()
+    assert chat.digest_conversations(formatted, template).isEmpty()
+
+
+def test_parts_begin_where_the_bytes_before_them_fill_one(spark, template):
+    # Made-up turns of 25 bytes each with their markers, and one of 24.
+    rows = [(n_turns, turn, "user", "abc") for n_turns in (2, 3) for turn in range(n_turns)]
+    rows += [(1, 0, "user", "abc"), (1, 1, "user", "ab")]
+    formatted = chat.format_conversations(conversations(spark, rows), template, part_bytes=50)
+    assert sorted(formatted.select("conv_id", "position", "is_short").collect()) == [
+        (1, 0, True),
+        (2, 0, False),
+        (3, 0, False),
+        (3, 2, False),
+    ]
+    positions = chat.read_turns(formatted, template).select("conv_id", "position")
+    assert sorted(positions.collect()) == sorted(row[:2] for row in rows)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_decoding_agrees_with_the_tokenizer(name):
+    definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    tokenizer = Tokenizer.from_str(definition)
+    texts = [*FORGERIES, *(text or "" for text in ODD_TEXTS), "".join(map(chr, range(0x900)))]
+    runs = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, offsets = np.array([n for run in runs for n in run]), offsets_of([*map(len, runs)])
+    expected = tokenizer.decode_batch(runs, skip_special_tokens=False)
+    assert Decoder(definition).decode(ids, offsets).to_pylist() == expected
