@@ -6,5 +6,6 @@ Nothing else in seqlake depends on this subpackage. All its operators follow the
 - Repeated rows and ids are separate documents, and a null id is carried through.
 - An empty table gives an empty result.
 - A result column replaces an input column of its name. No other extra column has any effect.
-- Whatever is read twice is first written below `spark.checkpoint.dir`, to outlive its executor.
+- An input may be read more than once, and should be a stored table.
+- Intermediate tables are written below `spark.checkpoint.dir`, to outlive their executors.
 """
