@@ -123,17 +123,27 @@ def judge(
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
-    """The exact probability of at most `k` successes in `n` trials, summed in log space."""
+    """The probability of at most `k` successes in `n` trials, as the sum of its exact terms.
+
+    Terms that lie over ten standard deviations and 50 places from the largest cannot change a
+    double. So the work and the memory of a row grow only with the square root of `n`.
+    """
+
+    def add_term(total: Column, i: Column) -> Column:
+        log_choices = _log_factorial(n) - _log_factorial(n - i) - _log_factorial(i)
+        return total + F.exp(log_choices + i * math.log(p) + (n - i) * math.log1p(-p))
+
+    largest, reach = F.least(k, F.floor((n + 1) * p)), F.ceil(10 * F.sqrt(n * p * (1 - p))) + 50
+    successes = F.sequence(F.greatest(largest - reach, F.lit(0)), F.least(largest + reach, k))
+    return F.least(F.aggregate(successes, F.lit(0.0), add_term), F.lit(1.0))
 
-    def add_term(state: Column, i: Column) -> Column:
-        term = state["term"] + F.ln((n - i + 1) / i) + math.log(p / (1 - p))
-        total = F.greatest(term, state["total"]) + F.log1p(F.exp(-F.abs(term - state["total"])))
-        return F.struct(term.alias("term"), total.alias("total"))
 
-    none = n * math.log1p(-p)
-    first = F.struct(none.alias("term"), none.alias("total"))
-    summed = F.aggregate(F.sequence(F.lit(1), k), first, add_term)["total"]
-    return F.exp(F.when(k > 0, summed).otherwise(none))
+def _log_factorial(n: Column) -> Column:
+    """Beyond 20, where a factorial overflows, Stirling's series is as precise as a double."""
+    x = n.cast("double")
+    correction = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / x**2) / x**2) / x**2) / x
+    series = (x + 0.5) * F.ln(x) - x + math.log(2 * math.pi) / 2 + correction
+    return F.when(n > 20, series).otherwise(F.ln(F.factorial(n.cast("int"))))
 
 
 def _tally_holdouts(

@@ -43,13 +43,21 @@ def test_measures_equal_those_by_hand(spark):
 
 
 def test_binomial_tail_is_exact(spark):
-    cases = [(0, 0), (0, 86), (3, 100), (100, 100), (900, 20_000)]
+    cases = [(0, 0), (0, 86), (3, 100), (100, 100), (900, 20_000), (2, 21), (21, 42), (400, 20_000)]
     tails = table(spark, "k bigint, n bigint", cases).select(
         quality.binomial_tail(F.col("k"), F.col("n"), 0.05)
     )
     for (k, n), (found,) in zip(cases, tails.collect()):
         exact = Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)
-        assert found == pytest.approx(float(exact), rel=1e-9)
+        assert found == pytest.approx(float(exact), rel=1e-9, abs=0)
+
+
+def test_binomial_tail_takes_more_trials_than_an_array_has_places(spark):
+    n = 5_000_000_001
+    tails = table(spark, "k bigint, n bigint", [(n // 4, n), (n // 2, n), (n, n)]).select(
+        quality.binomial_tail(F.col("k"), F.col("n"), 0.5)
+    )
+    assert [found for (found,) in tails.collect()] == pytest.approx([0, 0.5, 1], rel=1e-4)
 
 
 def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
