@@ -96,16 +96,23 @@ class ChangesAfterRequest(StreamJob):
                 own = offered.dropna(subset=[key, "slot"]).dropDuplicates([key])
                 table.add(table.unseen(own, key, among=is_near), batch_id)
         requests, changes = (t.read().where(is_near) for t in (self._requests, self._changes))
-        of_new_requests = self._pairs(self._requests.read_batch(batch_id), changes)
+        of_new_requests = changes_after(self._requests.read_batch(batch_id), changes, self.within)
         earlier = requests.where(F.col("batch_id") < batch_id)
-        of_earlier_requests = self._pairs(earlier, self._changes.read_batch(batch_id))
-        self._alerts.add(of_new_requests.union(of_earlier_requests), batch_id)
-
-    def _pairs(self, requests: DataFrame, changes: DataFrame) -> DataFrame:
-        asked_at, changed_at = F.col("submitted_at"), F.col("event_time")
-        return (
-            requests.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-            .join(changes, ["file_path", "slot"])
-            .where((changed_at > asked_at) & ~dates.longer_than(self.within, asked_at, changed_at))
-            .select(self._alerts.schema.names)
-        )
+        of_earlier = changes_after(earlier, self._changes.read_batch(batch_id), self.within)
+        columns = self._alerts.schema.names
+        alerts = of_new_requests.select(columns).union(of_earlier.select(columns))
+        self._alerts.add(alerts, batch_id)
+
+
+def changes_after(requests: DataFrame, changes: DataFrame, within: timedelta) -> DataFrame:
+    """Join each request to the changes of its `file_path` that follow `within` some time.
+
+    Both sides have a `slot` of time that is at least so long. Adaptive execution splits the rows
+    of a busy path.
+    """
+    asked_at, changed_at = F.col("submitted_at"), F.col("event_time")
+    return (
+        requests.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+        .join(changes, ["file_path", "slot"])
+        .where((changed_at > asked_at) & ~dates.longer_than(within, asked_at, changed_at))
+    )
