@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_SMALL_CODES = 1 << 15
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each run starts, followed by the end of the last."""
@@ -48,6 +50,30 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def flat_values(runs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `binary_array` was given."""
+    data, offsets = flat_bytes(runs)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def pack_codes(codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of numbers below 2^30 in 16-bit units. From 2^15 on, a marked unit leads the number."""
+    large = np.flatnonzero(codes >= _SMALL_CODES)
+    leads = _SMALL_CODES + codes[large] // _SMALL_CODES
+    units = np.insert((codes & (_SMALL_CODES - 1)).astype(np.uint16), large, leads)
+    return binary_array(units, offsets + np.searchsorted(large, offsets))
+
+
+def unpack_codes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and offsets that `pack_codes` was given."""
+    units, offsets = flat_values(runs, np.uint16)
+    leads = np.flatnonzero(units >= _SMALL_CODES)
+    codes = np.delete(units, leads).astype(np.intp)
+    high = units[leads].astype(np.intp) - _SMALL_CODES
+    codes[leads - np.arange(len(leads))] += high * _SMALL_CODES
+    return codes, offsets - np.searchsorted(leads, offsets)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 8 << 20
 ) -> Iterator[pa.RecordBatch]:

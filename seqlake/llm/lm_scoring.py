@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlake.llm.arrays import binary_array, flat_bytes, offsets_of, slices
+from seqlake.llm.arrays import (
+    binary_array,
+    flat_values,
+    offsets_of,
+    pack_codes,
+    slices,
+    unpack_codes,
+)
 from seqlake.llm.hmm import Hmm
 from seqlake.llm.texts import split_words
 from seqlake.storage import map_batches
@@ -91,15 +98,18 @@ def _code_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
     """Number the words within each block of texts, so that a block asks for a word only once.
 
     A block has a row for each text with its `codes`, and one for each word with its `code` and its
-    `count` in the training texts. The end is the empty word.
+    `count` in the training texts. The end is the empty word. The commoner a word, the smaller its
+    code, so that most tokens are stored and shuffled in two bytes.
     """
     for batch in slices(batches, "text", block_bytes):
         words, lengths = split_words(pc.ascii_lower(batch["text"]))
         vocabulary = pa.concat_arrays([words.dictionary, pa.array([""], words.dictionary.type)])
         codes = np.insert(words.indices.to_numpy(), np.cumsum(lengths), len(words.dictionary))
+        commonest_first = np.argsort(-np.bincount(codes), kind="stable")
+        vocabulary, codes = vocabulary.take(commonest_first), np.argsort(commonest_first)[codes]
         is_held_out = np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), lengths + 1)
         counts = np.bincount(codes[~is_held_out], minlength=len(vocabulary))
-        of_texts = batch["doc_id"], batch["held_out"], binary_array(codes, offsets_of(lengths + 1))
+        of_texts = batch["doc_id"], batch["held_out"], pack_codes(codes, offsets_of(lengths + 1))
         of_words = np.arange(len(vocabulary)), vocabulary, counts
         for names, values in ((_TEXT_COLUMNS, of_texts), (_WORD_COLUMNS, of_words)):
             n_rows = len(values[0])
@@ -128,7 +138,7 @@ def _encode(
         words = words.sort_by("code")
         count, key = words["count"].to_numpy(), words["symbol"].to_numpy()
         symbol = np.searchsorted(keys, key).astype(np.uint16)
-        codes, offsets = _unpack(texts["codes"].combine_chunks(), np.int32)
+        codes, offsets = unpack_codes(texts["codes"].combine_chunks())
         is_shared = (key >= 0) & (key < _END)
         share = np.where(is_shared, (count + 1) / (n_tokens + n_words + 1)[symbol], 1)
         unigram = (count + 1) / (n_tokens.sum() + n_words.sum() + 1)
@@ -173,7 +183,7 @@ def _corpus_counts(entries: DataFrame, max_frequent_words: int) -> DataFrame:
 def _expect_counts(batches: Iterator[pa.RecordBatch], model: Hmm) -> Iterator[dict]:
     counts = np.zeros(1)
     for batch in slices(batches, "symbols"):
-        symbols, offsets = _unpack(batch["symbols"], np.uint16)
+        symbols, offsets = flat_values(batch["symbols"], np.uint16)
         counts = counts + model.expected_counts(symbols, np.diff(offsets)).ravel()
     cells = np.flatnonzero(counts)
     yield {"cell": cells, "count": counts[cells]}
@@ -181,12 +191,7 @@ def _expect_counts(batches: Iterator[pa.RecordBatch], model: Hmm) -> Iterator[di
 
 def _score_texts(batches: Iterator[pa.RecordBatch], model: Hmm) -> Iterator[dict]:
     for batch in slices(batches, "symbols"):
-        symbols, offsets = _unpack(batch["symbols"], np.uint16)
+        symbols, offsets = flat_values(batch["symbols"], np.uint16)
         of_symbols = model.log10_likelihoods(symbols, np.diff(offsets))
         columns = dict(zip(batch.column_names, batch.columns))
         yield columns | {"score": of_symbols + batch["within_symbols"].to_numpy()}
-
-
-def _unpack(sequences: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(sequences)
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize

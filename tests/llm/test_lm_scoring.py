@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqlake.llm import queries
+from seqlake.llm.arrays import offsets_of, pack_codes, unpack_codes
 from seqlake.llm.hmm import Hmm
 from seqlake.llm.lm_scoring import score_documents
 from tests.compare import in_order
@@ -73,6 +74,23 @@ def test_long_sequences_neither_underflow_nor_lose_their_state():
     assert emitted == pytest.approx(np.bincount(flat(sequences)[0]))
 
 
+def test_codes_come_back_from_any_rows_of_their_packed_form():
+    runs = [[2**15, 0, 2**15 - 1], [], [2**30 - 1, 2**16, 2**15 + 1], [7], [2**15]]
+    codes = np.array([code for run in runs for code in run])
+    packed = pack_codes(codes, offsets_of([*map(len, runs)]))
+    assert [len(run) for run in packed.to_pylist()] == [8, 0, 12, 2, 4]
+    for first in range(len(runs)):
+        found, offsets = unpack_codes(packed[first:])
+        assert [found[start:end].tolist() for start, end in pairwise(offsets)] == runs[first:]
+
+
+def test_a_block_may_have_more_words_than_two_bytes_can_number(spark):
+    texts = [" ".join(f"w{n}" for n in range(0, 70_000, step)) for step in (1, 7, 11)]
+    rows = [(1, texts[0], False), (2, texts[1], False), (-1, f"{texts[2]} unseen", True)]
+    corpus = documents(spark, [row[:2] for row in rows])
+    assert_base_scores(score_documents(corpus, F.col("doc_id") < 0, n_iterations=1).collect(), rows)
+
+
 def test_training_learns_order_and_counts_every_odd_row(spark):
     draw = random.Random(1)
     texts = [prose(n, 200, "ab" if n % 2 else "YZ") for n in range(40)]
