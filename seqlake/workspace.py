@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stage_scratch: ContextVar["Scratch | None"] = ContextVar("stage_scratch", default=None)
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The file system and the full path that Spark's own readers and writers would use."""
@@ -43,24 +50,51 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
     return _uri(spark, given) if given else fresh_folder(spark, label)
 
 
-def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None, **options) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing table is an error."""
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where the loss of an executor cannot undo it."""
+    """Compute `rows` once into the shared folder, where the loss of an executor cannot undo it.
+
+    The table lasts until the innermost `stage_lifetime` ends. Outside of one it is never removed,
+    because the DataFrames that a job returns may read it at any later time.
+    """
+    if scratch := _stage_scratch.get():
+        return scratch.keep(rows)
     return write_table(rows, fresh_folder(rows.sparkSession, "stage"), "zstd")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the executors' disks of the shuffles behind tables that have been written since.
+@contextmanager
+def stage_lifetime(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends or fails, every table that this thread materializes in it.
 
-    Spark removes shuffle files once their plan is garbage collected, which it leaves to chance for
-    up to half an hour. A job of several large steps would hold the files of all of them at once.
+    Write or collect the results of jobs inside the block. Their output folders are not affected.
     """
-    spark._jvm.System.gc()
+    with Scratch(spark) as scratch:
+        outer = _stage_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _stage_scratch.reset(outer)
+
+
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as the query ends.
+
+    By default it waits until the plan is garbage collected, so a job of several large steps would
+    hold the files of all of them at once. A session that has the setting keeps its choice.
+    """
+    if is_open := spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 class Scratch:
@@ -82,8 +116,11 @@ class Scratch:
         file_system, path = hadoop_path(self.spark, self.folder)
         file_system.delete(path, True)
 
+    def new_path(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{self.folder}/{uuid.uuid4().hex}", "zstd")
+        return write_table(rows, self.new_path(), "zstd")
 
 
 def _uri(spark: SparkSession, location: str) -> str:
