@@ -103,3 +103,30 @@ def whole_groups(
             if last_group:
                 yield rows.slice(0, last_group)
     yield from held
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches so that all but the last have exactly `n_rows`."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            rows = pa.concat_batches(held)
+            n_whole = len(rows) - len(rows) % n_rows
+            yield from (rows.slice(start, n_rows) for start in range(0, n_whole, n_rows))
+            held = [rows.slice(n_whole)]
+    if any(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def as_one_row(**arrays: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of a single row, each of which holds one flattened array."""
+    return {
+        name: pa.ListArray.from_arrays([0, values.size], values.ravel())
+        for name, values in arrays.items()
+    }
+
+
+def from_one_row(row: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The flattened arrays that `as_one_row` was given."""
+    return {name: row[name].flatten().to_numpy() for name in row.column_names}

@@ -1,92 +1,95 @@
 """A KD-tree for exact maximum inner product search over integer vectors, inside a task."""
 
 import heapq
+from dataclasses import dataclass
 
 import numpy as np
 
-NO_SCORE = -(2**63) + 1
+from seqlake.llm.vectors import MAX_SCORE, NO_SCORE, Leaders, inner_products, squared_norms
 
-# Below this squared norm, products of doubles are exact, and much faster than those of integers.
-_EXACT_IN_DOUBLES = 2.0**52
 # Bounds are computed in doubles, and widened by more than their rounding can amount to.
 _SLACK = 1e-9
 
 
+@dataclass(frozen=True)
 class KdTree:
     """Splits at the median of the widest dimension, with a tight box around each node's points.
 
-    Node `i` has the children `2i + 1` and `2i + 2`.
+    The tree consists of plain arrays, so that it can be stored. Node `i` has the children `2i + 1`
+    and `2i + 2`, its box from `low` to `high`, and the largest of its points' squared `norms`. The
+    `points`, with their `ids` and `rows`, are in the order of the leaves.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 32):
-        self._points = points
-        self._leaves: dict[int, np.ndarray] = {}
-        self._boxes: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
-        self.n_scored = 0
-        coordinates = points.astype(np.float64)
-        norms = _squared_norms(coordinates)
-        pending = [(0, np.arange(len(points)))] if len(points) else []
-        while pending:
-            node, members = pending.pop()
-            low, high = coordinates[members].min(axis=0), coordinates[members].max(axis=0)
-            self._boxes[node] = low, high, norms[members].max()
-            if len(members) <= leaf_size:
-                self._leaves[node] = members
-                continue
-            half = len(members) // 2
-            members = members[np.argpartition(points[members, np.argmax(high - low)], half)]
-            pending += [(2 * node + 1, members[:half]), (2 * node + 2, members[half:])]
-
-    def search(
-        self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` best points of each query that reach its floor, and their scores.
-
-        Ties go to the earlier point, `excluded` names a point to skip for each query, and unused
-        places hold `NO_SCORE`. The queries share one best-first traversal. A node is entered only
-        by those whose bound for it still reaches their k-th score.
+    points: np.ndarray
+    ids: np.ndarray
+    rows: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def build(
+        cls, points: np.ndarray, ids: np.ndarray, rows: np.ndarray, leaf_size: int = 128
+    ) -> "KdTree":
+        n_leaves = 1 << ((len(points) - 1) // leaf_size).bit_length()
+        low, high = np.empty((2, 2 * n_leaves - 1, points.shape[1]))
+        order, norms = np.arange(len(points)), np.empty(len(low))
+        for node in range(len(low)):
+            span = _span(node, len(points))
+            members = points[order[span]]
+            low[node], high[node] = members.min(axis=0), members.max(axis=0)
+            norms[node] = squared_norms(members).max()
+            if node < n_leaves - 1:
+                median = _span(2 * node + 1, len(points)).stop - span.start
+                within = np.argpartition(members[:, np.argmax(high[node] - low[node])], median)
+            else:
+                within = np.argsort(ids[order[span]])
+            order[span] = order[span][within]
+        return cls(points[order], ids[order], rows[order], low, high, norms)
+
+    @classmethod
+    def from_flat(cls, arrays: dict[str, np.ndarray], width: int) -> "KdTree":
+        matrices = {name: arrays[name].reshape(-1, width) for name in ("points", "low", "high")}
+        return cls(**arrays | matrices)
+
+    def search(self, queries: np.ndarray, own_rows: np.ndarray, leaders: Leaders) -> int:
+        """Offer each query the points that can still enter its `leaders`, except for its own row.
+
+        The queries share one best-first traversal. A node is entered only by those whose bound for
+        it reaches their k-th score, from this tree or earlier ones. Returns the scores computed.
         """
-        best = np.zeros((len(queries), k), np.int64)
-        scores, kth = np.full_like(best, NO_SCORE), floors.copy()
-        if not (self._boxes and len(queries)):
-            return best, scores
-        coordinates = queries.astype(np.float64)
-        norms = _squared_norms(coordinates)
-        is_small = max(norms.max(), self._boxes[0][2]) < _EXACT_IN_DOUBLES
-        factors = coordinates if is_small else queries
-        frontier = [(0.0, 0, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        norms, n_scored = squared_norms(queries), 0
+        frontier = [(0.0, 0, np.arange(len(queries)), self._bounds(0, queries, norms))]
         while frontier:
             _, node, active, bounds = heapq.heappop(frontier)
-            if not len(active := active[bounds >= kth[active]]):
+            if not len(active := active[bounds >= leaders.kth[active]]):
                 continue
-            if (members := self._leaves.get(node)) is None:
+            entering = queries[active]
+            if node < len(self.low) // 2:
                 for child in (2 * node + 1, 2 * node + 2):
-                    bounds = self._bounds(child, coordinates[active], norms[active])
+                    bounds = self._bounds(child, entering, norms[active])
                     heapq.heappush(frontier, (-bounds.max(), child, active, bounds))
                 continue
-            found = (factors[active] @ self._points[members].T).astype(np.int64)
-            self.n_scored += found.size
-            found[(members == excluded[active, None]) | (found < kth[active, None])] = NO_SCORE
-            gains = (found > NO_SCORE).any(axis=1)
-            active, found = active[gains], np.hstack([scores[active[gains]], found[gains]])
-            points = np.hstack([best[active], np.tile(members, (len(active), 1))])
-            top = np.lexsort((points, -found))[:, :k]
-            best[active] = np.take_along_axis(points, top, axis=1)
-            scores[active] = np.take_along_axis(found, top, axis=1)
-            kth[active] = np.maximum(kth[active], scores[active, -1])
-        return best, scores
+            leaf = _span(node, len(self.points))
+            scores = inner_products(entering, self.points[leaf])
+            scores[own_rows[active, None] == self.rows[leaf]] = NO_SCORE
+            leaders.offer(active, self.ids[leaf], scores)
+            n_scored += scores.size
+        return n_scored
 
     def _bounds(self, node: int, queries: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """What no point of a node can outscore: its box's best corner, or what its distance allows.
 
         The second follows from `2 q.x = |q|^2 + |x|^2 - |q - x|^2`.
         """
-        low, high, largest_norm = self._boxes[node]
-        by_corner = queries @ low + np.maximum(queries, 0) @ (high - low)
-        distances = _squared_norms(queries - np.minimum(np.maximum(queries, low), high))
-        by_distance = (norms + largest_norm - distances) / 2
-        return np.minimum(by_corner, by_distance) + _SLACK * (norms + largest_norm)
+        low, high, both_norms = self.low[node], self.high[node], norms + self.norms[node]
+        by_corner = np.minimum(queries, 0) @ low + np.maximum(queries, 0) @ high
+        by_distance = (both_norms - squared_norms(queries - queries.clip(low, high))) / 2
+        return np.maximum(np.minimum(by_corner, by_distance) + _SLACK * both_norms, -MAX_SCORE)
 
 
-def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+def _span(node: int, n_points: int) -> slice:
+    """The places of a node's points. The nodes of each level share them evenly."""
+    level = (node + 1).bit_length() - 1
+    place = node + 1 - (1 << level)
+    return slice(place * n_points >> level, (place + 1) * n_points >> level)

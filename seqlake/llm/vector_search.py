@@ -1,18 +1,29 @@
-"""Exact top-k search by inner product, with a KD-tree for each shard of the vectors."""
+"""Exact top-k search by inner product, with a KD-tree for each shard of the vectors.
+
+Each tree is built once, from the vectors as they lie, and stored in the shared folder. A task takes
+a block of queries past the stored trees, one tree at a time, and each query's k-th score so far
+prunes the next tree from its root. Only queries and their hits are shuffled.
+"""
+
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqlake.llm.arrays import owners_of, ranges
-from seqlake.llm.kd_tree import NO_SCORE, KdTree
-from seqlake.operators.skew import lookup
-from seqlake.workspace import Scratch, materialize
-
+from seqlake.llm.arrays import as_one_row, from_one_row, in_blocks
+from seqlake.llm.kd_tree import KdTree
+from seqlake.llm.vectors import Leaders, as_matrix, reported, usable_vectors
+from seqlake.sources.row_groups import TableFile, row_groups_of, table_files
+from seqlake.storage import map_batches
+from seqlake.workspace import Scratch, materialize, write_table
+
+_TREES_SCHEMA = (
+    "points array<double>, ids array<bigint>, rows array<bigint>, "
+    "low array<double>, high array<double>, norms array<double>"
+)
 _HITS_SCHEMA = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
-_WAVE_GROWTH = 16
 
 
 def top_inner_products(
@@ -20,96 +31,75 @@ def top_inner_products(
     is_query: Column,
     k: int = 10,
     scale: int = 1024,
-    shard_rows: int = 4096,
+    shard_bytes: int = 8 << 20,
     block_rows: int = 4096,
 ) -> DataFrame:
     """For each row that `is_query`, the `k` other rows with the highest inner product.
 
     Components become `floor(scale * x)`, so scores are exact integers. The result has `query_id`,
-    `rank` from 1, `vec_id` and `score`; ties go to the smaller `vec_id`.
-
-    A task holds one shard of about `shard_rows` vectors and one block of about `block_rows`
-    queries. A block meets the shards in growing waves, and each query takes its k-th score so far
-    into the next wave, where it prunes the trees from the start.
+    `rank` from 1, `vec_id` and `score`; ties go to the smaller `vec_id`. A task holds the tree of
+    about `shard_bytes` of vectors and a block of at most `block_rows` queries.
 
-    A row takes no part if its `vec_id` or `embedding` is null, if a component is null or not
-    finite, or if it is so long that a score could overflow 64 bits. Shorter vectors are padded with
-    zeros. Repeated rows are separate queries and each other's candidates.
+    A row takes no part if its `vec_id` or `embedding` is null, or if a component is null or not
+    finite. All others do, however large: a score beyond 64 bits ranks first or last and is null.
+    Shorter vectors are padded with zeros. Repeated rows are separate queries and each other's
+    candidates.
     """
     spark = embeddings.sparkSession
     with Scratch(spark) as scratch:
-        vectors = scratch.keep(_quantized(embeddings, is_query, scale))
-        n_rows, n_queries, width = vectors.agg(
-            F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))
-        ).first()
-        n_shards, n_blocks = -(-n_rows // shard_rows), -(-n_queries // block_rows)
-        points = vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(n_shards)))
-        queries = vectors.where("is_query").select(
-            F.col("row").alias("query_row"),
-            F.col("vec_id").alias("query_id"),
-            F.col("vector").alias("query"),
-            F.pmod(F.xxhash64("row"), F.lit(n_blocks)).alias("block"),
+        vectors = scratch.keep(usable_vectors(embeddings, is_query=is_query))
+        widest = F.greatest(F.max(F.size("embedding")), F.lit(1))
+        n_queries, width = vectors.agg(F.count_if("is_query"), widest).first()
+        shard_rows, forest = max(1, shard_bytes // (8 * width)), scratch.new_path()
+        trees = map_batches(vectors, _build_trees, _TREES_SCHEMA, width, scale, shard_rows)
+        write_table(trees, forest, "zstd", **row_groups_of(1))
+
+        # With too few blocks to occupy the cluster, each also divides the forest among its tasks.
+        n_blocks = max(1, -(-n_queries // block_rows))
+        n_parts = -(-spark.sparkContext.defaultParallelism // n_blocks)
+        task = F.pmod(F.xxhash64("row"), F.lit(n_blocks)) * n_parts + F.col("part")
+        queries = (
+            vectors.where("is_query")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+            .repartitionById(n_blocks * n_parts, task.cast("int"))
         )
-
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search(shard, block, k, max(1, width))
-
-        best = _top(spark.createDataFrame([], _HITS_SCHEMA), k)
-        done = 0
-        while n_queries and done < n_shards:
-            until = min(n_shards, max(1, done * _WAVE_GROWTH))
-            floors = best.where(F.col("rank") == k).select("query_row", "score")
-            shards = points.where(F.col("shard").between(done, until - 1))
-            shards = shards.withColumn("block", _each_of(0, n_blocks))
-            blocks = lookup(queries, floors, ["query_row"])
-            blocks = blocks.withColumn("shard", _each_of(done, until))
-            pairs = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-            hits = pairs.applyInArrow(search_shard, _HITS_SCHEMA)
-            best, done = scratch.keep(_top(best.drop("rank").union(hits), k)), until
-        return materialize(best.select("query_id", "rank", "vec_id", "score"))
-
-
-def _quantized(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes the norm null, and Spark orders NaN above all numbers.
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62)).select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col("vec_id").cast("bigint"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
-        is_query.alias("is_query"),
-    )
-
-
-def _each_of(start: int, end: int) -> Column:
-    return F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1)))
-
-
-def _top(hits: DataFrame, k: int) -> DataFrame:
-    """Spark applies this limit in each task before it shuffles."""
-    by_score = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-
-
-def _search(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    own = pc.index_in(block["query_row"], shard["row"].combine_chunks()).fill_null(-1).to_numpy()
-    floors = block["score"].fill_null(NO_SCORE).to_numpy()
-    tree = KdTree(_matrix(shard["vector"], width))
-    points, scores = tree.search(_matrix(block["query"], width), k, floors, own)
-    query, place = np.nonzero(scores > NO_SCORE)
-    return pa.table(
-        {
-            "query_row": block["query_row"].to_numpy()[query],
-            "query_id": block["query_id"].to_numpy()[query],
-            "vec_id": shard["vec_id"].to_numpy()[points[query, place]],
-            "score": scores[query, place],
-        }
-    )
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[owners_of(lengths), ranges(0, lengths)] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+        settings = forest, n_parts, width, scale, block_rows, k
+        hits = map_batches(queries, _search_forest, _HITS_SCHEMA, *settings)
+        by_score = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+        best = hits.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+        return materialize(best.select("query_id", "rank", "vec_id", reported("score")))
+
+
+def _build_trees(
+    batches: Iterator[pa.RecordBatch], width: int, scale: int, shard_rows: int
+) -> Iterator[dict]:
+    for shard in in_blocks(batches, shard_rows):
+        points = as_matrix(shard["embedding"], width, scale)
+        tree = KdTree.build(points, shard["vec_id"].to_numpy(), shard["row"].to_numpy())
+        yield as_one_row(**vars(tree))
+
+
+def _search_forest(
+    batches: Iterator[pa.RecordBatch],
+    forest: str,
+    n_parts: int,
+    width: int,
+    scale: int,
+    block_rows: int,
+    k: int,
+) -> Iterator[dict]:
+    for block in in_blocks(batches, block_rows):
+        for part in block["part"].unique().to_pylist():
+            asking = block.filter(pc.equal(block["part"], part))
+            queries, rows = as_matrix(asking["embedding"], width, scale), asking["row"].to_numpy()
+            leaders = Leaders(len(asking), k)
+            for location in table_files(forest)[part::n_parts]:
+                for stored in TableFile(location).batches(1):
+                    KdTree.from_flat(from_one_row(stored), width).search(queries, rows, leaders)
+            query, _ = found = leaders.found()
+            yield {
+                "query_row": rows[query],
+                "query_id": asking["vec_id"].take(query),
+                "vec_id": leaders.ids[found],
+                "score": leaders.scores[found],
+            }

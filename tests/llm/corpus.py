@@ -4,8 +4,10 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,9 +17,10 @@ from seqlake.llm.tables import SCHEMAS
 
 # Names that the operators use for their results and their working columns.
 CLASHING_NAMES = (
-    "_block _carried _route a.b base_failed bytes component_id copies copy first held_out ids "
-    "is_first is_query KEPT key n_words node offset position rank repeats row Row_ scale score "
-    "sequence_id shard size slot source_size stratum target vector worst_rule"
+    "_block _carried _counts _cuts _node _p _route _site a.b base_failed bytes component_id copies "
+    "copy entropy first form held_out host ids is_anchor is_first is_query KEPT key n n_words node "
+    "offset output part Path position rank repeats risk row Row_ rule scale score sequence_id "
+    "shard size slot source_size stratum target vector verdict worst_rule"
 ).split()
 
 ODD_TEXTS = [
@@ -32,12 +35,13 @@ ODD_TEXTS = [
 ]
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple], n_splits: int = 3) -> DataFrame:
-    """The rows, padded with nulls, plus a column for each clashing name."""
+def table(
+    spark: SparkSession, schema: str, rows: Iterable[tuple], extra: Iterable[str] = CLASHING_NAMES
+) -> DataFrame:
+    """The rows, padded with nulls, plus a column for each of the `extra` names."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     data = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    extra = {name: F.lit("extra") for name in CLASHING_NAMES}
-    return spark.createDataFrame(data).coalesce(n_splits).withColumns(extra)
+    return spark.createDataFrame(data).coalesce(3).withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -48,6 +52,21 @@ def given(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
+def by_sql(tables_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's `xxhash64` without a sign, of values that are given as little-endian bytes."""
+    digest = 42
+    for value in values:
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return digest
+
+
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopé") -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(n_words))
