@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from seqlake.llm.arrays import offsets_of, owners_of, ranges
+from seqlake.llm.arrays import offsets_of
 
 _STEPS = 128
 _LANES = 512
@@ -53,27 +53,46 @@ class Hmm:
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Per state, side by side: its expected starts, transitions and emissions.
 
-        Every symbol counts. To bound memory, a sequence is taken in stretches of `_STEPS`, and the
-        later ones begin with nothing known about their state.
+        These are the exact counts of the whole sequences. To bound memory, the forward pass keeps
+        only the last state of each stretch of `_STEPS`. The backward pass works each stretch out
+        again from there, and carries its own values on into the stretch before.
         """
         n_states, n_symbols = self.emission.shape
-        counts = np.zeros((n_states, 1 + n_states + n_symbols))
+        counts, starts = np.zeros((n_states, 1 + n_states + n_symbols)), offsets_of(lengths)
         start, transition, emission = np.split(counts, [1, 1 + n_states], axis=1)
-        n_stretches = -(-lengths // _STEPS)
-        owner, done = owners_of(n_stretches), ranges(0, n_stretches) * _STEPS
-        starts, left = offsets_of(lengths)[owner] + done, lengths[owner] - done
-        for lanes in _side_by_side(left):
-            tile, is_real = _tile(symbols, starts[lanes], left[lanes])
-            is_first = done[lanes] == 0
-            prior = np.where(is_first, self.start[:, None], 1 / n_states)
-            gamma, flows = self._smooth(self._likelihoods(tile), prior, is_real)
-            start[:, 0] += gamma[0] @ is_first
-            transition += flows
-            cells = np.where(is_real, tile, n_symbols).ravel()
-            for state in range(n_states):
-                emission[state] += np.bincount(cells, gamma[:, state].ravel(), n_symbols + 1)[:-1]
+        for lanes in _side_by_side(lengths):
+            beta = np.ones((n_states, len(lanes)))
+            for tile, is_real, before in self._last_first(symbols, starts[lanes], lengths[lanes]):
+                gamma, flows = self._smooth(tile, is_real, before, beta[:, : tile.shape[1]])
+                transition += flows
+                for state in range(n_states):
+                    np.add.at(emission[state], tile.ravel(), (gamma[:, state] * is_real).ravel())
+            start[:, 0] += gamma[0].sum(axis=1)
         return counts
 
+    def _last_first(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+        """The stretches from last to first: the `_tile` of each, and the states just before it."""
+
+        def stretch(done: int) -> tuple[np.ndarray, np.ndarray]:
+            is_left = lengths > done
+            return _tile(symbols, starts[is_left] + done, lengths[is_left] - done)
+
+        boundaries, befores = range(0, lengths[0], _STEPS), [None]
+        for done in boundaries[:-1]:
+            tile = stretch(done)[0][:, : np.count_nonzero(lengths > done + _STEPS)]
+            alpha, _ = self._forward(self._likelihoods(tile), self._prior(befores[-1], tile))
+            befores.append(alpha[-1].copy())
+        for done in reversed(boundaries):
+            yield *stretch(done), befores.pop()
+
+    def _prior(self, before: np.ndarray | None, tile: np.ndarray) -> np.ndarray:
+        """The state at a stretch's first step, given the symbols before the stretch."""
+        if before is None:
+            return np.tile(self.start[:, None], tile.shape[1])
+        return self.transition.T @ before[:, : tile.shape[1]]
+
     def _likelihoods(self, tile: np.ndarray) -> list[np.ndarray]:
         return [self.emission.take(step, axis=1) for step in tile]
 
@@ -90,18 +109,21 @@ class Hmm:
         return alpha, scale
 
     def _smooth(
-        self, likelihoods: list[np.ndarray], prior: np.ndarray, is_real: np.ndarray
+        self, tile: np.ndarray, is_real: np.ndarray, before: np.ndarray | None, beta: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The state at each step given all symbols, and the expected transitions."""
-        gamma, scale = self._forward(likelihoods, prior)
-        weight, beta = is_real / scale, np.ones_like(prior)
-        flows = np.zeros_like(self.transition)
-        for step in range(len(likelihoods) - 1, 0, -1):
+        """The state at each step given all symbols, and the expected transitions into the steps.
+
+        `beta` comes with the backward values of the last step, and leaves with those of `before`.
+        """
+        likelihoods = self._likelihoods(tile)
+        gamma, scale = self._forward(likelihoods, self._prior(before, tile))
+        weight, flows = is_real / scale, np.zeros_like(self.transition)
+        for step in reversed(range(len(tile))):
+            gamma[step] *= beta
             ahead = likelihoods[step] * beta * weight[step]
-            flows += gamma[step - 1] @ ahead.T
-            beta = self.transition @ ahead
-            beta[:, ~is_real[step]] = 1
-            gamma[step - 1] *= beta
+            if step or before is not None:
+                flows += (gamma[step - 1] if step else before) @ ahead.T
+            np.add(self.transition @ ahead, ~is_real[step], out=beta)
         return gamma, flows * self.transition
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.llm.arrays import (
@@ -24,8 +24,9 @@ from seqlake.llm.arrays import (
 )
 from seqlake.llm.hmm import Hmm
 from seqlake.llm.texts import split_words
+from seqlake.operators.skew import lookup
 from seqlake.storage import map_batches
-from seqlake.workspace import Scratch, materialize, release_shuffles
+from seqlake.workspace import Scratch, materialize, shuffle_cleanup
 
 # Keys of symbols: the classes of endings from 0, then the end; frequent words have negative keys.
 _N_ENDINGS = 1024
@@ -71,11 +72,10 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.monotonically_increasing_id().alias("row"),
     )
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession) as scratch, shuffle_cleanup(scratch.spark):
         blocks = scratch.keep(map_batches(texts, _code_blocks, _BLOCKS_SCHEMA, block_bytes))
         encoded, frequencies = _encode(blocks, max_frequent_words, scratch)
-        training = encoded.where("not held_out").select("symbols")
-        model = train_hmm(training, frequencies, n_states, n_iterations, seed)
+        model = train_hmm(encoded.where("not held_out"), frequencies, n_states, n_iterations, seed)
         scores = map_batches(encoded, _score_texts, f"{_SCORE_FIELDS}, score double", model)
         return materialize(scores)
 
@@ -84,7 +84,7 @@ def train_hmm(
     sequences: DataFrame, frequencies: np.ndarray, n_states: int, n_iterations: int, seed: int = 0
 ) -> Hmm:
     """Baum-Welch over rows of 16-bit `symbols`. Each partition counts, and Spark adds them up."""
-    model = Hmm.initial(frequencies, n_states, seed)
+    sequences, model = sequences.select("symbols"), Hmm.initial(frequencies, n_states, seed)
     for _ in range(n_iterations):
         expected = map_batches(sequences, _expect_counts, "cell int, count double", model)
         summed = expected.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
@@ -121,10 +121,13 @@ def _encode(
     blocks: DataFrame, max_frequent_words: int, scratch: Scratch
 ) -> tuple[DataFrame, np.ndarray]:
     """The texts as `symbols`, with all that word counts decide, and the symbols' frequencies."""
-    entries = scratch.keep(_corpus_counts(blocks.where("code is not null"), max_frequent_words))
-    release_shuffles(blocks.sparkSession)
+    asked = blocks.where("code is not null")
+    vocabulary = scratch.keep(_count_words(asked, max_frequent_words))
+    # The vocabulary grows with the corpus, so it is never broadcast.
+    entries = lookup(asked.select("block", "code", "word"), vocabulary.hint("merge"), ["word"])
+    entries = scratch.keep(entries.drop("word"))
     found = (
-        entries.where("is_first and count > 0")
+        vocabulary.where("count > 0")
         .groupBy("symbol")
         .agg(F.sum("count").alias("n_tokens"), F.count("*").alias("n_words"))
         .toArrow()
@@ -156,28 +159,21 @@ def _encode(
         )
 
     texts = blocks.where("code is null").select("block", *_TEXT_COLUMNS)
-    by_block = texts.groupBy("block").cogroup(entries.drop("is_first").groupBy("block"))
+    by_block = texts.groupBy("block").cogroup(entries.groupBy("block"))
     encoded = scratch.keep(by_block.applyInArrow(encode_block, _ENCODED_SCHEMA))
     return encoded, (n_tokens + 1) / (n_tokens + 1).sum()
 
 
-def _corpus_counts(entries: DataFrame, max_frequent_words: int) -> DataFrame:
-    """Tell each block the corpus `count` and the `symbol` of its words.
-
-    Even the commonest word has just one row per block. One row of each word `is_first`.
-    """
+def _count_words(entries: DataFrame, max_frequent_words: int) -> DataFrame:
+    """The corpus `count` and the `symbol` of each `word` that any block has."""
     n_tokens = entries.agg(F.sum("count")).first()[0] or 1
-    same_word = Window.partitionBy("word")
-    count, word = F.sum("count").over(same_word), F.col("word")
+    count, word = F.sum("count"), F.col("word")
     symbol = (
         F.when(word == "", _END)
         .when(count * max_frequent_words >= n_tokens, F.xxhash64(word).bitwiseOR(-(2**63)))
         .otherwise(F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(_N_ENDINGS)))
     )
-    is_first = F.col("block") == F.min("block").over(same_word)
-    return entries.select(
-        "block", "code", count.alias("count"), symbol.alias("symbol"), is_first.alias("is_first")
-    )
+    return entries.groupBy("word").agg(count.alias("count"), symbol.alias("symbol"))
 
 
 def _expect_counts(batches: Iterator[pa.RecordBatch], model: Hmm) -> Iterator[dict]:

@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqlake.llm import queries
+from seqlake.llm import lm_scoring, queries
 from seqlake.llm.arrays import offsets_of, pack_codes, unpack_codes
 from seqlake.llm.hmm import Hmm
-from seqlake.llm.lm_scoring import score_documents
+from seqlake.llm.lm_scoring import score_documents, train_hmm
 from tests.compare import in_order
-from tests.llm.corpus import ODD_TEXTS, documents, given, lower_words, prose
+from tests.llm.corpus import ODD_TEXTS, documents, given, lower_words, prose, spark_hash, table
 
 FREQUENCIES = np.array([0.4, 0.3, 0.2, 0.1])
 
@@ -26,6 +26,21 @@ def flat(sequences):
     return np.concatenate(sequences).astype(np.uint16), np.array([len(s) for s in sequences])
 
 
+def forward_backward(model, sequence):
+    """The log10 likelihood and the expected counts of one whole sequence, in logarithms."""
+    steps, emitted = np.log(model.transition), np.log(model.emission[:, sequence].T)
+    alpha, beta = np.zeros((2, *emitted.shape))
+    alpha[0] = np.log(model.start) + emitted[0]
+    for at in range(1, len(sequence)):
+        alpha[at] = np.logaddexp.reduce(alpha[at - 1, :, None] + steps) + emitted[at]
+        beta[-at - 1] = np.logaddexp.reduce(steps + emitted[-at] + beta[-at], axis=1)
+    total = np.logaddexp.reduce(alpha[-1])
+    states = np.exp(alpha + beta - total)
+    flows = np.exp(alpha[:-1, :, None] + steps + (emitted + beta)[1:, None] - total).sum(axis=0)
+    emissions = states.T @ (np.array(sequence)[:, None] == np.arange(model.emission.shape[1]))
+    return total / math.log(10), np.hstack([states[:1].T, flows, emissions])
+
+
 def assert_base_scores(found, rows):
     """`rows` have an id, a text and whether it is held out."""
     counts = Counter(t for _, text, held in rows if not held for t in [*lower_words(text), None])
@@ -74,6 +89,44 @@ def test_long_sequences_neither_underflow_nor_lose_their_state():
     assert emitted == pytest.approx(np.bincount(flat(sequences)[0]))
 
 
+def test_counts_and_training_equal_plain_passes_over_whole_sequences(spark):
+    draw, model = np.random.default_rng(2), Hmm.initial(FREQUENCIES, 3, seed=0)
+    sequences = [draw.integers(4, size=n, dtype=np.uint16) for n in (1, 1000, 128, 129, 256, 700)]
+    for _ in range(2):
+        counts = sum(forward_backward(model, sequence)[1] for sequence in sequences)
+        assert model.expected_counts(*flat(sequences)) == pytest.approx(counts)
+        model = Hmm.estimate(counts, FREQUENCIES)
+    rows = table(spark, "symbols binary", [(sequence.tobytes(),) for sequence in sequences])
+    trained = train_hmm(rows, FREQUENCIES, n_states=3, n_iterations=2)
+    assert all(vars(trained)[name] == pytest.approx(part) for name, part in vars(model).items())
+
+
+def test_scores_equal_the_likelihoods_under_the_trained_model(spark, monkeypatch):
+    models = []
+
+    def recorded(*arguments):
+        models.append(train_hmm(*arguments))
+        return models[0]
+
+    monkeypatch.setattr(lm_scoring, "train_hmm", recorded)
+    rows = [(1, "the cat The bobcat " * 50 + "tomcat"), (2, None), (-1, "the wildcat tomcat sat")]
+    corpus, held_out = documents(spark, rows), F.col("doc_id") < 0
+    found = score_documents(corpus, held_out, n_iterations=1, max_frequent_words=3).collect()
+
+    def ending(word):
+        return spark_hash(word[-3:].encode()) % 1024
+
+    # Only "the" is frequent. It is the first symbol, before the 1,024 endings and the end.
+    rare = Counter(word for word in lower_words(rows[0][1]) if word != "the")
+    for doc_id, text in rows:
+        symbols = [0 if word == "the" else 1 + ending(word) for word in lower_words(text)]
+        score, _ = forward_backward(models[0], [*symbols, 1025])
+        for word in filter("the".__ne__, lower_words(text)):
+            alike = [count + 1 for other, count in rare.items() if ending(other) == ending(word)]
+            score += math.log10((rare[word] + 1) / (sum(alike) + 1))
+        assert {row.doc_id: row.score for row in found}[doc_id] == pytest.approx(score)
+
+
 def test_codes_come_back_from_any_rows_of_their_packed_form():
     runs = [[2**15, 0, 2**15 - 1], [], [2**30 - 1, 2**16, 2**15 + 1], [7], [2**15]]
     codes = np.array([code for run in runs for code in run])
