@@ -1,18 +1,22 @@
 """Connecting the similar members of groups of any size, without listing all pairs.
 
 Members are compared in tiles of bounded size. A tile returns a spanning forest, and skips pairs
-that are connected already. A group that needs several tiles takes two passes:
+that are connected already. A group that needs several tiles takes up to three steps:
 
-1. Its blocks are each compared within themselves and with a few pivots that all blocks get. The
-   members that reach the same pivot are connected, which settles a large group of near copies.
-2. The largest such component is the core. The blocks of the remaining members meet each other and
-   those of the core, so that no link is lost.
+1. Each block is compared within itself, and each of its components sends a delegate to the next
+   round, for as long as that halves the members. This connects every family of near copies.
+2. If the group still has several components, its largest families each become a side, and all other
+   members one more. Every member is measured against a pivot of each of these families.
+3. By the triangle inequality, two similar members are about as far from every pivot. So a member
+   contends with another side only if its distances come near those of that side's members. The
+   blocks of the contenders meet each other, so that no link is lost.
 
-The work is linear in the size of a group for a given number of members outside its core.
+The work is linear in the size of the families. Only the contenders are compared block by block.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from functools import reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,96 +24,200 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.llm.arrays import run_starts, whole_groups
+from seqlake.operators.components import connected_components
 from seqlake.operators.skew import lookup
 from seqlake.storage import map_batches
 from seqlake.workspace import Scratch
 
-# Takes the payloads of a tile, and gives a test of one member against others, by position.
+# Takes the payloads of a tile, and gives the distances of one member to others, by position. They
+# must be a metric, scaled so that members are similar up to a distance of 1.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
-_N_PIVOTS = 3
-_FOREST_SCHEMA = "group bigint, node bigint, load double, root bigint, is_split boolean"
+_MAX_SIDES = 16
+# However large its members are, a block of the first step holds about so many.
+_MIN_BLOCK_MEMBERS = 4
+_REACH = 1 + 1e-9
+_MEMBERS_SCHEMA = "group bigint, node bigint, load double, root bigint"
+_FOREST_SCHEMA = f"{_MEMBERS_SCHEMA}, is_split boolean, delegate bigint"
+_PLACED_SCHEMA = f"{_MEMBERS_SCHEMA}, side bigint, distances array<double>"
 
 
-def link_within_groups(
+def connect_within_groups(
     members: DataFrame, payloads: DataFrame, comparison: Comparison, scratch: Scratch
 ) -> DataFrame:
-    """Links `(a, b)` that connect just what chains of similar members of one group connect.
+    """The `component` of each `node` that is similar to another member of one of its groups.
 
     `members` is a stored table of `group`, `node` and `load`: the share of a block that the member
     fills. `payloads` is a stored table with the `payload` of each `node`.
     """
-    pivots = (F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(_N_PIVOTS))
-    groups = members.groupBy("group").agg(
-        F.ceil(F.sum("load")).alias("n_blocks"), F.array(*pivots).alias("pivots")
+
+    def in_tiles(seats: DataFrame, work: Callable = _span_tiles, schema: str = _FOREST_SCHEMA):
+        return scratch.keep(map_batches(_fill_tiles(seats, payloads), work, schema, comparison))
+
+    forests, delegates = [], members
+    for seed in count():
+        forests.append(in_tiles(_seat_in_blocks(delegates, seed, scratch)))
+        if (split := forests[-1].where("is_split")).isEmpty():
+            break
+        delegates = scratch.keep(_delegates_of_halved(split))
+    components = connected_components(_links(reduce(DataFrame.union, forests)))
+    if len(forests) == 1:
+        return components
+
+    sided = scratch.keep(_take_sides(forests[0].where("is_split"), components, scratch))
+    if sided.isEmpty():
+        return components
+    placed = in_tiles(_seat_with_pivots(sided), _measure_tiles, _PLACED_SCHEMA)
+    late_links = _links(in_tiles(_seat_contenders(placed, scratch)))
+    if late_links.isEmpty():
+        return components
+    return connected_components(late_links.union(components))
+
+
+def _seat_in_blocks(members: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    n_blocks = F.ceil(F.sum(F.least("load", F.lit(1 / _MIN_BLOCK_MEMBERS))))
+    groups = scratch.keep(members.groupBy("group").agg(n_blocks.alias("n_blocks")))
+    tile = _block_among(F.col("n_blocks"), seed)
+    seats = {"root": F.col("node"), "is_split": F.col("n_blocks") > 1, "tile": tile}
+    return lookup(members, groups, ["group"], "inner").withColumns(seats).drop("n_blocks")
+
+
+def _delegates_of_halved(forest: DataFrame) -> DataFrame:
+    is_delegate = F.col("node") == F.col("delegate")
+    groups = forest.groupBy("group").agg(F.avg(is_delegate.cast("int")).alias("share"))
+    delegates = forest.where(is_delegate).select("group", "node", "load")
+    return lookup(delegates, groups.where("share <= 0.5"), ["group"], "semi")
+
+
+def _links(forest: DataFrame) -> DataFrame:
+    return forest.where("root != delegate").selectExpr("root as a", "delegate as b").distinct()
+
+
+def _take_sides(split: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of groups with several components. Side 0 has those of no large family."""
+    rooted = scratch.keep(
+        lookup(split, components, ["node"]).select(
+            "group", "node", "load", F.coalesce("component", "node").alias("root")
+        )
+    )
+    families = rooted.groupBy("group", "root").agg(
+        F.sum("load").alias("load"), F.min_by("node", F.xxhash64("node")).alias("pivot")
+    )
+    large = F.collect_list(F.when(F.col("load") > 1, F.struct("load", "root", "pivot")))
+    groups = families.groupBy("group").agg(
+        F.count("*").alias("n_families"),
+        F.ceil(F.sum("load")).alias("n_blocks"),
+        F.slice(F.sort_array(large, asc=False), 1, _MAX_SIDES).alias("sides"),
     )
-    n_blocks = F.col("n_blocks")
-    is_pivot = F.array_contains("pivots", F.col("node"))
-    blocks = F.when(is_pivot, _up_to(n_blocks)).otherwise(F.array(_block_among(n_blocks)))
-    seats = lookup(members, scratch.keep(groups), ["group"], "inner").withColumns(
-        {"root": F.col("node"), "is_split": n_blocks > 1, "tile": F.explode(blocks)}
+    return lookup(rooted, groups.where("n_families > 1"), ["group"], "inner").select(
+        *rooted.columns,
+        "n_blocks",
+        F.array_position("sides.root", F.col("root")).alias("side"),
+        F.array_contains("sides.pivot", F.col("node")).alias("is_pivot"),
     )
-    forest = scratch.keep(_compare_tiles(seats, payloads, comparison))
-    if not forest.where("is_split").isEmpty():
-        seats = _seat_outside_core(forest.where("is_split"), scratch)
-        forest = forest.union(scratch.keep(_compare_tiles(seats, payloads, comparison)))
-    return forest.where("node != root").selectExpr("node as a", "root as b").distinct()
 
 
-def _seat_outside_core(forest: DataFrame, scratch: Scratch) -> DataFrame:
-    """A tile for each pair of blocks, except for pairs within the core."""
-    members = scratch.keep(
-        forest.groupBy("group", "node").agg(*(F.min(name).alias(name) for name in ("load", "root")))
+def _seat_with_pivots(sided: DataFrame) -> DataFrame:
+    """Each member in its own block, and each pivot as a guest in all the others."""
+    home = _block_among(F.col("n_blocks"))
+    blocks = F.when(F.col("is_pivot"), _up_to(F.col("n_blocks"))).otherwise(F.array(home))
+    return sided.withColumn("tile", F.explode(blocks)).withColumn("is_home", F.col("tile") == home)
+
+
+def _seat_contenders(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each two sides, a tile for every pair of blocks of their contenders."""
+    side, rival, distances = F.col("side"), F.col("rival"), F.col("distances")
+
+    def corner(extreme: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.array(*(extreme(F.get(distances, n)) for n in range(_MAX_SIDES))))
+
+    def is_rival(box: Column) -> Column:
+        def is_out_of_reach(distance: Column, pivot: Column) -> Column:
+            return ~distance.between(box["low"][pivot] - _REACH, box["high"][pivot] + _REACH)
+
+        is_near = ~F.array_contains(F.transform(distances, is_out_of_reach), True)
+        return ((box["side"] != side) | (side == 0)) & is_near
+
+    boxes = (
+        placed.groupBy("group", "side")
+        .agg(corner(F.min).alias("low"), corner(F.max).alias("high"))
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("side", "low", "high")).alias("boxes"))
     )
-    components = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
-    groups = components.groupBy("group").agg(
-        F.count("*").alias("n_components"),
-        F.max_by("root", "load").alias("core"),
-        F.ceil(F.max("load")).alias("n_inner"),
-        F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("n_outer"),
+    rivals = F.explode(F.filter("boxes", is_rival)["side"])
+    contenders = lookup(placed, boxes, ["group"], "inner").withColumn("rival", rivals)
+    contenders = scratch.keep(
+        contenders.withColumn("bout", F.sort_array(F.array(side, rival))).drop("boxes", "distances")
     )
-    n_inner, n_outer, in_core = F.col("n_inner"), F.col("n_outer"), F.col("root") == F.col("core")
-    block = F.when(in_core, n_outer + _block_among(n_inner)).otherwise(_block_among(n_outer))
-    partners = _up_to(F.when(in_core, n_outer).otherwise(n_outer + n_inner))
-    tile = F.sort_array(F.array("block", "partner"))
+    n_blocks = (F.ceil(F.sum(F.when(side == F.col("bout")[n], F.col("load")))) for n in (0, 1))
+    bouts = contenders.groupBy("group", "bout").agg(F.array(*n_blocks).alias("n_blocks"))
+
+    place = (side > rival).cast("int")
+    n_own, n_opposed = F.get("n_blocks", place), F.get("n_blocks", 1 - place)
+    own, opposed = F.array(side, "block"), F.array(rival, "partner")
     return (
-        lookup(members, scratch.keep(groups.where("n_components > 1")), ["group"], "inner")
-        .withColumns({"block": block, "partner": F.explode(partners)})
-        .where("block != partner")
-        .withColumns({"tile": tile, "is_split": F.lit(True)})
+        lookup(contenders, bouts, ["group", "bout"], "inner")
+        .withColumns({"block": _block_among(n_own), "partner": F.explode(_up_to(n_opposed))})
+        .where((own != opposed) | (n_own == 1))
+        .withColumns({"tile": F.sort_array(F.array(own, opposed)), "is_split": F.lit(True)})
+        .select("tile", "group", "node", "load", "root", "is_split")
     )
 
 
-def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), n_blocks)
+def _block_among(n_blocks: Column, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), n_blocks)
 
 
 def _up_to(n_blocks: Column) -> Column:
     return F.sequence(F.lit(0), n_blocks - 1)
 
 
-def _compare_tiles(seats: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
-    tile = F.xxhash64("group", "tile").alias("tile")
-    narrow = seats.select(tile, "group", "node", "load", "root", "is_split")
+def _fill_tiles(seats: DataFrame, payloads: DataFrame) -> DataFrame:
+    narrow = seats.withColumn("tile", F.xxhash64("group", "tile"))
     filled = lookup(narrow, payloads, ["node"], "inner")
-    tiles = filled.repartition("tile").sortWithinPartitions("tile")
-    return map_batches(tiles, _span_tiles, _FOREST_SCHEMA, comparison)
+    return filled.repartition("tile").sortWithinPartitions("tile", "node")
 
 
-def _span_tiles(batches: Iterator[pa.RecordBatch], comparison: Comparison) -> Iterator[dict]:
-    for batch in whole_groups(batches, "tile"):
-        roots = batch["root"].to_numpy().copy()
-        for start, end in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]):
-            _merge(roots[start:end], comparison(batch["payload"][start:end]))
-        yield dict(zip(batch.column_names, batch.columns), root=roots)
+def _tiles_of(batch: pa.RecordBatch) -> Iterator[slice]:
+    edges = [*run_starts(batch["tile"].to_numpy()), len(batch)]
+    return (slice(start, end) for start, end in pairwise(edges))
 
 
-def _merge(roots: np.ndarray, is_similar: Callable[[int, np.ndarray], np.ndarray]) -> None:
-    """Give connected members the smallest of their roots, in place."""
-    for member in range(len(roots) - 1):
-        apart = member + 1 + np.flatnonzero(roots[member + 1 :] != roots[member])
+def _span_tiles(batches: Iterator[pa.RecordBatch], comparison: Comparison) -> Iterator[dict]:
+    """Give each member as `delegate` the root of the one that linked most of its component."""
+    for batch in whole_groups(batches, "tile"):
+        roots, tiles = batch["root"].to_numpy(), batch["tile"].to_numpy()
+        labels, n_linked = roots.copy(), np.zeros(len(batch), np.int64)
+        for tile in _tiles_of(batch):
+            _merge(labels[tile], n_linked[tile], comparison(batch["payload"][tile]))
+        order, delegates = np.lexsort((-n_linked, labels, tiles)), np.empty_like(roots)
+        firsts = run_starts(tiles[order], labels[order])
+        delegates[order] = np.repeat(roots[order[firsts]], np.diff(firsts, append=len(order)))
+        yield dict(zip(batch.column_names, batch.columns), delegate=delegates)
+
+
+def _merge(labels: np.ndarray, n_linked: np.ndarray, distances: Callable) -> None:
+    """Give connected members the same label, and count the links that each found, in place."""
+    for member in range(len(labels) - 1):
+        apart = member + 1 + np.flatnonzero(labels[member + 1 :] != labels[member])
         if not len(apart):
             return
-        if len(linked := apart[is_similar(member, apart)]):
-            joined = np.append(roots[linked], roots[member])
-            roots[np.isin(roots, joined)] = joined.min()
+        if len(linked := apart[distances(member, apart) <= 1]):
+            labels[np.isin(labels, labels[linked])] = labels[member]
+            n_linked[member] = len(linked)
+
+
+def _measure_tiles(batches: Iterator[pa.RecordBatch], comparison: Comparison) -> Iterator[dict]:
+    """The `distances` of each member to its group's pivots, in the order of their sides."""
+    for batch in whole_groups(batches, "tile"):
+        is_pivot, sides = batch["is_pivot"].to_numpy(zero_copy_only=False), batch["side"].to_numpy()
+        found = [[]] * len(batch)
+        for tile in _tiles_of(batch):
+            if len(pivots := np.flatnonzero(is_pivot[tile])):
+                distances = comparison(batch["payload"][tile])
+                everyone = np.arange(tile.stop - tile.start)
+                by_side = pivots[np.argsort(sides[tile][pivots])]
+                found[tile] = np.transpose([distances(one, everyone) for one in by_side]).tolist()
+        measured = batch.append_column("distances", pa.array(found, pa.list_(pa.float64())))
+        at_home = measured.drop_columns(["payload"]).filter(batch["is_home"])
+        yield dict(zip(at_home.column_names, at_home.columns))

@@ -33,19 +33,23 @@ class Similarity:
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
     def comparison(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """A test of one text against others on their full sets, none of which may be empty."""
+        """The Jaccard distances of one text to others, where 1 is the most that is still alike.
+
+        They are taken on the full sets, none of which may be empty.
+        """
         sets = [self.shingles(text) for text in texts.to_pylist()]
         sizes = np.array([len(shingles) for shingles in sets])
         offsets = offsets_of(sizes)
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
 
-        def is_similar(one: int, others: np.ndarray) -> np.ndarray:
+        def distances(one: int, others: np.ndarray) -> np.ndarray:
             is_own = np.zeros(len(distinct), bool)
             is_own[codes[offsets[one] : offsets[one + 1]]] = True
             common = np.add.reduceat(is_own[codes], offsets[:-1], dtype=np.int64)[others]
-            return 100 * common >= self.percent * (sizes[one] + sizes[others] - common)
+            either = sizes[one] + sizes[others] - common
+            return 100 * (either - common) / np.maximum((100 - self.percent) * either, 1)
 
-        return is_similar
+        return distances
 
 
 class MultiIndex:
@@ -94,14 +98,14 @@ class MultiIndex:
         return keys.reshape(len(signatures), -1).view(np.int64)
 
     def comparison(self, signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """A test of whether one signature is within the radius of others."""
+        """The Hamming distances of one signature to others, below 1 just within the radius."""
         values = self._unpack(signatures)
 
-        def is_near(one: int, others: np.ndarray) -> np.ndarray:
+        def distances(one: int, others: np.ndarray) -> np.ndarray:
             differs = np.packbits(values.take(others, axis=0) != values[one], axis=1)
-            return np.bitwise_count(differs).sum(axis=1) <= self.radius
+            return np.bitwise_count(differs).sum(axis=1) / (self.radius + 0.5)
 
-        return is_near
+        return distances
 
     def _unpack(self, signatures: pa.Array) -> np.ndarray:
         return flat_bytes(signatures)[0].view(np.uint16).reshape(-1, self.length)

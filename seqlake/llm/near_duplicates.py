@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.llm.arrays import slices
-from seqlake.llm.group_links import link_within_groups
+from seqlake.llm.group_links import connect_within_groups
 from seqlake.llm.minhash import MultiIndex, Similarity
 from seqlake.llm.shared_keys import MARKS_SCHEMA, batch_marks, keep_shared
 from seqlake.llm.texts import KEY_TYPE, annotate, fetch, keyed_bytes, text_key, text_or_empty
-from seqlake.operators.components import connected_components
 from seqlake.operators.frames import unused_name
 from seqlake.operators.skew import lookup
 from seqlake.storage import map_batches
-from seqlake.workspace import Scratch, materialize, release_shuffles
+from seqlake.workspace import Scratch, materialize, shuffle_cleanup
 
 _SKETCHES_SCHEMA = (
     f"doc_id bigint, key {KEY_TYPE}, n_shingles bigint, set_digest binary, signature binary"
@@ -85,7 +84,7 @@ def _group_rows(
         "doc_id", text_key().alias("key"), text_or_empty().cast("binary").alias("bytes")
     )
     own = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "key")
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession) as scratch, shuffle_cleanup(scratch.spark):
         sketches = scratch.keep(map_batches(texts, _sketch, _SKETCHES_SCHEMA, similarity, index))
         nodes = scratch.keep(
             sketches.where("n_shingles > 0")
@@ -94,7 +93,6 @@ def _group_rows(
             .withColumn("node", F.monotonically_increasing_id())
         )
         clusters = _hamming_clusters(nodes.select("node", "payload"), index, block_bytes, scratch)
-        release_shuffles(scratch.spark)
         wanted = lookup(nodes.select("node", "first.key"), clusters, ["node"], "inner")
         candidates = scratch.keep(fetch(keyed_bytes(documents), scratch.keep(wanted)))
         components = _confirm(candidates, similarity, block_bytes, scratch)
@@ -114,7 +112,6 @@ def _hamming_clusters(
     """The `group` of each `node` that has another within the radius."""
     keys = map_batches(signatures, _index_keys, _KEYS_SCHEMA, index)
     shared = scratch.keep(keep_shared(keys, "bucket"))
-    release_shuffles(scratch.spark)
     # Near copies meet in dozens of buckets. Of those with the same members, one is enough.
     members_digest = (F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"half_{i}") for i in (0, 1))
     buckets = shared.groupBy("bucket").agg(*members_digest)
@@ -122,8 +119,8 @@ def _hamming_clusters(
     load = F.lit(min(1.0, 2 * index.length / block_bytes)).alias("load")
     members = lookup(shared, needed.select("bucket"), ["bucket"], "inner")
     members = scratch.keep(members.select(F.col("bucket").alias("group"), "node", load))
-    links = link_within_groups(members, signatures, index.comparison, scratch)
-    return connected_components(links).withColumnRenamed("component", "group")
+    clusters = connect_within_groups(members, signatures, index.comparison, scratch)
+    return clusters.withColumnRenamed("component", "group")
 
 
 def _confirm(
@@ -134,7 +131,7 @@ def _confirm(
     load = F.least(n_bytes / block_bytes, F.lit(1.0)).alias("load")
     members = scratch.keep(candidates.select("group", "node", load))
     texts = candidates.select("node", F.col("bytes").alias("payload"))
-    return connected_components(link_within_groups(members, texts, similarity.comparison, scratch))
+    return connect_within_groups(members, texts, similarity.comparison, scratch)
 
 
 def _sketch(
