@@ -6,62 +6,76 @@ Each pass takes one more symbol of every string and inserts the suffix that it s
 common prefixes and suffix array live in files that are only read and written front to back.
 """
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 from contextlib import ExitStack
-from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
 
 from seqlake.llm.arrays import offsets_of
+from seqlake.storage import resolve
 
 _N_SYMBOLS = 256
 _SYMBOLS = np.arange(_N_SYMBOLS, dtype=np.uint8)
 
 
 class Tape:
-    """A growing array in two files: a pass reads one and writes the other, block by block."""
+    """A growing array in a file. Each pass streams it into a new one, which any storage allows."""
 
-    def __init__(self, files: list[BinaryIO], dtype: np.dtype, block_length: int):
-        self._files, self._dtype, self._block_length = files, np.dtype(dtype), block_length
-        self._length = 0
+    def __init__(self, folder: str, dtype: np.dtype, block_length: int):
+        self._file_system, self._stem = resolve(f"{folder}/{uuid.uuid4().hex}")
+        self._dtype, self._block_length = np.dtype(dtype), block_length
+        self._length, self._path = 0, None
 
     def blocks(self) -> Iterator[np.ndarray]:
-        self._files[0].seek(0)
-        for start in range(0, self._length, self._block_length):
-            yield self._read(min(self._block_length, self._length - start))
+        with self._open() as file:
+            for start in range(0, self._length, self._block_length):
+                yield self._read(file, min(self._block_length, self._length - start))
 
     def rewrite(self, places: np.ndarray, *changes: tuple[np.ndarray, np.ndarray]) -> None:
         """Open gaps that end up at the sorted `places`, then set the `(places, values)` given."""
-        for file in self._files:
-            file.seek(0)
         self._length += len(places)
-        for start in range(0, self._length, self._block_length):
-            end = min(start + self._block_length, self._length)
-            gaps = places[_within(places, start, end)] - start
-            block, is_old = np.empty(end - start, self._dtype), np.ones(end - start, bool)
-            is_old[gaps] = False
-            block[is_old] = self._read(len(block) - len(gaps))
-            for changed, values in changes:
-                here = _within(changed, start, end)
-                block[changed[here] - start] = values[here]
-            self._files[1].write(block)
-        self._files.reverse()
-
-    def _read(self, n_values: int) -> np.ndarray:
-        return np.frombuffer(self._files[0].read(n_values * self._dtype.itemsize), self._dtype)
+        path = f"{self._stem}-{self._length}"
+        with self._open() as old, self._file_system.open_output_stream(path, None) as new:
+            for start in range(0, self._length, self._block_length):
+                end = min(start + self._block_length, self._length)
+                gaps = places[_within(places, start, end)] - start
+                block, is_old = np.empty(end - start, self._dtype), np.ones(end - start, bool)
+                is_old[gaps] = False
+                block[is_old] = self._read(old, len(block) - len(gaps))
+                for changed, values in changes:
+                    here = _within(changed, start, end)
+                    block[changed[here] - start] = values[here]
+                new.write(block)
+        self.discard()
+        self._path = path
+
+    def discard(self) -> None:
+        """Remove the file of the latest pass."""
+        if self._path:
+            self._file_system.delete_file(self._path)
+
+    def _open(self) -> pa.NativeFile:
+        if self._path is None:
+            return pa.BufferReader(b"")
+        return self._file_system.open_input_stream(self._path, None)
+
+    def _read(self, file: pa.NativeFile, n_values: int) -> np.ndarray:
+        return np.frombuffer(file.read(n_values * self._dtype.itemsize), self._dtype)
 
 
 class CollectionIndex(ExitStack):
-    """The sorted suffixes of a collection of strings, in files that close with the `with` block.
+    """The sorted suffixes of a collection of strings, in files that go with the `with` block.
 
     Per suffix, `suffixes` has its offset into the data, `bwt` the symbol before it, and `lcp` the
     length of the prefix that it has in common with the suffix above. The empty suffixes come first,
     and no common prefix runs past the end of a string.
     """
 
-    def __init__(self, new_file: Callable[[], BinaryIO], block_length: int = 1 << 17):
+    def __init__(self, folder: str, block_length: int = 1 << 17):
         super().__init__()
-        self._new_file, self._block_length = new_file, block_length
+        self._folder, self._block_length = folder, block_length
 
     def build(self, data: np.ndarray, offsets: np.ndarray) -> None:
         """Index the strings that `offsets` cut from the bytes in `data`."""
@@ -97,8 +111,9 @@ class CollectionIndex(ExitStack):
             last = suffixes[-1:]
 
     def _tape(self, dtype: np.dtype) -> Tape:
-        files = [self.enter_context(self._new_file()) for _ in range(2)]
-        return Tape(files, dtype, self._block_length)
+        tape = Tape(self._folder, dtype, self._block_length)
+        self.callback(tape.discard)
+        return tape
 
 
 def _extend(

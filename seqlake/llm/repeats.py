@@ -8,37 +8,38 @@ is split into small collections of short strings, in a way that keeps equal wind
 3. The different segments of an anchor go into one collection. Its Burrows-Wheeler transform and
    common prefixes tell, to the byte, which windows they share.
 
-An anchor with too many different segments for one collection is cut again by whole windows, which
-spreads it evenly and loses nothing. Segments are told apart by two 64-bit hashes.
+An anchor may have too many different segments for one collection. These go through the same steps
+with a longer anchor, which divides them among smaller collections and still keeps equal windows
+together. Segments are told apart by two 64-bit hashes.
 """
 
-import io
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from tempfile import TemporaryFile
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.llm.arrays import flat_bytes, offsets_of, run_starts, slices, whole_groups
+from seqlake.llm.arrays import flat_bytes, offsets_of, slices, whole_groups
 from seqlake.llm.collection_bwt import CollectionIndex
-from seqlake.llm.segments import cut_segments, digests
+from seqlake.llm.segments import cut_segments
 from seqlake.llm.shared_keys import MARKS_SCHEMA, batch_marks, keep_shared
 from seqlake.llm.texts import KEY_TYPE, annotate, fetch, keyed_bytes, text_or_empty
 from seqlake.operators.frames import let
 from seqlake.operators.skew import lookup
-from seqlake.storage import map_batches, mounted_path
-from seqlake.workspace import Scratch, materialize, release_shuffles
+from seqlake.storage import map_batches
+from seqlake.workspace import Scratch, materialize, shuffle_cleanup
 
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 _OCCURRENCES_SCHEMA = (
-    f"anchor bigint, digest bigint, n_windows int, anchor_offset int, key {KEY_TYPE}, "
-    f"starts array<int>, {MARKS_SCHEMA}"
+    f"anchor bigint, digest bigint, length int, anchor_offset int, key {KEY_TYPE}, start int, "
+    f"copies int, {MARKS_SCHEMA}"
 )
 _MATCHES_SCHEMA = "anchor bigint, digest bigint, start int, end int"
+# The bytes by which a window exceeds its anchor shrink by this factor for a crowded anchor.
+_SLACK_DIVISOR = 10
+_MERGED_BYTES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,13 @@ class Layout:
 
     A longer anchor makes more segments, but fewer and shorter strings to index. A collection holds
     about `collection_strings`, of which one anchor may have `max_variants`. Its index is built in
-    files below `spark.checkpoint.dir` if that is a mounted file system and `in_files` is set.
-    Otherwise memory buffers stand in: an object store would take several requests for every pass.
+    files below `spark.checkpoint.dir`. Each pass takes about ten requests to that storage, so an
+    object store calls for larger collections.
     """
 
     anchor_share: float = 0.48
     max_variants: int = 512
     collection_strings: int = 2048
-    in_files: bool = True
 
 
 def mark_repeats(documents: DataFrame, window: int = 200, layout: Layout = Layout()) -> DataFrame:
@@ -64,9 +64,9 @@ def mark_repeats(documents: DataFrame, window: int = 200, layout: Layout = Layou
     anywhere else, even overlapping it, and all its occurrences are marked. A null, empty or shorter
     text has no ranges. A repeated row repeats all of its text.
     """
-    with Scratch(documents.sparkSession) as scratch:
-        spans = materialize(_repeated_spans(keyed_bytes(documents), window, layout, scratch))
-    release_shuffles(documents.sparkSession)
+    strings, anchor = keyed_bytes(documents), max(1, round(window * layout.anchor_share))
+    with Scratch(documents.sparkSession) as scratch, shuffle_cleanup(scratch.spark):
+        spans = materialize(_repeated_spans(strings, window, anchor, layout, scratch))
     marked = annotate(documents, spans, "repeats")
     return marked.withColumn("repeats", F.coalesce("repeats", F.array().cast(_SPANS_TYPE)))
 
@@ -104,35 +104,31 @@ def remove_repeats(documents: DataFrame, window: int = 200, layout: Layout = Lay
     return mark_repeats(documents, window, layout).withColumn("text", text)
 
 
-def _repeated_spans(strings: DataFrame, window: int, layout: Layout, scratch: Scratch) -> DataFrame:
+def _repeated_spans(
+    strings: DataFrame, window: int, anchor: int, layout: Layout, scratch: Scratch
+) -> DataFrame:
     """For strings with a `key` and `bytes`, the `spans` of each key that has any."""
-    anchor = max(1, round(window * layout.anchor_share))
     cut = map_batches(strings, _cut_strings, _OCCURRENCES_SCHEMA, window, anchor)
-    occurrences = scratch.keep(keep_shared(cut, "anchor"))
-    release_shuffles(scratch.spark)
+    shared = scratch.keep(keep_shared(cut, "anchor"))
+    occurrences, start, length = shared.where("anchor is not null"), F.col("start"), F.col("length")
 
-    length = (F.col("n_windows") + window - 1).alias("length")
-    example = F.struct("key", F.col("starts")[0].alias("start"), length, "anchor_offset")
+    example = F.struct("key", "start", "length", "anchor_offset")
     segments = scratch.keep(
         occurrences.groupBy("anchor", "digest")
-        .agg(F.sum(F.size("starts")).alias("copies"), F.min(example).alias("example"))
+        .agg(F.sum("copies").alias("copies"), F.min(example).alias("example"))
         .select("anchor", "digest", "copies", "example.*")
     )
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
-    covered = segments.where("copies > 1").select("anchor", "digest", whole.alias("spans"))
+    whole = F.array(_span(F.lit(0), length)).alias("spans")
+    covered = segments.where("copies > 1").select("anchor", "digest", whole)
     if anchor < window:
         variants = scratch.keep(_fetch_variants(segments, strings, scratch))
-        release_shuffles(scratch.spark)
         matches = _match_variants(variants, window, anchor, layout, scratch)
         covered = covered.union(scratch.keep(matches))
 
-    def shifted(by: Column) -> Column:
-        return F.transform("spans", lambda span: _span(by + span["start"], by + span["end"]))
-
-    found = lookup(occurrences, covered, ["anchor", "digest"], "inner").select(
-        "key", F.inline(F.flatten(F.transform("starts", shifted)))
-    )
-    return _merge_by(found, "key")
+    shifted = F.transform("spans", lambda span: _span(start + span["start"], start + span["end"]))
+    found = lookup(occurrences, covered, ["anchor", "digest"], "inner")
+    within_texts = shared.where("anchor is null").select("key", start, start + length)
+    return _merge_by_key(found.select("key", F.inline(shifted)).union(within_texts))
 
 
 def _fetch_variants(segments: DataFrame, strings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -156,12 +152,13 @@ def _match_variants(
     variants: DataFrame, window: int, anchor: int, layout: Layout, scratch: Scratch
 ) -> DataFrame:
     """The `spans` that each segment without a copy shares with the others of its anchor."""
-    fits = F.col("n_variants") <= layout.max_variants
-    folder = mounted_path(scratch.folder) if layout.in_files else None
+    slack = window - anchor
+    # With one byte on either side of an anchor, the alphabet bounds the number of its variants.
+    fits = (F.col("n_variants") <= layout.max_variants) | F.lit(slack == 1)
     # Indexing costs far more than its bytes suggest, so Spark must not merge the partitions.
     n_tasks = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
     grouped = variants.where(fits).repartition(n_tasks, "anchor").sortWithinPartitions("anchor")
-    settings = window, anchor, layout.collection_strings, folder
+    settings = window, anchor, layout.collection_strings, scratch.folder
     matches = map_batches(grouped, _index_collections, _MATCHES_SCHEMA, *settings)
     spans = F.collect_list(_span(F.col("start"), F.col("end"))).alias("spans")
     matches = matches.groupBy("anchor", "digest").agg(spans)
@@ -170,8 +167,8 @@ def _match_variants(
     crowded = variants.where(~fits).select(key, "bytes", "copies")
     if crowded.isEmpty():
         return matches
-    by_window = replace(layout, anchor_share=1.0)
-    found = _repeated_spans(crowded.drop("copies"), window, by_window, scratch)
+    longer = window - max(1, slack // _SLACK_DIVISOR)
+    found = _repeated_spans(crowded.drop("copies"), window, longer, layout, scratch)
     found = lookup(found, crowded.where("copies = 1").select("key"), ["key"], "inner")
     return matches.union(found.select("key.*", "spans"))
 
@@ -180,9 +177,15 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _merge_by(ranges: DataFrame, key: str) -> DataFrame:
-    """The union of each key's ranges. With starts and ends sorted apart, gaps show between them."""
-    both = ranges.groupBy(key).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+def _merge_by_key(ranges: DataFrame) -> DataFrame:
+    """The union of each key's ranges as `spans`. A long text is merged stretch by stretch first."""
+    stretch = F.floor(F.col("start") / _MERGED_BYTES_AT_ONCE).alias("stretch")
+    by_stretch = ranges.groupBy("key", stretch).agg(_union())
+    return by_stretch.select("key", F.inline("spans")).groupBy("key").agg(_union())
+
+
+def _union() -> Column:
+    """An aggregate of ranges. With their starts and ends sorted apart, gaps show between them."""
 
     def merged(ordered: Column) -> Column:
         starts, ends = ordered["starts"], ordered["ends"]
@@ -190,44 +193,33 @@ def _merge_by(ranges: DataFrame, key: str) -> DataFrame:
         closes = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
         return F.zip_with(opens, closes, _span)
 
-    sides = F.sort_array("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends")
-    return both.select(key, let(F.struct(*sides), merged).alias("spans"))
+    sides = (F.sort_array(F.collect_list(side)).alias(f"{side}s") for side in ("start", "end"))
+    return let(F.struct(*sides), merged).alias("spans")
 
 
 def _cut_strings(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[dict]:
-    """One row for each string and distinct segment, with the `starts` of its occurrences there."""
+    """A row for each segment, and one without an anchor for each range that a string repeats."""
     for batch in slices(batches, "bytes", min(8 << 20, (window - anchor + 1) << 17)):
-        data, offsets = flat_bytes(batch["bytes"])
-        start, n_windows, anchor_start = cut_segments(data, offsets, window, anchor)
-        raw = data.tobytes()
-        anchors = digests(raw, anchor_start, anchor_start + anchor, seed=0)
-        contents = digests(raw, start, start + n_windows + window - 1, seed=1)
-        owner = np.searchsorted(offsets, start, side="right") - 1
-        order = np.argsort(contents, kind="stable")
-        groups = run_starts(contents[order], anchors[order], owner[order])
-        first, starts = order[groups], (start - offsets[owner])[order]
-        edges, marks = np.append(groups, len(order)), batch_marks(anchors[first])
-        marks["is_shared"] |= np.diff(edges) > 1
-        yield marks | {
-            "anchor": anchors[first],
-            "digest": contents[first],
-            "n_windows": n_windows[first],
-            "anchor_offset": (anchor_start - start)[first],
-            "key": batch["key"].take(owner[first]),
-            "starts": pa.ListArray.from_arrays(edges, starts),
-        }
+        segments, ranges = cut_segments(*flat_bytes(batch["bytes"]), window, anchor)
+        marks = batch_marks(segments.anchor)
+        marks["is_shared"] |= segments.copies > 1
+        yield segments._asdict() | marks | {"key": batch["key"].take(segments.owner)}
+
+        n_ranges = len(ranges.owner)
+        blank = dict.fromkeys(segments._fields, pa.nulls(n_ranges))
+        marks = {"nth_in_batch": np.arange(n_ranges), "is_shared": np.ones(n_ranges, bool)}
+        yield blank | ranges._asdict() | marks | {"key": batch["key"].take(ranges.owner)}
 
 
 def _index_collections(
-    batches: Iterator[pa.RecordBatch], window: int, anchor: int, n_strings: int, folder: str | None
+    batches: Iterator[pa.RecordBatch], window: int, anchor: int, n_strings: int, folder: str
 ) -> Iterator[dict]:
     """Index each collection, and report the ranges of its segments that repeated windows cover."""
-    new_file = partial(TemporaryFile, dir=folder) if folder else io.BytesIO
     for batch in whole_groups(batches, "anchor", n_strings):
         strings, tag_length = _abbreviated(batch, anchor)
         data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of([*map(len, strings)])
         is_repeated = np.zeros(len(data), bool)
-        with CollectionIndex(new_file) as index:
+        with CollectionIndex(folder) as index:
             index.build(data, offsets)
             for suffixes in index.repeated_suffixes(window - anchor + tag_length):
                 is_repeated[suffixes] = True

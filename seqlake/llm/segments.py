@@ -18,29 +18,73 @@ _WINDOWS_AT_ONCE = 1 << 16
 
 
 class Segments(NamedTuple):
-    """Per segment: the offset of its first window, its number of windows, its anchor's offset."""
+    """Per segment: its text, its place there and its anchor's place in it, and both hashes."""
 
+    owner: np.ndarray
     start: np.ndarray
-    n_windows: np.ndarray
-    anchor_start: np.ndarray
+    length: np.ndarray
+    anchor_offset: np.ndarray
+    anchor: np.ndarray
+    digest: np.ndarray
+    copies: np.ndarray
 
 
-def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Segments:
-    """Segments that hold each window of each text exactly once."""
+class Ranges(NamedTuple):
+    owner: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+
+def cut_segments(
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor: int
+) -> tuple[Segments, Ranges]:
+    """Segments that hold each window of each text exactly once, and the ranges of their copies.
+
+    In a periodic text nearly every window is a segment, but few of them differ. Equal segments that
+    lie near each other in a text are therefore counted as copies of the first. All their bytes are
+    repeated, so nothing more is needed of them than the merged ranges that they cover.
+    """
+    raw = data.tobytes()
+    distinct = [np.empty((len(Segments._fields), 0), np.int64)]
+    covered = [np.empty((len(Ranges._fields), 0), np.int64)]
+    for start, end, anchor_start in _stretches(data, offsets, window, anchor):
+        owner = np.searchsorted(offsets, start, side="right") - 1
+        anchors = _digests(raw, anchor_start, anchor_start + anchor, seed=0)
+        contents = _digests(raw, start, end, seed=1)
+        order = np.argsort(contents, kind="stable")
+        firsts = run_starts(contents[order], anchors[order], owner[order])
+        copies = np.diff(firsts, append=len(order))
+        places = np.array([owner, start - offsets[owner], end - start])
+        facts = np.vstack([places, anchor_start - start, anchors, contents])
+        distinct.append(np.vstack([facts[:, order[firsts]], copies]))
+        if len(doubled := np.sort(order[np.repeat(copies > 1, copies)])):
+            covered.append(_merged(Ranges(*places[:, doubled])))
+    return Segments(*np.hstack(distinct)), Ranges(*np.hstack(covered))
+
+
+def _stretches(
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor: int
+) -> Iterator[np.ndarray]:
+    """For so many windows at a time: where each segment starts and ends, and its anchor starts."""
     n_unfit = np.minimum(np.diff(offsets), window - 1)
     crosses_end = np.zeros(len(data), bool)
     crosses_end[ranges(offsets[1:] - n_unfit, n_unfit)] = True
-    parts = [np.empty((3, 0), np.int64)]
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         anchors = _anchors(data[base : base + _WINDOWS_AT_ONCE + window - 1], window, anchor)
         anchors[crosses_end[base : base + len(anchors)]] = -1
         starts = run_starts(anchors)
-        found = [base + starts, np.diff(starts, append=len(anchors)), base + anchors[starts]]
-        parts.append(np.array(found)[:, anchors[starts] >= 0])
-    return Segments(*np.concatenate(parts, axis=1))
+        ends = np.append(starts[1:], len(anchors)) + window - 1
+        yield base + np.array([starts, ends, anchors[starts]])[:, anchors[starts] >= 0]
+
+
+def _merged(ascending: Ranges) -> np.ndarray:
+    owner, start, end = ascending.owner, ascending.start, ascending.start + ascending.length
+    is_gap = (owner[1:] != owner[:-1]) | (start[1:] > end[:-1])
+    opens, closes = np.append(True, is_gap), np.append(is_gap, True)
+    return np.array([owner[opens], start[opens], end[closes] - start[opens]])
 
 
-def digests(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     """The 64-bit hashes of substrings."""
     digest = xxhash.xxh3_64_intdigest
     values = [digest(data[start:end], seed) for start, end in zip(starts.tolist(), ends.tolist())]

@@ -1,20 +1,22 @@
 import hashlib
-import io
 import os
 import random
 import re
 from collections import Counter
+from tempfile import TemporaryDirectory
 
 import numpy as np
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
-from seqlake.llm import queries
+from seqlake.llm import queries, repeats
 from seqlake.llm.arrays import offsets_of
 from seqlake.llm.collection_bwt import CollectionIndex
 from seqlake.llm.repeats import Layout, mark_repeats, remaining_bytes, remove_repeats
+from seqlake.storage import resolve
 from tests.llm.corpus import ODD_TEXTS, documents, given, prose
 
 STRINGS = st.lists(st.sampled_from(b"\x00aab\xff"), max_size=12).map(bytes)
@@ -38,7 +40,7 @@ def by_counting_windows(texts, window):
 @for_all(st.lists(STRINGS, max_size=7), st.sampled_from([1, 3, 8, 1000]))
 def test_the_index_equals_the_sorted_suffixes(strings, block_length):
     data, offsets = b"".join(strings), offsets_of([len(string) for string in strings])
-    with CollectionIndex(io.BytesIO, block_length) as index:
+    with TemporaryDirectory() as folder, CollectionIndex(folder, block_length) as index:
         index.build(np.frombuffer(data, np.uint8), offsets)
         tapes = index.suffixes, index.bwt, index.lcp
         starts, bwt, lcp = ([int(v) for block in tape.blocks() for v in block] for tape in tapes)
@@ -52,7 +54,7 @@ def test_the_index_equals_the_sorted_suffixes(strings, block_length):
 
 @pytest.mark.parametrize(
     ("window", "layout"),
-    [(200, Layout()), (12, Layout(max_variants=6, collection_strings=50, in_files=False))],
+    [(200, Layout()), (12, Layout(max_variants=6, collection_strings=50))],
 )
 def test_ranges_equal_those_of_counted_windows(spark, window, layout):
     draw, passage = random.Random(1), prose(1, 70)
@@ -72,6 +74,39 @@ def test_ranges_equal_those_of_counted_windows(spark, window, layout):
     )
 
 
+def test_the_index_is_built_in_files_of_a_remote_store_too():
+    store, folder = resolve("mock:///index")
+    store.create_dir(folder)
+    with CollectionIndex("mock:///index") as index:
+        index.build(np.frombuffer(b"bananaanna", np.uint8), offsets_of([6, 4]))
+        assert len(store.get_file_info(fs.FileSelector(folder))) == 3
+        assert set(np.concatenate([*index.repeated_suffixes(3)])) == {1, 3}
+    assert store.get_file_info(fs.FileSelector(folder)) == []
+
+
+def test_a_crowded_anchor_is_divided_but_never_becomes_the_whole_window(spark, monkeypatch):
+    anchors, repeated_spans = [], repeats._repeated_spans
+
+    def recorded(strings, window, anchor, *rest):
+        anchors.append(anchor)
+        return repeated_spans(strings, window, anchor, *rest)
+
+    monkeypatch.setattr(repeats, "_repeated_spans", recorded)
+    draw, passage = random.Random(2), prose(1, 70, "klmnop")[:190]
+    ends = ["".join(draw.choices("abcd", k=10)) for _ in range(3000)]
+    texts = [before + passage + after for before, after in zip(ends[::2], ends[1::2])]
+    found = sorted(mark_repeats(documents(spark, enumerate(texts))).collect())
+    expected = [spans for spans, _ in by_counting_windows(texts, 200)]
+    assert [tuple(row.repeats) for row in found] == expected and any(expected)
+    assert anchors == [96, 190]
+
+
+def test_very_long_periodic_texts(spark):
+    rows = [(1, "=" * 10_000_000), (2, f"<{'so it goes, ' * 850_000}>")]
+    cleaned = remove_repeats(documents(spark, rows)).select("doc_id", "text", "repeats")
+    assert sorted(cleaned.collect()) == [(1, "", [(0, 10_000_000)]), (2, "<>", [(1, 10_200_001)])]
+
+
 def test_removal_leaves_no_broken_characters(spark):
     # "é" and "ũ" end with the same byte, and the two faces begin with the same three.
     rows = [(1, "1é shared text 😀2"), (2, "3ũ shared text 😁4"), (3, None), (4, " shared text ")]
