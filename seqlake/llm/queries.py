@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.llm import (
+    chat,
+    fill_in_middle,
+    hard_negatives,
     language_id,
     lm_scoring,
     mixing,
@@ -12,16 +15,29 @@ from seqlake.llm import (
     quality,
     repeats,
     sharding,
+    url_filter,
     vector_search,
 )
 from seqlake.llm.tables import read_table
 from seqlake.llm.texts import in_fold, text_or_empty
+from seqlake.llm.url_filter import ALLOW, BLOCK, Rule
+from seqlake.operators.skew import lookup
 from seqlake.workspace import materialize
 
 N_SHARDS = 16
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+# Words that mark a host as adult, gambling or spam, whatever its pages say.
+ABUSE_WORDS = tuple("adult bets betting casino escort pills poker porn spam viagra xxx".split())
+
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal the documents to 16 shards by id, and show where each would go with a 17th."""
@@ -73,6 +89,13 @@ def score_with_hmm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lm_scoring.score_documents(documents, held_out=in_fold(2, n_folds=7))
 
 
+def format_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the loss text that are read back."""
+    template = chat.ChatTemplate()
+    formatted = chat.format_conversations(read_table(spark, tables_dir, "conversations"), template)
+    return chat.digest_conversations(formatted, template)
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, with a checksum for each piece's ids."""
     pieces = packing.cut_pieces(read_table(spark, tables_dir, "documents"), SEQUENCE_TOKENS, END_ID)
@@ -102,3 +125,45 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the ten best matches among all embeddings for every hundredth id."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return vector_search.top_inner_products(embeddings, is_query=F.col("vec_id") % 100 == 0)
+
+
+def mine_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find five hard negatives for each of the five best positives of every hundredth id."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    triples = hard_negatives.mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+    return triples.drop("n_blocks_read")
+
+
+def label_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `url` of each page and whether it `is_bad`, which is null where nothing is known.
+
+    A URL is bad if its host has one of the `ABUSE_WORDS`. Otherwise it takes the label of the
+    document whose number is in its path: bad if that is poor or toxic, and else good.
+    """
+    is_flawed = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_flawed")
+    doc_id = F.regexp_extract("path", "/([0-9]++)", 1).try_cast("bigint").alias("doc_id")
+    numbered = url_filter.split_urls(pages).select("url", "host", doc_id)
+    is_abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(ABUSE_WORDS)))
+    labelled = lookup(numbered, labels.groupBy("doc_id").agg(is_flawed), ["doc_id"])
+    return labelled.select("url", (is_abusive | F.col("is_flawed")).alias("is_bad"))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every page's URL by the rules, or by trees that learn from the labelled pages."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    model = url_filter.train_model(label_urls(pages, read_table(spark, tables_dir, "labels")))
+    judged = url_filter.judge_urls(pages, model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
+def rearrange_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange nine in ten documents, with digests of the output and of the text it restores."""
+    return fill_in_middle.rearrange(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )

@@ -17,3 +17,71 @@ SELECT query_id, (row_number() OVER (PARTITION BY place ORDER BY score DESC, vec
 FROM scored
 QUALIFY rank <= 10
 """
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT row_number() OVER () AS place, vec_id, label,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.place AS anchor, a.vec_id AS anchor_id, c.place, c.vec_id, a.label = c.label AS alike,
+           list_dot_product(a.vector, c.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors c ON a.place != c.place
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor ORDER BY score DESC, vec_id) <= 5
+)
+SELECT p.anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY p.anchor, p.place ORDER BY n.score DESC, n.vec_id))::INT
+           AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n ON p.anchor = n.anchor
+WHERE NOT n.alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
+
+INFILLING_DIGESTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens, len(tokens) AS n,
+           list_transform(
+               range(4), lambda i: ('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT
+           ) AS h,
+           list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts
+    FROM documents
+), cut AS (
+    SELECT *, coalesce(array_to_string(tokens[1:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(tokens[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(tokens[cuts[2] + 1:], ''), '') AS tail,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# The verdict is null where no rule fits and the trees decide.
+URL_RULE_MATCHES = """
+WITH rules (domain, start, verdict) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
+           ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+), parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '(?s)://(.*)', 1) AS rest,
+           translate(regexp_extract(rest, '^[^/?#]*'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(substr(rest, length(host) + 1), '^[^?#]*') AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || start AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from seqlake.llm import chat
+from seqlake.llm import chat, queries
 from seqlake.llm.arrays import offsets_of
 from seqlake.llm.tables import SCHEMAS
 from seqlake.llm.tokenizing import Decoder, read_tokenizer
@@ -73,6 +73,25 @@ def test_round_trip(spark, template, given_tables):
     assert set(chat.digest_conversations(formatted, template).collect()) == expected
 
 
+def test_equal_turn_numbers_keep_all_texts_in_an_order_of_their_own(spark, template):
+    # Made-up turns.
+    rows = [(1, 0, "user", text) for text in "abcd"]
+    orders = set()
+    for arrival in (rows, rows[::-1]):
+        formatted = chat.format_conversations(conversations(spark, arrival), template)
+        turns = chat.read_turns(formatted, template).orderBy("position").collect()
+        orders.add("".join(turn.text for turn in turns))
+    assert [sorted(order) for order in orders] == [list("abcd")]
+
+
+def test_job_on_the_sample_conversations(spark, given_tables):
+    expected = defaultdict(str)
+    for row in sorted(given(given_tables, "conversations"), key=lambda row: row["turn"]):
+        expected[row["conv_id"]] += f"{row['role']}\n{row['text'] or ''}\n"
+    found = queries.format_chats(spark, given_tables).select("conv_id", "turns_sha256")
+    assert sorted(found.collect()) == sorted((n, sha256(text)) for n, text in expected.items())
+
+
 def test_empty_table(spark, template):
     formatted = chat.format_conversations(conversations(spark, []), template)
     assert chat.read_turns(formatted, template).isEmpty()

@@ -1,12 +1,13 @@
 import math
 from collections import Counter, defaultdict
+from struct import pack
 
 import pytest
 from pyspark.sql import functions as F
 
 from seqlake.llm import queries
 from seqlake.llm.mixing import emit_copies, plan_mix
-from tests.llm.corpus import ODD_TEXTS, documents, given, words
+from tests.llm.corpus import ODD_TEXTS, documents, given, spark_hash, words
 
 
 def targets_by_hand(sizes):
@@ -22,6 +23,16 @@ def targets_by_hand(sizes):
             del weights[name]
 
 
+def taken_by_hand(source, sizes, target):
+    """Lay a source's documents end to end by size, and count the integers that each crosses."""
+    zero = pack("<i", 0)
+    place = spark_hash(zero, zero, source.encode()) % 10**9 / 10**9
+    for doc_id in sorted(sizes, key=lambda n: (sizes[n], spark_hash(zero, pack("<q", n)) ^ 2**63)):
+        end = place + target / sum(sizes.values())
+        yield doc_id, sizes[doc_id] * (math.floor(end) - math.floor(place))
+        place = end
+
+
 def assert_mixed(plan, sizes):
     by_source, targets = defaultdict(list), targets_by_hand(sizes)
     for row in plan:
@@ -76,9 +87,13 @@ def test_empty_table(spark):
 
 
 def test_job_on_the_sample_corpus(spark, given_tables):
-    sizes = Counter()
+    by_source, taken = defaultdict(dict), {}
     for row in given(given_tables, "documents"):
-        sizes[row["source"]] += len(words(row["text"]))
+        by_source[row["source"]][row["doc_id"]] = len(words(row["text"]))
+    sizes = {source: sum(of_source.values()) for source, of_source in by_source.items()}
+    for source, target in targets_by_hand(sizes).items():
+        taken.update(taken_by_hand(source, by_source[source], target))
     plan = queries.mix_sources(spark, given_tables).collect()
+    assert {row.doc_id: row.taken for row in plan} == taken
     assert all(row.taken == row.size * row.copies for row in plan)
     assert_mixed(plan, sizes)

@@ -100,6 +100,31 @@ def test_false_rejection_stays_limited_where_good_and_bad_overlap(spark):
     assert len(risks) == 100 and 0.1 < max(risks) <= 0.25
 
 
+def cutoff_by_hand(good, bad, level):
+    """Of the certified cutoffs that misjudge the fewest holdouts, the middle one."""
+    gains, n = {}, len(good)
+    for cutoff in quality.SCALES:
+        n_false, n_caught = (sum(value > cutoff for value in values) for values in (good, bad))
+        tail = Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(n_false + 1)), 20**n)
+        if tail <= level:
+            gains[cutoff] = n_caught - n_false
+    tied = [cutoff for cutoff, gain in gains.items() if gain == max(gains.values())]
+    return tied[len(tied) // 2]
+
+
+def test_cutoffs_equal_those_chosen_by_hand(spark):
+    draw, rows, expected = random.Random(2), [], {}
+    for stratum, n_good, shift in (("a", 300, 1.0), ("b", 1500, 1.0), ("c", 200, 4.0)):
+        good = [draw.lognormvariate(-1, 0.5) for _ in range(n_good)]
+        bad = [draw.lognormvariate(shift - 1, 0.5) for _ in range(600)]
+        rows += [(stratum, value, 1) for value in good] + [(stratum, value, 0) for value in bad]
+        expected[stratum] = cutoff_by_hand(good, bad, 0.05 / 3)
+    schema = "doc_id bigint, base_failed boolean, lang string, signal double, quality int"
+    measured = table(spark, schema, [(n, False, *row) for n, row in enumerate(rows)], extra=())
+    calibration = quality.calibrate(measured, measured, rules={"signal": ("signal", 1.0)})
+    assert {row.stratum: row.cutoffs.signal for row in calibration.collect()} == expected
+
+
 def test_without_labels_only_the_base_checks_reject(spark):
     labels = table(spark, SCHEMAS["labels"], [])
     calibration = quality.calibrate(quality.measure(documents(spark, [])), labels)

@@ -1,11 +1,13 @@
+import math
 import zlib
 from collections import Counter, defaultdict
+from struct import pack
 
 import pytest
 
 from seqlake.llm import queries
 from seqlake.llm.sharding import assign_shards, shard_of
-from tests.llm.corpus import ODD_TEXTS, documents, given
+from tests.llm.corpus import ODD_TEXTS, documents, given, spark_hash
 
 
 def assert_gapless(rows):
@@ -27,6 +29,16 @@ def test_shards_follow_their_weights_and_changes_move_few_keys(spark):
     assert {new for old, new in zip(base, heavier) if old != new} == {1}
 
 
+def test_the_highest_bid_by_hand_wins(spark):
+    def bid(key, shard):
+        bits = spark_hash(pack("<i", 7), pack("<q", key), pack("<i", shard)) >> 12
+        return weights[shard] / -math.log((bits + 0.5) / 2**52)
+
+    weights = [1, 2.5, 0, 4]
+    for key, shard in spark.range(-500, 500).select("id", shard_of("id", weights, 7)).collect():
+        assert shard == max(range(len(weights)), key=lambda shard: bid(key, shard))
+
+
 def test_null_and_repeated_keys_share_a_shard_but_no_slot(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "x")] * 3, *[(99, "long " * 50_000)] * 20]
     placed = assign_shards(documents(spark, rows), [1, 1, 1]).collect()
