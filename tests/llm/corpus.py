@@ -60,11 +60,11 @@ def by_sql(tables_dir: str, statement: str) -> pa.Table:
 
 
 def spark_hash(*values: bytes) -> int:
-    """Spark's `xxhash64` without a sign, of values that are given as little-endian bytes."""
+    """Spark's `xxhash64` of values that are given as little-endian bytes."""
     digest = 42
     for value in values:
         digest = xxhash.xxh64_intdigest(value, digest)
-    return digest
+    return digest - (digest >> 63 << 64)
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopé") -> str:

@@ -27,7 +27,7 @@ def taken_by_hand(source, sizes, target):
     """Lay a source's documents end to end by size, and count the integers that each crosses."""
     zero = pack("<i", 0)
     place = spark_hash(zero, zero, source.encode()) % 10**9 / 10**9
-    for doc_id in sorted(sizes, key=lambda n: (sizes[n], spark_hash(zero, pack("<q", n)) ^ 2**63)):
+    for doc_id in sorted(sizes, key=lambda n: (sizes[n], spark_hash(zero, pack("<q", n)))):
         end = place + target / sum(sizes.values())
         yield doc_id, sizes[doc_id] * (math.floor(end) - math.floor(place))
         place = end

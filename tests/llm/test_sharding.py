@@ -31,7 +31,7 @@ def test_shards_follow_their_weights_and_changes_move_few_keys(spark):
 
 def test_the_highest_bid_by_hand_wins(spark):
     def bid(key, shard):
-        bits = spark_hash(pack("<i", 7), pack("<q", key), pack("<i", shard)) >> 12
+        bits = spark_hash(pack("<i", 7), pack("<q", key), pack("<i", shard)) % 2**64 >> 12
         return weights[shard] / -math.log((bits + 0.5) / 2**52)
 
     weights = [1, 2.5, 0, 4]
