@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from seqlake import codes
 from seqlake.operators import archive_audit, archive_plan, manifests, read_sets, validation
+from seqlake.operators.archive_plan import SHEET_ORDINAL
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.operators.prefilter import KeyFilter
 from seqlake.operators.skew import lookup
+from seqlake.operators.validation import REJECTED
 from seqlake.sinks.destinations import Archive, ArchiveExists, Destination, FolderDestination
 from seqlake.sinks.tables import BatchTable
 from seqlake.sources import contents
@@ -20,7 +21,7 @@ from seqlake.sources.listing import scan_files
 from seqlake.sources.machine_types import BUILT_IN, warn_of_fallback
 from seqlake.sources.volumes import FolderVolume, Volume
 from seqlake.storage import map_rows, n_tasks_for, open_content
-from seqlake.workspace import fresh_folder, materialize
+from seqlake.workspace import fresh_folder, materialize, stage_lifetime
 
 ARCHIVED = "archived"
 FAILED = "failed"
@@ -143,14 +144,15 @@ class ArchiveJob:
         if self._verdicts.has("all"):
             self._refuse_other_requests(requests)
         else:
-            self._verdicts.add(validate_on(self.source, requests, machine_types), "all")
+            with stage_lifetime(requests.sparkSession):
+                self._verdicts.add(validate_on(self.source, requests, machine_types), "all")
         if not self._plan.has("all"):
             self._admit(validation.ready(self._verdicts.read()), taken)
         return self._plan.read()
 
     def pending_files(self) -> DataFrame:
         """The planned files that no start of this job has dealt with."""
-        is_sheet = F.col("ordinal") == archive_plan.SHEET_ORDINAL
+        is_sheet = F.col("ordinal") == SHEET_ORDINAL
         is_copied = ~(is_sheet & archive_plan.manifest_replaces_sheet())
         planned = archive_plan.plan_archive(self._plan.read()).where(is_copied)
         planned = planned.select(
@@ -167,7 +169,7 @@ class ArchiveJob:
     def copy(self, files: DataFrame) -> None:
         """Stage pending files, hashing each in the same pass."""
         stage = partial(_stage_files, self.destination)
-        staged = map_rows(self.source.with_content(files), stage, _COPIES_SCHEMA)
+        staged = contents.map_files(self.source.with_content(files), stage, _COPIES_SCHEMA)
         self._copies.add(staged, uuid.uuid4().hex)
 
     def publish(self) -> None:
@@ -176,8 +178,6 @@ class ArchiveJob:
 
     def _admit(self, ready: DataFrame, taken: DataFrame | None) -> None:
         """Write the plan. A request that cannot succeed fails first, and claims no folder."""
-        if taken is not None:
-            taken = taken.where(KeyFilter(ready.select("archive_dir")).might_hold("file_path"))
         admitted = archive_plan.admitted(ready.where(~archive_plan.sheet_clashes()), taken)
         clashing = ready.where(archive_plan.sheet_clashes())
         if not clashing.isEmpty():
@@ -243,7 +243,7 @@ class ArchiveJob:
             .join(self._results.read(), "request_id", "anti")
             .select(
                 "request_id",
-                F.lit(validation.REJECTED).alias("status"),
+                F.lit(REJECTED).alias("status"),
                 F.coalesce("error_code", F.lit(codes.ARCHIVE_EXISTS)).alias("error_code"),
                 "warnings",
                 "forward_reads",
@@ -256,7 +256,7 @@ class ArchiveJob:
 def _stage_files(destination: Destination, files: Iterator[dict]) -> Iterator[dict]:
     for file in files:
         archive, name = Archive(file["archive_dir"], file["ticket"]), file["dest_name"]
-        read_only = file["ordinal"] != archive_plan.SHEET_ORDINAL
+        read_only = file["ordinal"] != SHEET_ORDINAL
         try:
             if "/" in name:
                 raise ValueError(f"not a file name: {name}")
@@ -274,7 +274,7 @@ def _fail_clashes(destination: Destination, requests: Iterator[dict]) -> Iterato
         status, error = FAILED, ValueError("the sample sheet is named like a FASTQ file")
         with suppress(OSError, ValueError):
             if destination.has(Archive(row["archive_dir"], "")):
-                status, error = validation.REJECTED, ArchiveExists(row["archive_dir"])
+                status, error = REJECTED, ArchiveExists(row["archive_dir"])
         outcome = {"status": status, "archive_dir": None, "planned_dir": row["archive_dir"]}
         yield row | _failure(error) | outcome
 
@@ -287,7 +287,7 @@ def _publish_archives(
         result = row | (row["copy_error"] or _publish(destination, archive, row))
         result |= {"status": ARCHIVED, "planned_dir": archive.folder}
         if result["error_code"]:
-            status = FAILED if result["error_code"] == codes.WRITE_FAILED else validation.REJECTED
+            status = FAILED if result["error_code"] == codes.WRITE_FAILED else REJECTED
             result |= {"status": status, "archive_dir": None}
             # Storage that refused the copy may refuse this too, which changes no result.
             with suppress(OSError, ValueError):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seqlake.functions import paths
 from seqlake.sinks.destinations import Destination
+from seqlake.sources.contents import map_files
 from seqlake.sources.volumes import Volume
-from seqlake.storage import digest, map_rows, n_tasks_for, open_content
+from seqlake.storage import digest, n_tasks_for, open_content
 from seqlake.workspace import materialize
 
 
@@ -30,15 +31,15 @@ def write_files(files: DataFrame, destination: Destination) -> DataFrame:
             yield row
 
     schema = "target_path string, md5 string, error_detail string"
-    return materialize(map_rows(files.select("target_path", "content"), write, schema))
+    return materialize(map_files(files.select("target_path", "content"), write, schema))
 
 
 def write_manifests(manifests: DataFrame, destination: Destination) -> None:
     """Write each `body` to its `manifest_path`. Raises if any of them could not be written."""
-    files = manifests.select(
+    files = manifests.repartition(n_tasks_for(manifests)).select(
         F.col("manifest_path").alias("target_path"), F.col("body").cast("binary").alias("content")
     )
-    written = write_files(files.repartition(n_tasks_for(files)), destination)
+    written = write_files(files, destination)
     if failure := written.where(F.col("md5").isNull()).first():
         raise OSError(f"Cannot write {failure.target_path}: {failure.error_detail}")
 

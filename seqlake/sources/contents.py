@@ -1,8 +1,9 @@
 """Scans that open files: first lines, checksums, integrity and records.
 
 Each takes one row per file with `file_path`, `size_bytes` and `content`, as a volume provides them.
-`content` holds either the bytes or, for files of any size, their location. Files are read in
-bounded pieces on the executors, and a bad file gives a row that says so instead of failing a task.
+`content` holds the bytes, the address of a table row with the bytes or, for files of any size,
+their location. Files are read in bounded pieces on the executors, and a bad file gives a row that
+says so instead of failing a task.
 
 Spark's own file sources do not fit: `binaryFile` skips empty files and stops at 2 GB, and `text`
 knows no line numbers and fails the job on a cut gzip file.
@@ -11,39 +12,65 @@ knows no line numbers and fails the job on a cut gzip file.
 import codecs
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from seqlake.functions import text
 from seqlake.sources.gzip_text import Damaged, NotGzip, inflate
+from seqlake.sources.row_groups import load_values
 from seqlake.storage import CHUNK_BYTES, digest, map_rows, open_content
 
 RECORD_LINES = ("header_line", "bases", "plus_line", "qualities")
+# Spark copies a value several times on its way, so a longer line could exhaust an executor.
+MAX_LINE_BYTES = 64 << 20
+
+
+class LineTooLong(OSError):
+    """A line has more bytes than a row of a table should hold."""
+
 
 _HEAD_BYTES = 1024
 _RETRY_PAUSES = (0.1, 0.5)
 # Errors that say something about the file, where others say something about the storage.
-_LASTING = (NotGzip, Damaged, FileNotFoundError, IsADirectoryError, PermissionError)
+_LASTING = (NotGzip, Damaged, LineTooLong, FileNotFoundError, IsADirectoryError, PermissionError)
 _LINE_END = re.compile(rb"[\r\n]")
 
 
+def map_files(
+    files: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """`map_rows` for the rows of a volume. `work` can pass each `content` to `open_content`."""
+    if not isinstance(files.schema["content"].dataType, StructType):
+        return map_rows(files, work, schema)
+
+    def with_size(row: dict) -> dict:
+        if row.get("size_bytes") is None:
+            row["size_bytes"] = len(row["content"] or b"")
+        return row
+
+    load = partial(load_values, address="content", column="file_bytes")
+    return map_rows(files, lambda rows: work(map(with_size, rows)), schema, prepare=load)
+
+
 def scan_headers(files: DataFrame) -> DataFrame:
     """The `first_line` of each gzip file, null if it has no text, or else its `read_error`.
 
-    Reading stops at the end of that line, so later damage goes unnoticed.
+    Reading stops at the end of that line, so later damage goes unnoticed. A line of more than
+    `MAX_LINE_BYTES` is an error, which takes no more memory to find than a short line does.
     """
 
     def read_heads(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             try:
-                yield row | {"first_line": _retried(_first_line, row["content"])}
+                yield row | {"first_line": retried(_first_line, row["content"])}
             except (OSError, UnicodeDecodeError) as error:
                 yield row | {"read_error": str(error)}
 
-    return map_rows(
+    return map_files(
         files.select("file_path", "size_bytes", "content"),
         read_heads,
         "file_path string, size_bytes bigint, first_line string, read_error string",
@@ -58,13 +85,13 @@ def checksum_files(files: DataFrame) -> DataFrame:
     def hash_files(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             try:
-                row["md5"], row["size_bytes"] = _retried(_digest, row["content"])
+                row["md5"], row["size_bytes"] = retried(_digest, row["content"])
             except OSError:
                 row["md5"] = None
             yield row
 
     schema = "file_path string, size_bytes bigint, md5 string"
-    return map_rows(files.select("file_path", "content"), hash_files, schema)
+    return map_files(files.select("file_path", "content"), hash_files, schema)
 
 
 def read_texts(files: DataFrame) -> DataFrame:
@@ -80,7 +107,7 @@ def read_texts(files: DataFrame) -> DataFrame:
 
     if not _holds_bytes(files):
         located = files.select("file_path", "content")
-        files = map_rows(located, read_files, "file_path string, content binary")
+        files = map_files(located, read_files, "file_path string, content binary")
     return files.select(
         "file_path", F.try_validate_utf8(F.col("content").cast("string")).alias("body")
     )
@@ -92,7 +119,7 @@ def check_gzip_integrity(files: DataFrame) -> DataFrame:
     The status is 'empty', 'not_gzip', 'damaged', 'not_text' or 'ok'. An intact text also has its
     `text_bytes` and `n_lines`. A file that the storage does not deliver is 'unreadable'.
     """
-    return map_rows(
+    return map_files(
         files.select("file_path", "content"),
         lambda rows: (row | _integrity(row["content"]) for row in rows),
         "file_path string, status string, text_bytes bigint, n_lines bigint",
@@ -114,11 +141,10 @@ def inflate_intact(files: DataFrame) -> DataFrame:
             for n_before, block in _record_blocks(row["content"]):
                 yield found | {"n_before": n_before, "block": block}
 
-    return map_rows(
+    return map_files(
         files.select("file_path", "content"),
         inflate_files,
         "file_path string, status string, n_before bigint, block binary",
-        batch_rows=32,
     )
 
 
@@ -148,7 +174,7 @@ def _holds_bytes(files: DataFrame) -> bool:
     return files.schema["content"].dataType == BinaryType()
 
 
-def _retried(read: Callable, content: bytes | str):
+def retried(read: Callable, content: bytes | str):
     """`read(content)`, tried again after an error that may pass."""
     for pause in _RETRY_PAUSES:
         try:
@@ -166,18 +192,32 @@ def _digest(content: bytes | str) -> tuple[str, int]:
 
 
 def _first_line(content: bytes | str) -> str | None:
-    line = bytearray()
+    """A long line is only measured at first, and read again once it is known to fit."""
+    kept, length = [], 0
+    for piece in _first_line_pieces(content):
+        length += len(piece)
+        if length > MAX_LINE_BYTES:
+            raise LineTooLong(f"the first line has more than {MAX_LINE_BYTES} bytes")
+        if length <= CHUNK_BYTES:
+            kept.append(piece)
+    if length > CHUNK_BYTES:
+        kept = list(_first_line_pieces(content))
+    return b"".join(kept).decode() if kept else None
+
+
+def _first_line_pieces(content: bytes | str) -> Iterator[bytes]:
+    """An empty line has one empty piece, and an empty text has none."""
     with open_content(content) as stream:
-        for piece in inflate(stream, _HEAD_BYTES):
+        for piece in filter(None, inflate(stream, _HEAD_BYTES)):
             if end := _LINE_END.search(piece):
-                return (line + piece[: end.start()]).decode()
-            line += piece
-    return line.decode() if line else None
+                yield piece[: end.start()]
+                return
+            yield piece
 
 
 def _integrity(content: bytes | str) -> dict:
     try:
-        return _retried(_inspect_text, content)
+        return retried(_inspect_text, content)
     except OSError:
         return {"status": "unreadable"}
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -38,6 +39,22 @@ def table_files(folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in sorted(names) if name.endswith(".parquet")]
 
 
+def load_values(
+    batches: Iterator[pa.RecordBatch], address: str, column: str
+) -> Iterator[pa.RecordBatch]:
+    """Replace the struct `address` by the value of `column` that it points to.
+
+    The rows must be sorted by address. They come back in that order, in batches of bounded size.
+    """
+    for batch in batches:
+        files, rows = batch[address].flatten()
+        place, done = batch.schema.get_field_index(address), 0
+        for end in pc.run_end_encode(files).run_ends.to_pylist():
+            for found in TableFile(files[done].as_py()).take(rows[done:end].to_numpy(), [column]):
+                yield batch.slice(done, len(found)).set_column(place, address, found[column])
+                done += len(found)
+
+
 class TableFile:
     """One Parquet file, of which only the footer is held."""
 

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlake.operators.prefilter import KeyFilter
 from seqlake.operators.skew import lookup
 from seqlake.sources.listing import stat_paths
-from seqlake.storage import n_tasks_for
+from seqlake.sources.row_groups import ADDRESS, with_address
+from seqlake.sources.tables import SCHEMAS
+from seqlake.storage import n_tasks_for, tasks_can_open
+from seqlake.workspace import fresh_folder, hadoop_path, write_table
 
 Scan = Callable[[DataFrame], DataFrame]
 
@@ -32,28 +34,64 @@ class Volume(Protocol):
 
 @dataclass(frozen=True)
 class PackedVolume:
-    """Small files held in a table, one row per file or folder, with their `file_bytes`."""
+    """Small files held in a table, one row per file or folder, with their `file_bytes`.
+
+    Wanted files are joined to the paths alone, and their `content` is the address of their row. The
+    task that opens a file reads its bytes from there. So no bytes are shuffled, and row groups
+    without a wanted file are not read. A file's `size_bytes` is null until it is opened.
+
+    `is_addressable` says that the table is a plain scan of Parquet files that tasks can open, with
+    filters at most. Any other table is first written to the shared folder, once.
+    """
 
     table: DataFrame
+    is_addressable: bool = False
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "PackedVolume":
+        """The volume in a Parquet table, which must not change while a job reads it."""
+        _, location = hadoop_path(spark, path)
+        table = spark.read.schema(SCHEMAS["landing_files"]).parquet(path)
+        return cls(table, tasks_can_open(location.toString()))
 
     @cached_property
     def entries(self) -> DataFrame:
-        """Every file and folder, already with `size_bytes` and `content`."""
+        """Every file and folder with `size_bytes` and its bytes as `content`, for full scans."""
         content = F.coalesce("file_bytes", F.lit(b""))
         size_bytes = F.when(F.col("is_file"), F.length(content).cast("bigint"))
         return self.table.withColumns({"size_bytes": size_bytes, "content": content})
 
     def find(self, wanted: DataFrame, scan: Scan = lambda files: files) -> DataFrame:
-        paths = wanted.select("file_path")
-        return scan(self._narrowed_to(paths)).join(paths.distinct(), "file_path", "semi")
+        paths = wanted.select("file_path").distinct()
+        return scan(self._by_address(self._addresses.join(paths, "file_path", "semi")))
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        contents = self._narrowed_to(files.select("file_path")).select("file_path", "content")
-        return lookup(files, contents, ["file_path"], "inner").repartition(n_tasks_for(files))
+        return self._by_address(lookup(files, self._addresses, ["file_path"], "inner"))
 
-    def _narrowed_to(self, paths: DataFrame) -> DataFrame:
-        """A filter in the scan keeps the bytes of other files from Python and from shuffles."""
-        return self.entries.where(F.col("is_file") & KeyFilter(paths).might_hold("file_path"))
+    @cached_property
+    def _addresses(self) -> DataFrame:
+        stored = self.table
+        if not self.is_addressable:
+            stored = write_table(stored, fresh_folder(stored.sparkSession, "volume"))
+        split = F.hash("_metadata.file_path", "_metadata.file_block_start")
+        files = with_address(stored.where("is_file").withColumn("_split", split))
+        return files.select("file_path", "_split", F.struct(*ADDRESS).alias("content"))
+
+    @cached_property
+    def _n_splits(self) -> int:
+        return max(1, self._addresses.rdd.getNumPartitions())
+
+    def _by_address(self, files: DataFrame) -> DataFrame:
+        """Each split of the table goes to one task, or to several if cores would else be idle."""
+        spark = files.sparkSession
+        n_cores = spark.sparkContext.defaultParallelism
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(n_cores, min(self._n_splits, n_partitions))
+        turn = F.col("content.table_row") % -(-n_cores // self._n_splits)
+        task = F.pmod(F.col("_split") + turn, F.lit(n_tasks)).cast("int")
+        if "size_bytes" not in files.columns:
+            files = files.withColumn("size_bytes", F.lit(None).cast("bigint"))
+        return files.repartitionById(n_tasks, task).drop("_split").sortWithinPartitions("content")
 
 
 @dataclass(frozen=True)

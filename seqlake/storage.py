@@ -8,7 +8,6 @@ import hashlib
 import io
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,6 +21,8 @@ import seqlake
 
 CHUNK_BYTES = 1 << 20
 _FILES_PER_TASK = 2_000
+_BATCH_ROWS, _BATCH_BYTES = 4096, 32 << 20
+_REMOTE_SCHEMES = ("s3", "s3a", "gs", "hdfs", "abfs", "abfss")
 
 # Python reads the bytes of a name that are not UTF-8 as lone surrogates, which Spark cannot store.
 # In tables they are characters of a private use plane instead.
@@ -32,14 +33,14 @@ _TEXT_AS_STRAY_BYTES = {text: stray for stray, text in _STRAY_BYTES_AS_TEXT.item
 cloudpickle.register_pickle_by_value(seqlake)
 
 
-class _PerProcess(dict):
-    """A cache that reaches a task empty, as clients and their credentials must not be shipped."""
+class PerProcess(dict):
+    """A dict that reaches a task empty, as sessions, clients and credentials are not shipped."""
 
     def __reduce__(self):
         return dict, ()
 
 
-_file_systems: dict[str, tuple[fs.FileSystem, str]] = _PerProcess()
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = PerProcess()
 
 
 def n_tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
@@ -70,24 +71,36 @@ def map_rows(
     rows: DataFrame,
     work: Callable[[Iterator[dict]], Iterable[dict]],
     schema: str,
-    batch_rows: int = 4096,
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Run file I/O on the executors. `work` turns the rows of a partition into result rows.
 
-    Rows are dicts, moved in Arrow batches. Keys that `schema` lacks are dropped, and columns that
-    a result lacks are null.
+    Rows are dicts, moved in Arrow batches, which `prepare` may change on their way in. Keys that
+    `schema` lacks are dropped, and columns that a result lacks are null.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(work(row for batch in batches for row in batch.to_pylist()))
-        while chunk := list(islice(results, batch_rows)):
+        results = work(row for batch in prepare(batches) for row in batch.to_pylist())
+        for chunk in _bounded_chunks(results):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)
 
 
+def _bounded_chunks(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    chunk, n_bytes = [], 0
+    for row in rows:
+        chunk.append(row)
+        n_bytes += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
+        if len(chunk) == _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+            yield chunk
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield chunk
+
+
 def name_as_text(name: str) -> str:
     """A name from the file system in a form that a table can hold. `mounted_path` undoes it."""
     return name.translate(_STRAY_BYTES_AS_TEXT)
@@ -102,6 +115,11 @@ def mounted_path(location: str) -> str | None:
     return location.translate(_TEXT_AS_STRAY_BYTES)
 
 
+def tasks_can_open(location: str) -> bool:
+    """Whether tasks have a client for a location. Spark's own readers know further schemes."""
+    return mounted_path(location) is not None or location.partition(":")[0] in _REMOTE_SCHEMES
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location and the path within it."""
     if (path := mounted_path(location)) is not None:
@@ -122,7 +140,14 @@ def open_content(content: bytes | str | None) -> BinaryIO:
     if (path := mounted_path(content)) is not None:
         return open(path, "rb")
     file_system, path = resolve(content)
-    return file_system.open_input_stream(path, compression=None)
+    return file_system.open_input_file(path)
+
+
+def chunks(source: BinaryIO, limit: int) -> Iterator[bytes]:
+    """The next `limit` bytes of a stream, or all that are left, in bounded pieces."""
+    while limit and (chunk := source.read(min(limit, CHUNK_BYTES))):
+        limit -= len(chunk)
+        yield chunk
 
 
 def digest(source: BinaryIO, copy_to: BinaryIO | None = None) -> tuple[str, int]:

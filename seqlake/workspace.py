@@ -1,17 +1,20 @@
 """Tables and working folders in storage that every executor can reach."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from seqlake.storage import PerProcess
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_stage_scratch: ContextVar["Scratch | None"] = ContextVar("stage_scratch", default=None)
+# The open `stage_lifetime` blocks of each thread, the innermost last.
+_lifetimes: dict[int, list["Scratch"]] = PerProcess()
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -62,8 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table lasts until the innermost `stage_lifetime` ends. Outside of one it is never removed,
     because the DataFrames that a job returns may read it at any later time.
     """
-    if scratch := _stage_scratch.get():
-        return scratch.keep(rows)
+    if blocks := _lifetimes.get(threading.get_ident()):
+        return blocks[-1].keep(rows)
     return write_table(rows, fresh_folder(rows.sparkSession, "stage"), "zstd")
 
 
@@ -73,12 +76,13 @@ def stage_lifetime(spark: SparkSession) -> Iterator[None]:
 
     Write or collect the results of jobs inside the block. Their output folders are not affected.
     """
+    blocks = _lifetimes.setdefault(threading.get_ident(), [])
     with Scratch(spark) as scratch:
-        outer = _stage_scratch.set(scratch)
+        blocks.append(scratch)
         try:
             yield
         finally:
-            _stage_scratch.reset(outer)
+            blocks.pop()
 
 
 @contextmanager

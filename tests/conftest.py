@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from seqlake.session import build_session
 from tests import awkward, samples
@@ -40,6 +40,29 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffles(configure: Callable[[dict], None], monkeypatch) -> list[dict[str, str]]:
+    """Gathers the column types of each shuffle behind the tables that a test writes.
+
+    Broadcasts are off, so the plans are those of large tables.
+    """
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    found, write = [], DataFrameWriter.parquet
+
+    def visit(node) -> None:
+        if node.nodeName() == "Exchange":
+            found.append({f.name(): f.dataType().catalogString() for f in node.schema().fields()})
+        for child in range(node.children().size()):
+            visit(node.children().apply(child))
+
+    def record_and_write(writer, path, **options):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return found
+
+
 @pytest.fixture(scope="session")
 def given_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -68,3 +68,17 @@ def write_tables(folder: Path, **tables: list) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow_table(tables.get(name, []), name), table_path(str(folder), name))
     return str(folder)
+
+
+def write_tree(folder: Path, files: dict[str, bytes]) -> str:
+    """Write files, given by their absolute paths, below a folder."""
+    folder.mkdir(exist_ok=True)
+    for path, content in files.items():
+        (folder / path[1:]).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path[1:]).write_bytes(content)
+    return str(folder)
+
+
+def packed(files: dict[str, bytes]) -> list[tuple]:
+    """Files as rows of `landing_files`."""
+    return [(path, True, 0, None, content) for path, content in files.items()]

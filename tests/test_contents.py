@@ -3,6 +3,7 @@
 import io
 import random
 import tracemalloc
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -89,6 +90,22 @@ def test_a_table_of_files_gives_just_the_wanted_ones(spark, configure):
     assert [row.file_path for row in volume.find(wanted, scan).collect()] == scanned == ["/a"]
 
 
+def test_a_line_too_long_for_a_table_is_an_error_found_in_little_memory(spark):
+    # Made-up files: a long first line, and four gigabytes without a line break.
+    long, endless = "é" * CHUNK_BYTES, gzipped(bytes(4 << 20)) * 1024
+    tracemalloc.start()
+    with pytest.raises(contents.LineTooLong):
+        contents._first_line(endless)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * CHUNK_BYTES
+
+    rows = [("/endless", 0, endless), ("/long", 0, gzipped(f"{long}\nrest"))]
+    files = frame(spark, rows, "file_path string, size_bytes bigint, content binary")
+    heads = contents.scan_headers(files).select("file_path", "first_line", head_error())
+    assert rows_of(heads) == [("/endless", None, "UNREADABLE_FILE"), ("/long", long, None)]
+
+
 def test_copy_tasks_hold_similar_bytes(spark):
     sizes = [(f"/{n}", 1000 if n % 8 == 0 else 1) for n in range(512)]
     listed = frame(spark, sizes, "file_path string, size_bytes bigint").coalesce(1)
