@@ -19,9 +19,10 @@ from typing import BinaryIO, NamedTuple
 from pyarrow import fs
 
 from seqlake.functions.paths import MANIFEST_SUFFIX
+from seqlake.sinks.whole_files import write_resumably, write_whole
 from seqlake.storage import digest, mounted_path, open_content, resolve
 
-READ_ONLY = 0o444
+_POLL_SECONDS = 0.01
 
 
 class ArchiveExists(Exception):
@@ -92,23 +93,33 @@ class FolderDestination(Destination):
     """A POSIX file system that every executor mounts.
 
     Files gather in a hidden folder beside the archive, which one rename turns into the archive.
+    A copy that is cut off is taken up again after its last whole range of `range_bytes`.
     """
 
-    def __init__(self, base: str = ""):
+    def __init__(self, base: str = "", range_bytes: int = 256 << 20):
         if mounted_path(base) is None:
             raise UnfitDestination(
                 f"{base} has no file modes or folder renames. Archive to it as an object store."
             )
         super().__init__(base)
+        self.range_bytes = range_bytes
+
+    def mounted(self, path: str) -> Path:
+        return Path(mounted_path(self.location(path)))
+
+    def holds(self, location: str) -> bool:
+        """Whether a location lies below the base."""
+        path = mounted_path(location)
+        return path is not None and Path(path).resolve().is_relative_to(self.mounted("/").resolve())
 
     def has(self, archive: Archive) -> bool:
-        return os.path.lexists(self._path(archive.folder))
+        return os.path.lexists(self.mounted(archive.folder))
 
     def put(self, path: str, source: BinaryIO) -> None:
-        target = self._path(path)
+        target = self.mounted(path)
         target.parent.mkdir(parents=True, exist_ok=True)
         if not target.exists():
-            _write_whole(target, source, via=target.parent)
+            write_whole(target, source, via=target.parent)
 
     def stage(
         self, archive: Archive, name: str, source: BinaryIO, read_only: bool
@@ -119,7 +130,7 @@ class FolderDestination(Destination):
         with suppress(FileNotFoundError), open(staging / name, "rb") as staged_before:
             return digest(staged_before)
         staging.mkdir(parents=True, exist_ok=True)
-        return _write_whole(staging / name, source, via=target.parent, read_only=read_only)
+        return write_resumably(staging / name, source, target.parent, read_only, self.range_bytes)
 
     def publish(self, archive: Archive, sizes: dict[str, int], manifest: bytes) -> dict[str, int]:
         target, staging, sealed = self._folders(archive)
@@ -127,7 +138,7 @@ class FolderDestination(Destination):
         # A folder that has vanished was moved on by another attempt at this task.
         with suppress(FileNotFoundError):
             if sizes.items() <= _sizes_in(staging).items():
-                _write_whole(staging / archive.manifest_name, open_content(manifest), target.parent)
+                write_whole(staging / archive.manifest_name, open_content(manifest), target.parent)
                 # The new name tells a later attempt that an empty target is this job's own claim.
                 staging.rename(sealed)
                 self._move_into_place(archive, claim=True)
@@ -162,13 +173,10 @@ class FolderDestination(Destination):
             raise
 
     def _folders(self, archive: Archive) -> tuple[Path, Path, Path]:
-        target = self._path(archive.folder)
+        target = self.mounted(archive.folder)
         hidden = (target.with_name(f".{archive.ticket}.{state}") for state in ("staging", "sealed"))
         return target, *hidden
 
-    def _path(self, path: str) -> Path:
-        return Path(mounted_path(self.location(path)))
-
 
 class ObjectDestination(Destination):
     """Storage without file modes or folder renames.
@@ -178,14 +186,21 @@ class ObjectDestination(Destination):
     in `_claims/` beside the archive folders. A claim holds while its object is empty. A job that
     gives up fills it, and the next job overwrites whatever was uploaded. Each upload renews
     its claim; one that was not renewed for `lease`, as after a killed job, may be taken over.
+    Jobs that want a free archive at the same moment hold an election, which exactly one wins.
 
     Nothing is ever removed. If a folder holds objects that are not in the plan, the archive fails
     with their names instead of being marked complete.
     """
 
-    def __init__(self, base: str = "", lease: timedelta = timedelta(hours=24)):
+    def __init__(
+        self,
+        base: str = "",
+        lease: timedelta = timedelta(hours=24),
+        ballot_life: timedelta = timedelta(minutes=2),
+    ):
         super().__init__(base)
         self.lease = lease
+        self.ballot_life = ballot_life
 
     def has(self, archive: Archive) -> bool:
         return self._exists(f"{archive.folder}/{archive.manifest_name}")
@@ -217,25 +232,60 @@ class ObjectDestination(Destination):
             self._upload(claim, open_content(b"released"))
 
     def _claim(self, archive: Archive) -> None:
-        """Write a claim, then look for rivals. Of two jobs, at least one sees the other."""
+        """Gain or renew the only claim that holds, or raise."""
         claims = self._claims_of(archive)
-        objects, tickets = self._sizes_in(archive.folder), self._sizes_in(claims)
+        objects, found = self._sizes_in(archive.folder), self._list(claims)
+        tickets = {claim.base_name: claim.size for claim in found}
         if archive.manifest_name in objects or (objects and not tickets):
             raise ArchiveExists(archive.folder)
         if tickets.get(archive.ticket):
             raise OSError(f"the claim on {archive.folder} was given up or taken over")
-        for claim in self._list(claims):
+        for claim in found:
             is_stale = time.time() - claim.mtime.timestamp() >= self.lease.total_seconds()
             if claim.size == 0 and claim.base_name != archive.ticket and is_stale:
-                path = f"{claims}/{claim.base_name}"
-                _, tickets[claim.base_name] = self._upload(path, open_content(b"expired"))
-        if all(size or ticket == archive.ticket for ticket, size in tickets.items()):
+                self._upload(f"{claims}/{claim.base_name}", open_content(b"expired"))
+        if archive.ticket in tickets:
             self._upload(f"{claims}/{archive.ticket}", open_content(b""))
-            tickets = self._sizes_in(claims)
-        holders = [ticket for ticket, size in tickets.items() if size == 0]
+        while not (holders := self._holders(archive)):
+            self._stand_for(archive)
         if holders != [archive.ticket]:
             raise ArchiveExists(f"{archive.folder} is claimed in {claims} by {', '.join(holders)}")
 
+    def _stand_for(self, archive: Archive) -> None:
+        """One round of the election, which needs no more of the storage than writes and listings.
+
+        A task posts a ballot, and may write its claim only while it sees no other ballot standing.
+        Of two tasks at least one sees the other, so never both do. A task that sees a lower ballot
+        withdraws its own, and the lowest waits for that, so one of them does. The ballot of a lost
+        task stops counting after `ballot_life`.
+        """
+        ballots, own = f"{self._claims_of(archive)}.ballots", uuid.uuid4().hex
+        self._upload(f"{ballots}/{own}", open_content(b""))
+        posted, pause = time.monotonic(), _POLL_SECONDS
+
+        def rivals() -> list[str]:
+            cast = {b.base_name: b.mtime for b in self._list(ballots) if b.size == 0}
+            # The storage's own clock tells their ages, however wrong this machine's is.
+            now = cast.pop(own) + timedelta(seconds=time.monotonic() - posted)
+            return [ballot for ballot, at in cast.items() if now - at < self.ballot_life]
+
+        try:
+            while (standing := rivals()) and own < min(standing):
+                time.sleep(pause)
+                pause = min(2 * pause, 1.0)
+            # After a long wait the others may soon stop counting this ballot too.
+            is_fresh = time.monotonic() - posted < self.ballot_life.total_seconds() / 2
+            if is_fresh and not standing and not self._holders(archive):
+                self._upload(f"{self._claims_of(archive)}/{archive.ticket}", open_content(b""))
+        finally:
+            self._upload(f"{ballots}/{own}", open_content(b"withdrawn"))
+        if standing:
+            time.sleep(_POLL_SECONDS)
+
+    def _holders(self, archive: Archive) -> list[str]:
+        claims = self._list(self._claims_of(archive))
+        return sorted(claim.base_name for claim in claims if claim.size == 0)
+
     def _claims_of(self, archive: Archive) -> str:
         parent, _, name = archive.folder.rpartition("/")
         return f"{parent}/_claims/{name}.claim"
@@ -263,25 +313,6 @@ class ObjectDestination(Destination):
             return digest(source, target)
 
 
-def _write_whole(
-    target: Path, source: BinaryIO, via: Path, read_only: bool = False
-) -> tuple[str, int]:
-    """Write a file under a name of its own in `via`, and rename it once it is safely on disk."""
-    partial = via / f".{uuid.uuid4().hex}.part"
-    try:
-        with open(partial, "xb") as copy:
-            result = digest(source, copy)
-            copy.flush()
-            os.fsync(copy.fileno())
-        if read_only:
-            partial.chmod(READ_ONLY)
-        partial.rename(target)
-    except BaseException:
-        partial.unlink(missing_ok=True)
-        raise
-    return result
-
-
 def _release(claimed: Path) -> None:
     """Remove the empty folder that this task has just made, unless it was filled meanwhile."""
     with suppress(OSError):

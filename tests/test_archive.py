@@ -1,5 +1,6 @@
 """The archive job from end to end: what it reports, and every byte that it writes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from seqlake.plans import archiving, landing, streams
 from seqlake.plans.site import Site
 from seqlake.sinks.archive import ArchiveJob, JobFolderInUse, archive_runs, read_back
-from seqlake.sinks.destinations import FolderDestination
+from seqlake.sinks.destinations import FolderDestination, ObjectDestination
 from seqlake.sources.machine_types import BUILT_IN
 from seqlake.sources.volumes import FolderVolume, PackedVolume
 from seqlake.storage import CHUNK_BYTES
@@ -231,6 +232,19 @@ def test_archive_runs_to_object_store(spark, tables, tmp_path):
     }
 
 
+def test_two_simultaneous_jobs_leave_one_archive_in_an_object_store(spark, tmp_path):
+    reads, store = write_lane(tmp_path / RUN), ObjectDestination(str(tmp_path / "store"))
+
+    def outcome(_):
+        results = archive_runs(requests_for(spark, (reads, "/a")), BUILT_IN, destination=store)
+        return results.select("status", "error_code").first()
+
+    with ThreadPoolExecutor(2) as pool:
+        outcomes = set(pool.map(outcome, range(2)))
+    assert outcomes == {("archived", None), ("rejected", "ARCHIVE_EXISTS")}
+    assert len(files_below(tmp_path / f"store/a/{RUN}_L001")) == len(archive_of(reads, 1))
+
+
 def test_build_manifests(spark, tables, tmp_path):
     expected = []
     for request, (folder, files) in by_hand.landing(tables).archived.items():

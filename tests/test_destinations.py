@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
+from threading import Barrier
 
 import pytest
 
@@ -62,7 +63,7 @@ def lose_executor_at(monkeypatch, fatal_call: int) -> None:
 
         return call
 
-    for name in ("mkdir", "rename", "rmdir", "unlink", "chmod", "fsync"):
+    for name in ("mkdir", "rename", "replace", "rmdir", "unlink", "chmod", "fsync"):
         monkeypatch.setattr(os, name, mortal(getattr(os, name)))
 
 
@@ -122,7 +123,7 @@ def test_rival_jobs_never_share_a_folder(tmp_path, kind):
         for number in range(100):
             rivals = [Archive(f"/vault/{number}/run_L001", f"job{job}") for job in range(4)]
             winners = [rival for rival, won in zip(rivals, pool.map(wins, rivals)) if won]
-            assert len(winners) == 1 or (kind is ObjectDestination and not winners)
+            assert len(winners) == 1
             for winner in winners:
                 found = archived(tmp_path, winner.folder).values()
                 assert all(content.endswith(winner.ticket.encode()) for content in found)
@@ -233,3 +234,41 @@ def test_the_claim_of_a_killed_job_runs_out(tmp_path):
         stage(patient, RIVAL, "sheet")
     write(patient, OURS)
     assert archived(tmp_path) == COMPLETE
+
+
+class SimultaneousDestination(ObjectDestination):
+    """Holds every task back until all have posted their first ballot."""
+
+    def __init__(self, base: str, n_tasks: int):
+        super().__init__(base)
+        self._barrier, self._ballots = Barrier(n_tasks, timeout=60), count()
+
+    def _upload(self, path, source):
+        uploaded = super()._upload(path, source)
+        if ".ballots/" in path and next(self._ballots) < self._barrier.parties:
+            self._barrier.wait()
+        return uploaded
+
+
+def test_of_jobs_whose_tasks_all_claim_at_once_exactly_one_wins(tmp_path):
+    def is_staged(task):
+        try:
+            return bool(stage(destination, *task))
+        except ArchiveExists:
+            return False
+
+    tasks = [(archive, name) for archive in (OURS, RIVAL) for name in ("reads", "sheet")]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        for number in range(50):
+            destination = SimultaneousDestination(f"{tmp_path}/{number}", len(tasks))
+            ours, also_ours, rival, also_rival = pool.map(is_staged, tasks)
+            assert ours == also_ours != rival == also_rival
+            assert publish(destination, OURS if ours else RIVAL)
+
+
+@pytest.mark.parametrize("ballot", ["0", "z"])
+def test_the_ballot_of_a_lost_task_only_delays_the_election(tmp_path, ballot):
+    destination = ObjectDestination(str(tmp_path), ballot_life=timedelta(seconds=0.5))
+    destination.put(f"/vault/new/_claims/run_L001.claim.ballots/{ballot}", io.BytesIO())
+    write(destination, OURS)
+    assert archived(tmp_path) == COMPLETE
