@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seqlake.functions import paths
 from seqlake.operators import catalog, verification
 from seqlake.sources import contents, machine_types
+from seqlake.sources.clustered import CLUSTERED_STORE, ClusteredStore
 from seqlake.sources.listing import scan_files
 from seqlake.sources.tables import table_path
 from seqlake.sources.volumes import FolderVolume
@@ -17,7 +18,8 @@ def crawl_store(
 ) -> None:
     """Write the tables that describe a store, from which the catalog and audit jobs work.
 
-    Only the manifests are read in full, and of each FASTQ file only the first line.
+    Only the manifests are read in full, and of each FASTQ file only the first line. Listing and
+    first lines are also clustered by folder, for the jobs that look up requests.
     """
     listing = scan_files(roots, base)
     volume = FolderVolume(base, bytes_per_task=None)
@@ -29,7 +31,9 @@ def crawl_store(
         "machine_type_files": machine_types.read_download(roots.sparkSession, machine_types_path),
     }
     for name, rows in tables.items():
-        write_table(rows, table_path(tables_dir, name))
+        tables[name] = write_table(rows, table_path(tables_dir, name))
+    clustered = f"{tables_dir}/{CLUSTERED_STORE}"
+    ClusteredStore.write(tables["store_files"], tables["fastq_heads"], clustered)
 
 
 def verify_folders(roots: DataFrame, base: str = "") -> DataFrame:

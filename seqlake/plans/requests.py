@@ -1,9 +1,11 @@
 """Jobs that validate, plan and report on the main store's requests. None of them copies a file."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqlake.operators import archive_plan, read_sets, request_history, validation
 from seqlake.plans.site import Site
+from seqlake.sources.clustered import CLUSTERED_STORE, ClusteredStore
 from seqlake.workspace import output_folder, write_table
 
 
@@ -67,20 +69,37 @@ def plan_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_archive_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the ready requests whose folder exists already or goes to an earlier request."""
+    return archive_plan.find_archive_conflicts(*Site(spark, tables_dir).verdicts_and_listing())
+
+
+def preview_archive_requests(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each request its verdict, folder and conflict, reading only its part of the store.
+
+    If the input tables have no store that is clustered by folder, one is written to `output_dir`.
+    """
     site = Site(spark, tables_dir)
-    return archive_plan.find_archive_conflicts(site.verdicts, site.listing)
+    if not site.clustered:
+        site = Site(spark, tables_dir, output_folder(spark, output_dir, "preview"))
+        ClusteredStore.write(site.listing, site.heads, f"{site.store_dir}/{CLUSTERED_STORE}")
+    verdicts, listing = site.verdicts_and_listing()
+    conflicts = archive_plan.find_archive_conflicts(verdicts, listing).drop("archive_dir")
+    n_files = F.when(F.col("error_code").isNull(), F.size("member_bytes") + 1).cast("bigint")
+    return verdicts.select(
+        "request_id", "status", "error_code", "warnings", "archive_dir", n_files.alias("n_files")
+    ).join(conflicts, "request_id", "left")
 
 
 def balance_copy_batches(spark: SparkSession, tables_dir: str, n_batches: int = 16) -> DataFrame:
     """Split the lanes that can be archived into batches of nearly equal bytes."""
-    site = Site(spark, tables_dir)
-    return archive_plan.balance_copy_batches(site.verdicts, site.listing, n_batches)
+    verdicts, listing = Site(spark, tables_dir).verdicts_and_listing()
+    return archive_plan.balance_copy_batches(verdicts, listing, n_batches)
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarize why requests fail, per destination and month."""
-    site = Site(spark, tables_dir)
-    return request_history.rejection_summary(site.verdicts, site.listing)
+    return request_history.rejection_summary(*Site(spark, tables_dir).verdicts_and_listing())
 
 
 def audit_waived_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

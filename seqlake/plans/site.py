@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators.catalog import build_catalog
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.operators.prefilter import KeyFilter
 from seqlake.operators.read_sets import expand_read_sets, requested_paths
-from seqlake.operators.validation import validate_read_sets
+from seqlake.operators.validation import ready, validate_read_sets
+from seqlake.sources.clustered import CLUSTERED_STORE, ClusteredStore
 from seqlake.sources.machine_types import from_downloads
-from seqlake.sources.tables import read_table
+from seqlake.sources.tables import read_table, table_path
 from seqlake.sources.volumes import PackedVolume
+from seqlake.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Site:
+    """Requests are looked up in the clustered store, if one is in `store_dir` or `tables_dir`."""
+
     spark: SparkSession
     tables_dir: str
+    store_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -49,7 +53,7 @@ class Site:
 
     @cached_property
     def landing(self) -> PackedVolume:
-        return PackedVolume(self.table("landing_files"))
+        return PackedVolume.at(self.spark, table_path(self.tables_dir, "landing_files"))
 
     @cached_property
     def machine_types(self) -> MachineTypes:
@@ -63,9 +67,23 @@ class Site:
     def members(self) -> DataFrame:
         return expand_read_sets(self.requests, self.heads)
 
+    @cached_property
+    def clustered(self) -> ClusteredStore | None:
+        folder = self.store_dir or self.tables_dir
+        return ClusteredStore.open(self.spark, f"{folder}/{CLUSTERED_STORE}")
+
     @property
     def verdicts(self) -> DataFrame:
-        """Only the rows of the store that the requests name are shuffled to meet them."""
-        is_named = KeyFilter(requested_paths(self.requests)).might_hold("file_path")
-        listing, heads = self.listing.where(is_named), self.heads.where(is_named)
+        if self.clustered:
+            listing = heads = self.clustered.around(requested_paths(self.requests))
+        else:
+            listing, heads = self.listing, self.heads
         return validate_read_sets(self.requests, listing, heads, self.machine_types).drop("members")
+
+    def verdicts_and_listing(self) -> tuple[DataFrame, DataFrame]:
+        """The verdicts, and a listing that has all the existing folders among those they want."""
+        if not self.clustered:
+            return self.verdicts, self.listing
+        verdicts = materialize(self.verdicts)
+        wanted = ready(verdicts).selectExpr("archive_dir as file_path")
+        return verdicts, self.clustered.around(wanted).select(self.listing.columns)
