@@ -8,12 +8,12 @@ from seqlake.operators import catalog, checks, verification
 from seqlake.plans.site import Site
 from seqlake.sinks import files
 from seqlake.sinks.destinations import destination_at
-from seqlake.sources import contents
-from seqlake.sources.volumes import PackedVolume
+from seqlake.sources import contents, fingerprints
 from seqlake.workspace import Scratch, materialize, output_folder, write_table
 
 # The files of the landing volume are far smaller than those of the main store.
 LANDING_MIN_FILE_SIZE = 100
+LANDING_RANGE_BYTES = 4096
 
 
 def scan_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +35,14 @@ def checksum_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contents.checksum_files(Site(spark, tables_dir).landing.entries.where("is_file"))
 
 
+def fingerprint_files(
+    spark: SparkSession, tables_dir: str, range_bytes: int = LANDING_RANGE_BYTES
+) -> DataFrame:
+    """Give every file a collision-proof fingerprint: a tree of SHA-256 digests of its ranges."""
+    volume = Site(spark, tables_dir).landing
+    return fingerprints.fingerprint_files(volume.table.where("is_file"), volume, range_bytes)
+
+
 def check_gzip_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decompress every FASTQ file to its end, to catch damage beyond the first line."""
     return contents.check_gzip_integrity(_fastq_files(spark, tables_dir))
@@ -71,8 +79,7 @@ def restore_archives(
     """Copy verified archived files back into run folders below `<output_dir>/restored`."""
     site = Site(spark, tables_dir)
     destination = destination_at(output_folder(spark, output_dir, "restore"))
-    archives = PackedVolume(verification.in_archives(site.landing.table))
-    return files.restore_archives(_verified(site), archives, destination).drop("error_detail")
+    return files.restore_archives(_verified(site), site.landing, destination).drop("error_detail")
 
 
 def _fastq_files(spark: SparkSession, tables_dir: str) -> DataFrame:
