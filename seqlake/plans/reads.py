@@ -6,7 +6,7 @@ from seqlake.operators import barcodes, records
 from seqlake.plans.site import Site
 from seqlake.sinks.destinations import FolderDestination
 from seqlake.sinks.fastq import split_by_lane
-from seqlake.workspace import output_folder, write_table
+from seqlake.workspace import output_folder, stage_lifetime, write_table
 
 
 def check_record_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +54,12 @@ def split_fastq_by_lane(
 ) -> DataFrame:
     """Write the records back as gzipped files, one for each source file, run and lane.
 
-    The table `outputs` has each one's `path` below `<output_dir>/files`, and `quarantine` lists the
-    source files in which no header names a lane.
+    The table `outputs` has each one's `path` below `<output_dir>/files` and any `error_detail`.
+    `quarantine` lists the source files in which no header names a lane.
     """
     output_dir = output_folder(spark, output_dir, "split")
     destination = FolderDestination(f"{output_dir}/files")
-    outputs, unlabelled = split_by_lane(Site(spark, tables_dir).reads, destination)
-    write_table(unlabelled, f"{output_dir}/quarantine")
-    return write_table(outputs, f"{output_dir}/outputs").drop("path")
+    with stage_lifetime(spark):
+        outputs, unlabelled = split_by_lane(Site(spark, tables_dir).reads, destination)
+        write_table(unlabelled, f"{output_dir}/quarantine")
+        return write_table(outputs, f"{output_dir}/outputs").drop("path", "error_detail")

@@ -4,88 +4,131 @@ import gzip
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlake.operators.catalog import parse_headers
 from seqlake.operators.records import FILE
-from seqlake.operators.skew import lookup, over_preceding
 from seqlake.sinks.destinations import Destination
 from seqlake.sources.contents import RECORD_LINES
 from seqlake.sources.gzip_text import inflate
 from seqlake.storage import map_rows, n_tasks_for, open_content
 from seqlake.workspace import materialize
 
-_OUTPUT = [*FILE, "header_label", "dest_name"]
 _RECORDS_PER_BLOCK = 4096
+_MAX_NAME_BYTES = 255
+_SPARE_NAME = "reads.fastq.gz"
+_OUTPUT_FIELDS = (
+    "path string, folder string, file_name string, header_label string, dest_name string, "
+    "n_records bigint"
+)
+_MEMBERS_SCHEMA = f"{_OUTPUT_FIELDS}, block bigint, content binary"
+_WRITTEN_SCHEMA = f"{_OUTPUT_FIELDS}, text_bytes bigint, text_md5 string, error_detail string"
 
 
 def split_by_lane(reads: DataFrame, destination: Destination) -> tuple[DataFrame, DataFrame]:
     """Write the files, and return what they hold as read back, and the files that name no lane.
 
     A record whose header names no lane from 1 to 8 goes with the nearest earlier one that does, or
-    else with the file's first. Records are gathered and compressed in blocks, all over the cluster.
-    Gzip members can be joined end to end, so one task only has to string a file's blocks together.
+    else with the file's first. A pass over the headers keeps two labels for each block of records,
+    which tell the label that every block begins with. The records are then shuffled once, to their
+    blocks, and compressed there. Gzip members can be joined end to end, so one task only has to
+    string a file's blocks together.
+
+    Each output has a `path` in a folder of its own, under a spare name if no file can have its
+    `dest_name`. One that cannot be written gets an `error_detail`.
     """
-    labels = materialize(_label_records(reads))
-    unlabelled = labels.where("header_label is null").select(FILE).distinct()
-    lane_part, name = F.concat(F.lit("_L00"), "lane"), F.col("file_name")
-    dest_name = F.when(name.contains("_L"), F.regexp_replace(name, F.lit("_L[0-9]{3}"), lane_part))
-    inserted = F.replace(name, F.lit("_S0_"), F.concat(F.lit("_S0"), lane_part, F.lit("_")))
-    # Outputs may have equal names, so each gets a folder of its own.
-    own_folder = F.md5(F.to_json(F.array(*FILE, "header_label")))
-    routes = (
-        labels.where("header_label is not null")
-        .withColumn("dest_name", dest_name.otherwise(inserted))
-        .withColumn("path", F.concat_ws("/", F.lit(""), own_folder, "dest_name"))
+    own = F.when(F.col("lane").rlike(r"^[1-8]\z"), F.struct("record_no", "header_label", "lane"))
+    lines = F.concat_ws("\n", *(F.coalesce(line, F.lit("")) for line in RECORD_LINES), F.lit(""))
+    records = parse_headers(reads, "header_line").select(
+        *FILE,
+        F.floor(F.col("record_no") / _RECORDS_PER_BLOCK).alias("block"),
+        "record_no",
+        own.alias("label"),
+        lines.alias("lines"),
     )
-    outputs = materialize(routes.groupBy(*_OUTPUT, "path").agg(F.count("*").alias("n_records")))
+    openings = materialize(_opening_labels(records))
+    unlabelled = openings.where("label is null").select(FILE).distinct()
 
-    lines = F.concat_ws("\n", *(F.coalesce(line, F.lit("")) for line in RECORD_LINES), F.lit(""))
-    in_order = F.sort_array(F.collect_set(F.struct("record_no", lines.alias("lines"))))
+    # A block's opening label comes as a row without a number, which sorts before its records.
+    so_far = Window.partitionBy(*FILE, "block").orderBy("record_no")
+    in_order = F.sort_array(F.collect_set(F.struct("record_no", "lines")))["lines"]
     blocks = (
-        lookup(reads, routes, [*FILE, "record_no"], "inner")
-        .groupBy("path", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK).alias("block"))
-        .agg(F.array_join(in_order["lines"], "").cast("binary").alias("content"))
+        records.unionByName(openings, allowMissingColumns=True)
+        .withColumn("label", F.last("label", ignorenulls=True).over(so_far))
+        .where("label is not null and record_no is not null")
+        .groupBy(*FILE, "block", "label.header_label", "label.lane")
+        .agg(
+            F.size(F.collect_set("record_no")).alias("n_records"),
+            F.array_join(in_order, "").cast("binary").alias("content"),
+        )
+        .withColumn("dest_name", _dest_name())
+        .withColumn("path", _own_path())
     )
-    members = map_rows(blocks, _compress, "path string, block bigint, content binary", 32)
-    by_file = members.repartition(n_tasks_for(outputs), "path")
+    members = map_rows(blocks, _compress, _MEMBERS_SCHEMA)
+    by_file = members.repartition(n_tasks_for(openings), "path")
     by_file = by_file.sortWithinPartitions("path", "block")
-    schema = "path string, text_bytes bigint, text_md5 string"
-    written = materialize(map_rows(by_file, partial(_write, destination), schema))
-    return outputs.join(written, "path"), unlabelled
+    return materialize(map_rows(by_file, partial(_write, destination), _WRITTEN_SCHEMA)), unlabelled
 
 
-def _label_records(reads: DataFrame) -> DataFrame:
-    """The `header_label` and `lane` that each distinct record goes with."""
-    own = F.when(F.col("lane").rlike(r"^[1-8]\z"), F.struct("record_no", "header_label", "lane"))
-    records = materialize(
-        parse_headers(reads, "header_line")
-        .select(F.struct(*FILE).alias("file"), "record_no", own.alias("own"))
-        .distinct()
-    )
-    firsts = records.groupBy("file").agg(F.min("own").alias("first"))
-    followed = over_preceding(records, "file", ["record_no"], earlier=(F.max, F.col("own")))
-    label = F.coalesce("own", "earlier", "first")
-    return lookup(followed, firsts, ["file"]).select(
-        "file.*", "record_no", *(label[name].alias(name) for name in ("header_label", "lane"))
+def _opening_labels(records: DataFrame) -> DataFrame:
+    """Per file and block, the `label` of the last labelled record before it, or of the first."""
+    of_file = Window.partitionBy(*FILE)
+    before = of_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.max("last").over(before), F.min("first").over(of_file))
+    return (
+        records.groupBy(*FILE, "block")
+        .agg(F.min("label").alias("first"), F.max("label").alias("last"))
+        .select(*FILE, "block", opening.alias("label"))
     )
 
 
+def _dest_name() -> Column:
+    lane_part, name = F.concat(F.lit("_L00"), "lane"), F.col("file_name")
+    replaced = F.regexp_replace(name, F.lit("_L[0-9]{3}"), lane_part)
+    inserted = F.replace(name, F.lit("_S0_"), F.concat(F.lit("_S0"), lane_part, F.lit("_")))
+    return F.when(name.contains("_L"), replaced).otherwise(inserted)
+
+
+def _own_path() -> Column:
+    name = F.col("dest_name")
+    is_unfit = (F.octet_length(name) > _MAX_NAME_BYTES) | name.rlike(r"[/\x00]|^\.{0,2}\z")
+    own_folder = F.md5(F.to_json(F.array(*FILE, "header_label")))
+    return F.concat_ws("/", F.lit(""), own_folder, F.when(is_unfit, _SPARE_NAME).otherwise(name))
+
+
 def _compress(blocks: Iterator[dict]) -> Iterator[dict]:
     return (row | {"content": gzip.compress(row["content"], 6, mtime=0)} for row in blocks)
 
 
 def _write(destination: Destination, members: Iterator[dict]) -> Iterator[dict]:
-    for path, rows in groupby(members, key=lambda row: row["path"]):
-        contents = (row["content"] for row in rows)
-        destination.put(path, SimpleNamespace(read=lambda size: next(contents, b"")))
-        md5, length = hashlib.md5(usedforsecurity=False), 0
-        with open_content(destination.location(path)) as stored:
+    for _, of_file in groupby(members, key=lambda member: member["path"]):
+        yield _write_file(destination, of_file)
+
+
+def _write_file(destination: Destination, members: Iterator[dict]) -> dict:
+    first = next(members)
+    output = first | {"n_records": 0, "text_bytes": 0}
+
+    def contents() -> Iterator[bytes]:
+        for member in chain([first], members):
+            output["n_records"] += member["n_records"]
+            yield member["content"]
+
+    unread, md5 = contents(), hashlib.md5(usedforsecurity=False)
+    try:
+        destination.put(output["path"], SimpleNamespace(read=lambda size: next(unread, b"")))
+        with open_content(destination.location(output["path"])) as stored:
             for piece in inflate(stored):
                 md5.update(piece)
-                length += len(piece)
-        yield {"path": path, "text_bytes": length, "text_md5": md5.hexdigest()}
+                output["text_bytes"] += len(piece)
+        output["text_md5"] = md5.hexdigest()
+    except OSError as error:
+        output |= {"text_bytes": None, "error_detail": f"{type(error).__name__}: {error}"}
+    # The records count even if the write has failed, or an earlier attempt has done it.
+    for _ in unread:
+        pass
+    return output
