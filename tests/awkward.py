@@ -47,7 +47,7 @@ FAULTY_NAMES = [
 
 
 def tables(seed: int) -> dict[str, list]:
-    """The rows of all input tables. The store and the landing volume hold the same tree."""
+    """The rows of all input tables. The landing volume holds all that the store does."""
     rng = random.Random(seed)
     lines = _fastq_files(rng)
     contents = {path: _stored_bytes(rng, line) for path, line in lines.items()}
@@ -72,7 +72,8 @@ def tables(seed: int) -> dict[str, list]:
         "archive_requests": requests,
         "landing_requests": [(*row[:6], rng.choice([20, 20, None]), row[7]) for row in requests],
         "landing_files": [(path, False, 0o775, START) for path in folders if rng.random() < 0.9]
-        + [(path, True, 0o664, _moment(rng), content) for path, content in contents.items()],
+        + [(path, True, 0o664, _moment(rng), content) for path, content in contents.items()]
+        + [(path, True, 0o444, START, content) for path, content in _rotten_archives().items()],
         "scan_roots": [
             (rng.choice(folders + ["/s", "/s/a/../b", "s", "/absent", *contents][:9]) + end, deep)
             for end in ("", "/", "//")
@@ -187,6 +188,17 @@ def _add_archives(rng: random.Random, contents: dict, lines: dict) -> dict[str,
     return bodies
 
 
+def _rotten_archives() -> dict[str, bytes | None]:
+    """Copies of one larger file that were changed, cut, lengthened or emptied, and a sound one."""
+    sound, files = random.Random(0).randbytes(10_000), {}
+    spoiled = [sound[:5000] + b"rot" + sound[5003:], sound[:4096], sound + b"\0", None]
+    for lane, content in enumerate([*spoiled, sound]):
+        name = f"rotten_L00{lane}"
+        files[f"/v/{name}/a.fastq.gz"] = content
+        files[f"/v/{name}/{name}.md5"] = f"a.fastq.gz\t{hashlib.md5(sound).hexdigest()}".encode()
+    return files
+
+
 def _add_forgotten_lanes(rng: random.Random, contents: dict, lines: dict) -> None:
     """Add lanes that have neither an archive nor a request."""
     for name, *run in SOUND_RUNS:

@@ -3,7 +3,10 @@
 import gzip
 import hashlib
 import io
+import re
 import zlib
+from collections import defaultdict
+from contextlib import suppress
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -13,6 +16,7 @@ from seqlake.plans import sql
 from tests import compare, samples
 
 GZIP_ERRORS = (OSError, EOFError, zlib.error)
+DAMAGE = ("corrupt", "missing")
 
 
 def md5(content: bytes) -> str:
@@ -75,6 +79,7 @@ class Landing:
         entries = self._connection.sql("SELECT file_path, is_file, file_bytes FROM landing_files")
         entries = [(path, is_file, content or b"") for path, is_file, content in entries.fetchall()]
         self.files = {path: content for path, is_file, content in entries if is_file}
+        self.folders = [path for path, is_file, _ in entries if not is_file]
         self.fastq = {p: c for p, c in self.files.items() if "fastq.gz" in p.rpartition("/")[2]}
         heads = []
         for path, content in self.files.items():
@@ -125,3 +130,111 @@ class Landing:
 
 def manifest_path(folder: str) -> str:
     return f"{folder}/{folder.rpartition('/')[2]}.md5"
+
+
+def verify(files: dict[str, bytes]) -> dict[str, dict[str, tuple[str, set[str]]]]:
+    """For each archive and name in it, the status and the digests that the manifest lists."""
+    by_folder, archives = defaultdict(dict), defaultdict(dict)
+    for path, content in files.items():
+        folder, _, name = path.rpartition("/")
+        by_folder[folder][name] = content
+    for folder, held in by_folder.items():
+        if not is_archive(folder):
+            continue
+        listed = {name: set() for name in held if "fastq.gz" in name}
+        with suppress(UnicodeDecodeError):
+            body = files.get(manifest_path(folder), b"").decode()
+            for line in lines_of(body):
+                if parts := re.fullmatch("([^\t/]+)\t([0-9a-fA-F]{32})", line):
+                    listed.setdefault(parts[1], set()).add(parts[2].lower())
+        for name, digests in listed.items():
+            status = "missing" if name not in held else "corrupt" if digests else "unlisted"
+            is_ok = name in held and digests == {md5(held[name])}
+            archives[folder][name] = ("ok" if is_ok else status, digests)
+    return dict(archives)
+
+
+def is_archive(folder: str) -> bool:
+    return bool(re.search(r"_L[0-9]{3}\Z", folder))
+
+
+class Upkeep:
+    """A cycle of repairs, new manifests and replicas, applied to `files` in memory."""
+
+    def __init__(self, files: dict[str, bytes], folders: list[str], dest_dir: str):
+        self.files, self._folders = dict(files), folders
+        self._repaired = self._repair()
+        self._manifests = self._complete_manifests()
+        self._replicas = self._replicate(dest_dir)
+
+    @property
+    def results(self) -> list[tuple]:
+        rows = []
+        for folder, verdicts in sorted(verify(self.files).items()):
+            n_ok = sum(status == "ok" for status, _ in verdicts.values())
+            stages = self._manifests.get(folder), self._replicas.get(folder.rpartition("/")[2])
+            manifest = self.files.get(manifest_path(folder))
+            n_bytes = sum(map(len, self._held(folder).values()))
+            counts = n_ok, len(verdicts) - n_ok, self._repaired.get(folder, 0)
+            digest = None if manifest is None else md5(manifest)
+            rows.append((folder, *counts, *stages, n_bytes, digest))
+        return rows
+
+    def _held(self, folder: str) -> dict[str, bytes]:
+        parts = ((path.rpartition("/"), content) for path, content in self.files.items())
+        return {name: content for (parent, _, name), content in parts if parent == folder}
+
+    def _repair(self) -> dict[str, int]:
+        by_digest, counts = {frozenset([md5(c)]): c for c in self.files.values()}, {}
+        for folder, verdicts in verify(self.files).items():
+            faults = {n: frozenset(v[1]) for n, v in verdicts.items() if v[0] in DAMAGE}
+            if all(digests in by_digest for digests in faults.values()):
+                self.files |= {f"{folder}/{name}": by_digest[key] for name, key in faults.items()}
+                counts[folder] = len(faults)
+        return counts
+
+    def _complete_manifests(self) -> dict[str, str]:
+        statuses = {}
+        for folder, verdicts in verify(self.files).items():
+            unlisted = [name for name, (status, _) in verdicts.items() if status == "unlisted"]
+            if not unlisted:
+                continue
+            held, manifest = self._held(folder), manifest_path(folder).rpartition("/")[2]
+            names = [f"Undetermined_S0{folder[-5:]}_{role}_001.fastq.gz" for role in samples.ROLES]
+            r1, r2, i1, i2 = (name in held for name in names)
+            has_sheet = any("fastq.gz" not in name and name != manifest for name in held)
+            obstacles = {
+                "damaged": any(status in DAMAGE for status, _ in verdicts.values()),
+                "stray": any("fastq.gz" in name and name not in names for name in held),
+                "incomplete": not (r1 and r2 and i1 == i2 and has_sheet),
+                "unproven": not all(self._has_original(folder, name) for name in unlisted),
+            }
+            statuses[folder] = next(filter(obstacles.get, obstacles), "written")
+            if statuses[folder] == "written":
+                lines = (f"{name}\t{md5(held[name])}\n" for name in names if name in held)
+                self.files[manifest_path(folder)] = "".join(lines).encode()
+        return statuses
+
+    def _has_original(self, folder: str, name: str) -> bool:
+        run, names = folder.rpartition("/")[2][:-5], (name, name.replace(f"{folder[-4:]}_", ""))
+        own = self.files[f"{folder}/{name}"]
+        equal = (path.rpartition("/") for path, content in self.files.items() if content == own)
+        return any(n in names and run in at.split("/") and not is_archive(at) for at, _, n in equal)
+
+    def _replicate(self, dest_dir: str) -> dict[str, str]:
+        archives, statuses = verify(self.files), {}
+        intact = {f: v for f, v in archives.items() if all(s == "ok" for s, _ in v.values())}
+        originals = sorted(folder for folder in archives if folder.rpartition("/")[0] != dest_dir)
+        for name in {folder.rpartition("/")[2] for folder in originals}:
+            sources = [f for f in originals if f in intact and f.endswith(f"/{name}")]
+            replica = f"{dest_dir}/{name}"
+            if not sources:
+                statuses[name] = "no_intact_source"
+            elif intact.get(replica) == intact[sources[0]]:
+                statuses[name] = "in_sync"
+            elif any(f"{at}/".startswith(f"{replica}/") for at in [*self.files, *self._folders]):
+                statuses[name] = "conflict"
+            else:
+                statuses[name] = "copied"
+                self.files |= {f"{replica}/{n}": c for n, c in self._held(sources[0]).items()}
+        return statuses

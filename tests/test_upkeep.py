@@ -1,11 +1,21 @@
 """Repairs, replicas, new manifests and split files. All archives and damage are made up."""
 
+import errno
 import gzip
+import os
+import random
+
+import pytest
 
 from seqlake.plans import reads, upkeep
+from seqlake.sinks import upkeep as on_any_volume
+from seqlake.sinks.destinations import FolderDestination
+from seqlake.sinks.fastq import split_by_lane
+from seqlake.sources.inventory import Inventory
+from seqlake.sources.volumes import FolderVolume
 from tests.by_hand import files_below, manifest_path, md5
 from tests.compare import rows_of
-from tests.samples import fastq_name, header, write_tables
+from tests.samples import fastq_name, frame, header, packed, write_tables, write_tree
 
 R1, R2 = fastq_name("R1"), fastq_name("R2")
 MANIFEST = f"{R1}\t{md5(b'one')}\n{R2}\t{md5(b'two')}\n".encode()
@@ -21,16 +31,51 @@ def as_written(files: dict) -> dict:
     return {path: (content, "fastq.gz" in path) for path, content in files.items()}
 
 
-def run(job, spark, tmp_path, files: dict) -> tuple[list[tuple], dict]:
-    volume = [(path, True, 0, None, content) for path, content in files.items()]
-    result = job(spark, write_tables(tmp_path, landing_files=volume), str(tmp_path / "out"))
-    return rows_of(result), files_below(tmp_path / "out")
+@pytest.fixture(params=["table", "tree"])
+def run(request, spark, tmp_path):
+    """Runs a job on files in either form, and gives its rows and all that it wrote."""
+
+    def on_table(job, files: dict):
+        return job(spark, write_tables(tmp_path, landing_files=packed(files)), f"{tmp_path}/out")
+
+    def on_tree(job, files: dict):
+        inventory = Inventory.of_tree(spark, write_tree(tmp_path / "tree", files))
+        options = ["/vault/cold"] if job is upkeep.replicate_archives else []
+        destination = FolderDestination(f"{tmp_path}/out")
+        return getattr(on_any_volume, job.__name__)(inventory, destination, *options)
+
+    start = on_table if request.param == "table" else on_tree
+    return lambda job, files: (rows_of(start(job, files)), files_below(tmp_path / "out"))
+
+
+class FullDisk(FolderDestination):
+    """Runs out of space in the middle of any file whose path has 'full' in it."""
+
+    def stage(self, archive, name, source, read_only):
+        is_cut = "full" in archive.folder and name == R2
+        return super().stage(archive, name, _Cut(source) if is_cut else source, read_only)
+
+    def put(self, path, source):
+        super().put(path, _Cut(source) if "full" in path else source)
+
 
+class _Cut:
+    def __init__(self, source):
+        self._pieces = [source.read(1)]
 
-def test_an_archive_is_rebuilt_only_if_every_fault_has_a_source(spark, tmp_path):
+    def read(self, size):
+        if not self._pieces:
+            raise OSError(errno.ENOSPC, os.strerror(errno.ENOSPC))
+        return self._pieces.pop()
+
+    def fileno(self):
+        raise OSError("not a file")
+
+
+def test_an_archive_is_rebuilt_only_if_every_fault_has_a_source(run):
     files = archive("/v/a_L001", b"rot") | archive("/v/sound_L001") | {"/elsewhere": b"two"}
     files |= archive("/v/b_L001", None, MANIFEST + f"lost\t{md5(b'lost')}\n".encode())
-    rows, written = run(upkeep.repair_archives, spark, tmp_path, files)
+    rows, written = run(upkeep.repair_archives, files)
     assert rows[:2] == [
         ("/v/a_L001", R1, "kept", f"/v/a_L001/{R1}", 3, md5(b"one"), True),
         ("/v/a_L001", R2, "repaired", "/elsewhere", 3, md5(b"two"), True),
@@ -39,11 +84,11 @@ def test_an_archive_is_rebuilt_only_if_every_fault_has_a_source(spark, tmp_path)
     assert written == as_written(archive("/v/a_L001"))
 
 
-def test_only_intact_archives_are_replicated_and_only_to_free_places(spark, tmp_path):
+def test_only_intact_archives_are_replicated_and_only_to_free_places(run):
     files = archive("/u/a_L001", b"rot") | archive("/v/a_L001") | archive("/w/a_L001")
     files |= archive("/v/b_L001") | archive("/vault/cold/b_L001") | archive("/v/d_L001", None)
     files |= archive("/v/c_L001") | {"/vault/cold/c_L001/deep/file": b""}
-    rows, written = run(upkeep.replicate_archives, spark, tmp_path, files)
+    rows, written = run(upkeep.replicate_archives, files)
     assert rows == [
         ("a_L001", "/v/a_L001", "/vault/cold/a_L001", "copied", 4, 6 + len(MANIFEST)),
         ("b_L001", "/v/b_L001", "/vault/cold/b_L001", "in_sync", 0, 0),
@@ -53,13 +98,13 @@ def test_only_intact_archives_are_replicated_and_only_to_free_places(spark, tmp_
     assert written == as_written(archive("/vault/cold/a_L001"))
 
 
-def test_a_manifest_is_backfilled_only_for_proven_files(spark, tmp_path):
+def test_a_manifest_is_backfilled_only_for_proven_files(run):
     files = archive("/v/a_L001", manifest=None) | archive("/v/sound_L001")
     files |= {f"/runs/a/deep/{R1}": b"one", f"/runs/a/{fastq_name('R2', None)}": b"two"}
     files |= archive("/w/a_L001", b"other", None) | archive("/x/a_L001", None, None)
     files |= archive("/y/a_L001") | {f"/y/a_L001/{fastq_name('R1', 2)}": b""}
     files |= archive("/z/a_L001", manifest=f"{R1}\t{md5(b'else')}\n".encode())
-    rows, written = run(upkeep.backfill_manifests, spark, tmp_path, files)
+    rows, written = run(upkeep.backfill_manifests, files)
     assert rows == [
         ("/v/a_L001", 2, "written", MANIFEST.decode()),
         ("/w/a_L001", 2, "unproven", None),
@@ -70,6 +115,53 @@ def test_a_manifest_is_backfilled_only_for_proven_files(spark, tmp_path):
     assert written == {manifest_path("/v/a_L001"): (MANIFEST, False)}
 
 
+def test_a_cut_copy_or_a_changed_source_fails_only_its_own_repair(spark, tmp_path):
+    other = MANIFEST.replace(md5(b"two").encode(), md5(b"six").encode())
+    files = archive("/v/a_L001", b"rot") | archive("/v/full_L001", b"rot") | {"/two": b"two"}
+    files |= archive("/v/changed_L001", b"rot", other) | {"/six": b"six"}
+    inventory = Inventory.of_tree(spark, write_tree(tmp_path / "tree", files))
+    (tmp_path / f"tree/v/changed_L001/{R1}").write_bytes(b"One")
+    rows = on_any_volume.repair_archives(inventory, FullDisk(f"{tmp_path}/out"))
+    failed = rows.where("status = 'failed'").groupBy("archive_dir").count()
+    assert rows_of(failed) == [("/v/changed_L001", 4), ("/v/full_L001", 4)]
+    assert files_below(tmp_path / "out") == as_written(archive("/v/a_L001"))
+
+
+def test_a_cut_copy_or_a_changed_source_fails_only_its_own_replica(spark, tmp_path):
+    changes = {"reads": (R2, b"Two"), "manifest": ("manifest_L001.md5", MANIFEST.upper())}
+    files = {}
+    for name in ("a", "full", *changes):
+        files |= archive(f"/v/{name}_L001")
+    inventory = Inventory.of_tree(spark, write_tree(tmp_path / "tree", files))
+    for name, (file, content) in changes.items():
+        (tmp_path / f"tree/v/{name}_L001/{file}").write_bytes(content)
+    rows = on_any_volume.replicate_archives(inventory, FullDisk(f"{tmp_path}/out"), "/cold")
+    assert [row[3] for row in rows_of(rows)] == ["copied", "failed", "failed", "failed"]
+    assert files_below(tmp_path / "out") == as_written(archive("/cold/a_L001"))
+
+
+def test_large_files_are_proven_by_ranges_and_no_other_file_is_opened(spark, tmp_path, monkeypatch):
+    large = random.Random(1).randbytes(3_000_001)
+    changed = large[:2_500_000] + bytes([large[2_500_000] ^ 1]) + large[2_500_001:]
+    files = {f"/runs/a/{R1}": b"one", f"/runs/a/{R2}": large}
+    for folder, content in (("/full", large), ("/v", large), ("/w", changed)):
+        files |= archive(f"{folder}/a_L001", content, manifest=None)
+    needless = {f"/runs/b/{R2}": large, f"/runs/a/longer/{R2}": large + b"x"}
+    tree = write_tree(tmp_path / "tree", files | needless | archive("/v/sound_L001"))
+    inventory, opened, with_content = Inventory.of_tree(spark, tree), [], FolderVolume.with_content
+
+    def recorded(volume, parts):
+        opened.extend(row.file_path for row in parts.collect())
+        return with_content(volume, parts)
+
+    monkeypatch.setattr(FolderVolume, "with_content", recorded)
+    rows = on_any_volume.backfill_manifests(inventory, FullDisk(f"{tmp_path}/out"), 1_000_000)
+    assert [row[2] for row in rows_of(rows)] == ["failed", "written", "unproven"]
+    assert list(files_below(tmp_path / "out")) == [manifest_path("/v/a_L001")]
+    assert set(opened) == {path for path in files if "fastq" in path}
+    assert opened.count(f"/runs/a/{R2}") == 4
+
+
 def test_records_go_to_the_file_of_their_lane(spark, tmp_path):
     heads = {1: None, 2: header(lane=2), 5000: header(lane=9), 9000: header(lane=1), 9001: "é"}
     records = [("/f", fastq_name("R1", None), n, head, "AC", "+") for n, head in heads.items()]
@@ -83,3 +175,15 @@ def test_records_go_to_the_file_of_their_lane(spark, tmp_path):
     written = (tmp_path / "out/files").glob("*/*")
     assert {file.name: gzip.decompress(file.read_bytes()) for file in written} == expected
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).collect() == [("/f", "odd")]
+
+
+def test_records_are_shuffled_once_and_one_bad_file_stops_no_other(spark, tmp_path, shuffles):
+    names = [f"{'x' * 238}_S0_.fastq.gz", "..", "a/b", "full", "plain"]
+    records = [("/f", name, n, header(), "AC", "+", "FF") for name in names for n in (1, 5000)]
+    outputs, _ = split_by_lane(frame(spark, records, "fastq_reads"), FullDisk(str(tmp_path)))
+    text = f"{header()}\nAC\n+\nFF\n".encode() * 2
+    assert rows_of(outputs.select("file_name", "n_records", "text_md5")) == [
+        (name, 2, None if name == "full" else md5(text)) for name in sorted(names)
+    ]
+    assert [gzip.decompress(content) for content, _ in files_below(tmp_path).values()] == [text] * 4
+    assert [sum(name in columns for columns in shuffles) for name in ("lines", "content")] == [1, 1]
