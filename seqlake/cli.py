@@ -1,7 +1,6 @@
 """Launches the jobs from a shell or through `spark-submit`."""
 
 import argparse
-import inspect
 import os
 import sys
 
@@ -9,23 +8,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlake.operators.clearance import CLEARABLE, prove_archived_runs
 from seqlake.operators.read_sets import OPTIONS, PATHS
 from seqlake.plans import folders
-from seqlake.plans.registry import JOBS
+from seqlake.plans.registry import JOBS, run_job
 from seqlake.session import build_session
 from seqlake.sinks.archive import ARCHIVED, JobFolderInUse, archive_runs
 from seqlake.sinks.destinations import FolderDestination, ObjectDestination, UnfitDestination
+from seqlake.sinks.upkeep import maintain_archives
 from seqlake.sources import machine_types
+from seqlake.sources.inventory import Inventory
 from seqlake.sources.tables import REQUESTS_SCHEMA
 from seqlake.sources.volumes import FolderVolume
-from seqlake.workspace import write_table
+from seqlake.workspace import stage_lifetime, write_table
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Returns 1 if a request was not archived or an archive is not intact, and 2 on misuse."""
-    options = _parser().parse_args(argv)
+    """Returns 1 if something is not archived or an archive is not intact, and 2 on misuse."""
+    options, spark = _parser().parse_args(argv), build_session()
     try:
-        return options.command(build_session(), options) or 0
+        with stage_lifetime(spark):
+            return options.command(spark, options) or 0
     except (AnalysisException, JobFolderInUse, UnfitDestination) as error:
         print(f"seqlake: error: {error}", file=sys.stderr)
         return 2
@@ -58,12 +61,28 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
     return _report(write_table(verified, options.output), "ok")
 
 
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Repair the archives of a tree in place, complete their manifests and replicate them."""
+    below = os.path.relpath(options.replicas, options.tree)
+    if below.split("/")[0] in (".", ".."):
+        raise UnfitDestination(f"{options.replicas} does not lie below {options.tree}.")
+    results = maintain_archives(spark, options.tree, f"/{below}", options.output)
+    has_replica = F.col("replica_status").isin("in_sync", "copied")
+    status = F.when(F.col("n_faults") > 0, "faulty").when(~has_replica, "without_replica")
+    return _report(results.withColumn("status", status.otherwise("intact")), "intact")
+
+
+def _prove(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the FASTQ files of a tree's run folders with the proof that they are archived."""
+    known = machine_types.from_file(spark, options.machine_types)
+    inventory = Inventory.of_tree(spark, options.tree.rstrip("/"))
+    proofs = prove_archived_runs(inventory, known, options.min_archives)
+    return _report(write_table(proofs, options.output), CLEARABLE)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the input tables and write its rows to OUTPUT/result."""
-    job = JOBS[options.job]
-    writes_more = "output_dir" in inspect.signature(job).parameters
-    rows = job(spark, options.tables, **({"output_dir": options.output} if writes_more else {}))
-    print(write_table(rows, f"{options.output}/result").count(), "rows")
+    print(run_job(options.job, spark, options.tables, options.output).count(), "rows")
 
 
 def _carry_out(requests: DataFrame, options: argparse.Namespace) -> DataFrame:
@@ -89,6 +108,12 @@ def _report(rows: DataFrame, success: str) -> int:
     return int(set(counts) != {success})
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seqlake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -100,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lane, archive = command("archive-lane", _archive_lane), command("archive", _archive)
     crawl, verify, run = command("crawl", _crawl), command("verify", _verify), command("run", _run)
+    maintain, prove = command("maintain", _maintain), command("prove", _prove)
 
     for name in PATHS:
         lane.add_argument(name, type=os.path.abspath)
@@ -115,7 +141,11 @@ def _parser() -> argparse.ArgumentParser:
             "--object-store", action="store_true", help="do without file modes and folder renames"
         )
         each.add_argument("--job-dir", help="folder for progress and results; reuse it to resume")
-    for each in (lane, archive, crawl):
+    for each in (maintain, prove):
+        each.add_argument("tree", type=os.path.abspath, help="folder that holds runs and archives")
+    maintain.add_argument("replicas", type=os.path.abspath, help="folder in the tree for replicas")
+    prove.add_argument("--min-archives", type=_positive, default=1, help="default: %(default)s")
+    for each in (lane, archive, crawl, prove):
         each.add_argument("--machine-types", help="tab-separated instrument codes and types")
     for each in (lane, archive, crawl, verify):
         each.add_argument("--source", default="", help="location that the files lie below")
@@ -123,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("roots", nargs="+", type=os.path.abspath, help="folders to walk")
     for each in (crawl, run):
         each.add_argument("--tables", required=True, help="folder of the input tables")
-    for each in (verify, run):
+    for each in (verify, maintain, prove, run):
         each.add_argument("--output", required=True, help="new folder for the results")
 
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")

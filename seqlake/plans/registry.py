@@ -1,9 +1,9 @@
-"""The ready-made jobs by name, for the command line."""
+"""The ready-made jobs by name, for the command line and for schedulers."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.plans import (
     archiving,
@@ -16,6 +16,7 @@ from seqlake.plans import (
     streams,
     upkeep,
 )
+from seqlake.workspace import stage_lifetime, write_table
 
 _MODULES = cataloguing, requests, archiving, landing, upkeep, audits, sizing, reads, streams
 
@@ -25,3 +26,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_job(name: str, spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Write a job's rows to `<output_dir>/result`. Nothing is left behind outside that folder."""
+    job = JOBS[name]
+    writes_more = "output_dir" in inspect.signature(job).parameters
+    with stage_lifetime(spark):
+        rows = job(spark, tables_dir, **({"output_dir": output_dir} if writes_more else {}))
+        return write_table(rows, f"{output_dir}/result")

@@ -1,7 +1,9 @@
 """Parquet tables that are written batch by batch, each batch exactly once."""
 
+import time
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from seqlake.operators.skew import lookup
 from seqlake.workspace import hadoop_path
 
+RETENTION = timedelta(hours=6)
+
 # Commit files lie in folders of so many, of which a running job lists only the last.
 _COMMITS_PER_FOLDER = 256
 
@@ -35,13 +39,16 @@ class BatchTable:
 
     Each batch goes to a new folder and counts only once its commit file exists. A stop in the
     middle of a write therefore leaves the previous table readable, and a batch that is offered
-    again is recognized by its name and skipped. Nothing is ever overwritten or deleted.
+    again is recognized by its name and skipped. Nothing is ever overwritten.
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. To keep
     the folders to read few, each `max_changes` folders of one tier are merged into one of the next,
     so a row is rewritten only a logarithmic number of times. A table with keys gets a new full copy
     instead once its changes take as much space as the last one. Pass None for a log that is only
     ever read batch by batch.
+
+    A folder that this object wrote itself is removed by a later write, once it has been superseded
+    for `retention`. That is how long readers have to finish. Folders of other runs always stay.
     """
 
     def __init__(
@@ -51,13 +58,17 @@ class BatchTable:
         schema: str,
         keys: Sequence[str] = (),
         max_changes: int | None = 32,
+        retention: timedelta = RETENTION,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.retention = retention
         self._known_commits: list[Commit] = []
+        self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def has(self, batch: str | int) -> bool:
         return any(commit.batch == str(batch) for commit in self._commits())
@@ -120,6 +131,20 @@ class BatchTable:
         file_system, path = hadoop_path(self.spark, marker)
         file_system.create(path, False).close()
         self._known_commits = [*before, commit]
+        self._own_folders.add(f"{self.path}/{commit.folder}")
+        if self.max_changes or kind == "full":
+            self._expire_own_folders()
+
+    def _expire_own_folders(self) -> None:
+        if len(self._own_folders) < 2:
+            return
+        now = time.monotonic()
+        for folder in self._own_folders.intersection(self.superseded()):
+            if now - self._superseded_at.setdefault(folder, now) >= self.retention.total_seconds():
+                file_system, path = hadoop_path(self.spark, folder)
+                file_system.delete(path, True)
+                self._own_folders.remove(folder)
+                del self._superseded_at[folder]
 
     def _commits(self) -> list[Commit]:
         while True:

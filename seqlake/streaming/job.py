@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seqlake.sinks.tables import BatchTable
-from seqlake.workspace import Scratch
+from seqlake.sinks.tables import RETENTION, BatchTable
+from seqlake.workspace import Scratch, stage_lifetime
 
 
 @dataclass
@@ -18,11 +19,13 @@ class StreamJob(ABC):
 
     A job started on the folder of an earlier one resumes where that stopped. By default it works
     off what has arrived and ends. Pass `trigger={"processingTime": "1 minute"}` to keep it running.
+    A running job removes the table versions that it wrote and has not needed for `retention`.
     """
 
     spark: SparkSession
     job_dir: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True}, kw_only=True)
+    retention: timedelta = field(default=RETENTION, kw_only=True)
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
@@ -37,7 +40,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.job_dir}/{name}", schema, keys)
+        path = f"{self.job_dir}/{name}"
+        return BatchTable(self.spark, path, schema, keys, retention=self.retention)
 
     def _log(self, name: str, schema: str) -> BatchTable:
         """A table of which only single batches are read."""
@@ -61,7 +65,8 @@ class StreamJob(ABC):
                 batch.write.format("noop").mode("append").save()
             table.add(batch, batch_id)
             if then:
-                then(batch_id)
+                with stage_lifetime(self.spark):
+                    then(batch_id)
 
         name = table.path.rpartition("/")[2]
         return self._writer(rows, name).outputMode("update").foreachBatch(handle).start()
@@ -80,6 +85,7 @@ class StreamJob(ABC):
                 earliest = offered.agg(F.unix_micros(F.min("received_at"))).first()[0]
                 is_recent = F.col("received_at") >= F.timestamp_micros(F.lit(earliest or 0))
                 table.add(table.unseen(offered, "event_id", among=is_recent), batch_id)
-            then(batch_id)
+            with stage_lifetime(self.spark):
+                then(batch_id)
 
         return self._writer(events, table.path.rpartition("/")[2]).foreachBatch(handle).start()

@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from seqlake.streaming.job import StreamJob
-from seqlake.workspace import fresh_folder
+from seqlake.workspace import Scratch
 
 _STATE_PARTITIONS_PER_CORE = 2
 
@@ -21,23 +22,27 @@ def replay(
     from the progress of the one before, just as a scheduled job does.
     """
     spark = _session_for_streams(feeds[0][0].sparkSession)
-    inboxes = [fresh_folder(spark, "inbox") for _ in feeds]
     parts = [_split(table, order, n_deliveries) for table, order in feeds]
-    for delivery in zip(*parts):
-        streams = []
-        for part, inbox in zip(delivery, inboxes):
-            part.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
-        queries = make_job().start(*streams)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+    with Scratch(spark) as scratch:
+        inboxes = [scratch.new_path() for _ in feeds]
+        for delivery in zip(*parts):
+            streams = []
+            for part, inbox in zip(delivery, inboxes):
+                part.write.mode("append").parquet(inbox)
+                streams.append(spark.readStream.schema(part.schema).parquet(inbox))
+            _work_off(make_job().start(*streams))
     return make_job().finish()
 
 
+def _work_off(queries: list[StreamingQuery]) -> None:
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _split(table: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
     """Consecutive parts that together hold all rows of a table."""
     position = F.col(order).cast("bigint")

@@ -1,5 +1,7 @@
 """The life of a run through the command line: archive, crawl, audit and verify."""
 
+import shutil
+
 import pytest
 
 from seqlake import cli
@@ -49,3 +51,16 @@ def test_a_mistyped_folder_is_no_success(seqlake, tmp_path):
     command = ("verify", tmp_path / "typo", "--output", tmp_path / "verified")
     assert seqlake(*command) == (1, "nothing found\n")
     assert seqlake(*command) == (2, "")
+
+
+def test_maintaining_a_tree_and_proving_its_runs(seqlake, tmp_path):
+    tree, folder = tmp_path / "tree", tmp_path / f"tree/vault/{RUN}_L001"
+    shutil.copytree(write_lane(tree / RUN).parent, folder)
+    (tmp_path / "types.tsv").write_text("M\tBench-9\n")
+    prove = ("prove", tree, "--machine-types", tmp_path / "types.tsv", "--min-archives", 2)
+
+    assert seqlake("maintain", tree, tmp_path / "elsewhere", "--output", tmp_path / "a") == (2, "")
+    assert seqlake("maintain", tree, tree / "cold", "--output", tree / "inside") == (2, "")
+    outcome = seqlake("maintain", tree, tree / "cold", "--output", tmp_path / "a")
+    assert outcome == (0, "intact\t2\n")
+    assert seqlake(*prove, "--output", tmp_path / "b") == (0, "clearable\t4\n")

@@ -50,6 +50,19 @@ def test_superseded_folders_are_no_longer_read(spark, tmp_path):
     assert rows_of(reader.unseen(spark.range(2, 6).toDF("key"), "key")) == [(4,), (5,)]
 
 
+def test_a_table_removes_its_own_old_versions_but_none_of_another_run(spark, tmp_path):
+    def versions_after(table: BatchTable, batches: range) -> set:
+        for batch in batches:
+            table.replace(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert rows_of(table.read()) == [(batches[-1],)]
+        return set(tmp_path.glob("[0-9a-f]*"))
+
+    kept = versions_after(BatchTable(spark, str(tmp_path), "id bigint"), range(2))
+    hasty = BatchTable(spark, str(tmp_path), "id bigint", retention=timedelta(0))
+    left = versions_after(hasty, range(2, 6))
+    assert len(kept) == 2 and kept < left and len(left) == 3
+
+
 def test_appends_do_not_rewrite_the_older_rows(spark, tmp_path):
     table, files = BatchTable(spark, str(tmp_path), "id bigint", max_changes=3), []
     for batch in range(7):
