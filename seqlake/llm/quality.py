@@ -5,13 +5,13 @@ calibration is the Learn then Test procedure of Angelopoulos et al. (2021).
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlake.llm.texts import WORD, text_or_empty, words_of
-from seqlake.operators.frames import let, unused_name
+from seqlake.operators.frames import let, unused_name, with_columns_once
 from seqlake.operators.skew import lookup, lookup_small
 from seqlake.workspace import materialize
 
@@ -31,6 +31,9 @@ RULES: Rules = {
 # The factors by which calibration may stretch the customary cutoffs, from 1/4 to 64.
 SCALES = tuple(2 ** (step / 4) for step in range(-8, 25))
 
+# A text has less than 2 GB, and so fewer words than these bits can number.
+_PLACE_BITS = 30
+
 
 def measure(documents: DataFrame) -> DataFrame:
     """Add the counts of `MEASURES` and `base_failed`, without a shuffle.
@@ -41,22 +44,22 @@ def measure(documents: DataFrame) -> DataFrame:
     too short or too repetitive whatever the labels say. A null or empty text counts 0 and fails.
     """
     text = text_or_empty()
+    words, windows = unused_name("_words", documents), unused_name("_windows", documents)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def counts(words: Column) -> Column:
-        values = (
-            F.size(words),
-            F.length(F.array_join(words, "")),
-            F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
-            let(F.sort_array(lines), _count_repeats),
-            _count_repeat_words(words),
-        )
-        return F.struct(*(v.cast("bigint").alias(name) for name, v in zip(MEASURES, values)))
-
-    row = F.inline(F.transform(F.array(words_of(text)), counts))
+    values = (
+        F.size(words),
+        F.length(F.array_join(words, "")),
+        F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+        let(F.sort_array(lines), _count_repeats),
+        _count_repeat_words(F.col(words), F.col(windows)),
+    )
+    counts = {name: value.cast("bigint") for name, value in zip(MEASURES, values)}
+    # Outside of a lambda, the sort is compiled and works on plain numbers.
+    split = documents.drop(*MEASURES).withColumn(words, words_of(text))
+    split = split.withColumn(windows, F.sort_array(_hashed_windows(F.col(words))))
+    measured = with_columns_once(split, **counts).drop(words, windows)
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    measured = documents.drop(*MEASURES).select("*", row)
     return measured.withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
 
 
@@ -190,22 +193,34 @@ def _count_repeats(ordered: Column) -> Column:
     return F.size(F.filter(ordered, lambda value, i: value == F.get(ordered, i - 1)))
 
 
-def _count_repeat_words(words: Column) -> Column:
-    """Sorting a text's windows brings equal ones together, in n log n time for any length."""
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(
-            F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("words"), i.alias("at")
-        ),
-    )
+def _hashed_windows(words: Column) -> Column:
+    """A number for each three-word window: its hash in the high bits, its place in the low ones."""
 
-    def repeated(ordered: Column) -> Column:
+    def number(word: Column, at: Column) -> Column:
+        digest = F.xxhash64(word, words[at + 1], words[at + 2])
+        return F.shiftleft(digest, _PLACE_BITS).bitwiseOR(at)
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), number)
+
+
+def _count_repeat_words(words: Column, windows: Column) -> Column:
+    """The sorted `windows` bring equal hashes together. Only there are the words compared."""
+
+    def like_a_neighbour(ordered: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
         return F.filter(
             ordered,
-            lambda window, i: (window["words"] == F.get(ordered, i - 1)["words"])
-            | (window["words"] == F.get(ordered, i + 1)["words"]),
+            lambda x, i: are_alike(x, F.get(ordered, i - 1)) | are_alike(x, F.get(ordered, i + 1)),
         )
 
-    starts = let(F.sort_array(windows), repeated)["at"]
+    def spelled_out(window: Column) -> Column:
+        at = window.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        spelled = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(spelled.alias("words"), at.alias("at"))
+
+    def repeated(ordered: Column) -> Column:
+        return like_a_neighbour(ordered, lambda a, b: a["words"] == b["words"])
+
+    tied = like_a_neighbour(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), _PLACE_BITS) == 0)
+    starts = let(F.sort_array(F.transform(tied, spelled_out)), repeated)["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    return F.size(F.array_distinct(covered))
