@@ -24,9 +24,9 @@ from seqlake.sources.contents import map_files
 from seqlake.storage import digest, map_rows, n_tasks_for, open_content
 from seqlake.workspace import materialize
 
-_FILE_FIELDS = ("file_name", "md5", "size_bytes", "old_state")
+_FILE_FIELDS = ("file_name", "md5", "size_bytes", "inode", "old_state")
 _STAGED_SCHEMA = (
-    "archive_dir string, file_name string, md5 string, size_bytes bigint, "
+    "archive_dir string, file_name string, md5 string, size_bytes bigint, inode string, "
     "old_state array<bigint>, error_detail string"
 )
 _PATCHED_SCHEMA = (
@@ -81,7 +81,8 @@ class Patcher:
                 self.keeper.put(path, old)
             if _md5_of(self.keeper.location(path)) != file["old_md5"]:
                 raise OSError(f"the verified bytes of {path} could not be kept")
-        return {"size_bytes": length, "old_state": old_state}
+        inode = _inode_of(staging / target.name)
+        return {"size_bytes": length, "inode": inode, "old_state": old_state}
 
     def _swap_all(self, folder: str, files: list[dict]) -> str | None:
         """Put the staged files in place. After an error, take them out again and describe it."""
@@ -120,7 +121,9 @@ class Patcher:
         path = f"{folder}/{file['file_name']}"
         target = self.tree.mounted(path)
         if file["old_state"] is None:
-            # Nothing had this path before this run made the file.
+            # Another job may have put the same content there, and that file is not ours to remove.
+            if _inode_of(target) != file["inode"]:
+                raise OSError(f"{path} was not made by this run")
             target.unlink()
             return
         with open_content(self.keeper.location(path)) as old:
@@ -162,6 +165,11 @@ def _state_of(path: Path) -> list[int] | None:
     return [facts.st_mode, facts.st_size, facts.st_mtime_ns]
 
 
+def _inode_of(path: Path) -> str:
+    """As text, because the number may be too large for a signed column."""
+    return str(path.lstat().st_ino)
+
+
 def _md5_of(location: str) -> str:
     with open_content(location) as stream:
         return digest(stream)[0]

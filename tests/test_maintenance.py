@@ -112,6 +112,14 @@ def test_a_failed_swap_is_rolled_back(patcher, tmp_path, monkeypatch):
     assert files_below(tmp_path / "tree") == before
 
 
+def test_a_rollback_leaves_the_file_that_another_job_has_added(patcher, tmp_path):
+    staged = stage(patcher)
+    by_someone_else = {f"{FOLDER}/a": NEW[f"{FOLDER}/a"], f"{FOLDER}/c": b"mended by hand"}
+    write_tree(tmp_path / "tree", by_someone_else)
+    assert "not made by this run" in commit(patcher, staged)
+    assert contents_below(tmp_path / "tree") == BEFORE | by_someone_else
+
+
 @pytest.mark.parametrize("fatal_call", range(4))
 def test_the_swap_may_be_lost_at_any_point(patcher, tmp_path, monkeypatch, fatal_call):
     staged = stage(patcher)
