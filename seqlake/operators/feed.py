@@ -30,5 +30,37 @@ def fastq_writes(events: DataFrame) -> DataFrame:
     return writes(events).where(paths.is_fastq(F.col("file_path")))
 
 
+def latest_changes(events: DataFrame) -> DataFrame:
+    """The one change that decides each `file_path`."""
+    event = F.struct(*EVENT_ORDER, "event_kind", "size_bytes", "first_line")
+    latest = changes(events).groupBy("file_path").agg(F.max(event).alias("event"))
+    return latest.select("file_path", "event.*")
+
+
+def apply_changes(entries: DataFrame, events: DataFrame) -> DataFrame:
+    """Listed entries with their `first_line` and `read_error`, as the events leave them.
+
+    A written file of unknown size counts as having no bytes, so it passes no size check. The feed
+    tells only of files, but one that lies in an archive folder shows that this folder exists.
+    """
+    latest, path = latest_changes(events), F.col("file_path")
+    files = writes(latest).select(
+        path,
+        F.lit(True).alias("is_file"),
+        F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
+        F.col("event_time").alias("modified_at"),
+        "first_line",
+    )
+    current = entries.join(latest, "file_path", "anti").unionByName(files, allowMissingColumns=True)
+    new_archives = (
+        files.where(paths.is_in_archive(path))
+        .groupBy(paths.folder_of(path).alias("file_path"))
+        .agg(F.max("modified_at").alias("modified_at"))
+        .join(current.where(paths.is_archive_dir(path)), "file_path", "anti")
+        .withColumns({"is_file": F.lit(False), "size_bytes": F.lit(0)})
+    )
+    return current.unionByName(new_archives, allowMissingColumns=True)
+
+
 def is_overdue() -> Column:
     return dates.longer_than(MAX_DELAY, F.col("event_time"), F.col("received_at"))

@@ -1,9 +1,12 @@
 """Jobs that validate, plan and report on the main store's requests. None of them copies a file."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.operators import archive_plan, read_sets, request_history, validation
+from seqlake.plans.cataloguing import SECOND_BATCH_FROM
 from seqlake.plans.site import Site
 from seqlake.sources.clustered import CLUSTERED_STORE, ClusteredStore
 from seqlake.workspace import output_folder, write_table
@@ -80,15 +83,25 @@ def preview_archive_requests(
     If the input tables have no store that is clustered by folder, one is written to `output_dir`.
     """
     site = Site(spark, tables_dir)
-    if not site.clustered:
-        site = Site(spark, tables_dir, output_folder(spark, output_dir, "preview"))
-        ClusteredStore.write(site.listing, site.heads, f"{site.store_dir}/{CLUSTERED_STORE}")
-    verdicts, listing = site.verdicts_and_listing()
-    conflicts = archive_plan.find_archive_conflicts(verdicts, listing).drop("archive_dir")
-    n_files = F.when(F.col("error_code").isNull(), F.size("member_bytes") + 1).cast("bigint")
-    return verdicts.select(
-        "request_id", "status", "error_code", "warnings", "archive_dir", n_files.alias("n_files")
-    ).join(conflicts, "request_id", "left")
+    return _preview(site if site.clustered else _newly_clustered(site, output_dir))
+
+
+def revalidate_requests(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    second_batch_from: datetime = SECOND_BATCH_FROM,
+) -> DataFrame:
+    """Preview every request on the store as it is now, after two batches of the change feed.
+
+    Lanes that have arrived since the listing pass, and those that were deleted or rewritten with
+    other content fail. The clustered store and its changes are written to `output_dir`.
+    """
+    site = _newly_clustered(Site(spark, tables_dir), output_dir)
+    is_early = F.col("received_at") < F.lit(second_batch_from)
+    for batch, in_batch in enumerate((is_early, ~is_early)):
+        site.clustered.record(site.events.where(in_batch), batch)
+    return _preview(site)
 
 
 def balance_copy_batches(spark: SparkSession, tables_dir: str, n_batches: int = 16) -> DataFrame:
@@ -111,3 +124,18 @@ def request_file_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruct the state of each request's R1 file at the moment of the request."""
     site = Site(spark, tables_dir)
     return request_history.request_file_state(site.requests, site.listing, site.events)
+
+
+def _newly_clustered(site: Site, output_dir: str | None) -> Site:
+    store_dir = output_folder(site.spark, output_dir, "store")
+    ClusteredStore.write(site.listing, site.heads, f"{store_dir}/{CLUSTERED_STORE}")
+    return Site(site.spark, site.tables_dir, store_dir)
+
+
+def _preview(site: Site) -> DataFrame:
+    verdicts, listing = site.verdicts_and_listing()
+    conflicts = archive_plan.find_archive_conflicts(verdicts, listing).drop("archive_dir")
+    n_files = F.when(F.col("error_code").isNull(), F.size("member_bytes") + 1).cast("bigint")
+    return verdicts.select(
+        "request_id", "status", "error_code", "warnings", "archive_dir", n_files.alias("n_files")
+    ).join(conflicts, "request_id", "left")

@@ -36,16 +36,14 @@ class StoredCatalog:
 
     def merge(self, events: DataFrame, machine_types: MachineTypes, batch: str | int) -> None:
         """Apply a batch of events in any order. Only the rows that change are written."""
-        changes = feed.changes(events).where(paths.is_fastq(F.col("file_path")))
-        event = F.struct(*feed.EVENT_ORDER, "event_kind", "size_bytes", "first_line")
-        latest = changes.groupBy("file_path").agg(F.max(event).alias("event"))
+        latest = feed.latest_changes(events.where(paths.is_fastq(F.col("file_path"))))
         decided = (
             self._table.read()
             .where(F.col("event_id").isNotNull())
             .select("file_path", F.struct(*feed.EVENT_ORDER).alias("decided_by"))
         )
         newer = (
-            latest.select("file_path", "event.*", F.lit(None).cast("string").alias("read_error"))
+            latest.withColumn("read_error", F.lit(None).cast("string"))
             .join(decided, "file_path", "left")
             .where(F.coalesce(F.struct(*feed.EVENT_ORDER) > F.col("decided_by"), F.lit(True)))
         )

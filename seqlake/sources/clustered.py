@@ -3,6 +3,9 @@
 A request names a handful of files in one folder, but joining it to the plain tables reads and
 shuffles the whole store. Here the folders are hashed to buckets, each a partition of the table.
 Spark's dynamic partition pruning then opens only the buckets that the requests fall into.
+
+The buckets are written once. Changes since then go to a log beside them, which a lookup lays over
+the buckets that it opens, so the store stays current between two crawls.
 """
 
 from dataclasses import dataclass
@@ -11,22 +14,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.functions import paths
+from seqlake.operators import feed
 from seqlake.operators.catalog import with_heads
+from seqlake.sinks.tables import BatchTable
 from seqlake.sources.tables import SCHEMAS
-from seqlake.workspace import hadoop_path, write_table
+from seqlake.workspace import hadoop_path, materialize, write_table
 
 # Where the jobs look for a clustered store among the input tables.
 CLUSTERED_STORE = "store_by_folder"
 
 _ROWS_SCHEMA = f"{SCHEMAS['store_files']}, first_line string, read_error string, bucket int"
+_CHANGES_SCHEMA = (
+    "file_path string, event_time timestamp, event_id bigint, event_kind string, "
+    "size_bytes bigint, first_line string, bucket int"
+)
 _MIN_BUCKETS, _MAX_BUCKETS = 16, 1 << 16
 
 
 @dataclass(frozen=True)
 class ClusteredStore:
-    """`rows` has the columns of both `store_files` and `fastq_heads`, and can stand for either."""
+    """The `rows` of a crawl, with the columns of `store_files` and `fastq_heads`, and `changes`."""
 
     rows: DataFrame
+    changes: BatchTable
     n_buckets: int
 
     @classmethod
@@ -49,7 +59,7 @@ class ClusteredStore:
         )
         # Written last, the layout also marks the store as complete.
         write_table(spark.range(1).select(F.lit(n_buckets).alias("n_buckets")), f"{path}/layout")
-        return cls(spark.read.schema(_ROWS_SCHEMA).parquet(f"{path}/rows"), n_buckets)
+        return cls._at(spark, path, n_buckets)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ClusteredStore | None":
@@ -59,7 +69,16 @@ class ClusteredStore:
             return None
         if not (found := spark.read.schema("n_buckets int").parquet(f"{path}/layout").first()):
             return None
-        return cls(spark.read.schema(_ROWS_SCHEMA).parquet(f"{path}/rows"), found.n_buckets)
+        return cls._at(spark, path, found.n_buckets)
+
+    def record(self, events: DataFrame, batch: str | int) -> None:
+        """Take in a batch of the change feed, directly or as a stream's `foreachBatch`.
+
+        Events may come in any order and more than once, and a batch of the same name is skipped.
+        No bucket is read or rewritten.
+        """
+        bucket = _bucket_of(F.col("file_path"), self.n_buckets)
+        self.changes.add(feed.latest_changes(events).withColumn("bucket", bucket), batch)
 
     def buckets_of(self, wanted: DataFrame) -> DataFrame:
         """Each `bucket` that a wanted `file_path` would lie in, with the `count` of such paths."""
@@ -67,10 +86,18 @@ class ClusteredStore:
         return wanted.groupBy(bucket.alias("bucket")).count()
 
     def around(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the wanted paths' buckets. No other bucket is read."""
+        """The current rows of the wanted paths' buckets. No other bucket is read."""
         # Spark prunes only by a side with a filter. This one has at most a row for each bucket.
         needed = F.broadcast(self.buckets_of(wanted).where("count > 0"))
-        return self.rows.join(needed, "bucket", "semi").drop("bucket")
+        listed = self.rows.join(needed, "bucket", "semi").drop("bucket")
+        if (changes := self.changes.read()).isEmpty():
+            return listed
+        return materialize(feed.apply_changes(listed, changes.join(needed, "bucket", "semi")))
+
+    @classmethod
+    def _at(cls, spark: SparkSession, path: str, n_buckets: int) -> "ClusteredStore":
+        rows = spark.read.schema(_ROWS_SCHEMA).parquet(f"{path}/rows")
+        return cls(rows, BatchTable(spark, f"{path}/changes", _CHANGES_SCHEMA), n_buckets)
 
 
 def _bucket_of(path: Column, n_buckets: int) -> Column:

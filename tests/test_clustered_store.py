@@ -1,5 +1,7 @@
 """Lookups in a store that is clustered by folder."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -46,3 +48,50 @@ def test_neither_a_huge_folder_nor_a_destination_goes_to_one_task(spark, configu
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("rows/*/*.parquet")]
     assert max(sizes) < 2000 and sum(sizes) == store.around(listing).count() == 8000
     assert store.rows.where("not is_file").select("bucket").distinct().count() == store.n_buckets
+
+
+def test_lookups_follow_late_and_repeated_events_and_still_open_few_buckets(spark, tmp_path):
+    listed = [(f"/seq/{name}", True, 5) for name in ("a/kept", "a/grown", "a/gone", "b/other")]
+    listed.append(("/v/old_L001", False, 0))
+    listing = frame(spark, listed, "file_path string, is_file boolean, size_bytes bigint")
+    heads = frame(spark, [(path, "@listed", None) for path, *_ in listed], "fastq_heads")
+    store = ClusteredStore.write(listing, heads, str(tmp_path))
+
+    def record(batch: int, *events: tuple) -> None:
+        schema = (
+            "event_id bigint, event_time timestamp, file_path string, event_kind string, "
+            "size_bytes bigint, first_line string"
+        )
+        timed = [(n, datetime(2025, 7, day, tzinfo=UTC), *rest) for n, day, *rest in events]
+        store.record(frame(spark, timed, schema), batch)
+
+    grown = (1, 9, "/seq/a/grown", "written", 90, "@new")
+    record(0, grown, (2, 9, "/seq/a/gone", "deleted", None, None))
+    record(0, (3, 9, "/seq/a/kept", "deleted", None, None))
+    record(
+        1,
+        grown,
+        (4, 2, "/seq/a/grown", "written", 20, "@late"),
+        (5, 2, "/seq/a/gone", "written", 20, "@late"),
+        (6, 9, "/seq/a/kept", "touched", None, None),
+        (7, 9, "/v/new_L001/copy", "written", None, None),
+        (8, 9, "/v/old_L001/copy", "written", 7, "@copy"),
+    )
+    expected = {
+        "/seq/a/grown": (True, 90, "@new"),
+        "/seq/a/kept": (True, 5, "@listed"),
+        "/v/new_L001": (False, 0, None),
+        "/v/new_L001/copy": (True, 0, None),
+        "/v/old_L001": (False, 0, "@listed"),
+        "/v/old_L001/copy": (True, 7, "@copy"),
+    }
+    wanted = frame(spark, zip(expected), "file_path string")
+    needed = {f"bucket={row.bucket}" for row in store.buckets_of(wanted).collect()}
+    others = [file for file in tmp_path.glob("rows/*/*.parquet") if file.parent.name not in needed]
+    assert others
+    for file in others:
+        file.write_bytes(b"made-up damage")
+
+    found = ClusteredStore.open(spark, str(tmp_path)).around(wanted)
+    rows = compare.rows_of(found.select("file_path", "is_file", "size_bytes", "first_line"))
+    assert rows == [(path, *facts) for path, facts in expected.items()]
