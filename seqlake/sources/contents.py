@@ -10,6 +10,7 @@ knows no line numbers and fails the job on a cut gzip file.
 """
 
 import codecs
+import os
 import re
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -95,22 +96,23 @@ def checksum_files(files: DataFrame) -> DataFrame:
 
 
 def read_texts(files: DataFrame) -> DataFrame:
-    """The `body` of each small text file, null if it cannot be read or is not UTF-8."""
+    """The `body` of each small text file, null if it cannot be read or is not UTF-8.
+
+    So is that of a file with more than `MAX_LINE_BYTES`, which is not read to its end.
+    """
 
     def read_files(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             try:
-                with open_content(row["content"]) as stream:
-                    yield row | {"content": stream.read()}
+                yield row | {"content": retried(_bytes_if_few, row["content"])}
             except OSError:
                 yield row | {"content": None}
 
     if not _holds_bytes(files):
         located = files.select("file_path", "content")
         files = map_files(located, read_files, "file_path string, content binary")
-    return files.select(
-        "file_path", F.try_validate_utf8(F.col("content").cast("string")).alias("body")
-    )
+    body = F.when(F.length("content") <= MAX_LINE_BYTES, F.col("content").cast("string"))
+    return files.select("file_path", F.try_validate_utf8(body).alias("body"))
 
 
 def check_gzip_integrity(files: DataFrame) -> DataFrame:
@@ -129,12 +131,15 @@ def check_gzip_integrity(files: DataFrame) -> DataFrame:
 def inflate_intact(files: DataFrame) -> DataFrame:
     """Each intact file as `block`s of whole records, and one row with the `status` of any other.
 
-    A gzip stream can only be read from its start, so one task checks and inflates a file.
+    A gzip stream can only be read from its start, so one task checks and inflates a file. The check
+    also measures its lines, and a file with one of more than `MAX_LINE_BYTES` is 'line_too_long'.
     """
 
     def inflate_files(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            found = {"file_path": row["file_path"], "status": _integrity(row["content"])["status"]}
+            found = {"file_path": row["file_path"]} | _integrity(row["content"])
+            if found.get("has_long_line"):
+                found["status"] = "line_too_long"
             if found["status"] != "ok":
                 yield found
                 continue
@@ -191,6 +196,14 @@ def _digest(content: bytes | str) -> tuple[str, int]:
         return digest(stream)
 
 
+def _bytes_if_few(content: bytes | str) -> bytes | None:
+    with open_content(content) as stream:
+        if stream.seek(0, os.SEEK_END) > MAX_LINE_BYTES:
+            return None
+        stream.seek(0)
+        return stream.read()
+
+
 def _first_line(content: bytes | str) -> str | None:
     """A long line is only measured at first, and read again once it is known to fit."""
     kept, length = [], 0
@@ -233,9 +246,15 @@ def _inspect_text(content: bytes | str) -> dict:
         return True
 
     text_bytes, line_ends, last_byte, is_text = 0, 0, b"", True
+    line_start, has_long_line = 0, False
     try:
         with open_content(content) as stream:
             for piece in inflate(stream):
+                # A piece is short, so only the line that it continues can be too long.
+                line_end = text_bytes + len(piece.partition(b"\n")[0])
+                has_long_line |= line_end - line_start > MAX_LINE_BYTES
+                if after_last_end := piece.rfind(b"\n") + 1:
+                    line_start = text_bytes + after_last_end
                 text_bytes += len(piece)
                 line_ends += piece.count(b"\n")
                 last_byte = piece[-1:] or last_byte
@@ -248,19 +267,21 @@ def _inspect_text(content: bytes | str) -> dict:
         return {"status": "empty"}
     if not (is_text and decodes(b"", final=True)):
         return {"status": "not_text"}
-    return {"status": "ok", "text_bytes": text_bytes, "n_lines": line_ends + (last_byte != b"\n")}
+    counts = {"text_bytes": text_bytes, "n_lines": line_ends + (last_byte != b"\n")}
+    return {"status": "ok", "has_long_line": has_long_line} | counts
 
 
 def _record_blocks(content: bytes | str) -> Iterator[tuple[int, bytes]]:
     """Cut a text into blocks of whole records, each with the number of records before it."""
-    n_before, pending = 0, b""
+    n_before, n_lines, pending = 0, 0, bytearray()
     with open_content(content) as stream:
         for piece in inflate(stream):
             pending += piece
-            n_records, spare_lines = divmod(pending.count(b"\n"), len(RECORD_LINES))
+            n_lines += piece.count(b"\n")
+            n_records, spare_lines = divmod(n_lines, len(RECORD_LINES))
             if n_records and len(pending) >= CHUNK_BYTES:
                 end = len(pending.rsplit(b"\n", spare_lines + 1)[0]) + 1
-                yield n_before, pending[:end]
-                n_before, pending = n_before + n_records, pending[end:]
+                yield n_before, bytes(pending[:end])
+                n_before, n_lines, pending = n_before + n_records, spare_lines, pending[end:]
     if pending:
-        yield n_before, pending.removesuffix(b"\n") + b"\n"
+        yield n_before, bytes(pending).removesuffix(b"\n") + b"\n"

@@ -1,9 +1,9 @@
 """The scans that open files. All damage to the files is made up for the tests."""
 
 import io
+import os
 import random
 import tracemalloc
-import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -18,7 +18,7 @@ from seqlake.sources.volumes import FolderVolume, PackedVolume
 from seqlake.storage import CHUNK_BYTES, digest
 from tests import by_hand
 from tests.compare import in_order, rows_of
-from tests.samples import frame, gzipped
+from tests.samples import frame, gzipped, write_tree
 
 RECORD = gzipped("@a 1\nACGT\n+\n@III\n")
 
@@ -106,6 +106,25 @@ def test_a_line_too_long_for_a_table_is_an_error_found_in_little_memory(spark):
     assert rows_of(heads) == [("/endless", None, "UNREADABLE_FILE"), ("/long", long, None)]
 
 
+def test_a_later_line_that_is_too_long_sets_only_its_own_file_aside(spark):
+    # Made-up files, in which a record is followed by zeros without a line break.
+    longest = RECORD + gzipped(bytes(CHUNK_BYTES)) * (contents.MAX_LINE_BYTES // CHUNK_BYTES)
+    assert not contents._integrity(longest + gzipped("\nx"))["has_long_line"]
+    rows = [("/long", longest + gzipped("x\n")), ("/plain", RECORD)]
+    files = frame(spark, rows, "file_path string, content binary")
+    statuses = contents.inflate_intact(files).select("file_path", "status")
+    assert rows_of(statuses) == [("/long", "line_too_long"), ("/plain", "ok")]
+    assert {row.status for row in contents.check_gzip_integrity(files).collect()} == {"ok"}
+
+
+def test_a_huge_file_under_the_name_of_a_manifest_is_not_loaded(spark, tmp_path):
+    tree = write_tree(tmp_path, {"/huge.md5": b"", "/small.md5": b"text"})
+    os.truncate(f"{tree}/huge.md5", 3 << 30)
+    wanted = frame(spark, [("/huge.md5",), ("/small.md5",)], "file_path string")
+    bodies = FolderVolume(tree).find(wanted, contents.read_texts)
+    assert rows_of(bodies) == [("/huge.md5", None), ("/small.md5", "text")]
+
+
 def test_copy_tasks_hold_similar_bytes(spark):
     sizes = [(f"/{n}", 1000 if n % 8 == 0 else 1) for n in range(512)]
     listed = frame(spark, sizes, "file_path string, size_bytes bigint").coalesce(1)
