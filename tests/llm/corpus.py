@@ -38,10 +38,11 @@ ODD_TEXTS = [
 def table(
     spark: SparkSession, schema: str, rows: Iterable[tuple], extra: Iterable[str] = CLASHING_NAMES
 ) -> DataFrame:
-    """The rows, padded with nulls, plus a column for each of the `extra` names."""
+    """The rows, padded with nulls, plus a column for each `extra` name that the schema lacks."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     data = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return spark.createDataFrame(data).coalesce(3).withColumns(dict.fromkeys(extra, F.lit("extra")))
+    added = {name: F.lit("extra") for name in extra if name not in fields.names}
+    return spark.createDataFrame(data).coalesce(3).withColumns(added)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
