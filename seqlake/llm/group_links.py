@@ -6,7 +6,8 @@ that are connected already. A group that needs several tiles takes up to three s
 1. Each block is compared within itself, and each of its components sends a delegate to the next
    round, for as long as that halves the members. This connects every family of near copies.
 2. If the group still has several components, its largest families each become a side, and all other
-   members one more. Every member is measured against a pivot of each of these families.
+   members one more. If these are many, those that a screen proves unlike each other get a side of
+   their own. Every member is measured against a pivot of each large family.
 3. By the triangle inequality, two similar members are about as far from every pivot. So a member
    contends with another side only if its distances come near those of that side's members. The
    blocks of the contenders meet each other, so that no link is lost.
@@ -32,8 +33,13 @@ from seqlake.workspace import Scratch
 # Takes the payloads of a tile, and gives the distances of one member to others, by position. They
 # must be a metric, scaled so that members are similar up to a distance of 1.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Takes a stored table of distinct `node`s, and keeps at least one of every two that are similar.
+Screen = Callable[[DataFrame], DataFrame]
 
 _MAX_SIDES = 16
+_ALOOF_SIDE = -1
+# So few blocks are compared with each other faster than they are screened.
+_MAX_UNSCREENED_BLOCKS = 4
 # However large its members are, a block of the first step holds about so many.
 _MIN_BLOCK_MEMBERS = 4
 _REACH = 1 + 1e-9
@@ -43,7 +49,11 @@ _PLACED_SCHEMA = f"{_MEMBERS_SCHEMA}, side bigint, distances array<double>"
 
 
 def connect_within_groups(
-    members: DataFrame, payloads: DataFrame, comparison: Comparison, scratch: Scratch
+    members: DataFrame,
+    payloads: DataFrame,
+    comparison: Comparison,
+    scratch: Scratch,
+    screen: Screen = lambda nodes: nodes,
 ) -> DataFrame:
     """The `component` of each `node` that is similar to another member of one of its groups.
 
@@ -67,6 +77,8 @@ def connect_within_groups(
     sided = scratch.keep(_take_sides(forests[0].where("is_split"), components, scratch))
     if sided.isEmpty():
         return components
+    if not (crowd := sided.where("in_crowd").select("node")).isEmpty():
+        sided = scratch.keep(_part_aloof(sided, screen(scratch.keep(crowd.distinct()))))
     placed = in_tiles(_seat_with_pivots(sided), _measure_tiles, _PLACED_SCHEMA)
     late_links = _links(in_tiles(_seat_contenders(placed, scratch)))
     if late_links.isEmpty():
@@ -109,11 +121,24 @@ def _take_sides(split: DataFrame, components: DataFrame, scratch: Scratch) -> Da
         F.ceil(F.sum("load")).alias("n_blocks"),
         F.slice(F.sort_array(large, asc=False), 1, _MAX_SIDES).alias("sides"),
     )
+    side = F.array_position("sides.root", F.col("root"))
+    n_left = F.aggregate("sides.load", F.col("n_blocks").cast("double"), lambda n, load: n - load)
     return lookup(rooted, groups.where("n_families > 1"), ["group"], "inner").select(
         *rooted.columns,
         "n_blocks",
-        F.array_position("sides.root", F.col("root")).alias("side"),
+        side.alias("side"),
         F.array_contains("sides.pivot", F.col("node")).alias("is_pivot"),
+        ((side == 0) & (n_left > _MAX_UNSCREENED_BLOCKS)).alias("in_crowd"),
+    )
+
+
+def _part_aloof(sided: DataFrame, passed: DataFrame) -> DataFrame:
+    """Like the members of a family, those that did not pass the screen need not meet each other."""
+    is_aloof = F.col("in_crowd") & F.col("has_passed").isNull()
+    return (
+        lookup(sided, passed.withColumn("has_passed", F.lit(True)), ["node"])
+        .withColumn("side", F.when(is_aloof, _ALOOF_SIDE).otherwise(F.col("side")))
+        .drop("has_passed")
     )
 
 

@@ -4,6 +4,9 @@
 2. Nodes that share a key of the multi-index are compared by signature. Every pair within the radius
    is sure to meet, and chains of such pairs form clusters of candidates.
 3. Within each cluster, links are confirmed on the full sets. Only these texts are shuffled.
+
+Pages of one template crowd the same keys without being alike. Steps 2 and 3 skip those pairs of a
+crowd in which both have too many shingles of their own for a link.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.llm.arrays import slices
-from seqlake.llm.group_links import connect_within_groups
+from seqlake.llm.group_links import Screen, connect_within_groups
 from seqlake.llm.minhash import MultiIndex, Similarity
 from seqlake.llm.shared_keys import MARKS_SCHEMA, batch_marks, keep_shared
 from seqlake.llm.texts import KEY_TYPE, annotate, fetch, keyed_bytes, text_key, text_or_empty
@@ -28,6 +31,7 @@ _SKETCHES_SCHEMA = (
     f"doc_id bigint, key {KEY_TYPE}, n_shingles bigint, set_digest binary, signature binary"
 )
 _KEYS_SCHEMA = f"bucket bigint, node bigint, {MARKS_SCHEMA}"
+_SHINGLES_SCHEMA = f"shingle bigint, node bigint, n_shingles bigint, {MARKS_SCHEMA}"
 # Comparing sets costs more than their bytes suggest, so even a short text counts as this many.
 _MIN_TEXT_BYTES = 2048
 
@@ -92,10 +96,17 @@ def _group_rows(
             .agg(F.min(own).alias("first"), F.any_value("signature").alias("payload"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        clusters = _hamming_clusters(nodes.select("node", "payload"), index, block_bytes, scratch)
-        wanted = lookup(nodes.select("node", "first.key"), clusters, ["node"], "inner")
-        candidates = scratch.keep(fetch(keyed_bytes(documents), scratch.keep(wanted)))
-        components = _confirm(candidates, similarity, block_bytes, scratch)
+
+        def with_texts(some_nodes: DataFrame) -> DataFrame:
+            wanted = lookup(nodes.select("node", "first.key"), some_nodes, ["node"], "inner")
+            return fetch(keyed_bytes(documents), scratch.keep(wanted))
+
+        def screen(crowd: DataFrame) -> DataFrame:
+            return _sharing_enough(with_texts(crowd), similarity)
+
+        signatures = nodes.select("node", "payload")
+        clusters = _hamming_clusters(signatures, index, screen, block_bytes, scratch)
+        components = _confirm(scratch.keep(with_texts(clusters)), similarity, block_bytes, scratch)
 
         linked = lookup(nodes.drop("payload"), components, ["node"])
         linked = scratch.keep(linked.withColumn("component", F.coalesce("component", "node")))
@@ -107,9 +118,9 @@ def _group_rows(
 
 
 def _hamming_clusters(
-    signatures: DataFrame, index: MultiIndex, block_bytes: int, scratch: Scratch
+    signatures: DataFrame, index: MultiIndex, screen: Screen, block_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """The `group` of each `node` that has another within the radius."""
+    """The `group` of each `node` that has another within the radius, and may be linked to it."""
     keys = map_batches(signatures, _index_keys, _KEYS_SCHEMA, index)
     shared = scratch.keep(keep_shared(keys, "bucket"))
     # Near copies meet in dozens of buckets. Of those with the same members, one is enough.
@@ -119,7 +130,7 @@ def _hamming_clusters(
     load = F.lit(min(1.0, 2 * index.length / block_bytes)).alias("load")
     members = lookup(shared, needed.select("bucket"), ["bucket"], "inner")
     members = scratch.keep(members.select(F.col("bucket").alias("group"), "node", load))
-    clusters = connect_within_groups(members, signatures, index.comparison, scratch)
+    clusters = connect_within_groups(members, signatures, index.comparison, scratch, screen)
     return clusters.withColumnRenamed("component", "group")
 
 
@@ -131,7 +142,24 @@ def _confirm(
     load = F.least(n_bytes / block_bytes, F.lit(1.0)).alias("load")
     members = scratch.keep(candidates.select("group", "node", load))
     texts = candidates.select("node", F.col("bytes").alias("payload"))
-    return connect_within_groups(members, texts, similarity.comparison, scratch)
+
+    def screen(crowd: DataFrame) -> DataFrame:
+        return _sharing_enough(lookup(candidates, crowd, ["node"], "semi"), similarity)
+
+    return connect_within_groups(members, texts, similarity.comparison, scratch, screen)
+
+
+def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that has, with all the others together, as much in common as a link takes.
+
+    Two sets with a Jaccard index of `t` share `2t / (1 + t)` of their mean size. So at least the
+    smaller of them has that part of its shingles in some other text.
+    """
+    texts, percent = texts.select("node", "bytes"), similarity.percent
+    shingles = map_batches(texts, _list_shingles, _SHINGLES_SCHEMA, similarity)
+    shared = keep_shared(shingles, "shingle").groupBy("node", "n_shingles").count()
+    is_enough = (100 + percent) * F.col("count") >= 2 * percent * F.col("n_shingles")
+    return shared.where(is_enough).select("node")
 
 
 def _sketch(
@@ -148,6 +176,14 @@ def _sketch(
         }
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
+    for batch in slices(batches, "bytes"):
+        sets = [similarity.shingles(text) for text in batch["bytes"].to_pylist()]
+        shingles, sizes = np.concatenate(sets).view(np.int64), [*map(len, sets)]
+        nodes, n_shingles = np.repeat([batch["node"].to_numpy(), sizes], sizes, axis=1)
+        yield {"shingle": shingles, "node": nodes, "n_shingles": n_shingles} | batch_marks(shingles)
+
+
 def _index_keys(batches: Iterator[pa.RecordBatch], index: MultiIndex) -> Iterator[dict]:
     for batch in slices(batches, "payload", 1 << 20):
         keys = index.keys(batch["payload"])
