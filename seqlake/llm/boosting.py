@@ -6,6 +6,7 @@ depends on the nodes, features and bins but not on the examples. Gradients are s
 numbers, so the trees are the same however the examples are partitioned.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -89,6 +90,22 @@ class Ensemble:
     def probability(self) -> Column:
         return F.expr(self.sql())
 
+    def to_json(self) -> str:
+        trees = [[[*tree.splits.items()], [*tree.values.items()]] for tree in self.trees]
+        return json.dumps({"prior": self.prior, "trees": trees})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Ensemble":
+        def as_split(gain: float, feature: str, threshold: float, left: list, right: list) -> Split:
+            return Split(gain, feature, threshold, Sums(*left), Sums(*right))
+
+        stored = json.loads(text)
+        trees = [
+            Tree({node: as_split(*split) for node, split in splits}, dict(values))
+            for splits, values in stored["trees"]
+        ]
+        return cls(stored["prior"], trees)
+
 
 def train(
     examples: DataFrame, features: Sequence[str], label: str, boosting: Boosting = Boosting()

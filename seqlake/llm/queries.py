@@ -20,7 +20,7 @@ from seqlake.llm import (
 )
 from seqlake.llm.tables import read_table
 from seqlake.llm.texts import in_fold, text_or_empty
-from seqlake.llm.url_filter import ALLOW, BLOCK, Rule
+from seqlake.llm.url_rules import ALLOW, BLOCK, Rule
 from seqlake.operators.skew import lookup
 from seqlake.workspace import materialize
 

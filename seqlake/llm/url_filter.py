@@ -6,18 +6,16 @@ fared. Features, training and verdicts are all Spark SQL expressions, so no Pyth
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
-from typing import NamedTuple
+from string import digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.llm.boosting import Boosting, Ensemble, train
+from seqlake.llm.url_rules import ALLOW, BLOCK, Rule, lower_host, match_rules
 from seqlake.operators.frames import let, unused_name, with_columns_once
 from seqlake.operators.skew import lookup, lookup_small
-from seqlake.workspace import Scratch, materialize
-
-ALLOW, BLOCK = "allow", "block"
+from seqlake.workspace import Scratch, materialize, write_table
 
 # Statistics are kept for the last so many labels of a host.
 SUFFIX_LENGTHS = (1, 2, 3)
@@ -36,22 +34,11 @@ SUFFIX_FEATURES = tuple(f"suffix{n}_{kind}" for n in SUFFIX_LENGTHS for kind in
 FEATURES = LEXICAL_FEATURES + SUFFIX_FEATURES
 
 _N_FOLDS = 4
+_RISK_STEPS = 1000
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _QUERY = r"^[^?#]*+\?([^#]*+)"
 
 
-class Rule(NamedTuple):
-    """Fits the URLs of a lower-case `host` and its subdomains whose path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """The `trees`, and a stored table with the labels counted for each of the `suffixes`."""
@@ -59,6 +46,17 @@ class UrlModel:
     trees: Ensemble
     suffixes: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, so that later jobs judge alike without training."""
+        write_table(self.suffixes, f"{folder}/suffixes")
+        trees = F.lit(self.trees.to_json()).alias("trees")
+        write_table(self.suffixes.sparkSession.range(1).select(trees), f"{folder}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        trees = Ensemble.from_json(spark.read.parquet(f"{folder}/trees").first().trees)
+        return cls(trees, spark.read.parquet(f"{folder}/suffixes"))
+
 
 def split_urls(pages: DataFrame) -> DataFrame:
     """Add the `host`, with A to Z in lower case, and the `path` of each `url`.
@@ -66,8 +64,7 @@ def split_urls(pages: DataFrame) -> DataFrame:
     The host follows the first '://', and keeps any user and port. Both are empty without that mark.
     """
     host, path = (F.regexp_extract(_url(), _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    return pages.withColumns({"host": host, "path": path})
+    return pages.withColumns({"host": lower_host(host), "path": path})
 
 
 def train_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
@@ -80,31 +77,39 @@ def train_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMode
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[Rule] | DataFrame = (),
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Add `host`, `path`, the `FEATURES`, the `risk` that the trees see, `rule` and `verdict`.
 
-    The longest rule that fits decides. Of equally long ones that with the longer host does, and
-    then one that blocks. Without a rule, a URL is blocked if its risk exceeds the threshold, which
-    by default none does unless both good and bad URLs were labelled.
+    The longest rule that fits decides, as `match_rules` finds it in a list or a table. Without a
+    rule, a URL is blocked if its risk exceeds the threshold, which by default none does unless both
+    good and bad URLs were labelled.
 
     A null URL counts as an empty one, and one without '://' fits no rule. Every row is judged on
     its own, so repeated rows agree.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"A rule's verdict must be '{ALLOW}' or '{BLOCK}'.")
-    ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict))[::-1]
-    dotted_host = F.concat(F.lit("."), "host")
-    fits = [dotted_host.endswith(f".{r.host}") & F.col("path").startswith(r.path) for r in ranked]
-    names = (F.when(fit, rule.name) for fit, rule in zip(fits, ranked))
-    verdicts = (F.when(fit, rule.verdict) for fit, rule in zip(fits, ranked))
+    featured = with_features(split_urls(pages), model.suffixes)
+    matched = match_rules(featured.withColumn("risk", model.trees.probability()), rules)
     by_risk = F.when(F.col("risk") > threshold, BLOCK).otherwise(ALLOW)
-    return (
-        with_features(split_urls(pages), model.suffixes)
-        .withColumn("risk", model.trees.probability())
-        .withColumn("rule", F.coalesce(*names, F.lit(None).cast("string")))
-        .withColumn("verdict", F.coalesce(*verdicts, by_risk))
-    )
+    return matched.withColumn("verdict", F.coalesce("verdict", by_risk))
+
+
+def choose_threshold(held_out: DataFrame, model: UrlModel, max_false_share: float) -> float:
+    """The lowest threshold, in thousandths, that blocks at most that share of the good URLs.
+
+    `held_out` has a `url` and `is_bad` that the model was not trained on. All its good rows count,
+    repeated ones too. Without any, the threshold is 1 and blocks nothing.
+    """
+    good = judge_urls(held_out.where("not is_bad").select("url"), model)
+    counts = dict(good.groupBy(F.ceil(F.col("risk") * _RISK_STEPS)).count().collect())
+    n_spare = max_false_share * sum(counts.values())
+    for step in sorted(counts, reverse=True):
+        if (n_spare := n_spare - counts[step]) < 0:
+            return step / _RISK_STEPS
+    return 0.0 if counts else 1.0
 
 
 def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:

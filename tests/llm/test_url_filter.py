@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from seqlake.llm import queries, sql
 from seqlake.llm.boosting import Boosting, train
 from seqlake.llm.tables import SCHEMAS
-from seqlake.llm.url_filter import LEXICAL_FEATURES, Rule, judge_urls, train_model
+from seqlake.llm.url_filter import (
+    LEXICAL_FEATURES,
+    UrlModel,
+    choose_threshold,
+    judge_urls,
+    split_urls,
+    train_model,
+)
+from seqlake.llm.url_rules import Rule, match_rules
 from tests.compare import assert_same
 from tests.llm.corpus import by_sql, table
 
@@ -37,6 +45,11 @@ ODD_URLS = [
 ]
 
 
+def rule_table(spark, rows):
+    schema = "verdict string, host string, path string"
+    return table(spark, schema, rows, extra=["suffix", "prefix", "rule", "_route"])
+
+
 def features_by_hand(url, host, path):
     url = url or ""
     query = url.partition("#")[0].partition("?")[2]
@@ -131,6 +144,66 @@ def test_no_url_sees_its_own_label_in_the_suffix_statistics(spark):
     assert {row.host for row in judged if row.verdict == "block"} == {"site1.example"}
 
 
+def test_a_table_of_rules_equals_trying_every_rule(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(2)
+
+    def place(fewest_labels):
+        host = ".".join(draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(fewest_labels, 4)))
+        return host, "/" + "".join(draw.choices("x/😀", k=draw.randint(0, 4)))
+
+    rules = [Rule(draw.choice(["allow", "block"]), *place(2)) for _ in range(400)]
+    places, expected = [place(1) for _ in range(1500)], []
+    for host, path in places:
+        fits = [
+            (len(rule.name), len(rule.host), rule.verdict, rule.name)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        expected.append((host, path, *max(fits, default=[None] * 4)[2:]))
+    assert {verdict for _, _, verdict, _ in expected} == {None, "allow", "block"}
+
+    listed = [(v, host.replace("a", "A"), None if path == "/" else path) for v, host, path in rules]
+    urls = split_urls(table(spark, "url string", [(f"http://{h}{p}",) for h, p in places]))
+    found = match_rules(urls, rule_table(spark, [*listed * 2, ("block", None, "/")]))
+    assert Counter(found.select("host", "path", "verdict", "rule").collect()) == Counter(expected)
+
+
+@pytest.mark.parametrize("rules", [(), queries.URL_RULES])
+def test_odd_urls_fare_alike_under_a_list_and_a_table_of_rules(spark, rules):
+    pages = table(spark, SCHEMAS["pages"], [(None, url) for url, *_ in ODD_URLS * 2])
+    model = train_model(table(spark, LABELLED, []))
+    by_list, by_table = (
+        Counter(judge_urls(pages, model, given).select("url", "rule", "verdict").collect())
+        for given in (rules, rule_table(spark, rules))
+    )
+    assert by_list == by_table
+
+
+@pytest.mark.parametrize("verdict", ["deny", None])
+def test_an_unknown_verdict_in_a_table_is_an_error(spark, verdict):
+    with pytest.raises(ValueError, match="verdict"):
+        match_rules(split_urls(table(spark, LABELLED, [])), rule_table(spark, [(verdict, "a")]))
+
+
+def test_a_saved_model_judges_alike_and_its_threshold_spares_enough_good_urls(spark, tmp_path):
+    draw = random.Random(3)
+    noisy = [(url, is_bad ^ (draw.random() < 0.1)) for url, is_bad in map(made_up_url, [draw] * 900)]
+    trained = train_model(table(spark, LABELLED, noisy[300:]), Boosting(n_trees=2, depth=2))
+    trained.save(str(tmp_path))
+    model, held_out = UrlModel.load(spark, str(tmp_path)), table(spark, LABELLED, noisy[:300])
+    risks, before = (
+        sorted(row.risk for row in judge_urls(held_out, each).where("not is_bad").collect())
+        for each in (model, trained)
+    )
+    assert model.trees == trained.trees and risks == before
+
+    threshold = choose_threshold(held_out, model, max_false_share=0.15)
+    at, below = (np.mean(np.array(risks) > limit) for limit in (threshold, threshold - 0.001))
+    assert 0 < at <= 0.15 < below
+    assert choose_threshold(held_out.where("is_bad"), model, 0.15) == 1
+
+
 def test_empty_table(spark):
     nothing = table(spark, LABELLED, [])
     assert judge_urls(nothing, train_model(nothing)).collect() == []
