@@ -1,12 +1,15 @@
 """Mining hard negatives: rows of another label that score almost as high as a positive.
 
-The candidates are sorted once and stored as blocks with zone maps. A task takes a batch of anchors
-that are neighbours on the same curve, and so need much the same blocks. It finds their positives,
-opens a window of scores below each, and reads only the blocks whose bounds reach into a window.
-No candidate and no score is shuffled for that.
+The candidates are stored as blocks with zone maps, in the order of a Hilbert curve. A task takes a
+batch of anchors that are neighbours in the same order, and so need much the same blocks.
+
+Positives are searched first, in blocks that are ordered by label before the curve, so that a batch
+reads only those of its own labels. Each positive opens a window of scores below its own. Negatives
+are searched in blocks that follow the curve alone, of which a batch reads only those whose bounds
+reach into one of its windows. Between the two searches only the anchors are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.llm.arrays import in_blocks
+from seqlake.llm.arrays import in_blocks, offsets_of, owners_of
 from seqlake.llm.vector_blocks import BlockStore, Space, Windows
 from seqlake.llm.vectors import MAX_SCORE, reported, usable_vectors
 from seqlake.storage import map_batches
 from seqlake.workspace import Scratch, materialize
 
+_PAIRS_SCHEMA = (
+    "row bigint, vec_id bigint, label bigint, embedding array<double>, "
+    "positive_ids array<bigint>, positive_scores array<bigint>"
+)
 _TRIPLES_SCHEMA = (
     "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, positive_score bigint, "
     "negative_score bigint, n_blocks_read bigint"
@@ -75,18 +82,22 @@ def mine_hard_negatives(
         def n_tasks(n_items: int, fewest_each: int, most_each: int) -> int:
             return max(1, -(-n_items // most_each), min(n_cores, n_items // fewest_each))
 
-        store = BlockStore(scratch.new_path(), space)
         n_sorters = n_tasks(n_rows, block_rows, 1 + _SORTED_BYTES_PER_TASK // (4 * space.width))
-        store.write(space.in_curve_order(vectors, n_sorters), block_rows)
-
         n_miners = n_tasks(n_anchors, _MIN_ANCHORS_PER_TASK, batch_anchors)
-        anchors = space.in_curve_order(vectors.where("is_anchor"), n_miners)
-        triples = map_batches(anchors, _mine, _TRIPLES_SCHEMA, store, mining, batch_anchors)
+
+        def search(anchors: DataFrame, work: Callable, schema: str, by_label: bool) -> DataFrame:
+            store = BlockStore(scratch.new_path(), space)
+            store.write(space.in_curve_order(vectors, n_sorters, by_label), block_rows)
+            ordered = space.in_curve_order(anchors, n_miners, by_label)
+            return map_batches(ordered, work, schema, store, mining, batch_anchors)
+
+        pairs = search(vectors.where("is_anchor"), _find_positives, _PAIRS_SCHEMA, by_label=True)
+        triples = search(scratch.keep(pairs), _find_negatives, _TRIPLES_SCHEMA, by_label=False)
         scores = {name: reported(name) for name in ("positive_score", "negative_score")}
         return materialize(triples.withColumns(scores))
 
 
-def _mine(
+def _find_positives(
     batches: Iterator[pa.RecordBatch], store: BlockStore, mining: Mining, batch_anchors: int
 ) -> Iterator[dict]:
     for batch in in_blocks(batches, batch_anchors):
@@ -94,19 +105,33 @@ def _mine(
         unbounded = Windows(np.arange(len(batch)), -highest, highest)
         positives, _ = store.search(anchors, unbounded, mining.n_positives, same_label=True)
 
-        anchor, place = positives.found()
-        low, high = mining.window_of(positives.scores[anchor, place])
-        anchor, place, low, high = (part[low <= high] for part in (anchor, place, low, high))
-        windows = Windows(anchor, low, high)
+        found = positives.found()
+        offsets = offsets_of(np.bincount(found[0], minlength=len(batch)))
+        yield dict(zip(batch.column_names, batch.columns)) | {
+            "positive_ids": pa.ListArray.from_arrays(offsets, positives.ids[found]),
+            "positive_scores": pa.ListArray.from_arrays(offsets, positives.scores[found]),
+        }
+
+
+def _find_negatives(
+    batches: Iterator[pa.RecordBatch], store: BlockStore, mining: Mining, batch_anchors: int
+) -> Iterator[dict]:
+    for batch in in_blocks(batches, batch_anchors):
+        anchors = store.space.vectors(batch)
+        anchor = owners_of(batch["positive_ids"].value_lengths().to_numpy())
+        ids, scores = (batch[f"positive_{name}"].flatten().to_numpy() for name in ("ids", "scores"))
+        low, high = mining.window_of(scores)
+        pairs = np.flatnonzero(low <= high)
+        windows = Windows(anchor[pairs], low[pairs], high[pairs])
         negatives, n_read = store.search(anchors, windows, mining.n_negatives, same_label=False)
 
         window, rank = negatives.found()
         yield {
-            "anchor_id": anchors.ids[anchor[window]],
-            "positive_id": positives.ids[anchor, place][window],
+            "anchor_id": anchors.ids[windows.anchor[window]],
+            "positive_id": ids[pairs[window]],
             "rank": rank + 1,
             "negative_id": negatives.ids[window, rank],
-            "positive_score": positives.scores[anchor, place][window],
+            "positive_score": scores[pairs[window]],
             "negative_score": negatives.scores[window, rank],
             "n_blocks_read": n_read[window],
         }

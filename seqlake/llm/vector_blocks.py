@@ -72,8 +72,11 @@ class Space:
         (corners,) = as_matrix(pa.array([[low or 0.0, high or 0.0]]), 2, scale)
         return cls(width or 1, scale, *corners)
 
-    def in_curve_order(self, vectors: DataFrame, n_tasks: int) -> DataFrame:
-        """Stretches of the curve, one for each task. Copies of one vector may span several."""
+    def in_curve_order(self, vectors: DataFrame, n_tasks: int, by_label: bool = False) -> DataFrame:
+        """Stretches of the curve, one for each task, or of a curve for each label in turn.
+
+        A frequent label, and even the copies of one vector, may span several tasks.
+        """
 
         @F.arrow_udf("binary")
         def curve_key(embeddings: pa.Array) -> pa.Array:
@@ -85,7 +88,8 @@ class Space:
             return binary_array(keys.ravel(), offsets).cast(pa.binary())
 
         keyed = vectors.withColumn("key", curve_key("embedding"))
-        return keyed.repartitionByRange(n_tasks, "key", "row").sortWithinPartitions("key", "row")
+        order = ["label", "key", "row"] if by_label else ["key", "row"]
+        return keyed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
 
     def vectors(self, rows: pa.RecordBatch) -> Vectors:
         numbers = (rows[name].to_numpy() for name in ("vec_id", "row", "label"))

@@ -10,6 +10,8 @@ from seqlake.llm import queries, sql
 from seqlake.llm.hard_negatives import Mining, mine_hard_negatives
 from seqlake.llm.hilbert import hilbert_keys
 from seqlake.llm.tables import SCHEMAS
+from seqlake.llm.vector_blocks import BlockStore, Space, Vectors, Windows
+from seqlake.llm.vectors import MAX_SCORE, usable_vectors
 from tests.compare import assert_same
 from tests.llm.corpus import by_sql, table
 
@@ -71,6 +73,18 @@ def test_windows_read_only_the_blocks_that_their_bounds_allow(spark):
     assert max(row.n_blocks_read for row in found) < 15
 
 
+def test_positives_need_only_the_blocks_of_their_label_even_in_many_dimensions(spark, tmp_path):
+    points = np.random.default_rng(3).integers(-99, 100, (1000, 64)).astype(float)
+    rows = [(n, point, n % 10) for n, point in enumerate(points.tolist())]
+    vectors = usable_vectors(table(spark, SCHEMAS["embeddings"], rows), label=F.col("label"))
+    store = BlockStore(str(tmp_path), Space.of(vectors, scale=1))
+    store.write(store.space.in_curve_order(vectors, 1, by_label=True), block_rows=20)
+    first, highest = np.arange(10), np.full(10, MAX_SCORE)
+    anchors, windows = Vectors(points[:10], first, first, first), Windows(first, -highest, highest)
+    _, n_read = store.search(anchors, windows, k=5, same_label=True)
+    assert n_read.tolist() == [5] * 10
+
+
 def test_a_score_beyond_64_bits_is_null(spark):
     rows = [(10, [1.0], 0), (11, [1e30], 0), (12, [1e30], 1), (13, [1.0], 1)]
     assert [row[:6] for row in mine(spark, rows)] == [(10, 11, 1, 12, None, None)]
