@@ -6,6 +6,7 @@ index of its multibyte characters and returns just their offsets; Spark splices
 is shuffled, and the choices depend only on the seed and the id, so a repeated task agrees.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations, product
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.llm.arrays import flat_bytes, slices
+from seqlake.llm.arrays import binary_array, flat_bytes, offsets_of, slices
 from seqlake.llm.texts import text_or_empty
 from seqlake.llm.utf8_index import ExceptionIndex
 from seqlake.operators.frames import unused_name
@@ -23,6 +24,7 @@ PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 UNITS = ("character", "token", "line")
 
 _CUTS = ("n", "prefix_bytes", "middle_bytes", "prefix_chars", "middle_chars")
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -55,17 +57,44 @@ class Infilling:
         return self.prefix_mark, self.suffix_mark, self.middle_mark
 
 
-def rearrange(documents: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
+def cut_contexts(
+    documents: DataFrame, max_chars: int, infilling: Infilling = Infilling()
+) -> DataFrame:
+    """Cut each `text` into a row for each `context`, from 0, of at most `max_chars` code points.
+
+    A long document that is rearranged whole has its three parts in different training sequences.
+    Its contexts, rearranged with the `key` of `doc_id` and `context`, each keep theirs together.
+
+    A context takes as many whole units as fit, and only a longer unit is cut within. The contexts
+    join to the text again. A null or empty text gives one empty context, and repeated rows agree.
+    """
+    if max_chars < 1:
+        raise ValueError("A context must hold at least one character.")
+
+    @F.arrow_udf("array<binary>")
+    def contexts_of(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+        return pa.concat_arrays([_contexts(p["text"], max_chars, infilling.unit) for p in parts])
+
+    place, piece = unused_name("_place", documents), unused_name("_piece", documents)
+    pieces = F.posexplode(contexts_of(text_or_empty().cast("binary"))).alias(place, piece)
+    columns = {"text": F.col(piece).cast("string"), "context": F.col(place)}
+    return documents.select("*", pieces).withColumns(columns).drop(place, piece)
+
+
+def rearrange(
+    documents: DataFrame, infilling: Infilling = Infilling(), key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add the `output`, its `form`, the text's `n` units, `prefix_chars` and `middle_chars`.
 
     Two cuts are drawn among the `n + 1` boundaries, so any part may be empty. The form 'psm' has
     prefix, suffix and middle, each after its mark, and 'spm' has the suffix first. A text that is
     not chosen, is empty or contains a mark stays 'plain', with null lengths. A null text counts as
-    empty, and so does a null id in the draw. Repeated rows give equal results.
+    empty, and so does a null in the `key` that seeds the draw. Repeated rows give equal results.
     """
     text, cuts = text_or_empty(), unused_name("_cuts", documents)
     data = text.cast("binary")
-    first, second, choice, order = _draws(infilling.seed)
+    first, second, choice, order = _draws(infilling.seed, key)
     stays = (text == "") | (choice % 100 >= infilling.percent)
     for mark in infilling.marks:
         stays |= text.contains(mark)
@@ -75,7 +104,7 @@ def rearrange(documents: DataFrame, infilling: Infilling = Infilling()) -> DataF
     @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in _CUTS)}>")
     def find_cuts(texts: pa.Array, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         batch = pa.record_batch({"text": texts, "first": firsts, "second": seconds})
-        found = [_cut(part, infilling.unit) for part in slices([batch], "text", 2 << 20)]
+        found = [_cut(part, infilling.unit) for part in slices([batch], "text", _SLICE_BYTES)]
         return pa.StructArray.from_arrays(list(np.hstack(found)), _CUTS)
 
     cut = documents.withColumns({cuts: find_cuts(data, first, second), "form": form})
@@ -108,9 +137,10 @@ def restored(infilling: Infilling = Infilling()) -> Column:
     return F.when(F.col("form") == PLAIN, F.col("output")).otherwise(whole)
 
 
-def _draws(seed: int) -> list[Column]:
-    """Four numbers below 2^32 for each document: the start of the SHA-256 of `<seed>:<doc_id>`."""
-    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+def _draws(seed: int, key: Sequence[str]) -> list[Column]:
+    """Four numbers below 2^32 for each row: the start of the SHA-256 of `<seed>:<key>:...`."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in key)
+    digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), *values), 256)
     return [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("bigint") for i in range(4)]
 
 
@@ -129,6 +159,25 @@ def _cut(batch: pa.RecordBatch, unit: str) -> np.ndarray:
     return np.vstack([n, np.diff(edges, axis=0), np.diff(index.to_chars(edges), axis=0)])
 
 
+def _contexts(texts: pa.Array, max_chars: int, unit: str) -> pa.Array:
+    """The list of contexts of each text. Each turn cuts one off all texts that are too long."""
+    data, offsets = flat_bytes(texts)
+    index = ExceptionIndex(data)
+    units = None if unit == "character" else index.to_chars(_unit_starts(data, offsets, unit))
+    edges = index.to_chars(offsets)
+    cuts, n_contexts = [edges], np.ones(len(texts), np.int64)
+    owners, at = np.arange(len(texts)), edges[:-1]
+    while (is_long := edges[owners + 1] - at > max_chars).any():
+        owners, at = owners[is_long], at[is_long]
+        limit = at + max_chars
+        whole = limit if units is None else units[np.searchsorted(units, limit, "right") - 1]
+        at = np.where(whole > at, whole, limit)
+        cuts.append(at)
+        n_contexts[owners] += 1
+    pieces = binary_array(data, index.to_bytes(np.sort(np.concatenate(cuts))))
+    return pa.ListArray.from_arrays(offsets_of(n_contexts), pieces.cast(pa.binary()))
+
+
 def _unit_starts(data: np.ndarray, offsets: np.ndarray, unit: str) -> np.ndarray:
     """The byte at which each token or line starts, followed by the end of the last text."""
     is_start = np.zeros(len(data) + 1, bool)

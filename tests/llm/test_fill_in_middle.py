@@ -10,7 +10,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from seqlake.llm import queries, sql
-from seqlake.llm.fill_in_middle import Infilling, rearrange, restored
+from seqlake.llm.fill_in_middle import Infilling, cut_contexts, rearrange, restored
 from seqlake.llm.utf8_index import ExceptionIndex
 from tests.compare import assert_same
 from tests.llm.corpus import ODD_TEXTS, by_sql, documents, prose
@@ -33,6 +33,32 @@ def by_hand(doc_id, text, infilling):
     return doc_id, len(units), form, len(prefix), len(middle), output, text
 
 
+def contexts_by_hand(text, max_chars, unit):
+    contexts = [""]
+    for piece in re.findall(UNIT_PATTERNS[unit], text or ""):
+        if contexts[-1] and len(contexts[-1] + piece) > max_chars:
+            contexts.append("")
+        whole = contexts.pop() + piece
+        contexts += [whole[at : at + max_chars] for at in range(0, len(whole), max_chars)]
+    return contexts
+
+
+@pytest.mark.parametrize("unit", UNIT_PATTERNS)
+def test_contexts_hold_whole_units_and_are_each_rearranged_on_their_own(spark, unit):
+    texts = [*ODD_TEXTS, "a" * 45, "é" * 20, "😀" * 21, "é😀 line\n" * 2000, prose(1, 300)]
+    rows, infilling = [*enumerate(texts), (None, "no id " * 9), *[(-5, "same")] * 2], Infilling(unit)
+    contexts = cut_contexts(documents(spark, rows), 20, infilling)
+    found = rearrange(contexts, infilling, key=["doc_id", "context"])
+    expected = [
+        (n, place, *by_hand(f"{'' if n is None else n}:{place}", context, infilling)[-2:])
+        for n, text in rows
+        for place, context in enumerate(contexts_by_hand(text, 20, unit))
+    ]
+    found = found.select("doc_id", "context", "output", restored(infilling)).collect()
+    assert Counter(found) == Counter(expected)
+    assert cut_contexts(documents(spark, []), 20, infilling).collect() == []
+
+
 @settings(deadline=None)
 @for_all(st.text("ab\x00\x7f\x80é߿ࠀ語￿😀\U0010ffff"))
 def test_the_index_converts_every_offset_and_records_only_exceptions(text):
