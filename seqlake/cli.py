@@ -15,9 +15,11 @@ from seqlake.plans.registry import JOBS, run_job
 from seqlake.session import build_session
 from seqlake.sinks.archive import ARCHIVED, JobFolderInUse, archive_runs
 from seqlake.sinks.destinations import FolderDestination, ObjectDestination, UnfitDestination
+from seqlake.sinks.scrubbing import NOT_DUE, OK, RangeLedger, files_in_manifests
 from seqlake.sinks.upkeep import maintain_archives
 from seqlake.sources import machine_types
-from seqlake.sources.inventory import Inventory
+from seqlake.sources.fingerprints import RANGE_BYTES
+from seqlake.sources.inventory import Inventory, list_tree
 from seqlake.sources.tables import REQUESTS_SCHEMA
 from seqlake.sources.volumes import FolderVolume
 from seqlake.workspace import stage_lifetime, write_table
@@ -80,6 +82,20 @@ def _prove(spark: SparkSession, options: argparse.Namespace) -> int:
     return _report(write_table(proofs, options.output), CLEARABLE)
 
 
+def _scrub(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check the archives of a tree range by range, and splice damaged copies into whole ones."""
+    volume = FolderVolume(options.tree.rstrip("/"))
+    listed = files_in_manifests(volume, list_tree(spark, volume.base))
+    ledger = RangeLedger(spark, options.ledger, options.range_bytes)
+    ledger.enroll(listed, volume)
+    scrubbed = ledger.scrub(listed, volume, options.turn, options.turns)
+    scrubbed = write_table(scrubbed, f"{options.output}/files")
+    if options.salvage_to:
+        salvaged = ledger.salvage(listed, scrubbed, volume, FolderDestination(options.salvage_to))
+        write_table(salvaged, f"{options.output}/salvaged")
+    return _report(scrubbed, OK, NOT_DUE)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the input tables and write its rows to OUTPUT/result."""
     print(run_job(options.job, spark, options.tables, options.output).count(), "rows")
@@ -99,13 +115,13 @@ def _roots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.range(1).select(root_path, F.lit(True).alias("is_recursive"))
 
 
-def _report(rows: DataFrame, success: str) -> int:
+def _report(rows: DataFrame, *successes: str) -> int:
     counts = dict(rows.groupBy("status").count().collect())
     for status, count in sorted(counts.items()):
         print(status, count, sep="\t")
     if not counts:
         print("nothing found")
-    return int(set(counts) != {success})
+    return int(not counts or not set(counts) <= set(successes))
 
 
 def _positive(text: str) -> int:
@@ -126,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     lane, archive = command("archive-lane", _archive_lane), command("archive", _archive)
     crawl, verify, run = command("crawl", _crawl), command("verify", _verify), command("run", _run)
     maintain, prove = command("maintain", _maintain), command("prove", _prove)
+    scrub = command("scrub", _scrub)
 
     for name in PATHS:
         lane.add_argument(name, type=os.path.abspath)
@@ -141,10 +158,15 @@ def _parser() -> argparse.ArgumentParser:
             "--object-store", action="store_true", help="do without file modes and folder renames"
         )
         each.add_argument("--job-dir", help="folder for progress and results; reuse it to resume")
-    for each in (maintain, prove):
+    for each in (maintain, prove, scrub):
         each.add_argument("tree", type=os.path.abspath, help="folder that holds runs and archives")
     maintain.add_argument("replicas", type=os.path.abspath, help="folder in the tree for replicas")
     prove.add_argument("--min-archives", type=_positive, default=1, help="default: %(default)s")
+    scrub.add_argument("--ledger", required=True, help="folder of the digests; keep it for good")
+    scrub.add_argument("--turns", type=_positive, default=1, help="runs that cover all bytes once")
+    scrub.add_argument("--turn", type=int, default=0, help="number of this run, such as the day")
+    scrub.add_argument("--range-bytes", type=_positive, default=RANGE_BYTES, help="default: 64 MB")
+    scrub.add_argument("--salvage-to", type=os.path.abspath, help="folder for spliced files")
     for each in (lane, archive, crawl, prove):
         each.add_argument("--machine-types", help="tab-separated instrument codes and types")
     for each in (lane, archive, crawl, verify):
@@ -153,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("roots", nargs="+", type=os.path.abspath, help="folders to walk")
     for each in (crawl, run):
         each.add_argument("--tables", required=True, help="folder of the input tables")
-    for each in (verify, maintain, prove, run):
+    for each in (verify, maintain, prove, scrub, run):
         each.add_argument("--output", required=True, help="new folder for the results")
 
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")

@@ -42,7 +42,7 @@ def range_digests(files: DataFrame, volume: Volume, range_bytes: int = RANGE_BYT
         F.when(left > range_bytes, F.col("part_start") + range_bytes).alias("part_end"),
         F.least(left, F.lit(range_bytes)).alias("size_bytes"),
     )
-    return _hash_parts(parts, volume, range_bytes)
+    return hash_parts(parts, volume, range_bytes)
 
 
 def fingerprint_files(
@@ -117,12 +117,28 @@ def locate_differences(
         extent = {"part_end": F.col("part_start") + range_bytes, "size_bytes": F.lit(range_bytes)}
         parts = sides.selectExpr("side as file_path", "part_start").distinct().withColumns(extent)
         range_bytes = -(-range_bytes // _FAN_OUT)
-        digests = _hash_parts(parts, volume, range_bytes)
+        digests = hash_parts(parts, volume, range_bytes)
         found = materialize(_compare(sides, digests, ["side", "part_start"]))
     located = found.select(*_PAIR, "first_difference")
     return compared.drop("first_difference").join(located, _PAIR, "left")
 
 
+def hash_parts(parts: DataFrame, volume: Volume, piece_bytes: int) -> DataFrame:
+    """Digests of the pieces from `part_start` to `part_end`, or without one to the file's end."""
+
+    def hash_rows(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            read = partial(_pieces, start=row["part_start"], end=row["part_end"], step=piece_bytes)
+            try:
+                pieces = retried(read, row["content"])
+            except OSError:
+                pieces = [{"start": row["part_start"]}]
+            part = {"file_path": row["file_path"], "part_start": row["part_start"]}
+            yield from (part | piece for piece in pieces)
+
+    return map_files(volume.with_content(parts), hash_rows, _DIGESTS_SCHEMA)
+
+
 def _compare(sides: DataFrame, digests: DataFrame, keys: list[str]) -> DataFrame:
     is_equal = (F.count("digest") == 2) & (F.min("digest") == F.max("digest"))
     differing = F.when(~F.col("is_equal"), F.coalesce("start", F.lit(0)))
@@ -139,22 +155,6 @@ def _compare(sides: DataFrame, digests: DataFrame, keys: list[str]) -> DataFrame
     )
 
 
-def _hash_parts(parts: DataFrame, volume: Volume, piece_bytes: int) -> DataFrame:
-    """Digests of the pieces from `part_start` to `part_end`, or without one to the file's end."""
-
-    def hash_parts(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            read = partial(_pieces, start=row["part_start"], end=row["part_end"], step=piece_bytes)
-            try:
-                pieces = retried(read, row["content"])
-            except OSError:
-                pieces = [{"start": row["part_start"]}]
-            part = {"file_path": row["file_path"], "part_start": row["part_start"]}
-            yield from (part | piece for piece in pieces)
-
-    return map_files(volume.with_content(parts), hash_parts, _DIGESTS_SCHEMA)
-
-
 def _pieces(content: bytes | str, start: int, end: int | None, step: int) -> list[dict]:
     pieces = []
     with open_content(content) as stream:

@@ -6,7 +6,8 @@ import pytest
 
 from seqlake import cli
 from tests.compare import rows_of
-from tests.samples import RUN, fastq_name, frame, write_lane
+from tests.samples import RUN, fastq_name, frame, write_lane, write_tree
+from tests.test_upkeep import archive
 
 
 @pytest.fixture
@@ -64,3 +65,18 @@ def test_maintaining_a_tree_and_proving_its_runs(seqlake, tmp_path):
     outcome = seqlake("maintain", tree, tree / "cold", "--output", tmp_path / "a")
     assert outcome == (0, "intact\t2\n")
     assert seqlake(*prove, "--output", tmp_path / "b") == (0, "clearable\t4\n")
+
+
+def test_two_damaged_replicas_are_spliced_and_then_repaired(seqlake, tmp_path):
+    tree, intact = tmp_path / "tree", archive(f"/vault/{RUN}_L001") | archive(f"/cold/{RUN}_L001")
+    scrub = ("scrub", write_tree(tree, intact), "--ledger", tmp_path / "ledger", "--range-bytes", 2)
+    assert seqlake(*scrub, "--output", tmp_path / "a") == (0, "ok\t4\n")
+
+    # The damage is made up, and lies in another range of each copy.
+    name = f"{RUN}_L001/{fastq_name('R2')}"
+    write_tree(tree, {f"/vault/{name}": b"?wo", f"/cold/{name}": b"tw?"})
+    outcome = seqlake(*scrub, "--output", tmp_path / "b", "--salvage-to", tree / "salvaged")
+    assert outcome == (1, "corrupt\t2\nok\t2\n")
+    outcome = seqlake("maintain", tree, tree / "cold", "--output", tmp_path / "c")
+    assert outcome == (0, "intact\t2\n")
+    assert all((tree / path[1:]).read_bytes() == content for path, content in intact.items())
