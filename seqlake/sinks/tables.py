@@ -45,7 +45,8 @@ class BatchTable:
     the folders to read few, each `max_changes` folders of one tier are merged into one of the next,
     so a row is rewritten only a logarithmic number of times. A table with keys gets a new full copy
     instead once its changes take as much space as the last one. Pass None for a log that is only
-    ever read batch by batch.
+    ever read batch by batch. Merges and full copies can be written as partitions of one column,
+    `partition_by`, so that a reader of a few values opens little more than the latest batches.
 
     A folder that this object wrote itself is removed by a later write, once it has been superseded
     for `retention`. That is how long readers have to finish. Folders of other runs always stay.
@@ -59,6 +60,7 @@ class BatchTable:
         keys: Sequence[str] = (),
         max_changes: int | None = 32,
         retention: timedelta = RETENTION,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -66,6 +68,7 @@ class BatchTable:
         self.keys = list(keys)
         self.max_changes = max_changes
         self.retention = retention
+        self.partition_by = partition_by
         self._known_commits: list[Commit] = []
         self._own_folders: set[str] = set()
         self._superseded_at: dict[str, float] = {}
@@ -73,6 +76,10 @@ class BatchTable:
     def has(self, batch: str | int) -> bool:
         return any(commit.batch == str(batch) for commit in self._commits())
 
+    def is_new(self) -> bool:
+        """Whether no batch has been written yet. No row is read to tell."""
+        return not self._commits()
+
     def read(self) -> DataFrame:
         full, changes = self._current_commits()
         if not self.keys or len(full + changes) <= 1:
@@ -126,7 +133,10 @@ class BatchTable:
     def _commit(self, rows: DataFrame, kind: str, batch: str | int) -> None:
         before = self._commits()
         commit = Commit(f"{len(before):010d}", kind, uuid.uuid4().hex, str(batch))
-        rows.to(self.schema).write.parquet(f"{self.path}/{commit.folder}")
+        rows, partitions = rows.to(self.schema), None
+        if self._is_partitioned(commit):
+            rows, partitions = rows.hint("rebalance", self.partition_by), self.partition_by
+        rows.write.parquet(f"{self.path}/{commit.folder}", partitionBy=partitions)
         marker = f"{self._commit_folder(len(before))}/{'.'.join(commit)}"
         file_system, path = hadoop_path(self.spark, marker)
         file_system.create(path, False).close()
@@ -197,5 +207,14 @@ class BatchTable:
     def _load(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return self.spark.range(0).limit(0).to(self.schema)
+        # Spark discovers partitions below only one folder at a time.
+        scans = [[commit] for commit in commits if self._is_partitioned(commit)]
+        scans.append([commit for commit in commits if not self._is_partitioned(commit)])
+        return reduce(DataFrame.union, map(self._scan, filter(None, scans)))
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(self.schema.names)
+
+    def _is_partitioned(self, commit: Commit) -> bool:
+        return self.partition_by is not None and commit.kind != "change"

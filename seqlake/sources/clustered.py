@@ -5,7 +5,8 @@ shuffles the whole store. Here the folders are hashed to buckets, each a partiti
 Spark's dynamic partition pruning then opens only the buckets that the requests fall into.
 
 The buckets are written once. Changes since then go to a log beside them, which a lookup lays over
-the buckets that it opens, so the store stays current between two crawls.
+the buckets that it opens, so the store stays current between two crawls. The log is merged into the
+same buckets as it grows, and only its last few batches are read whole.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ _CHANGES_SCHEMA = (
     "size_bytes bigint, first_line string, bucket int"
 )
 _MIN_BUCKETS, _MAX_BUCKETS = 16, 1 << 16
+_BATCHES_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -90,14 +92,17 @@ class ClusteredStore:
         # Spark prunes only by a side with a filter. This one has at most a row for each bucket.
         needed = F.broadcast(self.buckets_of(wanted).where("count > 0"))
         listed = self.rows.join(needed, "bucket", "semi").drop("bucket")
-        if (changes := self.changes.read()).isEmpty():
+        if self.changes.is_new():
             return listed
-        return materialize(feed.apply_changes(listed, changes.join(needed, "bucket", "semi")))
+        changes = self.changes.read().join(needed, "bucket", "semi")
+        return materialize(feed.apply_changes(listed, changes))
 
     @classmethod
     def _at(cls, spark: SparkSession, path: str, n_buckets: int) -> "ClusteredStore":
         rows = spark.read.schema(_ROWS_SCHEMA).parquet(f"{path}/rows")
-        return cls(rows, BatchTable(spark, f"{path}/changes", _CHANGES_SCHEMA), n_buckets)
+        merging = {"max_changes": _BATCHES_PER_MERGE, "partition_by": "bucket"}
+        changes = BatchTable(spark, f"{path}/changes", _CHANGES_SCHEMA, **merging)
+        return cls(rows, changes, n_buckets)
 
 
 def _bucket_of(path: Column, n_buckets: int) -> Column:

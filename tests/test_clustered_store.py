@@ -95,3 +95,23 @@ def test_lookups_follow_late_and_repeated_events_and_still_open_few_buckets(spar
     found = ClusteredStore.open(spark, str(tmp_path)).around(wanted)
     rows = compare.rows_of(found.select("file_path", "is_file", "size_bytes", "first_line"))
     assert rows == [(path, *facts) for path, facts in expected.items()]
+
+
+def test_a_lookup_opens_only_its_own_buckets_of_a_long_log(spark, tmp_path):
+    nothing = (frame(spark, [], name) for name in ("store_files", "fastq_heads"))
+    store = ClusteredStore.write(*nothing, str(tmp_path))
+    for batch, day in enumerate([3, 1, 4, 20, 5, 9, 2, 6, 7]):
+        when, names = datetime(2025, 7, day, tzinfo=UTC), ("same", f"new{batch}")
+        paths = [f"/seq/{folder}/{name}" for folder in range(30) for name in names]
+        events = [(batch, when, when, path, "written", day) for path in paths]
+        store.record(frame(spark, events, "file_events"), batch)
+
+    wanted = frame(spark, [("/seq/7/same",)], "file_path string")
+    needed = f"bucket={store.buckets_of(wanted).first().bucket}"
+    merged = list(tmp_path.glob("changes/*/bucket=*/*.parquet"))
+    assert len(merged) > 10
+    for file in merged:
+        if file.parent.name != needed:
+            file.write_bytes(b"made-up damage")
+    sizes = dict(compare.rows_of(store.around(wanted).select("file_path", "size_bytes")))
+    assert [sizes[f"/seq/7/{name}"] for name in ("same", "new0", "new8")] == [20, 3, 7]
