@@ -49,10 +49,10 @@ def expected_files(lanes: DataFrame) -> DataFrame:
     return _one_row_per_role(lanes, member_count()).withColumn("file_path", sibling)
 
 
-def requested_paths(requests: DataFrame) -> DataFrame:
-    """Every `file_path` that validating the requests looks at, with repeats."""
-    reads = expected_files(with_defaults(requests)).select("file_path")
-    return reads.union(requests.select("sample_sheet"))
+def requested_paths(requests: DataFrame, *kept: str) -> DataFrame:
+    """Every `file_path` that validating the requests looks at, with repeats and `kept` columns."""
+    reads = expected_files(with_defaults(requests)).select("file_path", *kept)
+    return reads.union(requests.select("sample_sheet", *kept))
 
 
 def expand_read_sets(requests: DataFrame, heads: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from seqlake.plans.archiving import OUTCOME_COLUMNS
 from seqlake.plans.landing import LANDING_MIN_FILE_SIZE
 from seqlake.plans.site import Site
 from seqlake.sinks.destinations import FolderDestination
+from seqlake.sources.clustered import CLUSTERED_STORE, ClusteredStore
 from seqlake.streaming.alerts import ChangesAfterRequest, MismatchAlerts
 from seqlake.streaming.archiving import AutoArchive, RequestQueue
 from seqlake.streaming.arrivals import DailyArrivals, TransferSessions
 from seqlake.streaming.file_state import FileState, ReadSetCompletion
 from seqlake.streaming.replay import replay
+from seqlake.streaming.verdicts import LiveVerdicts
 from seqlake.workspace import output_folder
 
 
@@ -107,5 +109,15 @@ def stream_changes_after_request(
     return replay(job, requests, _change_feed(spark, tables_dir))
 
 
+def stream_request_verdicts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the verdict on every request current, validating it again when its files change."""
+    site, job_dir = Site(spark, tables_dir), output_folder(spark, output_dir, "live-verdicts")
+    store = ClusteredStore.write(site.listing, site.heads, f"{job_dir}/{CLUSTERED_STORE}")
+    job = partial(LiveVerdicts, spark, job_dir, store, site.requests, site.machine_types)
+    return replay(job, _change_feed(spark, tables_dir))
+
+
 def _change_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     return Site(spark, tables_dir).events, "received_at"
