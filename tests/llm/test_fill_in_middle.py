@@ -46,7 +46,8 @@ def contexts_by_hand(text, max_chars, unit):
 @pytest.mark.parametrize("unit", UNIT_PATTERNS)
 def test_contexts_hold_whole_units_and_are_each_rearranged_on_their_own(spark, unit):
     texts = [*ODD_TEXTS, "a" * 45, "é" * 20, "😀" * 21, "é😀 line\n" * 2000, prose(1, 300)]
-    rows, infilling = [*enumerate(texts), (None, "no id " * 9), *[(-5, "same")] * 2], Infilling(unit)
+    rows = [*enumerate(texts), (None, "no id " * 9), *[(-5, "same")] * 2]
+    infilling = Infilling(unit)
     contexts = cut_contexts(documents(spark, rows), 20, infilling)
     found = rearrange(contexts, infilling, key=["doc_id", "context"])
     expected = [

@@ -188,7 +188,8 @@ def test_an_unknown_verdict_in_a_table_is_an_error(spark, verdict):
 
 def test_a_saved_model_judges_alike_and_its_threshold_spares_enough_good_urls(spark, tmp_path):
     draw = random.Random(3)
-    noisy = [(url, is_bad ^ (draw.random() < 0.1)) for url, is_bad in map(made_up_url, [draw] * 900)]
+    urls = (made_up_url(draw) for _ in range(900))
+    noisy = [(url, is_bad ^ (draw.random() < 0.1)) for url, is_bad in urls]
     trained = train_model(table(spark, LABELLED, noisy[300:]), Boosting(n_trees=2, depth=2))
     trained.save(str(tmp_path))
     model, held_out = UrlModel.load(spark, str(tmp_path)), table(spark, LABELLED, noisy[:300])
