@@ -1,18 +1,22 @@
 """The scaled forward and backward recursions of a hidden Markov model, for use inside tasks.
 
 They follow Rabiner, "A Tutorial on Hidden Markov Models" (1989). Sequences of similar length
-advance side by side, so one step is a few array operations however many there are.
+advance side by side in lanes, so one step is two array operations however many there are. A lane
+whose sequence has ended goes on with a filler that every state emits for certain.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from seqlake.llm.arrays import offsets_of
 
-_STEPS = 128
+_STEPS = 64
 _LANES = 512
+# So many symbols in a row cannot underflow a double while each is likelier than 1e-36.
+_STEPS_PER_SCALING = 8
 
 
 @dataclass(frozen=True)
@@ -39,15 +43,10 @@ class Hmm:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log probability of each whole sequence, summed over all paths of states."""
-        result, starts = np.zeros(len(lengths)), offsets_of(lengths)
+        result, trellis = np.zeros(len(lengths)), _Trellis(self, symbols, lengths)
         for lanes in _side_by_side(lengths):
-            prior = np.tile(self.start[:, None], len(lanes))
-            for done in range(0, lengths[lanes[0]], _STEPS):
-                lanes = lanes[lengths[lanes] > done]
-                tile, is_real = _tile(symbols, starts[lanes] + done, lengths[lanes] - done)
-                alpha, scale = self._forward(self._likelihoods(tile), prior[:, : len(lanes)])
-                result[lanes] += np.log10(scale).sum(axis=0, where=is_real)
-                prior = self.transition.T @ alpha[-1]
+            for stretch, scales in trellis.stretches(lanes):
+                result[stretch.lanes] += np.log10(scales).sum(axis=0)
         return result
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -57,87 +56,95 @@ class Hmm:
         only the last state of each stretch of `_STEPS`. The backward pass works each stretch out
         again from there, and carries its own values on into the stretch before.
         """
-        n_states, n_symbols = self.emission.shape
-        counts, starts = np.zeros((n_states, 1 + n_states + n_symbols)), offsets_of(lengths)
-        start, transition, emission = np.split(counts, [1, 1 + n_states], axis=1)
+        (n_states, n_symbols), trellis = self.emission.shape, _Trellis(self, symbols, lengths)
+        start, flows = np.zeros(n_states), np.zeros((n_states, n_states))
+        emission = np.zeros((n_states, n_symbols + 1))
         for lanes in _side_by_side(lengths):
-            beta = np.ones((n_states, len(lanes)))
-            for tile, is_real, before in self._last_first(symbols, starts[lanes], lengths[lanes]):
-                gamma, flows = self._smooth(tile, is_real, before, beta[:, : tile.shape[1]])
-                transition += flows
+            beta = np.ones((len(lanes), n_states))
+            for stretch in reversed([stretch for stretch, _ in trellis.stretches(lanes)]):
+                tile = trellis.tile(stretch)
+                gamma, flows_within = trellis.smooth(stretch, tile, beta[: len(stretch.lanes)])
+                flows += flows_within
                 for state in range(n_states):
-                    np.add.at(emission[state], tile.ravel(), (gamma[:, state] * is_real).ravel())
-            start[:, 0] += gamma[0].sum(axis=1)
-        return counts
-
-    def _last_first(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-        """The stretches from last to first: the `_tile` of each, and the states just before it."""
-
-        def stretch(done: int) -> tuple[np.ndarray, np.ndarray]:
-            is_left = lengths > done
-            return _tile(symbols, starts[is_left] + done, lengths[is_left] - done)
-
-        boundaries, befores = range(0, lengths[0], _STEPS), [None]
-        for done in boundaries[:-1]:
-            tile = stretch(done)[0][:, : np.count_nonzero(lengths > done + _STEPS)]
-            alpha, _ = self._forward(self._likelihoods(tile), self._prior(befores[-1], tile))
-            befores.append(alpha[-1].copy())
-        for done in reversed(boundaries):
-            yield *stretch(done), befores.pop()
-
-    def _prior(self, before: np.ndarray | None, tile: np.ndarray) -> np.ndarray:
-        """The state at a stretch's first step, given the symbols before the stretch."""
-        if before is None:
-            return np.tile(self.start[:, None], tile.shape[1])
-        return self.transition.T @ before[:, : tile.shape[1]]
-
-    def _likelihoods(self, tile: np.ndarray) -> list[np.ndarray]:
-        return [self.emission.take(step, axis=1) for step in tile]
-
-    def _forward(
-        self, likelihoods: list[np.ndarray], prior: np.ndarray
+                    np.add.at(emission[state], tile.ravel(), gamma[:, state])
+            start += gamma[: len(stretch.lanes)].sum(axis=0)
+        return np.hstack([start[:, None], flows * self.transition, emission[:, :n_symbols]])
+
+
+class _Stretch(NamedTuple):
+    """The `lanes` that have more than `done` symbols, and their state `before` the next one."""
+
+    lanes: np.ndarray
+    done: int
+    before: np.ndarray
+
+
+class _Trellis:
+    """The recursions of a model over a batch of sequences. Arrays go by step, lane and state."""
+
+    def __init__(self, model: Hmm, symbols: np.ndarray, lengths: np.ndarray):
+        self.model, self.symbols, self.lengths = model, symbols, lengths
+        self.starts, self.filler = offsets_of(lengths), model.emission.shape[1]
+        self.by_symbol = np.ones((self.filler + 1, len(model.start)))
+        self.by_symbol[: self.filler] = model.emission.T
+
+    def stretches(self, lanes: np.ndarray) -> Iterator[tuple[_Stretch, np.ndarray]]:
+        """The forward pass over lanes that are sorted longest first: stretches and their scales."""
+        before = np.zeros((len(lanes), len(self.model.start)))
+        for done in range(0, self.lengths[lanes[0]], _STEPS):
+            lanes = lanes[self.lengths[lanes] > done]
+            stretch = _Stretch(lanes, done, before[: len(lanes)].copy())
+            alpha, _, scales = self._forward(stretch, self._likelihoods(self.tile(stretch)))
+            before = alpha[-1]
+            yield stretch, scales
+
+    def tile(self, stretch: _Stretch) -> np.ndarray:
+        """The symbols of a stretch, filled up so that its last step is a scaled one."""
+        left = self.lengths[stretch.lanes] - stretch.done
+        steps = np.arange(min(_STEPS, left[0] + -left[0] % _STEPS_PER_SCALING))[:, None]
+        places = self.starts[stretch.lanes] + stretch.done + steps
+        return np.where(steps < left, self.symbols.take(places, mode="clip"), np.intp(self.filler))
+
+    def smooth(
+        self, stretch: _Stretch, tile: np.ndarray, beta: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per step and lane: the state given the symbols so far, and the symbol's probability."""
-        alpha = np.empty((len(likelihoods), *prior.shape))
-        scale = np.empty((len(likelihoods), prior.shape[1]))
-        for step, likelihood in enumerate(likelihoods):
-            joint = prior * likelihood
-            scale[step] = joint.sum(axis=0)
-            prior = self.transition.T @ np.multiply(joint, 1 / scale[step], out=alpha[step])
-        return alpha, scale
-
-    def _smooth(
-        self, tile: np.ndarray, is_real: np.ndarray, before: np.ndarray | None, beta: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The state at each step given all symbols, and the expected transitions into the steps.
+        """The state at each place of the flat tile given all symbols, and the flows into them.
 
-        `beta` comes with the backward values of the last step, and leaves with those of `before`.
+        A flow is the expected count of a transition, divided by its probability. `beta` comes with
+        the backward values of the last step, and leaves with those of the step before the stretch.
         """
-        likelihoods = self._likelihoods(tile)
-        gamma, scale = self._forward(likelihoods, self._prior(before, tile))
-        weight, flows = is_real / scale, np.zeros_like(self.transition)
-        for step in reversed(range(len(tile))):
-            gamma[step] *= beta
-            ahead = likelihoods[step] * beta * weight[step]
-            if step or before is not None:
-                flows += (gamma[step - 1] if step else before) @ ahead.T
-            np.add(self.transition @ ahead, ~is_real[step], out=beta)
-        return gamma, flows * self.transition
-
+        ahead, backwards = self._likelihoods(tile), self.model.transition.T.copy()
+        alpha, priors, scales = self._forward(stretch, ahead)
+        ahead[_STEPS_PER_SCALING - 1 :: _STEPS_PER_SCALING] /= scales[:, :, None]
+        for likelihood in ahead[::-1]:
+            np.dot(np.multiply(likelihood, beta, out=likelihood), backwards, out=beta)
+        alpha, priors, ahead = (a.reshape(tile.size, -1) for a in (alpha[:-1], priors[:-1], ahead))
+        ahead[np.flatnonzero(tile == self.filler)] = 0
+        return np.multiply(priors, ahead, out=priors), alpha.T @ ahead
+
+    def _likelihoods(self, tile: np.ndarray) -> np.ndarray:
+        return self.by_symbol.take(tile, axis=0)
 
-def _side_by_side(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    longest_first = np.argsort(-lengths, kind="stable")
-    return (longest_first[start : start + _LANES] for start in range(0, len(lengths), _LANES))
+    def _forward(
+        self, stretch: _Stretch, likelihoods: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From `before` on: the forward values, what they predict for the next step, and scales."""
+        start, transition, ones = self.model.start, self.model.transition, self.by_symbol[-1]
+        alpha, priors = np.empty((2, len(likelihoods) + 1, *stretch.before.shape))
+        alpha[0], priors[0] = stretch.before, stretch.before @ transition if stretch.done else start
+        scales, prior = [], priors[0]
+        for step, likelihood in enumerate(likelihoods, 1):
+            joint = np.multiply(prior, likelihood, out=alpha[step])
+            if step % _STEPS_PER_SCALING == 0:
+                scales.append(joint @ ones)
+                joint /= scales[-1][:, None]
+            prior = np.dot(joint, transition, out=priors[step])
+        return alpha, priors, np.array(scales)
 
 
-def _tile(
-    symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The next symbols by step and lane, and which of them lie within their sequence."""
-    steps = np.arange(min(_STEPS, lengths.max()))[:, None]
-    return symbols.take(starts + steps, mode="clip").astype(np.intp), steps < lengths
+def _side_by_side(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    return (longest_first[at : at + _LANES] for at in range(0, len(longest_first), _LANES))
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:
