@@ -15,6 +15,8 @@ from seqlake.plans.registry import JOBS, run_job
 from seqlake.session import build_session
 from seqlake.sinks.archive import ARCHIVED, JobFolderInUse, archive_runs
 from seqlake.sinks.destinations import FolderDestination, ObjectDestination, UnfitDestination
+from seqlake.sinks.migration import migrate_archives
+from seqlake.sinks.range_copies import COPIED, PRESENT
 from seqlake.sinks.scrubbing import NOT_DUE, OK, RangeLedger, files_in_manifests
 from seqlake.sinks.upkeep import maintain_archives
 from seqlake.sources import machine_types
@@ -96,6 +98,17 @@ def _scrub(spark: SparkSession, options: argparse.Namespace) -> int:
     return _report(scrubbed, OK, NOT_DUE)
 
 
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Copy the archives of a tree to new storage by ranges, healing damage from other copies."""
+    if FolderDestination(options.tree).holds(options.new_tree):
+        raise UnfitDestination(f"{options.new_tree} lies within {options.tree}.")
+    volume = FolderVolume(options.tree.rstrip("/"))
+    ledger = RangeLedger(spark, options.ledger, options.range_bytes)
+    destination = FolderDestination(options.new_tree)
+    results = migrate_archives(volume, list_tree(spark, volume.base), ledger, destination)
+    return _report(write_table(results, options.output), COPIED, PRESENT)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the input tables and write its rows to OUTPUT/result."""
     print(run_job(options.job, spark, options.tables, options.output).count(), "rows")
@@ -142,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     lane, archive = command("archive-lane", _archive_lane), command("archive", _archive)
     crawl, verify, run = command("crawl", _crawl), command("verify", _verify), command("run", _run)
     maintain, prove = command("maintain", _maintain), command("prove", _prove)
-    scrub = command("scrub", _scrub)
+    scrub, migrate = command("scrub", _scrub), command("migrate", _migrate)
 
     for name in PATHS:
         lane.add_argument(name, type=os.path.abspath)
@@ -158,14 +171,18 @@ def _parser() -> argparse.ArgumentParser:
             "--object-store", action="store_true", help="do without file modes and folder renames"
         )
         each.add_argument("--job-dir", help="folder for progress and results; reuse it to resume")
-    for each in (maintain, prove, scrub):
+    for each in (maintain, prove, scrub, migrate):
         each.add_argument("tree", type=os.path.abspath, help="folder that holds runs and archives")
     maintain.add_argument("replicas", type=os.path.abspath, help="folder in the tree for replicas")
     prove.add_argument("--min-archives", type=_positive, default=1, help="default: %(default)s")
-    scrub.add_argument("--ledger", required=True, help="folder of the digests; keep it for good")
+    migrate.add_argument("new_tree", type=os.path.abspath, help="folder that takes the archives")
+    for each in (scrub, migrate):
+        each.add_argument("--ledger", required=True, help="folder of the digests; keep it for good")
+        each.add_argument(
+            "--range-bytes", type=_positive, default=RANGE_BYTES, help="default: 64 MB"
+        )
     scrub.add_argument("--turns", type=_positive, default=1, help="runs that cover all bytes once")
     scrub.add_argument("--turn", type=int, default=0, help="number of this run, such as the day")
-    scrub.add_argument("--range-bytes", type=_positive, default=RANGE_BYTES, help="default: 64 MB")
     scrub.add_argument("--salvage-to", type=os.path.abspath, help="folder for spliced files")
     for each in (lane, archive, crawl, prove):
         each.add_argument("--machine-types", help="tab-separated instrument codes and types")
@@ -175,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("roots", nargs="+", type=os.path.abspath, help="folders to walk")
     for each in (crawl, run):
         each.add_argument("--tables", required=True, help="folder of the input tables")
-    for each in (verify, maintain, prove, scrub, run):
+    for each in (verify, maintain, prove, scrub, migrate, run):
         each.add_argument("--output", required=True, help="new folder for the results")
 
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")

@@ -67,6 +67,14 @@ def test_maintaining_a_tree_and_proving_its_runs(seqlake, tmp_path):
     assert seqlake(*prove, "--output", tmp_path / "b") == (0, "clearable\t4\n")
 
 
+def test_migrating_a_tree(seqlake, tmp_path):
+    old, new, files = tmp_path / "old", tmp_path / "new", archive(f"/vault/{RUN}_L001")
+    migrate = ("migrate", "--ledger", tmp_path / "ledger", write_tree(old, files))
+    assert seqlake(*migrate, old / "inside", "--output", tmp_path / "a") == (2, "")
+    assert seqlake(*migrate, new, "--output", tmp_path / "a") == (0, f"copied\t{len(files)}\n")
+    assert seqlake("verify", new, "--output", tmp_path / "b") == (0, "ok\t2\n")
+
+
 def test_two_damaged_replicas_are_spliced_and_then_repaired(seqlake, tmp_path):
     tree, intact = tmp_path / "tree", archive(f"/vault/{RUN}_L001") | archive(f"/cold/{RUN}_L001")
     scrub = ("scrub", write_tree(tree, intact), "--ledger", tmp_path / "ledger", "--range-bytes", 2)
