@@ -79,30 +79,38 @@ class ClusteredStore:
         Events may come in any order and more than once, and a batch of the same name is skipped.
         No bucket is read or rewritten.
         """
-        bucket = _bucket_of(F.col("file_path"), self.n_buckets)
-        self.changes.add(feed.latest_changes(events).withColumn("bucket", bucket), batch)
+        self.changes.add(self.with_bucket(feed.latest_changes(events)), batch)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the `bucket` that each `file_path` would lie in."""
+        return rows.withColumn("bucket", _bucket_of(F.col("file_path"), self.n_buckets))
 
     def buckets_of(self, wanted: DataFrame) -> DataFrame:
         """Each `bucket` that a wanted `file_path` would lie in, with the `count` of such paths."""
-        bucket = _bucket_of(F.col("file_path"), self.n_buckets)
-        return wanted.groupBy(bucket.alias("bucket")).count()
+        return self.with_bucket(wanted).groupBy("bucket").count()
 
-    def around(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the wanted paths' buckets. No other bucket is read."""
+    def near(self, table: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Of a table that is partitioned by `bucket`, only the partitions of the wanted paths."""
         # Spark prunes only by a side with a filter. This one has at most a row for each bucket.
         needed = F.broadcast(self.buckets_of(wanted).where("count > 0"))
-        listed = self.rows.join(needed, "bucket", "semi").drop("bucket")
+        return table.join(needed, "bucket", "semi").drop("bucket")
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the wanted paths' buckets. No other bucket is read."""
+        listed = self.near(self.rows, wanted)
         if self.changes.is_new():
             return listed
-        changes = self.changes.read().join(needed, "bucket", "semi")
-        return materialize(feed.apply_changes(listed, changes))
+        return materialize(feed.apply_changes(listed, self.near(self.changes.read(), wanted)))
 
     @classmethod
     def _at(cls, spark: SparkSession, path: str, n_buckets: int) -> "ClusteredStore":
         rows = spark.read.schema(_ROWS_SCHEMA).parquet(f"{path}/rows")
-        merging = {"max_changes": _BATCHES_PER_MERGE, "partition_by": "bucket"}
-        changes = BatchTable(spark, f"{path}/changes", _CHANGES_SCHEMA, **merging)
-        return cls(rows, changes, n_buckets)
+        return cls(rows, bucketed_log(spark, f"{path}/changes", _CHANGES_SCHEMA), n_buckets)
+
+
+def bucketed_log(spark: SparkSession, path: str, schema: str) -> BatchTable:
+    """A table whose batches are merged, every few, into partitions by their `bucket`."""
+    return BatchTable(spark, path, schema, max_changes=_BATCHES_PER_MERGE, partition_by="bucket")
 
 
 def _bucket_of(path: Column, n_buckets: int) -> Column:

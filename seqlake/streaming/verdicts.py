@@ -1,6 +1,7 @@
 """Keeping the verdicts on waiting requests current while their files arrive and change."""
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,24 +11,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqlake.operators import feed
 from seqlake.operators.machine_types import MachineTypes
-from seqlake.operators.read_sets import requested_paths
+from seqlake.operators.read_sets import OPTIONS, PATHS, requested_paths, with_defaults
 from seqlake.operators.skew import lookup
 from seqlake.operators.validation import validate_read_sets
 from seqlake.sinks.tables import BatchTable
-from seqlake.sources.clustered import ClusteredStore
+from seqlake.sources.clustered import ClusteredStore, bucketed_log
 from seqlake.streaming.job import StreamJob
 from seqlake.workspace import materialize, stage_lifetime
 
 _VERDICTS_SCHEMA = "request_id bigint, status string, error_code string, warnings string"
+_WATCHED_SCHEMA = (
+    "file_path string, request struct<request_id: bigint, forward_reads: string, dest_dir: string, "
+    "sample_sheet: string, has_index: boolean, min_file_size: bigint, "
+    "allow_check_failures: boolean>, bucket int"
+)
 
 
 @dataclass
 class LiveVerdicts(StreamJob):
     """Takes the change feed into a clustered `store`, and validates `requests` on it as it changes.
 
-    A micro-batch validates only the requests that name one of its paths or have no verdict yet, and
-    opens only their buckets. Events may come in any order and more than once: the store decides by
-    their times, so the job needs neither a watermark nor state of its own.
+    Each start validates the requests that are new to the job, and files them under the paths that
+    they name, in the buckets of the store. From then on they are watched as they were filed. A
+    micro-batch opens only the buckets of its own paths to find the requests that it touches, and
+    only the buckets of those to validate them again.
+
+    Events may come in any order and more than once: the store decides by their times, so the job
+    needs no watermark.
     """
 
     store: ClusteredStore
@@ -38,17 +48,37 @@ class LiveVerdicts(StreamJob):
     def verdicts(self) -> BatchTable:
         return self._table("verdicts", _VERDICTS_SCHEMA, keys=["request_id"])
 
+    @cached_property
+    def watched(self) -> BatchTable:
+        """A new crawl may have other buckets, and its requests are then filed anew."""
+        path = f"{self.job_dir}/watched_in_{self.store.n_buckets}"
+        return bucketed_log(self.spark, path, _WATCHED_SCHEMA)
+
     def start(self, events: DataFrame) -> list[StreamingQuery]:
+        self._take_new_requests()
         return [self._writer(feed.changes(events), "verdicts").foreachBatch(self._handle).start()]
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
     def finish(self) -> DataFrame:
-        with stage_lifetime(self.spark):
-            self._validate(self.verdicts.unseen(self.requests, "request_id"), "finish")
+        if self.watched.is_new():
+            self._take_new_requests()
         return self.result()
 
+    def _take_new_requests(self) -> None:
+        """The verdicts are written first, so a stop before the filing only repeats them."""
+        with stage_lifetime(self.spark):
+            filed = self.watched.read().select("request.request_id").distinct()
+            if (new := materialize(self.requests.join(filed, "request_id", "anti"))).isEmpty():
+                return
+            batch = uuid.uuid4().hex
+            self._validate(new, batch)
+            request = F.struct("request_id", *PATHS, *OPTIONS)
+            named = requested_paths(with_defaults(new).withColumn("request", request), "request")
+            file = self.watched.replace if self.watched.is_new() else self.watched.add
+            file(self.store.with_bucket(named), batch)
+
     def _handle(self, events: DataFrame, batch_id: int) -> None:
         """The store is written first, so a batch that is offered again finds it as before."""
         if self.verdicts.has(batch_id):
@@ -59,11 +89,9 @@ class LiveVerdicts(StreamJob):
             job = hashlib.sha256(self.job_dir.encode()).hexdigest()[:16]
             self.store.record(events, f"{job}-{batch_id}")
 
-            named = requested_paths(self.requests, "request_id")
-            touched = lookup(named, events.select("file_path").distinct(), ["file_path"], "semi")
-            new = self.verdicts.unseen(self.requests.select("request_id"), "request_id")
-            due = self.requests.join(touched.select("request_id").union(new), "request_id", "semi")
-            self._validate(due, batch_id)
+            nearby = self.store.near(self.watched.read(), events)
+            touched = lookup(nearby, events.select("file_path").distinct(), ["file_path"], "semi")
+            self._validate(touched.select("request.*").distinct(), batch_id)
 
     def _validate(self, requests: DataFrame, batch: str | int) -> None:
         if (requests := materialize(requests)).isEmpty():
