@@ -58,6 +58,7 @@ def mine_hard_negatives(
     scale: int = 256,
     block_rows: int = 1024,
     batch_anchors: int = 512,
+    sample_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Training triples for each row that `is_anchor`, from `vec_id`, `embedding` and whole `label`.
 
@@ -65,7 +66,8 @@ def mine_hard_negatives(
     scores come first, and ties go to the smaller id. An anchor's positives are its first other rows
     of the same label, and each gets the first rows of other labels within its window. The result
     has `anchor_id`, `positive_id`, `rank` from 1, `negative_id` and both scores. `n_blocks_read`
-    shows what the window cost; nothing else depends on `block_rows` or `batch_anchors`.
+    shows what the window cost; nothing else depends on `block_rows`, `batch_anchors` or the
+    `sample_bytes` of vectors on which the axes of the curve are fitted.
 
     A row takes no part if its id, label, vector or a component is null, or a component is not
     finite. Shorter vectors are padded with zeros. Repeated rows are separate anchors and each
@@ -77,7 +79,7 @@ def mine_hard_negatives(
         labelled, label = embeddings.where("label is not null"), F.col("label").cast("bigint")
         vectors = scratch.keep(usable_vectors(labelled, label=label, is_anchor=is_anchor))
         n_rows, n_anchors = vectors.agg(F.count("*"), F.count_if("is_anchor")).first()
-        space = Space.of(vectors, scale)
+        space = Space.of(vectors, scale, sample_bytes)
 
         def n_tasks(n_items: int, fewest_each: int, most_each: int) -> int:
             return max(1, -(-n_items // most_each), min(n_cores, n_items // fewest_each))

@@ -1,33 +1,62 @@
 """Labelled vectors as Parquet blocks in the order of a Hilbert curve, with a zone map for each.
 
 Vectors that are close on the curve are close in space, so a block fills only a small box. Its zone
-map has that box, as the minimum and maximum of each dimension, the block's labels and its address.
+map has that box, as the minimum and maximum of each dimension, the range of labels and an address.
 Interval arithmetic on the box bounds every score in the block before the block is read.
+
+Embeddings often vary in far fewer directions than they have dimensions, and a box that lies askew
+to those is mostly empty. So the curve runs along the principal axes, and the zone map has a second
+box in them. With the range of the vectors' lengths, the distance to that box bounds the scores too,
+and closely so where all vectors are about as long. The tightest bound counts.
+
+Consecutive blocks form a region, whose zone map encloses theirs. A search reads the zone maps of
+the blocks only in the regions that it cannot rule out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.llm.arrays import as_one_row, binary_array, from_one_row, in_blocks
+from seqlake.llm.arrays import as_one_row, binary_array, from_one_row, in_blocks, run_starts
 from seqlake.llm.hilbert import MAX_BITS, hilbert_keys
-from seqlake.llm.vectors import MAX_SCORE, NO_SCORE, Leaders, as_matrix, inner_products
-from seqlake.sources.row_groups import ADDRESS, TableFile, row_groups_of, table_files, with_address
+from seqlake.llm.vectors import (
+    MAX_SCORE,
+    NO_SCORE,
+    Leaders,
+    as_matrix,
+    inner_products,
+    squared_norms,
+)
+from seqlake.sources.row_groups import TableFile, row_groups_of, table_files, with_address
 from seqlake.storage import map_batches
 from seqlake.workspace import write_table
 
+_BOXES_SCHEMA = (
+    "low array<double>, high array<double>, axes_low array<double>, axes_high array<double>, "
+    "norm_low array<double>, norm_high array<double>, "
+    "label_low array<bigint>, label_high array<bigint>"
+)
 _BLOCKS_SCHEMA = (
     "points array<double>, ids array<bigint>, rows array<bigint>, labels array<bigint>, "
-    "low array<double>, high array<double>"
+    f"{_BOXES_SCHEMA}"
 )
+_REGIONS_SCHEMA = f"table_file string, table_rows array<bigint>, {_BOXES_SCHEMA}"
+_CORNERS = ("low", "high", "axes_low", "axes_high", "norm_low", "norm_high")
+_LABEL_ENDS = ("label_low", "label_high")
+_ZONE_MAP = ["table_file", "table_rows", *_CORNERS, *_LABEL_ENDS]
 _KEY_BITS = 128
-_ZONES_AT_ONCE = 4096
+_MAX_AXES = 32
+# An axis is left out if the vectors spread along it by less than this share of the widest.
+_MIN_SPREAD = 1 / 8
+_REGIONS_AT_ONCE = 1024
 _FOOTERS_HELD = 64
 # Bounds are computed in doubles, and widened by more than their rounding can amount to.
 _SLACK = 1e-9
@@ -52,25 +81,67 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class Space:
-    """Vectors of `width` components at a `scale`, most of which lie from `low` to `high`.
+    """Vectors of `width` components at a `scale`, which vary most along the columns of `axes`.
 
-    The curve fills that cube. Outliers count as lying on its surface, which affects only the order.
+    Along these, most lie in the cube of a `side` from `corner` up, which the curve fills. Outliers
+    count as lying on its surface, which affects only the order.
     """
 
     width: int
     scale: int
-    low: float
-    high: float
+    axes: np.ndarray
+    corner: np.ndarray
+    side: float
+
+    @classmethod
+    def of(cls, vectors: DataFrame, scale: int, sample_bytes: int = 8 << 20) -> "Space":
+        """Fit the axes on a random sample of `sample_bytes`. Any axes give bounds that hold."""
+        n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        width = width or 1
+        n_drawn = max(1, sample_bytes // (8 * width))
+        drawn = vectors.select("embedding").sample(n_drawn / max(n_rows, n_drawn), seed=0)
+        points = as_matrix(drawn.limit(n_drawn).toArrow()[0].combine_chunks(), width, scale)
+        return cls.around(points if len(points) else np.zeros((1, width)), scale)
 
     @classmethod
-    def of(cls, vectors: DataFrame, scale: int) -> "Space":
-        width, low, high = vectors.agg(
-            F.max(F.size("embedding")),
-            F.percentile_approx(F.array_min("embedding"), 0.01, 1000),
-            F.percentile_approx(F.array_max("embedding"), 0.99, 1000),
-        ).first()
-        (corners,) = as_matrix(pa.array([[low or 0.0, high or 0.0]]), 2, scale)
-        return cls(width or 1, scale, *corners)
+    def around(cls, points: np.ndarray, scale: int) -> "Space":
+        directions = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
+        axes = np.linalg.svd(directions, full_matrices=False).Vh[:_MAX_AXES].T
+        low, high = np.quantile(points @ axes, [0.01, 0.99], axis=0, method="nearest")
+        side = (high - low).max()
+        is_wide = high - low >= _MIN_SPREAD * side
+        return cls(points.shape[1], scale, axes[:, is_wide], low[is_wide], side + 1)
+
+    def coordinates(self, points: np.ndarray) -> np.ndarray:
+        """Each point along the axes, and last the length of what they leave of it.
+
+        The rests of two points add at most the product of these lengths to their score. A share of
+        the whole length is added to each, which covers all rounding.
+        """
+        along = points @ self.axes
+        rest, whole = np.linalg.norm([points - along @ self.axes.T, points], axis=2)
+        return np.column_stack([along, rest + np.sqrt(_SLACK) * whole])
+
+    def boxes(self, points: np.ndarray) -> dict[str, np.ndarray]:
+        """The corners of both boxes around some points, and the ends of their squared norms."""
+        frames = points, self.coordinates(points), squared_norms(points)[:, None]
+        ends = (end(frame, axis=0) for frame in frames for end in (np.min, np.max))
+        boxes = dict(zip(_CORNERS, ends))
+        boxes["axes_low"][-1] = -boxes["axes_high"][-1]
+        return boxes
+
+    def bounds(self, zones: pa.RecordBatch, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest score that each point can have in each row of `boxes`.
+
+        The bound by distance follows from `2 q.x = |q|^2 + |x|^2 - |q - x|^2`.
+        """
+        low, high, axes_low, axes_high, _, norm_high = (_stacked(zones[name]) for name in _CORNERS)
+        turned, both_norms = self.coordinates(points), squared_norms(points) + norm_high
+        plain, along = _score_range(low, high, points), _score_range(axes_low, axes_high, turned)
+        sides = zip(turned.T[:-1], axes_low.T[:, :, None], axes_high.T[:, :, None])
+        gap = sum((place - place.clip(start, end)) ** 2 for place, start, end in sides)
+        by_distance = np.maximum((both_norms - gap) / 2 + _SLACK * both_norms, -MAX_SCORE)
+        return np.maximum(plain[0], along[0]), np.min([plain[1], along[1], by_distance], axis=0)
 
     def in_curve_order(self, vectors: DataFrame, n_tasks: int, by_label: bool = False) -> DataFrame:
         """Stretches of the curve, one for each task, or of a curve for each label in turn.
@@ -80,9 +151,11 @@ class Space:
 
         @F.arrow_udf("binary")
         def curve_key(embeddings: pa.Array) -> pa.Array:
-            bits = min(max(2, _KEY_BITS // self.width), MAX_BITS)
-            points = as_matrix(embeddings, self.width, self.scale)
-            cells = (points - self.low) / (abs(self.high - self.low) + 1) * 2**bits
+            bits = min(_KEY_BITS // len(self.corner), MAX_BITS)
+            # Small whole numbers sum exactly, so a repeated task finds the same keys anywhere.
+            points = as_matrix(embeddings, self.width, self.scale).clip(-(2**24), 2**24)
+            along = points @ np.rint(self.axes * 2**16) / 2**16
+            cells = (along - self.corner) / self.side * 2**bits
             keys = hilbert_keys(cells.clip(0, 2**bits - 1), bits)
             offsets = np.arange(len(keys) + 1) * keys.shape[1]
             return binary_array(keys.ravel(), offsets).cast(pa.binary())
@@ -98,72 +171,131 @@ class Space:
 
 @dataclass(frozen=True)
 class BlockStore:
-    """The tables `blocks`, with one row group for each block, and `zones` in a shared `folder`."""
+    """The tables `blocks`, `zones` and `regions` in a shared `folder`.
+
+    A row of `regions` addresses one row group of `zones`, and a row of that one of `blocks`.
+    """
 
     folder: str
     space: Space
+    region_blocks: int = 256
 
     def write(self, ordered: DataFrame, block_rows: int) -> None:
         """Store rows with `row`, `vec_id`, `embedding` and `label` that are `in_curve_order`."""
+
+        def zone_maps(rows: DataFrame, table: str, group_rows: int) -> DataFrame:
+            path, options = f"{self.folder}/{table}", row_groups_of(group_rows)
+            stored = write_table(rows, path, "zstd", **options)
+            addressed = with_address(stored).withColumn("table_rows", F.array("table_row"))
+            return addressed.select(_ZONE_MAP)
+
         blocks = map_batches(ordered, _cut_blocks, _BLOCKS_SCHEMA, self.space, block_rows)
-        stored = write_table(blocks, f"{self.folder}/blocks", "zstd", **row_groups_of(1))
-        labels = F.array_distinct("labels").alias("labels")
-        zones = with_address(stored).select(*ADDRESS, "low", "high", labels)
-        write_table(zones, f"{self.folder}/zones", "zstd")
+        zones = zone_maps(zone_maps(blocks, "blocks", 1), "zones", self.region_blocks)
+        regions = map_batches(zones, _enclose_zones, _REGIONS_SCHEMA, self.region_blocks)
+        # Every search opens all files of this small table.
+        write_table(regions.hint("rebalance"), f"{self.folder}/regions", "zstd")
 
     def search(
         self, anchors: Vectors, windows: Windows, k: int, same_label: bool
     ) -> tuple[Leaders, np.ndarray]:
         """Inside a task: the `k` best rows in each window, and how many blocks it had to read.
 
-        The rows have their anchor's label or not, and are never the anchor itself. The most
-        promising blocks come first, so that each window's k-th score soon rules out the others.
+        The rows have their anchor's label or not, and are never the anchor itself.
         """
-        leaders, n_read = Leaders(len(windows.anchor), k), np.zeros(len(windows.anchor), np.int64)
+        search = _Search(self.space, anchors, windows, k, same_label)
         file_at = lru_cache(_FOOTERS_HELD)(TableFile)
-        for zone, lowest, highest in self._bounded_zones(anchors.points):
-            has_label = np.isin(anchors.labels, zone["labels"])
-            has_candidates = has_label if same_label else ~has_label | (len(zone["labels"]) > 1)
-            floors = np.maximum(windows.low, leaders.kth)
-            overlaps = highest[windows.anchor] >= floors
-            overlaps &= lowest[windows.anchor] <= windows.high
-            if len(reading := np.flatnonzero(overlaps & has_candidates[windows.anchor])):
-                n_read[reading] += 1
-                block = self._read_block(file_at(zone["table_file"]), zone["table_row"])
-                active, place = np.unique(windows.anchor[reading], return_inverse=True)
-                scores = _scores(Vectors(*(part[active] for part in anchors)), block, same_label)
-                may_gain = scores.max(axis=1)[place] >= floors[reading]
-                reading, scores = reading[may_gain], scores[place[may_gain]]
-                low, high = windows.low[reading, None], windows.high[reading, None]
-                scores[(scores < low) | (scores > high)] = NO_SCORE
-                leaders.offer(reading, block.ids, scores)
-        return leaders, n_read
-
-    def _bounded_zones(self, points: np.ndarray) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-        """Each zone, with the lowest and the highest score that each point can have in it."""
-        above, below = np.maximum(points, 0).T, np.minimum(points, 0).T
-        files = map(TableFile, table_files(f"{self.folder}/zones"))
-        batches = (batch for file in files for batch in file.batches(_ZONES_AT_ONCE))
-        for zones in in_blocks(batches, _ZONES_AT_ONCE):
-            low, high = (as_matrix(zones[side], self.space.width) for side in ("low", "high"))
-            slack = _SLACK * (np.maximum(high, -low) @ (above - below))
-            lowest = np.minimum(low @ above + high @ below - slack, MAX_SCORE)
-            highest = np.maximum(high @ above + low @ below + slack, -MAX_SCORE)
-            order = np.argsort(-highest.mean(axis=1), kind="stable")
-            described = zones.select([*ADDRESS, "labels"]).take(order).to_pylist()
-            yield from zip(described, lowest[order], highest[order])
-
-    def _read_block(self, file: TableFile, row: int) -> Vectors:
-        (stored,) = file.take([row], list(Vectors._fields))
-        flat = Vectors(**from_one_row(stored))
-        return flat._replace(points=flat.points.reshape(-1, self.space.width))
+
+        def read(zone: dict, columns: Sequence[str]) -> pa.RecordBatch:
+            rows = file_at(zone["table_file"]).take(zone["table_rows"], list(columns))
+            return pa.concat_batches(list(rows))
+
+        files = map(TableFile, table_files(f"{self.folder}/regions"))
+        batches = (batch for file in files for batch in file.batches(_REGIONS_AT_ONCE))
+        for regions in in_blocks(batches, _REGIONS_AT_ONCE):
+            opened = (read(region, _ZONE_MAP) for region, _ in search.reached(regions))
+            # The blocks of short regions, as at the ends of files, are ranked together.
+            for zones in in_blocks(opened, self.region_blocks):
+                for zone, reading in search.reached(zones):
+                    flat = Vectors(**from_one_row(read(zone, Vectors._fields)))
+                    points = flat.points.reshape(-1, self.space.width)
+                    search.scan(flat._replace(points=points), reading)
+        return search.leaders, search.n_read
+
+
+class _Search:
+    """The best rows so far in the windows of some anchors, and the blocks that each has read."""
+
+    def __init__(self, space: Space, anchors: Vectors, windows: Windows, k: int, same_label: bool):
+        self.space, self.anchors, self.windows = space, anchors, windows
+        self.same_label = same_label
+        self.leaders = Leaders(len(windows.anchor), k)
+        self.n_read = np.zeros(len(windows.anchor), np.int64)
+
+    def reached(self, zones: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray]]:
+        """The address of each zone in which windows can still gain on its turn, with these windows.
+
+        Each anchor's most promising zones come first, so that its k-th scores soon rule out others.
+        """
+        lowest, highest = self.space.bounds(zones, self.anchors.points)
+        least, most = (_stacked(zones[name]) for name in _LABEL_ENDS)
+        has_label = (least <= self.anchors.labels) & (self.anchors.labels <= most)
+        has_candidates = has_label if self.same_label else ~has_label | (least < most)
+        shortfall = (highest.max(axis=0) - highest).min(axis=1)
+        addresses, anchor = zones.select(_ZONE_MAP[:2]).to_pylist(), self.windows.anchor
+        for zone in np.argsort(shortfall, kind="stable"):
+            overlaps = highest[zone][anchor] >= self._floors()
+            overlaps &= lowest[zone][anchor] <= self.windows.high
+            if len(reading := np.flatnonzero(overlaps & has_candidates[zone][anchor])):
+                yield addresses[zone], reading
+
+    def scan(self, block: Vectors, reading: np.ndarray) -> None:
+        """Offer the rows of a block to the windows that are `reading` it."""
+        self.n_read[reading] += 1
+        active, place = np.unique(self.windows.anchor[reading], return_inverse=True)
+        scores = _scores(Vectors(*(part[active] for part in self.anchors)), block, self.same_label)
+        may_gain = scores.max(axis=1)[place] >= self._floors()[reading]
+        reading, scores = reading[may_gain], scores[place[may_gain]]
+        low, high = self.windows.low[reading, None], self.windows.high[reading, None]
+        scores[(scores < low) | (scores > high)] = NO_SCORE
+        self.leaders.offer(reading, block.ids, scores)
+
+    def _floors(self) -> np.ndarray:
+        return np.maximum(self.windows.low, self.leaders.kth)
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], space: Space, n_rows: int) -> Iterator[dict]:
     for rows in in_blocks(batches, n_rows):
         block = space.vectors(rows.sort_by("vec_id"))
-        box = {"low": block.points.min(axis=0), "high": block.points.max(axis=0)}
-        yield as_one_row(**block._asdict(), **box)
+        labels = dict(zip(_LABEL_ENDS, (block.labels.min(), block.labels.max())))
+        yield as_one_row(**block._asdict(), **space.boxes(block.points), **labels)
+
+
+def _enclose_zones(batches: Iterator[pa.RecordBatch], n_zones: int) -> Iterator[dict]:
+    """A zone map for each row group of zone maps, or for its part in one batch."""
+    for batch in batches:
+        files = pc.dictionary_encode(batch["table_file"]).indices.to_numpy()
+        rows = batch["table_rows"].flatten().to_numpy()
+        starts = run_starts(files, rows // n_zones)
+        for start, end in pairwise([*starts, len(batch)]):
+            zones, names = batch[start:end], (*_CORNERS, *_LABEL_ENDS)
+            lows = {name: _stacked(zones[name]).min(axis=0) for name in names[::2]}
+            highs = {name: _stacked(zones[name]).max(axis=0) for name in names[1::2]}
+            region = as_one_row(table_rows=rows[start:end], **lows, **highs)
+            yield region | {"table_file": zones["table_file"][:1]}
+
+
+def _stacked(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _score_range(
+    low: np.ndarray, high: np.ndarray, points: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Interval arithmetic: the ends of the inner product of each box with each point."""
+    above, below = np.maximum(points, 0).T, np.minimum(points, 0).T
+    slack = _SLACK * (np.maximum(high, -low) @ (above - below))
+    lowest = np.minimum(low @ above + high @ below - slack, MAX_SCORE)
+    return lowest, np.maximum(high @ above + low @ below + slack, -MAX_SCORE)
 
 
 def _scores(anchors: Vectors, block: Vectors, same_label: bool) -> np.ndarray:

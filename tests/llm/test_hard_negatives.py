@@ -3,15 +3,18 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from seqlake.llm import queries, sql
+from seqlake.llm.arrays import as_one_row
 from seqlake.llm.hard_negatives import Mining, mine_hard_negatives
 from seqlake.llm.hilbert import hilbert_keys
 from seqlake.llm.tables import SCHEMAS
 from seqlake.llm.vector_blocks import BlockStore, Space, Vectors, Windows
 from seqlake.llm.vectors import MAX_SCORE, usable_vectors
+from seqlake.sources.row_groups import TableFile
 from tests.compare import assert_same
 from tests.llm.corpus import by_sql, table
 
@@ -73,6 +76,32 @@ def test_windows_read_only_the_blocks_that_their_bounds_allow(spark):
     assert max(row.n_blocks_read for row in found) < 15
 
 
+def test_blocks_are_ruled_out_if_many_dimensions_hide_few_directions(spark):
+    draw = np.random.default_rng(4)
+    latent, directions = draw.normal(size=(6000, 3)), np.linalg.qr(draw.normal(size=(64, 3))).Q
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    points = (latent @ directions.T + draw.normal(0, 0.02, (6000, 64))).astype(np.float32)
+    ids = [n if n % 300 == 0 else 10 * n + 1 for n in range(6000)]
+    rows = [(n, point, n % 7) for n, point in zip(ids, points.tolist())]
+    found = mine(spark, rows, block_rows=30)
+    assert Counter(row[:6] for row in found) == Counter(by_brute_force(rows))
+    assert np.mean([row.n_blocks_read for row in found]) < 20
+
+
+@pytest.mark.parametrize("size", [1, 2**8, 2**26])
+@pytest.mark.parametrize("n_fitted", [1, 3, 200])
+def test_bounds_hold_whatever_the_axes_were_fitted_on(size, n_fitted):
+    draw = np.random.default_rng(5)
+    points = draw.integers(-size, size + 1, (200, 2)) @ draw.integers(-2, 3, (2, 40))
+    points[::50] = draw.integers(-size, size + 1, (4, 40))
+    space = Space.around(points[-n_fitted:].astype(float), scale=1)
+    for block in np.split(points, [1, 2, 3, 10, 40]):
+        zone = pa.record_batch(as_one_row(**space.boxes(block.astype(float))))
+        (lowest,), (highest,) = space.bounds(zone, points.astype(float))
+        exact = (block @ points.T).astype(object)
+        assert (lowest <= exact).all() and (exact <= highest).all()
+
+
 def test_positives_need_only_the_blocks_of_their_label_even_in_many_dimensions(spark, tmp_path):
     points = np.random.default_rng(3).integers(-99, 100, (1000, 64)).astype(float)
     rows = [(n, point, n % 10) for n, point in enumerate(points.tolist())]
@@ -85,6 +114,27 @@ def test_positives_need_only_the_blocks_of_their_label_even_in_many_dimensions(s
     assert n_read.tolist() == [5] * 10
 
 
+def test_a_search_reads_the_zone_maps_of_few_regions(spark, tmp_path, monkeypatch):
+    angles = np.linspace(0, 2 * math.pi, 2000, endpoint=False)
+    points = np.rint(10_000 * np.column_stack([np.cos(angles), np.sin(angles)]))
+    rows = [(n, point, 1) for n, point in enumerate(points.tolist())]
+    vectors = usable_vectors(table(spark, SCHEMAS["embeddings"], rows), label=F.col("label"))
+    store = BlockStore(str(tmp_path), Space.around(points, scale=1), region_blocks=10)
+    store.write(store.space.in_curve_order(vectors, 2), block_rows=5)
+    n_zones, take = [], TableFile.take
+
+    def counting(file, rows, columns):
+        n_zones.append(len(rows) * ("low" in columns))
+        return take(file, rows, columns)
+
+    monkeypatch.setattr(TableFile, "take", counting)
+    nobody, highest = np.array([-1]), np.array([MAX_SCORE])
+    anchor, window = Vectors(points[:1], *[nobody] * 3), Windows(np.array([0]), -highest, highest)
+    leaders, _ = store.search(anchor, window, k=5, same_label=False)
+    assert leaders.ids[0].tolist() == np.argsort(-points @ points[0], kind="stable")[:5].tolist()
+    assert 0 < sum(n_zones) <= 40
+
+
 def test_a_score_beyond_64_bits_is_null(spark):
     rows = [(10, [1.0], 0), (11, [1e30], 0), (12, [1e30], 1), (13, [1.0], 1)]
     assert [row[:6] for row in mine(spark, rows)] == [(10, 11, 1, 12, None, None)]
