@@ -2,7 +2,8 @@
 
 A replica is written by one task for each file, from an archive that is intact. A migration has to
 move every archive, damaged or not, and cannot wait for its largest files. So it copies by ranges,
-against the digests of a ledger that the manifests vouch for. The old storage is only read.
+against the digests of a ledger that the manifests vouch for. The old storage is only read. Content
+that the ledger lacks is first read whole, by one task for each file, to check its MD5.
 """
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ def migrate_archives(
     Each file that an archive holds or lists gets the row of `copy_by_ranges`. A listed file arrives
     read-only and with the content of its manifest, even if it is corrupt or missing, as long as
     each range survives in some copy. It is 'unproven' and stays behind if the ledger never saw that
-    content. Other files arrive as they are.
+    content. Other files arrive as they are. Folders within an archive are no part of it.
 
     A manifest goes last, and is 'held' unless all else in its archive has arrived. So an archive
     that has one is complete. Run the job again to resume it, or to add the archives made since.
