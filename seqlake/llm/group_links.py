@@ -25,16 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.llm.arrays import run_starts, whole_groups
-from seqlake.operators.components import connected_components
+from seqlake.operators.components import components_of_stored
 from seqlake.operators.skew import lookup
 from seqlake.storage import map_batches
-from seqlake.workspace import Scratch
+from seqlake.workspace import Scratch, in_few_files
 
 # Takes the payloads of a tile, and gives the distances of one member to others, by position. They
 # must be a metric, scaled so that members are similar up to a distance of 1.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 # Takes a stored table of distinct `node`s, and keeps at least one of every two that are similar.
 Screen = Callable[[DataFrame], DataFrame]
+# Stores a narrow table, and returns it as read back.
+_Keep = Callable[[DataFrame], DataFrame]
 
 _MAX_SIDES = 16
 _ALOOF_SIDE = -1
@@ -60,35 +62,40 @@ def connect_within_groups(
     `members` is a stored table of `group`, `node` and `load`: the share of a block that the member
     fills. `payloads` is a stored table with the `payload` of each `node`.
     """
+    n_members = members.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return scratch.keep(in_few_files(rows, n_members))
 
     def in_tiles(seats: DataFrame, work: Callable = _span_tiles, schema: str = _FOREST_SCHEMA):
-        return scratch.keep(map_batches(_fill_tiles(seats, payloads), work, schema, comparison))
+        return keep(map_batches(_fill_tiles(seats, payloads), work, schema, comparison))
 
     forests, delegates = [], members
     for seed in count():
-        forests.append(in_tiles(_seat_in_blocks(delegates, seed, scratch)))
+        forests.append(in_tiles(_seat_in_blocks(delegates, seed, keep)))
         if (split := forests[-1].where("is_split")).isEmpty():
             break
-        delegates = scratch.keep(_delegates_of_halved(split))
-    components = connected_components(_links(reduce(DataFrame.union, forests)))
-    if len(forests) == 1:
+        if (delegates := keep(_delegates_of_halved(split))).isEmpty():
+            break
+    components = components_of_stored(_links(reduce(DataFrame.union, forests)))
+    if (split := forests[0].where("is_split")).isEmpty():
         return components
 
-    sided = scratch.keep(_take_sides(forests[0].where("is_split"), components, scratch))
+    sided = keep(_take_sides(split, components, keep))
     if sided.isEmpty():
         return components
     if not (crowd := sided.where("in_crowd").select("node")).isEmpty():
-        sided = scratch.keep(_part_aloof(sided, screen(scratch.keep(crowd.distinct()))))
+        sided = keep(_part_aloof(sided, screen(keep(crowd.distinct()))))
     placed = in_tiles(_seat_with_pivots(sided), _measure_tiles, _PLACED_SCHEMA)
-    late_links = _links(in_tiles(_seat_contenders(placed, scratch)))
+    late_links = _links(in_tiles(_seat_contenders(placed, keep)))
     if late_links.isEmpty():
         return components
-    return connected_components(late_links.union(components))
+    return components_of_stored(late_links.union(components))
 
 
-def _seat_in_blocks(members: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+def _seat_in_blocks(members: DataFrame, seed: int, keep: _Keep) -> DataFrame:
     n_blocks = F.ceil(F.sum(F.least("load", F.lit(1 / _MIN_BLOCK_MEMBERS))))
-    groups = scratch.keep(members.groupBy("group").agg(n_blocks.alias("n_blocks")))
+    groups = keep(members.groupBy("group").agg(n_blocks.alias("n_blocks")))
     tile = _block_among(F.col("n_blocks"), seed)
     seats = {"root": F.col("node"), "is_split": F.col("n_blocks") > 1, "tile": tile}
     return lookup(members, groups, ["group"], "inner").withColumns(seats).drop("n_blocks")
@@ -102,12 +109,12 @@ def _delegates_of_halved(forest: DataFrame) -> DataFrame:
 
 
 def _links(forest: DataFrame) -> DataFrame:
-    return forest.where("root != delegate").selectExpr("root as a", "delegate as b").distinct()
+    return forest.where("root != delegate").selectExpr("root as a", "delegate as b")
 
 
-def _take_sides(split: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+def _take_sides(split: DataFrame, components: DataFrame, keep: _Keep) -> DataFrame:
     """The members of groups with several components. Side 0 has those of no large family."""
-    rooted = scratch.keep(
+    rooted = keep(
         lookup(split, components, ["node"]).select(
             "group", "node", "load", F.coalesce("component", "node").alias("root")
         )
@@ -149,7 +156,7 @@ def _seat_with_pivots(sided: DataFrame) -> DataFrame:
     return sided.withColumn("tile", F.explode(blocks)).withColumn("is_home", F.col("tile") == home)
 
 
-def _seat_contenders(placed: DataFrame, scratch: Scratch) -> DataFrame:
+def _seat_contenders(placed: DataFrame, keep: _Keep) -> DataFrame:
     """For each two sides, a tile for every pair of blocks of their contenders."""
     side, rival, distances = F.col("side"), F.col("rival"), F.col("distances")
 
@@ -171,7 +178,7 @@ def _seat_contenders(placed: DataFrame, scratch: Scratch) -> DataFrame:
     )
     rivals = F.explode(F.filter("boxes", is_rival)["side"])
     contenders = lookup(placed, boxes, ["group"], "inner").withColumn("rival", rivals)
-    contenders = scratch.keep(
+    contenders = keep(
         contenders.withColumn("bout", F.sort_array(F.array(side, rival))).drop("boxes", "distances")
     )
     n_blocks = (F.ceil(F.sum(F.when(side == F.col("bout")[n], F.col("load")))) for n in (0, 1))

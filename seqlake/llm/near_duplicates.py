@@ -25,7 +25,7 @@ from seqlake.llm.texts import KEY_TYPE, annotate, fetch, keyed_bytes, text_key,
 from seqlake.operators.frames import unused_name
 from seqlake.operators.skew import lookup
 from seqlake.storage import map_batches
-from seqlake.workspace import Scratch, materialize, shuffle_cleanup
+from seqlake.workspace import Scratch, in_few_files, materialize, shuffle_cleanup
 
 _SKETCHES_SCHEMA = (
     f"doc_id bigint, key {KEY_TYPE}, n_shingles bigint, set_digest binary, signature binary"
@@ -90,46 +90,56 @@ def _group_rows(
     own = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "key")
     with Scratch(documents.sparkSession) as scratch, shuffle_cleanup(scratch.spark):
         sketches = scratch.keep(map_batches(texts, _sketch, _SKETCHES_SCHEMA, similarity, index))
-        nodes = scratch.keep(
+        n_rows = sketches.count()
+        sets = (
             sketches.where("n_shingles > 0")
             .groupBy("set_digest")
             .agg(F.min(own).alias("first"), F.any_value("signature").alias("payload"))
-            .withColumn("node", F.monotonically_increasing_id())
+        )
+        nodes = scratch.keep(
+            in_few_files(sets, n_rows).withColumn("node", F.monotonically_increasing_id())
         )
 
         def with_texts(some_nodes: DataFrame) -> DataFrame:
             wanted = lookup(nodes.select("node", "first.key"), some_nodes, ["node"], "inner")
-            return fetch(keyed_bytes(documents), scratch.keep(wanted))
+            return fetch(keyed_bytes(documents), scratch.keep(in_few_files(wanted, n_rows)))
 
         def screen(crowd: DataFrame) -> DataFrame:
             return _sharing_enough(with_texts(crowd), similarity)
 
         signatures = nodes.select("node", "payload")
-        clusters = _hamming_clusters(signatures, index, screen, block_bytes, scratch)
+        clusters = _hamming_clusters(signatures, n_rows, index, screen, block_bytes, scratch)
         components = _confirm(scratch.keep(with_texts(clusters)), similarity, block_bytes, scratch)
 
         linked = lookup(nodes.drop("payload"), components, ["node"])
-        linked = scratch.keep(linked.withColumn("component", F.coalesce("component", "node")))
+        linked = linked.withColumn("component", F.coalesce("component", "node"))
+        linked = scratch.keep(in_few_files(linked, n_rows))
         firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
         by_set = lookup(linked.drop("first"), firsts, ["component"]).select("set_digest", "first")
         rows = lookup(sketches.drop("signature"), by_set, ["set_digest"])
         first = F.coalesce("first", own).alias("first")
-        return materialize(rows.select("doc_id", "key", "n_shingles", first))
+        return materialize(in_few_files(rows.select("doc_id", "key", "n_shingles", first), n_rows))
 
 
 def _hamming_clusters(
-    signatures: DataFrame, index: MultiIndex, screen: Screen, block_bytes: int, scratch: Scratch
+    signatures: DataFrame,
+    n_rows: int,
+    index: MultiIndex,
+    screen: Screen,
+    block_bytes: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """The `group` of each `node` that has another within the radius, and may be linked to it."""
     keys = map_batches(signatures, _index_keys, _KEYS_SCHEMA, index)
-    shared = scratch.keep(keep_shared(keys, "bucket"))
+    shared = scratch.keep(in_few_files(keep_shared(keys, "bucket"), n_rows))
     # Near copies meet in dozens of buckets. Of those with the same members, one is enough.
     members_digest = (F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"half_{i}") for i in (0, 1))
     buckets = shared.groupBy("bucket").agg(*members_digest)
     needed = buckets.groupBy("half_0", "half_1").agg(F.min("bucket").alias("bucket"))
     load = F.lit(min(1.0, 2 * index.length / block_bytes)).alias("load")
     members = lookup(shared, needed.select("bucket"), ["bucket"], "inner")
-    members = scratch.keep(members.select(F.col("bucket").alias("group"), "node", load))
+    members = members.select(F.col("bucket").alias("group"), "node", load)
+    members = scratch.keep(in_few_files(members, n_rows))
     clusters = connect_within_groups(members, signatures, index.comparison, scratch, screen)
     return clusters.withColumnRenamed("component", "group")
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from seqlake.operators.skew import lookup
 from seqlake.workspace import materialize
 
+# So many links between numbers take 8 MB.
+_LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame, near: str | None = None) -> DataFrame:
     """For each `node` in the links `(a, b)`, the smallest node of its `component`.
@@ -37,6 +40,17 @@ def connected_components(links: DataFrame, near: str | None = None) -> DataFrame
     return materialize(lookup(roots, merged, ["lowest"]).select("node", component))
 
 
+def components_of_stored(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """`connected_components` for links that may repeat, and are stored and thus cheap to count.
+
+    Links that fit one task are merged in a single pass. Spreading them over many partitions would
+    only tear their components apart, and take several passes to join them again.
+    """
+    if links.count() > links_per_task:
+        return connected_components(links.distinct())
+    return _local_forest(links.repartition(1)).toDF("node", "component")
+
+
 def _contract(links: DataFrame) -> DataFrame:
     """Each node with the smallest node of its component, in as many passes as that takes.
 
